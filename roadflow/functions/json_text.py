@@ -62,23 +62,24 @@ def with_json_fields(frame: DataFrame, column: str, schema: Schema) -> DataFrame
     return with_columns_once(parsed, fields).drop("_typed", "_untyped")
 
 
-def field_types(json_object: Column) -> Column:
-    """A map from each top-level field name to its JSON type; of a name given twice the last counts.
+def explode_field_types(objects: DataFrame, column: str) -> DataFrame:
+    """Replace a column of well-formed JSON objects by one row per top-level ``field_name``, with its ``json_type``.
 
     The types are string, integer, float, boolean, null, array and object. An integer is a number written
-    without fraction or exponent.
+    without fraction or exponent. Of a name given twice the last counts.
     """
+    others = [name for name in objects.columns if name != column]
     # Read as text, "12" and 12 would look alike, so every string first gets a leading quote of its own.
-    quoted = F.regexp_replace(json_object, r'"((?:[^"\\]++|\\.)*+)"', r'"\\"$1"')
-    entries = F.map_entries(F.from_json(quoted, "map<string, string>"))
-
-    def typed_entries(last_first: Column) -> Column:
-        counted = F.filter(last_first, lambda entry, i: F.array_position(last_first.key, entry.key) == i + 1)
-        return F.transform(
-            counted, lambda entry: F.struct(F.substr(entry.key, F.lit(2)), _json_type(entry.value))
-        )
-
-    return F.map_from_entries(F.transform(F.array(F.reverse(entries)), typed_entries)[0])
+    quoted = F.regexp_replace(column, r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"', r'"\\"$1"')
+    names, repeating = F.map_keys("_fields"), F.col("_names_if_repeating")
+    later_names = F.slice(repeating, F.col("_index") + 2, F.size(repeating))
+    return (
+        objects.select(*others, F.from_json(quoted, "map<string, string>").alias("_fields"))
+        .withColumn("_names_if_repeating", F.when(F.size(F.array_distinct(names)) < F.size(names), names))
+        .select(*others, repeating, F.posexplode_outer("_fields").alias("_index", "_name", "_text"))
+        .where(F.col("_name").isNotNull() & (repeating.isNull() | ~F.array_contains(later_names, F.col("_name"))))
+        .select(*others, F.substr("_name", F.lit(2)).alias("field_name"), _json_type(F.col("_text")).alias("json_type"))
+    )
 
 
 def _json_type(text: Column) -> Column:
@@ -107,7 +108,8 @@ def _is_one_object_if_valid(text: Column) -> Column:
     def length_in_array(tail: str) -> Column:
         return F.json_array_length(F.concat(F.lit("["), text, F.lit(tail)))
 
-    is_flat = text.startswith("{") & (F.instr(text, "}") == F.length(text))
+    before_first_brace = F.substring_index(text, "}", 1)
+    is_flat = text.startswith("{") & (F.octet_length(before_first_brace) == F.octet_length(text) - 1)
     return is_flat | (text.rlike(r"^\s*\{") & (length_in_array("]") == 1) & (length_in_array(",0]") == 2))
 
 

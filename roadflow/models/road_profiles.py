@@ -45,7 +45,8 @@ def cluster_roads(readings: DataFrame, path: str, k: int = 4, seed: int = 7) ->
     Returns each road's ``cluster_id`` and its Euclidean ``distance`` from its group's stored profile.
     """
     profiles = materialize(road_profiles(readings)).withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
+    # Spark's k-means fails unless there are at least two different points.
+    if not profiles.agg(F.min("profile") != F.max("profile")).first()[0]:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         k_means = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.measures import finite
 from roadflow.operators.roads import speed_tally
 from roadflow.scaling.joins import Lookup
+from roadflow.scaling.limits import ROWS_PER_GROUP
 from roadflow.schemas import ROAD
 from roadflow.session import materialize, stack
 
@@ -14,17 +15,16 @@ _SLACK = 1e-9
 _RESULT = [*ROAD, "n_readings", "n_kept", "n_rounds", "baseline_speed"]
 
 
-def clipped_speed_baseline(
-    readings: DataFrame, deviations: float = 3.0, max_passes: int = 10, max_speeds_in_row: int = 50_000
-) -> DataFrame:
+def clipped_speed_baseline(readings: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Per road: its readings, how many survive clipping, the passes that discarded any, and their mean speed.
 
     Sensors report few different speeds, so a road's whole tally nearly always fits in one row, where all
-    passes run without another shuffle. Roads with more than ``max_speeds_in_row`` different speeds get the
+    passes run without another shuffle. Roads with more than ``ROWS_PER_GROUP`` different speeds get the
     same result from one distributed aggregation per pass.
     """
     tally = materialize(speed_tally(readings))
-    varied_roads = Lookup(tally.groupBy(*ROAD).count().where(F.col("count") > max_speeds_in_row).select(*ROAD), ROAD)
+    is_varied = F.col("count") > ROWS_PER_GROUP.of(readings)
+    varied_roads = Lookup(tally.groupBy(*ROAD).count().where(is_varied).select(*ROAD), ROAD)
     if varied_roads.is_empty:
         return _clip_within_rows(tally, deviations, max_passes)
     speeds = readings.select(*ROAD, finite("average_speed").alias("speed")).dropna(subset="speed")

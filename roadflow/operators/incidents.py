@@ -6,30 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.instants import utc_hour
-from roadflow.functions.measures import CONGESTION_THRESHOLD, is_clearly_below, is_congested
+from roadflow.functions.measures import CONGESTION_THRESHOLD, is_clearly_below
 from roadflow.operators.events import timed_readings
 from roadflow.scaling.joins import Lookup
-from roadflow.scaling.sequences import find_runs, with_trailing_mean
+from roadflow.scaling.sequences import find_runs, slice_width, with_trailing_mean
 
 
 def congestion_episodes(
     readings: DataFrame, threshold: float = CONGESTION_THRESHOLD, max_gap: timedelta = timedelta(minutes=15)
 ) -> DataFrame:
     """Each sensor's unbroken spells of congestion. A free-flowing instant or a long pause ends a spell."""
+    timed = timed_readings(readings)
     points = (
-        timed_readings(readings)
-        .dropna(subset=["sensor_id", "occupancy_rate"])
+        timed.dropna(subset=["sensor_id", "occupancy_rate"])
         .groupBy("sensor_id", "event_ts")
-        .agg(F.max("occupancy_rate").alias("occupancy_rate"))
-        .withColumn("is_congested", is_congested(threshold))
+        .agg(F.max("occupancy_rate").alias("peak_occupancy"))
+        .withColumn("is_congested", F.col("peak_occupancy") > threshold)
     )
     episodes = find_runs(
         points,
         ["sensor_id"],
         "event_ts",
         same=["is_congested"],
+        width=slice_width(timed, "event_ts"),
         max_gap=max_gap,
-        peaks={"peak_occupancy": "occupancy_rate"},
+        peaks=["peak_occupancy"],
         keep=F.col("is_congested"),
     )
     return episodes.drop("is_congested")
@@ -71,14 +72,14 @@ def sudden_speed_drops(
     readings: DataFrame, span: timedelta = timedelta(minutes=30), min_recent: int = 2
 ) -> DataFrame:
     """Instants at which a sensor's speed is below half its mean over the ``span`` before."""
+    timed = timed_readings(readings)
     points = (
-        timed_readings(readings)
-        .where(F.col("sensor_id").isNotNull() & (F.col("average_speed") >= 0))
+        timed.where(F.col("sensor_id").isNotNull() & (F.col("average_speed") >= 0))
         .groupBy("sensor_id", "event_ts")
         .agg(F.min("average_speed").alias("speed"))
     )
     return (
-        with_trailing_mean(points, ["sensor_id"], "event_ts", "speed", span)
+        with_trailing_mean(points, ["sensor_id"], "event_ts", "speed", span, slice_width(timed, "event_ts"))
         .withColumnsRenamed({"trailing_mean": "recent_speed", "trailing_count": "n_recent"})
         .where((F.col("n_recent") >= min_recent) & is_clearly_below(F.col("speed") * 2, F.col("recent_speed")))
         .select(*points.columns, "recent_speed", "n_recent")

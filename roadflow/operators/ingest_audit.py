@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.instants import micros, micros_between, utc_day, written_date
-from roadflow.functions.json_text import field_types, is_blank, with_json_fields
+from roadflow.functions.json_text import explode_field_types, is_blank, with_json_fields
 from roadflow.operators.events import timed_messages
 from roadflow.scaling.joins import join_null_safe
 from roadflow.scaling.ranks import rank_of_percent, values_at_ranks
 from roadflow.schemas import LAKE_FOLDER, READING
-from roadflow.session import stack
+from roadflow.session import materialize, stack
 
 
 def lake_inventory(lines: DataFrame) -> DataFrame:
@@ -56,10 +56,9 @@ def topic_lake_reconciliation(messages: DataFrame, lines: DataFrame) -> DataFram
 
 def payload_schema_drift(messages: DataFrame) -> DataFrame:
     """Every top-level field name and JSON type on the topic, with its messages, its senders and its period."""
+    objects = with_json_fields(messages, "value", {"sensor_id": "string"}).where("is_object")
     return (
-        with_json_fields(messages, "value", {"sensor_id": "string"})
-        .where("is_object")
-        .select("sensor_id", "broker_time", F.explode(field_types(F.col("value"))).alias("field_name", "json_type"))
+        explode_field_types(objects.select("sensor_id", "broker_time", "value"), "value")
         .groupBy("field_name", "json_type")
         .agg(
             F.col("field_name").isin(*READING).alias("in_schema"),
@@ -78,7 +77,7 @@ def ingest_lag_report(messages: DataFrame, late: timedelta = timedelta(minutes=1
     """
     keys = ["arrival_day", "zone"]
     lag, count = F.col("lag"), F.col("count")
-    tally = (
+    tally = materialize(
         timed_messages(messages)
         .withColumns({"arrival_day": utc_day("broker_time"), "lag": micros_between("event_ts", "broker_time")})
         .groupBy(*keys, lag)

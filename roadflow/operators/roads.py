@@ -15,6 +15,7 @@ from roadflow.functions.measures import MAX_OCCUPANCY, MAX_SPEED, settled
 from roadflow.operators.events import timed_readings, with_finite_measures
 from roadflow.scaling.ranks import values_at_ranks
 from roadflow.schemas import ROAD
+from roadflow.session import materialize
 
 # The percentiles by which traffic engineers describe a road's speeds.
 SPEED_PERCENTILES = {"p15_speed": 0.15, "median_speed": 0.5, "p85_speed": 0.85}
@@ -35,28 +36,26 @@ def bottleneck_roads(road_stats: DataFrame, k: int = 10) -> DataFrame:
 
 def recurring_bottlenecks(readings: DataFrame, k: int = 3) -> DataFrame:
     """Roads that were among their zone's ``k`` slowest in a day's rush hours, with how often and how long."""
-    slowest_first = Window.partitionBy("zone", "day").orderBy("speed", "road_id")
-    by_day = Window.partitionBy("zone", "road_id").orderBy("day")
-    listed = F.col("is_listed")
-    return (
+    road = ["zone", "road_id"]
+    days = materialize(
         timed_readings(readings)
-        .dropna(subset=["zone", "road_id", "average_speed"])
+        .dropna(subset=[*road, "average_speed"])
         .where(is_rush_hour("event_ts"))
-        .groupBy("zone", "road_id", slot_number("event_ts", DAY).alias("day"))
+        .groupBy(*road, slot_number("event_ts", DAY).alias("day"))
         .agg(settled(F.avg("average_speed")).alias("speed"))
-        .withColumn("is_listed", F.row_number().over(slowest_first) <= k)
-        # Over consecutive listed days, the day and the count of listings grow in step.
-        .withColumn("streak", F.when(listed, F.col("day") - F.count_if(listed).over(by_day)))
-        .groupBy("zone", "road_id", "streak")
-        .agg(F.count("*").alias("observed"), F.count_if(listed).alias("listed"))
-        .groupBy("zone", "road_id")
-        .agg(
-            F.sum("observed").alias("days_observed"),
-            F.sum("listed").alias("days_listed"),
-            F.max("listed").alias("longest_streak"),
-        )
-        .where(F.col("days_listed") > 0)
     )
+    # Filtering on the rank at once lets each task send on only its own slowest roads of a zone and day.
+    # Over consecutive listed days, the day and the count of listings then grow in step.
+    listings = (
+        days.withColumn("place", F.row_number().over(Window.partitionBy("zone", "day").orderBy("speed", "road_id")))
+        .where(F.col("place") <= k)
+        .withColumn("streak", F.col("day") - F.row_number().over(Window.partitionBy(*road).orderBy("day")))
+        .groupBy(*road, "streak")
+        .count()
+        .groupBy(*road)
+        .agg(F.sum("count").alias("days_listed"), F.max("count").alias("longest_streak"))
+    )
+    return days.groupBy(*road).agg(F.count("*").alias("days_observed")).join(listings, road)
 
 
 def vehicle_weighted_speed(readings: DataFrame) -> DataFrame:
@@ -100,7 +99,7 @@ def road_speed_reliability(readings: DataFrame) -> DataFrame:
         low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
         return (low + (high - low) * ((F.col("n_values") - 1) * share % 1)).alias(name)
 
-    tally = speed_tally(readings.where(F.col("average_speed") > 0))
+    tally = materialize(speed_tally(readings.where(F.col("average_speed") > 0)))
     return (
         values_at_ranks(tally, ROAD, "average_speed", ranks)
         .select(

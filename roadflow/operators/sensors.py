@@ -11,8 +11,12 @@ from roadflow.functions.instants import micros, micros_between
 from roadflow.functions.measures import MAX_OCCUPANCY, MAX_SPEED
 from roadflow.operators.events import time_fault, timed_readings, with_event_ts, with_finite_measures
 from roadflow.scaling.ranks import number_rows, rank_of_percent, values_at_ranks
-from roadflow.scaling.sequences import find_runs, with_previous
+from roadflow.scaling.sequences import find_runs, slice_width, with_previous
 from roadflow.schemas import MEASURES, PLACE, READING
+from roadflow.session import materialize
+
+# Choosing among structs makes Spark sort the groups, which is quicker with the instant ahead of look-alike ids.
+_INSTANT = ["event_ts", "sensor_id"]
 
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:
@@ -25,7 +29,7 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     return (
         timed_readings(readings)
         .where(F.col("sensor_id").isNotNull())
-        .groupBy("sensor_id", "event_ts")
+        .groupBy(*_INSTANT)
         .agg(F.max(copy).alias("greatest"), F.min(copy).alias("least"), F.count("*").alias("n_copies"))
         .select(
             "sensor_id",
@@ -89,21 +93,23 @@ def sensor_outages(readings: DataFrame, outage: timedelta = timedelta(minutes=30
 
     Availability is the share of the time between its first and last reading that lies outside outages.
     """
-    instants = timed_readings(readings).dropna(subset="sensor_id").select("sensor_id", "event_ts").distinct()
-    gap = F.col("gap")
-    gaps = with_previous(instants, ["sensor_id"], "event_ts", "event_ts").withColumn(
-        "gap", micros_between("previous", "event_ts")
+    timed = timed_readings(readings)
+    instants = timed.select(*_INSTANT).dropna().distinct()
+    gap, count = F.col("gap"), F.col("count")
+    tally = materialize(
+        with_previous(instants, ["sensor_id"], "event_ts", "event_ts", slice_width(timed, "event_ts"))
+        .groupBy("sensor_id", micros_between("previous", "event_ts").alias("gap"))
+        .agg(F.count("*").alias("count"), F.min("event_ts").alias("earliest"), F.max("event_ts").alias("latest"))
     )
     is_outage = gap > micros(outage)
-    sensors = gaps.groupBy("sensor_id").agg(
-        F.min("event_ts").alias("first_seen"),
-        F.max("event_ts").alias("last_seen"),
+    sensors = tally.groupBy("sensor_id").agg(
+        F.min("earliest").alias("first_seen"),
+        F.max("latest").alias("last_seen"),
         F.max(gap).alias("longest"),
-        F.count_if(is_outage).alias("n_outages"),
-        (F.sum(F.when(is_outage, 0).otherwise(gap)) / F.sum(gap)).alias("availability"),
+        F.sum(F.when(is_outage, count).otherwise(0)).alias("n_outages"),
+        (F.sum(F.when(is_outage, 0).otherwise(gap * count)) / F.sum(gap * count)).alias("availability"),
     )
-    tally = gaps.where(gap.isNotNull()).groupBy("sensor_id", gap).count()
-    medians = values_at_ranks(tally, ["sensor_id"], "gap", {"median": rank_of_percent(50)})
+    medians = values_at_ranks(tally.where(gap.isNotNull()), ["sensor_id"], "gap", {"median": rank_of_percent(50)})
     return sensors.join(medians, "sensor_id", "left").select(
         "sensor_id",
         "first_seen",
@@ -117,8 +123,10 @@ def sensor_outages(readings: DataFrame, outage: timedelta = timedelta(minutes=30
 
 def stuck_sensors(readings: DataFrame, min_points: int = 6) -> DataFrame:
     """Spells in which a sensor reported the same three measures at least ``min_points`` times in a row."""
-    points = timed_readings(readings).select("sensor_id", "event_ts", *MEASURES).dropna().distinct()
-    spells = find_runs(points, ["sensor_id"], "event_ts", same=MEASURES, keep=F.col("n_points") >= min_points)
+    timed = timed_readings(readings)
+    points = timed.select(*_INSTANT, *MEASURES).dropna().distinct()
+    is_long = F.col("n_points") >= min_points
+    spells = find_runs(points, ["sensor_id"], "event_ts", MEASURES, slice_width(timed, "event_ts"), keep=is_long)
     return spells.select("sensor_id", "started_at", "ended_at", "n_points", *MEASURES)
 
 
@@ -127,15 +135,15 @@ def sensor_assignment_history(readings: DataFrame) -> DataFrame:
 
     A version is valid until the next one starts. Of several places at one instant the least counts.
     """
+    timed = timed_readings(readings)
     points = (
-        timed_readings(readings)
-        .dropna(subset=["sensor_id", *PLACE])
-        .groupBy("sensor_id", "event_ts")
+        timed.dropna(subset=["sensor_id", *PLACE])
+        .groupBy(*_INSTANT)
         .agg(F.min(F.struct(*PLACE)).alias("place"))
         .select("sensor_id", "event_ts", "place.*")
     )
-    stays = find_runs(points, ["sensor_id"], "event_ts", same=PLACE).drop("ended_at")
-    versions = number_rows(stays, ["sensor_id"], ["started_at"], "version_no")
+    stays = find_runs(points, ["sensor_id"], "event_ts", PLACE, slice_width(timed, "event_ts"))
+    versions = number_rows(stays.drop("ended_at"), ["sensor_id"], ["started_at"], "version_no")
     successors = versions.select(
         "sensor_id", (F.col("version_no") - 1).alias("version_no"), F.col("started_at").alias("valid_to")
     )

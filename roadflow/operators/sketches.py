@@ -83,6 +83,8 @@ def approx_top_congested_roads(
             F.call_function("approx_top_k_accumulate", F.col("road_id"), tracked).alias("sketch"),
             F.count("*").alias("events"),
         )
+        # Grouping by a constant avoids combining no sketches at all, on which Spark fails.
+        .groupBy(F.lit("city"))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum("events").alias("total_events"),

@@ -75,13 +75,16 @@ class DailyZoneFigures:
         self._table = MergeTable(spark, path, schema, partition_by="event_day")
         self._threshold = threshold
 
-    def build(self, readings: DataFrame) -> None:
-        """Publish the first edition, against which corrections are reported."""
-        self._add("first-edition", self._totals(readings).withColumn("n_before", F.col("n_readings")))
-
-    def correct(self, load: str, late_readings: DataFrame) -> None:
-        """Add readings that landed later."""
-        self._add(f"correction-{load}", self._totals(late_readings).withColumn("n_before", F.lit(0)))
+    def merge(self, load: str, readings: DataFrame) -> None:
+        """Add newly landed readings. The first load is the first edition; all later ones are corrections."""
+        totals = (
+            timed_readings(readings)
+            .groupBy(utc_day("event_ts").alias("event_day"), "zone")
+            .agg(*totals_of_readings(self._threshold))
+            .withColumn("n_before", F.col("n_readings") if self._table.is_new() else F.lit(0))
+        )
+        combine = [F.sum("n_before").alias("n_before"), *sum_of_totals()]
+        self._table.upsert(load, totals, ["event_day", "zone"], combine)
 
     def read(self) -> DataFrame:
         """The figures, with a ``status`` of inserted, unchanged or restated since the first edition."""
@@ -97,14 +100,6 @@ class DailyZoneFigures:
             status.otherwise("restated").alias("status"),
         )
 
-    def _totals(self, readings: DataFrame) -> DataFrame:
-        days = timed_readings(readings).groupBy(utc_day("event_ts").alias("event_day"), "zone")
-        return days.agg(*totals_of_readings(self._threshold))
-
-    def _add(self, load: str, totals: DataFrame) -> None:
-        combine = [F.sum("n_before").alias("n_before"), *sum_of_totals()]
-        self._table.upsert(load, totals, ["event_day", "zone"], combine)
-
 
 class SensorState:
     """Each sensor's latest known reading."""

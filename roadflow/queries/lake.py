@@ -77,6 +77,6 @@ def late_data_restatement(
     """Daily zone figures built from what had landed by ``published_at``, then corrected with the rest."""
     lines, is_late = read_export(spark, data_dir, "lake_lines"), F.col("landed_at") >= published_at
     figures = DailyZoneFigures(spark, new_workspace(spark, "daily-figures"))
-    figures.build(lake_readings(lines.where(~is_late)))
-    figures.correct("late", lake_readings(lines.where(is_late)))
+    figures.merge("on-time", lake_readings(lines.where(~is_late)))
+    figures.merge("late", lake_readings(lines.where(is_late)))
     return figures.read()

@@ -4,7 +4,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.models import congestion_risk, hour_effects, road_profiles, speed_baseline, speed_imputation, zone_forecast
+from roadflow.models import (
+    congestion_risk,
+    hour_effects,
+    road_profiles,
+    speed_baseline,
+    speed_imputation,
+    zone_forecast,
+)
 from roadflow.session import new_workspace
 from roadflow.sources.exports import read_export
 

@@ -1,3 +1,3 @@
-SELECT * REPLACE (timezone('UTC', processing_time) AS processing_time)
-FROM zone_metrics
-WHERE processing_time BETWEEN TIMESTAMPTZ '2024-01-08 00:00:00+00' AND TIMESTAMPTZ '2024-01-14 00:00:00+00'
+SELECT zone, avg_vehicle_count, avg_occupancy_rate, processing_time
+FROM zone_history
+WHERE processing_time BETWEEN '2024-01-08' AND '2024-01-14'

@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from roadflow.scaling.limits import BROADCAST_BYTES, JOIN_SALTS
 from roadflow.session import materialize
 
-BROADCAST_BYTES_SETTING = "spark.roadflow.broadcastBytes"
-SALTS_SETTING = "spark.roadflow.joinSalts"
-_DEFAULT_BROADCAST_BYTES = 64 * 2**20
-_DEFAULT_SALTS = 32
 _BYTES_PER_FIELD = 16
 
 
@@ -23,22 +20,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 class Lookup:
-    """A table with one row per key, such as a baseline per road, prepared for joining to many skewed rows.
+    """A table with a row or a few per key, such as a baseline per road, prepared for joining to many skewed rows.
 
-    Such a table grows with the city, so it is measured. Within ``spark.roadflow.broadcastBytes`` it is
+    Such a table grows with the city, so it is measured. Within ``BROADCAST_BYTES`` it is
     broadcast and the large side isn't shuffled at all. Beyond that it is copied once per salt, and each
     key's rows on the large side are spread over the salts.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], *, is_stored: bool = False):
         """``is_stored`` says that ``table`` is read from files and so is cheap to read again."""
-        settings = table.sparkSession.conf
-        limit = int(settings.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        self._salts = int(settings.get(SALTS_SETTING, str(_DEFAULT_SALTS)))
+        self._salts = JOIN_SALTS.of(table)
         self._keys = list(keys)
         self._table = table if is_stored else materialize(table)
         size = _size_in_bytes(self._table)
-        self._is_small = size <= limit
+        self._is_small = size <= BROADCAST_BYTES.of(table)
         self.is_empty = size == 0
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:

@@ -5,11 +5,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.scaling.joins import join_null_safe
+from roadflow.scaling.joins import Lookup, join_null_safe
+from roadflow.scaling.limits import ROWS_PER_GROUP
 from roadflow.session import materialize
 
-# A band spans values within about 0.4% of each other.
-_BANDS_PER_E_FOLD = 256
+_BANDS = 4096
 
 
 def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -46,33 +46,47 @@ def values_at_ranks(
 ) -> DataFrame:
     """Exact order statistics: per key, ``n_values`` and the value at each wanted rank.
 
-    ``tally`` has one row per key and finite value, with its ``count``. Each entry of ``ranks`` names a result
-    column and maps a key's number of values to a rank, counted from 1.
+    ``tally`` has one row per key and finite value, with its ``count``. It is read several times, so it should be
+    materialized. Each entry of ``ranks`` names a result column and maps a key's number of values to a rank,
+    counted from 1.
 
-    Values are first counted in narrow logarithmic bands. That shows which band holds each rank, and only
-    those bands are sorted.
+    While a key's range holds too many different values to sort in one task, they are counted in equal bands,
+    and the search goes on in just the bands that hold a wanted rank.
     """
-    band = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
-    banded = tally.withColumn("_band", band.cast("int"))
-
-    lower_bands = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.col("_below")
+    low, high, below, size = F.col("_low"), F.col("_high"), F.col("_below"), F.col("_size")
     wanted = {name: rank(F.col("n_values")) for name, rank in ranks.items()}
-    decisive_bands = (
-        banded.groupBy(*keys, "_band")
-        .agg(F.sum("count").alias("_size"))
-        .withColumns(
-            {
-                "_below": F.coalesce(F.sum("_size").over(lower_bands), F.lit(0)),
-                "n_values": F.sum("_size").over(Window.partitionBy(*keys)),
-            }
+    extent = [
+        F.min(value).alias("_low"),
+        F.max(value).alias("_high"),
+        F.sum("count").alias("_size"),
+        (F.count("*") > ROWS_PER_GROUP.of(tally)).alias("_is_crowded"),
+    ]
+
+    def values_in(ranges: DataFrame) -> DataFrame:
+        return Lookup(ranges, keys, is_stored=True).attach_to(tally).where(F.col(value).between(low, high))
+
+    def narrowed(ranges: DataFrame) -> DataFrame:
+        band = F.when(F.col("_is_crowded"), F.floor((F.col(value) - low) / (high - low) * _BANDS))
+        lower_bands = Window.partitionBy(*keys, below).orderBy(low).rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            values_in(ranges)
+            .groupBy(*keys, "n_values", below, band.alias("_band"))
+            .agg(*extent)
+            .withColumn("_below", below + F.coalesce(F.sum(size).over(lower_bands), F.lit(0)))
+            .where(F.exists(F.array(*wanted.values()), lambda rank: rank.between(below + 1, below + size)))
+            .drop("_band")
         )
-        .where(F.exists(F.array(*wanted.values()), lambda rank: rank.between(below + 1, below + F.col("_size"))))
-    )
-    up_to_value = Window.partitionBy(*keys, "_band").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+
+    ranges = materialize(tally.groupBy(*keys).agg(*extent).withColumns({"n_values": size, "_below": F.lit(0)}))
+    while ranges.agg(F.bool_or("_is_crowded")).first()[0]:
+        ranges = materialize(narrowed(ranges))
+
+    up_to_value = Window.partitionBy(*keys, below).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    reached = F.col("_reached")
     return (
-        join_null_safe(banded, decisive_bands, [*keys, "_band"])
+        values_in(ranges)
+        .repartition(*keys)
         .withColumn("_reached", below + F.sum("count").over(up_to_value))
         .groupBy(*keys, "n_values")
-        .agg(*(F.min(F.when(F.col("_reached") >= rank, F.col(value))).alias(name) for name, rank in wanted.items()))
+        .agg(*(F.min(F.when(reached >= rank, F.col(value))).alias(name) for name, rank in wanted.items()))
     )

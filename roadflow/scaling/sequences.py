@@ -1,43 +1,66 @@
 """Work on each key's rows in time order without giving any key to a single task.
 
 A window partitioned by sensor alone sorts the busiest sensor's whole history in one task. These functions
-cut time into slices, do the work within each key and slice, and then settle what crosses a border from at
-most two rows per slice. So a task holds one slice of one key, or one key's borders, whose number depends on
-the calendar and not on the traffic. ``spark.roadflow.sliceSeconds`` sets the width; no result depends on it.
+cut time into slices of a ``width`` that ``slice_width`` fits to the data, do the work within each key and
+slice, and then settle what crosses a border from at most two rows per slice. So a task holds one slice of one
+key, or one key's borders, which the calendar bounds. No result depends on the width.
 
 Callers first collapse repeated rows with a grouping, so that a flood of copies can't fill a slice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadflow.functions.instants import micros, micros_between, shifted, slot_number
+from roadflow.functions.instants import MINUTE, micros, micros_between, shared_pane, shifted, slot_number, slot_start
+from roadflow.scaling.limits import ROWS_PER_GROUP
 from roadflow.session import stack
 
-SLICE_SETTING = "spark.roadflow.sliceSeconds"
-_DEFAULT_SLICE_SECONDS = 3600
+_WIDTHS = [timedelta(seconds=seconds) for seconds in (3600, 1800, 600, 300, 60, 30, 10, 5, 1)]
+_BEFORE = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
-def with_previous(points: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+def slice_width(rows: DataFrame, time: str) -> timedelta:
+    """The widest slice, up to an hour, that would still suit a task at the pace of the busiest minute.
+
+    It is at least a second, which has room for only a million different instants.
+    """
+    busiest = rows.groupBy(slot_number(time, MINUTE)).count().agg(F.max("count")).first()[0] or 0
+    limit = ROWS_PER_GROUP.of(rows)
+    return next((width for width in _WIDTHS if width / MINUTE * busiest <= limit), _WIDTHS[-1])
+
+
+def with_previous(points: DataFrame, keys: Sequence[str], time: str, value: str, width: timedelta) -> DataFrame:
     """Add ``previous``: the ``value`` of the key's preceding point, null for its first.
 
     ``points`` has one row per key and time, and ``value`` is never null.
     """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
-    marked = _sliced(points, time).withColumns(
-        {"previous": F.lag(value).over(in_slice), "_is_last": F.lead(time).over(in_slice).isNull()}
+    return (
+        _with_openings(points.withColumn("_value", F.col(value)), keys, time, "_value", width)
+        .withColumn("previous", F.lag("_value").over(_within(*keys, "_slice").orderBy(time)))
+        .where(F.col(time).isNotNull())
+        .select(*points.columns, "previous")
     )
-    is_first = F.col("previous").isNull()
-    firsts = (
-        marked.where(is_first | F.col("_is_last"))
-        .withColumn("_carried", F.lag(value).over(Window.partitionBy(*keys).orderBy(time)))
-        .where(is_first)
-        .select(*points.columns, F.col("_carried").alias("previous"))
+
+
+def join_as_of(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, value: str, width: timedelta
+) -> DataFrame:
+    """Add to each row the ``value`` of its key's latest change at or before its time, however old.
+
+    ``changes`` has the keys, ``time`` and a non-null ``value``, in one row per key and time. Rows and changes
+    are merged into one timeline, so no row is paired with more than one change.
+    """
+    so_far = _within(*keys, "_slice").orderBy(time, F.asc_nulls_last(value)).rowsBetween(*_SO_FAR)
+    return (
+        _with_openings(stack([rows, changes]), keys, time, value, width)
+        .withColumn("_latest", F.last(value, ignorenulls=True).over(so_far))
+        .where(F.col(time).isNotNull() & F.col(value).isNull())
+        .select(*rows.columns, F.col("_latest").alias(value))
     )
-    return marked.where(~is_first).select(*points.columns, "previous").unionByName(firsts)
 
 
 def find_runs(
@@ -45,31 +68,31 @@ def find_runs(
     keys: Sequence[str],
     time: str,
     same: Sequence[str],
+    width: timedelta,
     *,
     max_gap: timedelta | None = None,
-    peaks: Mapping[str, str] | None = None,
+    peaks: Sequence[str] = (),
     keep: Column | None = None,
 ) -> DataFrame:
     """One row per maximal run of a key's consecutive points that agree in the ``same`` columns.
 
     Points are distinct and are ordered by time, then by the ``same`` columns. A pause longer than
     ``max_gap`` ends a run too. The result has the keys, the ``same`` columns, ``started_at``, ``ended_at``,
-    ``n_points`` and, for each entry of ``peaks``, the greatest value of a column under a new name. ``keep``
-    is a filter on that result; given here, it also applies before the second shuffle.
+    ``n_points`` and the greatest value of each of the ``peaks`` columns. ``keep`` is a filter on that result;
+    given here, it also applies before the second shuffle.
     """
-    peaks = peaks or {}
     keep = F.lit(True) if keep is None else keep
 
     def join_neighbours(pieces: DataFrame, part: str, may_continue: Column) -> DataFrame:
-        in_order = Window.partitionBy(*keys, part).orderBy("started_at", *same)
+        in_order = _within(*keys, part).orderBy("started_at", *same)
         values = F.struct(*same)
         continues = may_continue & (F.lag(values).over(in_order) == values)
         if max_gap is not None:
             continues &= micros_between(F.lag("ended_at").over(in_order), "started_at") <= micros(max_gap)
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
-            pieces.withColumn("_starts", F.when(continues, 0).otherwise(1))
-            .withColumn("_run", F.sum("_starts").over(so_far))
+            pieces.repartition(*keys, part)
+            .withColumn("_starts", F.when(continues, 0).otherwise(1))
+            .withColumn("_run", F.sum("_starts").over(in_order.rowsBetween(*_SO_FAR)))
             .groupBy(*keys, part, "_run", *same)
             .agg(
                 F.min("started_at").alias("started_at"),
@@ -79,12 +102,11 @@ def find_runs(
             )
         )
 
-    single_points = _sliced(points, time).withColumns(
-        {"started_at": F.col(time), "ended_at": F.col(time), "n_points": F.lit(1)}
-        | {name: F.col(source) for name, source in peaks.items()}
+    single_points = points.withColumns(
+        {"_slice": slot_number(time, width), "started_at": F.col(time), "ended_at": F.col(time), "n_points": F.lit(1)}
     )
     opens_slice = F.col("_run") == 1
-    closes_slice = F.col("_run") == F.max("_run").over(Window.partitionBy(*keys, "_slice"))
+    closes_slice = F.col("_run") == F.max("_run").over(_within(*keys, "_slice"))
     # A run inside a slice is complete and stays with it. Runs at a border meet under a null ``_inside``.
     pieces = (
         join_neighbours(single_points, "_slice", F.lit(True))
@@ -94,120 +116,123 @@ def find_runs(
     return join_neighbours(pieces, "_inside", opens_slice).where(keep).drop("_inside", "_run")
 
 
-def to_spans(events: DataFrame, key: str, time: str, max_gap: timedelta, *aggregates: Column) -> DataFrame:
-    """Reduce events to one span, from ``started_at`` to ``ended_at``, per key and slot of ``max_gap``.
-
-    Events in one slot are close enough to be chained, so ``chain_spans`` can work on these instead. That leaves
-    a key no more rows than the calendar has slots.
-    """
-    slots = events.groupBy(key, slot_number(time, max_gap).alias("_slot"))
-    return slots.agg(F.min(time).alias("started_at"), F.max(time).alias("ended_at"), *aggregates).drop("_slot")
-
-
-def chain_spans(spans: DataFrame, key: str, max_gap: timedelta, *aggregates: Column) -> DataFrame:
-    """Unite a key's spans that overlap or lie at most ``max_gap`` apart."""
-    in_order = Window.partitionBy(key).orderBy("started_at", "ended_at")
-    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("_starts", F.when(micros_between(reached, "started_at") <= micros(max_gap), 0).otherwise(1))
-        .withColumn("_chain", F.sum("_starts").over(in_order))
-        .groupBy(key, "_chain")
-        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *aggregates)
-        .drop("_chain")
-    )
-
-
 def with_trailing_mean(
-    points: DataFrame, keys: Sequence[str], time: str, value: str, span: timedelta
+    points: DataFrame, keys: Sequence[str], time: str, value: str, span: timedelta, width: timedelta
 ) -> DataFrame:
     """Add ``trailing_count`` and ``trailing_mean`` over the key's points in the ``span`` before each point.
 
     The start of the span is included and the point's own instant is not.
 
-    A sliding frame would sum the whole span again for every row. Here time is cut into blocks of one span,
-    which makes each trailing span the tail of one block plus the head of the next: two running sums.
+    A sliding frame would sum the whole span again for every row. But a span is the tail of one slice, some
+    whole slices and the head of the point's own, and each of these is a running sum.
     """
-    is_own = F.col("_blocks_ahead") == 0
-    placed = points.withColumn("_blocks_ahead", F.explode(F.array(F.lit(0), F.lit(1)))).withColumns(
-        {
-            "_block": slot_number(time, span) + F.col("_blocks_ahead"),
-            "_offset": F.pmod(F.unix_micros(time), F.lit(micros(span))),
-        }
-    )
-    block = Window.partitionBy(*keys, "_block")
-    head = block.orderBy("_offset").rangeBetween(Window.unboundedPreceding, -1)
-    tail = block.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    own, earlier = F.when(is_own, F.col(value)), F.when(~is_own, F.col(value))
-    count = F.count(own).over(head) + F.count(earlier).over(tail)
-    total = F.coalesce(F.sum(own).over(head), F.lit(0)) + F.coalesce(F.sum(earlier).over(tail), F.lit(0))
+    width = shared_pane(span, width)
+    weighted = points.withColumns({"_n": F.lit(1), "_total": F.col(value)})
+    rows = _in_head_and_tail(weighted, time, span, width)
+    if width < span:
+        between = span - width
+        slices = weighted.groupBy(*keys, slot_start(slot_number(time, width), width).alias(time)).agg(
+            F.sum("_n").alias("_n"), F.sum("_total").alias("_total")
+        )
+        whole_slices = _sum_head_and_tail(_in_head_and_tail(slices, time, between, between), keys)
+        before_head = {"_slice": slot_number(time, width), "_offset": F.lit(-1)}
+        rows = stack([rows, whole_slices.withColumns(before_head)])
     return (
-        placed.withColumns({"trailing_count": count, "_total": total})
-        .where(is_own)
-        .select(*points.columns, "trailing_count", F.try_divide("_total", "trailing_count").alias("trailing_mean"))
+        _sum_head_and_tail(rows, keys)
+        .where(F.col("_offset") >= 0)
+        .withColumns({"trailing_count": F.col("_n"), "trailing_mean": F.try_divide("_total", "_n")})
+        .select(*points.columns, "trailing_count", "trailing_mean")
     )
 
 
-def join_as_of(rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Add to each row the ``value`` of its key's latest change at or before its time, however old.
+def with_earliest_other(
+    points: DataFrame, key: str, source: str, time: str, reach: timedelta, width: timedelta
+) -> DataFrame:
+    """Add ``earliest_other``: the earliest time, within ``reach`` either way, of the key at another source.
 
-    ``changes`` has the keys, ``time`` and a non-null ``value``, in one row per key and time. Rows and changes
-    are merged into one timeline, so no row is paired with more than one change.
+    ``points`` has distinct rows of ``key``, ``source`` and ``time``. Joining them to each other would pair all
+    of a busy key's points. Instead each point leaves a mark, and puts a probe at the start of its reach. One
+    backward sweep tells every probe the next mark and the next from another source than that, and one of these
+    two is the answer. The same sweep over each slice's two leading marks finds those beyond a slice's end.
     """
-    timeline = _sliced(stack([rows, changes]), time)
-    is_change = F.col(value).isNotNull()
+    mark, first, second = F.col("_mark"), F.col("_first"), F.col("_second")
 
-    # Each slice opens with the value that earlier slices left, as a change without a time that sorts first.
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        timeline.groupBy(*keys, "_slice")
-        .agg(F.max_by(value, F.when(is_change, F.col(time))).alias("_closing"))
-        .select(*keys, "_slice", F.last("_closing", ignorenulls=True).over(earlier_slices).alias(value))
-        .where(is_change)
+    def sweep(rows: DataFrame, group: WindowSpec) -> DataFrame:
+        later = group.orderBy(F.desc("_at"), F.desc_nulls_last("_mark")).rowsBetween(*_BEFORE)
+        change_of_source = F.when(first[source] != mark[source], first)
+        return (
+            rows.withColumn("_first", F.last(mark, ignorenulls=True).over(later))
+            .withColumn("_second", F.last(change_of_source, ignorenulls=True).over(later))
+            .where(mark.isNull())
+        )
+
+    marks = points.select(key, F.col(time).alias("_at"), F.struct(time, source).alias("_mark"))
+    probes = points.withColumn("_at", shifted(time, -reach))
+    rows = stack([marks, probes]).withColumn("_slice", slot_number("_at", width))
+
+    earliest_first = _within(key, "_slice").orderBy(time, source)
+    leading_marks = (
+        points.groupBy(key, source, slot_number(time, width).alias("_slice"))
+        .agg(F.min(time).alias(time))
+        .withColumn("_place", F.row_number().over(earliest_first))
+        .where(F.col("_place") <= 2)
+        .select(key, F.col(time).alias("_at"), F.struct(time, source).alias("_mark"))
     )
-    in_slice = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(F.asc_nulls_first(time), F.asc_nulls_last(value))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slice_ends = (
+        probes.select(key, slot_number("_at", width).alias("_slice"))
+        .distinct()
+        .withColumn("_at", slot_start(F.col("_slice") + 1, width))
     )
-    return (
-        stack([timeline, openings])
-        .withColumn("_latest", F.last(value, ignorenulls=True).over(in_slice))
-        .where(~is_change)
-        .select(*rows.columns, F.col("_latest").alias(value))
+    marks_beyond = (
+        sweep(stack([leading_marks, slice_ends]), _within(key))
+        .select(key, "_slice", F.explode(F.array_compact(F.array(first, second))).alias("_mark"))
+        .withColumn("_at", mark[time])
+    )
+    earliest = F.when(first[source] != F.col(source), first).otherwise(second)[time]
+    return sweep(stack([rows, marks_beyond]), _within(key, "_slice")).select(
+        *points.columns, F.when(earliest <= shifted(time, reach), earliest).alias("earliest_other")
     )
 
 
-def with_earliest_other(points: DataFrame, key: str, source: str, time: str, reach: timedelta) -> DataFrame:
-    """Add ``earliest_other``: the earliest time, within ``reach`` either way, of the key at another source.
-
-    ``points`` has distinct rows of ``key``, ``source`` and ``time``. Joining them to each other would pair all
-    of a busy key's points. Instead each point places a probe at the start of its reach, and one backward sweep
-    tells every probe the next point and the next one after it from a different source. One of these two is
-    from a source other than the probe's own.
-    """
-    width = max(_slice_width(points), 2 * reach)
-    probes = points.withColumn("_at", shifted(time, -reach)).withColumn("_slice", slot_number("_at", width))
-    slices_in_reach = F.sequence(slot_number(shifted(time, -2 * reach), width), slot_number(time, width))
-    marks = points.select(
-        key, F.col(time).alias("_at"), F.struct(source, time).alias("_mark"), F.explode(slices_in_reach).alias("_slice")
+def _with_openings(rows: DataFrame, keys: Sequence[str], time: str, value: str, width: timedelta) -> DataFrame:
+    """Slice the rows and give each slice one more, without a time, that holds the key's last earlier value."""
+    sliced = rows.withColumn("_slice", slot_number(time, width))
+    earlier_slices = _within(*keys).orderBy("_slice").rowsBetween(*_BEFORE)
+    openings = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(time))).alias("_closing"))
+        .select(*keys, "_slice", F.last("_closing", ignorenulls=True).over(earlier_slices).alias(value))
     )
-    backwards = Window.partitionBy(key, "_slice").orderBy(F.desc("_at"), F.desc_nulls_last("_mark"))
-    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    mark, following = F.col("_mark"), F.col("_following")
-    change_of_source = F.when(following[source] != mark[source], following[time])
-    earliest = F.when(following[source] != F.col(source), following[time]).otherwise(F.col("_next_change"))
-    return (
-        stack([probes, marks])
-        .withColumn("_following", F.last(mark, ignorenulls=True).over(later))
-        .withColumn("_next_change", F.last(change_of_source, ignorenulls=True).over(later))
-        .where(mark.isNull())
-        .select(*points.columns, F.when(earliest <= shifted(time, reach), earliest).alias("earliest_other"))
+    return stack([sliced, openings])
+
+
+def _in_head_and_tail(rows: DataFrame, time: str, span: timedelta, width: timedelta) -> DataFrame:
+    """Each row twice: in its own slice, and as part of the tail in the slice that lies one span later."""
+    return rows.withColumn("_slices_ahead", F.explode(F.array(F.lit(0), F.lit(span // width)))).withColumns(
+        {
+            "_slice": slot_number(time, width) + F.col("_slices_ahead"),
+            "_offset": F.pmod(F.unix_micros(time), F.lit(micros(width))),
+        }
     )
 
 
-def _sliced(frame: DataFrame, time: str) -> DataFrame:
-    return frame.withColumn("_slice", slot_number(time, _slice_width(frame)))
+def _sum_head_and_tail(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A slice's own rows, with ``_n`` and ``_total`` summed over earlier own rows and the rest of the tail."""
+    is_own = F.col("_slices_ahead") == 0
+    head = _within(*keys, "_slice").orderBy("_offset").rangeBetween(*_BEFORE)
+    tail = _within(*keys, "_slice").orderBy(F.desc("_offset")).rangeBetween(*_SO_FAR)
+
+    def summed(name: str) -> Column:
+        in_head = F.sum(F.when(is_own, F.col(name))).over(head)
+        in_tail = F.sum(F.when(~is_own, F.col(name))).over(tail)
+        return F.coalesce(in_head, F.lit(0)) + F.coalesce(in_tail, F.lit(0))
 
+    return rows.withColumns({name: summed(name) for name in ("_n", "_total")}).where(is_own)
 
-def _slice_width(frame: DataFrame) -> timedelta:
-    return timedelta(seconds=int(frame.sparkSession.conf.get(SLICE_SETTING, str(_DEFAULT_SLICE_SECONDS))))
+
+def _within(*columns: str) -> WindowSpec:
+    """A window partitioned by the columns.
+
+    Their hash leads because Spark sorts quickly only by the first eight bytes, which ids tend to share.
+    """
+    return Window.partitionBy(F.xxhash64(*columns), *columns) if columns else Window.partitionBy()

@@ -6,12 +6,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.instants import utc_day
+from roadflow.functions.measures import finite
 from roadflow.operators.panels import filter_time_range
 from roadflow.scaling.joins import join_null_safe
 from roadflow.schemas import HISTORY_KEYS, HISTORY_SCHEMAS
@@ -22,6 +23,9 @@ Period = tuple[datetime, datetime]
 
 SCRATCH_URL_SETTING = "spark.roadflow.scratchJdbcUrl"
 
+# The SQLSTATE for an unknown table in PostgreSQL, in MySQL and in Derby.
+_MISSING_TABLE_STATES = ("42P01", "42S02", "42X05")
+
 
 class History(ABC):
     """Where ``zone_metrics``, ``road_metrics`` and ``congestion_alerts`` are kept."""
@@ -92,14 +96,17 @@ class JdbcHistory(History):
     def has_table(self, spark: SparkSession, table: str) -> bool:
         try:
             self._scan(spark, table, None)
-        except (AnalysisException, Py4JJavaError) as error:
-            print(type(error), error)
-            return False
+        except Py4JJavaError as error:
+            if _sql_state(spark, error) in _MISSING_TABLE_STATES:
+                return False
+            raise
         return True
 
     def append(self, rows: DataFrame, table: str) -> None:
-        writer = rows.select(*HISTORY_SCHEMAS[table]).write.format("jdbc").options(**self._options(table))
-        writer.mode("append").save()
+        schema = HISTORY_SCHEMAS[table]
+        # Not every database can store NaN or infinity, and in a mean they count as null anyway.
+        columns = [finite(name).alias(name) if kind == "double" else name for name, kind in schema.items()]
+        rows.select(*columns).write.format("jdbc").options(**self._options(table)).mode("append").save()
 
     def _scan(self, spark: SparkSession, table: str, period: Period | None) -> DataFrame:
         reader = spark.read.format("jdbc").options(**self._options(table))
@@ -127,3 +134,12 @@ def scratch_history(spark: SparkSession) -> History:
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return JdbcHistory(f"jdbc:derby:memory:{name};create=true")
     return ParquetHistory(new_workspace(spark, "history"))
+
+
+def _sql_state(spark: SparkSession, error: Py4JJavaError) -> str | None:
+    cause = error.java_exception
+    while cause is not None:
+        if is_instance_of(spark.sparkContext._gateway, cause, "java.sql.SQLException"):
+            return cause.getSQLState()
+        cause = cause.getCause()
+    return None

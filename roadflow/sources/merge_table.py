@@ -30,7 +30,12 @@ class MergeTable:
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first load."""
-        return empty_frame(self.spark, self.schema) if self._is_new() else self._read("current")
+        return empty_frame(self.spark, self.schema) if self.is_new() else self._read("current")
+
+    def is_new(self) -> bool:
+        """Whether no load has been applied yet."""
+        has_merged = files.exists(self.spark, f"{self.path}/pending")
+        return not has_merged and not files.names_in(self.spark, f"{self.path}/loads")
 
     def needs(self, load: str) -> bool:
         """Finish a merge that a stop cut short, then tell whether the load has yet to be applied."""
@@ -50,7 +55,7 @@ class MergeTable:
         if self.partition_by:
             stored = stored.where(F.col(self.partition_by).isin(list(partitions)))
         rows = rewrite(stored).select(*(F.col(name).cast(kind) for name, kind in self.schema.items()))
-        if self._is_new():
+        if self.is_new():
             files.replace_table(rows, f"{self.path}/current", self._folders())
             self._record(load)
         else:
@@ -65,7 +70,7 @@ class MergeTable:
         def rewrite(stored: DataFrame) -> DataFrame:
             return stack([stored, changes]).groupBy(*keys).agg(*combine)
 
-        if not self.partition_by or self._is_new():
+        if not self.partition_by or self.is_new():
             self.merge(load, rewrite)
         elif self.needs(load):
             with cached(changes):
@@ -86,10 +91,6 @@ class MergeTable:
     def _folders(self) -> list[str]:
         return [self.partition_by] if self.partition_by else []
 
-    def _is_new(self) -> bool:
-        has_merged = files.exists(self.spark, f"{self.path}/pending")
-        return not has_merged and not files.names_in(self.spark, f"{self.path}/loads")
-
     def _is_applied(self, load: str) -> bool:
         return files.exists(self.spark, self._marker(load))
 

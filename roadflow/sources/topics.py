@@ -120,6 +120,16 @@ class MessageLog:
         messages.select(*MESSAGE).write.mode("append").parquet(self.path)
 
 
+def open_topic(address: str, starting: str = "earliest") -> Topic:
+    """The topic at ``kafka://<servers>/<name>``, ``log:<Parquet path>`` or the path of a drop folder."""
+    if address.startswith("kafka://"):
+        servers, _, name = address.removeprefix("kafka://").partition("/")
+        return KafkaTopic(servers, name or KafkaTopic.name, starting)
+    if address.startswith("log:"):
+        return MessageLog(address.removeprefix("log:"))
+    return DropFolder(address)
+
+
 def split_by_arrival(messages: DataFrame, parts: int) -> list[DataFrame]:
     """The messages cut into consecutive periods of ``broker_time``, to replay them in their order of arrival."""
     arrival = F.col("broker_time")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.functions.instants import interval_text, shifted
+from roadflow.functions.instants import MINUTE, interval_text, shifted
 from roadflow.operators.events import timed_messages
 from roadflow.schemas import MEASURES, PLACE, READING, Schema
 from roadflow.sources import files
@@ -37,8 +37,8 @@ def stream_dedupe_readings(
     arrival, instant = F.col("broker_time"), F.col("event_ts")
     readings = timed_messages(messages).where(F.col("sensor_id").isNotNull() & (arrival <= shifted(instant, horizon)))
     # Only believable times advance the watermark. A reading from the future is remembered until its time.
-    memory = interval_text(horizon + timedelta(seconds=1))
-    tracked = readings.where(instant <= arrival).withWatermark("event_ts", memory).union(readings.where(instant > arrival))
+    believable = readings.where(instant <= arrival).withWatermark("event_ts", interval_text(horizon + MINUTE))
+    tracked = believable.union(readings.where(instant > arrival))
 
     # In a stream ``current_timestamp`` is the micro-batch's time, which stays the same if it is repeated.
     first_copies = (

@@ -1,15 +1,16 @@
 """Jams per road, tracked live across all the road's sensors."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.functions.instants import shifted, utc_day
+from roadflow.functions.instants import DAY, shifted, slot_number, utc_day
 from roadflow.functions.measures import CONGESTION_THRESHOLD, is_congested
 from roadflow.operators.events import timed_messages
-from roadflow.scaling.sequences import chain_spans, to_spans
+from roadflow.scaling.spans import chain_spans, to_spans
 from roadflow.schemas import Schema
 from roadflow.session import cached, stack
 from roadflow.sources.merge_table import MergeTable, distinct_values
@@ -41,23 +42,16 @@ def stream_congestion_sessions(
     """
     peak = F.max("peak_occupancy").alias("peak_occupancy")
 
+    def rechain(spans: DataFrame, stored: DataFrame) -> DataFrame:
+        total = F.sum("n_readings").alias("n_readings")
+        jams = chain_spans(stack([stored.select(*JAM), spans]), "road_id", max_gap, total, peak)
+        return jams.withColumns({"start_day": utc_day("started_at"), "end_day": utc_day("ended_at")})
+
     def merge(batch: DataFrame, load: str) -> None:
         table = _jam_table(batch.sparkSession, path)
-        if not table.needs(load):
-            return
         with cached(to_spans(batch, "road_id", "event_ts", max_gap, F.count("*").alias("n_readings"), peak)) as spans:
-
-            def rechain(stored: DataFrame) -> DataFrame:
-                total = F.sum("n_readings").alias("n_readings")
-                jams = chain_spans(stack([stored.select(*JAM), spans]), "road_id", max_gap, total, peak)
-                return jams.withColumns({"start_day": utc_day("started_at"), "end_day": utc_day("ended_at")})
-
-            in_reach = F.sequence(
-                F.unix_date(utc_day(shifted("started_at", -max_gap))), F.unix_date(utc_day(shifted("ended_at", max_gap)))
-            )
-            days = distinct_values(spans.select(F.explode(in_reach).alias("day")), F.date_from_unix_date("day"))
-            if days:
-                table.merge(load, rechain, sorted({*days, *_start_days_of_jams_on(table, days)}))
+            if table.needs(load) and (days := _days_in_reach(spans, max_gap)):
+                table.merge(load, partial(rechain, spans), sorted({*days, *_start_days_of_jams_on(table, days)}))
 
     congested = timed_messages(messages).where(F.col("road_id").isNotNull() & is_congested(threshold))
     readings = congested.select("road_id", "event_ts", F.col("occupancy_rate").alias("peak_occupancy"))
@@ -69,6 +63,12 @@ def read_jams(spark: SparkSession, path: str) -> DataFrame:
     return _jam_table(spark, path).read().select(*JAM)
 
 
+def _days_in_reach(spans: DataFrame, max_gap: timedelta) -> list[date]:
+    first, last = slot_number(shifted("started_at", -max_gap), DAY), slot_number(shifted("ended_at", max_gap), DAY)
+    days = spans.select(F.explode(F.sequence(first, last)).alias("day"))
+    return distinct_values(days, F.date_from_unix_date(F.col("day").cast("int")))
+
+
 def _start_days_of_jams_on(table: MergeTable, days: list[date]) -> list[date]:
     """Where the jams lie that last into any of the days. Parquet statistics on ``end_day`` skip older files."""
     lasts_into = " OR ".join(f"(start_day < DATE '{day}' AND end_day >= DATE '{day}')" for day in days)

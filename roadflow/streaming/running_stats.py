@@ -12,7 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.deployment import Deployment
 from roadflow.functions.instants import from_micros
-from roadflow.functions.measures import CONGESTION_THRESHOLD, TOTALS, mean_from_totals, sum_of_totals, totals_of_readings
+from roadflow.functions.measures import (
+    CONGESTION_THRESHOLD,
+    TOTALS,
+    mean_from_totals,
+    sum_of_totals,
+    totals_of_readings,
+)
 from roadflow.operators.events import timed_messages, timed_readings
 from roadflow.operators.history import RUN_INTERVAL
 from roadflow.operators.metrics import place_totals
@@ -33,7 +39,9 @@ ZONE_VIEW: Schema = {
 _ZONE_TOTALS: Schema = {"zone": "string", **TOTALS}
 
 
-def stream_running_stats(messages: DataFrame, deployment: Deployment, interval: Interval = RUN_INTERVAL) -> StreamingQuery:
+def stream_running_stats(
+    messages: DataFrame, deployment: Deployment, interval: Interval = RUN_INTERVAL
+) -> StreamingQuery:
     """Publish what the batch job publishes, at each refresh, from running totals.
 
     A refresh is stamped with its micro-batch's time, which Spark keeps in the checkpoint. So one that is
@@ -57,11 +65,11 @@ def stream_lake_plus_live(
     checkpoint: str,
     interval: Interval = EVERY_MINUTE,
     *,
-    lake_readings: DataFrame,
+    archive: DataFrame,
     cut_over: datetime,
     threshold: float = CONGESTION_THRESHOLD,
 ) -> StreamingQuery:
-    """Keep a table of zone statistics over the lake's readings before ``cut_over`` and the stream's from then on.
+    """Keep a table of zone statistics from the lake's ``archive`` before ``cut_over`` and from the stream after.
 
     Splitting by event time means that readings found in both are counted once. The lake is reduced at the
     first start only; to move the cut-over, start with a new checkpoint.
@@ -84,7 +92,7 @@ def stream_lake_plus_live(
         )
         files.replace_table(view.select(*ZONE_VIEW), path)
 
-    files.write_once(zone_totals(timed_readings(lake_readings).where(F.col("event_ts") < cut_over)), lake_totals)
+    files.write_once(zone_totals(timed_readings(archive).where(F.col("event_ts") < cut_over)), lake_totals)
     if not files.exists(spark, path):
         refresh(empty_frame(spark, _ZONE_TOTALS))
     live_totals = zone_totals(timed_messages(messages).where(F.col("event_ts") >= cut_over))

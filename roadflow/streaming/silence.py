@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.functions.instants import micros
 from roadflow.operators.events import timed_messages
-from roadflow.scaling.sequences import chain_spans, to_spans
+from roadflow.scaling.spans import chain_spans, to_spans
 from roadflow.schemas import Schema
 from roadflow.session import cached, stack
 from roadflow.sources.merge_table import MergeTable

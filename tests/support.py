@@ -1,9 +1,10 @@
 """Building small tables, and comparing results regardless of row order and rounding noise."""
 
+import io
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -45,6 +46,19 @@ def message(message_id: int, arrival: str, time: str | None = None, **fields) ->
     return {"message_id": message_id, "broker_time": at(arrival), "value": payload}
 
 
+def strict_object(text: str) -> dict | None:
+    """The fields of a text that is one well-formed JSON object, else None."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        value = json.loads(text, parse_constant=refuse)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
 def arrow_table(rows: Iterable[Mapping | Sequence], schema: Schema) -> pa.Table:
     records = [row if isinstance(row, Mapping) else dict(zip(schema, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()}))
@@ -71,6 +85,17 @@ def assert_rows(result: DataFrame | Sequence[tuple], expected: DataFrame | Itera
     assert len(actual) == len(wanted), f"unmatched: {(actual[len(wanted) :] + wanted[len(actual) :])[:3]}"
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The data files under a folder, with their times of change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each exported table."""
     connection = duckdb.connect()
