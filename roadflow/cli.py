@@ -19,7 +19,7 @@ from roadflow.session import session_builder
 from roadflow.sources.history import JdbcHistory
 from roadflow.sources.lake import read_lake_lines, scan_raw_lake
 from roadflow.sources.snapshots import scan_processed_json
-from roadflow.sources.topics import open_topic
+from roadflow.sources.topics import Topic, open_topic
 from roadflow.streaming import dedupe, forecasts, ingest, jams, road_alerts, running_stats, silence, zone_windows
 from roadflow.streaming.runner import UNTIL_CAUGHT_UP
 
@@ -118,6 +118,7 @@ def _locations(parser: ArgumentParser) -> None:
 def _topic(parser: ArgumentParser) -> None:
     parser.add_argument("--topic", required=True, help="kafka://SERVERS/NAME, log:PARQUET_PATH or a drop folder")
     parser.add_argument("--starting", choices=["earliest", "latest"], default="earliest", help="first Kafka offset")
+    parser.add_argument("--batch-size", type=int, help="most Kafka messages, or files, in one micro-batch")
 
 
 def _pace(parser: ArgumentParser) -> None:
@@ -172,7 +173,7 @@ def _running_stats(spark: SparkSession, args: Namespace) -> None:
 
 def _chain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest what has arrived, publish, and give the dashboard's figures."""
-    return end_to_end.topic_to_dashboard(spark, open_topic(args.topic, args.starting), _deployment(args), args.at)
+    return end_to_end.topic_to_dashboard(spark, _open_topic(args), _deployment(args), args.at)
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -193,7 +194,7 @@ def _panel(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Publish a table of readings to the topic in the sensors' wire format."""
-    open_topic(args.topic).publish(events.encode_events(_readings(spark, args)))
+    _open_topic(args).publish(events.encode_events(_readings(spark, args)))
 
 
 def _backfill_lake(spark: SparkSession, args: Namespace) -> None:
@@ -255,7 +256,7 @@ def _live(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Copy the topic, the lake, the snapshots and the history to Parquet tables, for the queries to read."""
-    export_tables(spark, open_topic(args.topic), _deployment(args), args.data_dir)
+    export_tables(spark, _open_topic(args), _deployment(args), args.data_dir)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -277,8 +278,12 @@ def _deployment(args: Namespace) -> Deployment:
     return Deployment.under(args.root, threshold=args.threshold, **overrides)
 
 
+def _open_topic(args: Namespace) -> Topic:
+    return open_topic(args.topic, args.starting, args.batch_size)
+
+
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return open_topic(args.topic, args.starting).stream(spark)
+    return _open_topic(args).stream(spark)
 
 
 def _readings(spark: SparkSession, args: Namespace) -> DataFrame:

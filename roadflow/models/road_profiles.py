@@ -40,23 +40,23 @@ def road_profiles(readings: DataFrame) -> DataFrame:
 
 
 def cluster_roads(readings: DataFrame, path: str, k: int = 4, seed: int = 7) -> DataFrame:
-    """Split roads into up to ``k`` groups by k-means, and store the groups' mean profiles at ``path``.
+    """Split roads into up to ``k`` groups by k-means, and store the groups' ``mean_profiles`` under ``path``.
 
     Returns each road's ``cluster_id`` and its Euclidean ``distance`` from its group's stored profile.
     """
     profiles = materialize(road_profiles(readings)).withColumn("features", array_to_vector("profile"))
     # Spark's k-means fails unless there are at least two different points.
     if not profiles.agg(F.min("profile") != F.max("profile")).first()[0]:
-        assigned = profiles.withColumn("cluster_id", F.lit(0))
+        assigned = materialize(profiles.withColumn("cluster_id", F.lit(0)))
     else:
-        k_means = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
+        k_means = KMeans(k=k, seed=seed, initSteps=k, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
         assigned = k_means.fit(profiles).transform(profiles)
 
     mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(_HOURS)))
     groups = assigned.groupBy("cluster_id").agg(F.count("*").alias("n_roads"), mean_profile.alias("mean_profile"))
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) * (own - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    at_most_k_rows = F.broadcast(replace_table(groups, path))
+    at_most_k_rows = F.broadcast(replace_table(groups, f"{path}/mean_profiles"))
     return assigned.join(at_most_k_rows, "cluster_id").select(
         "road_id", "hours_observed", "cluster_id", distance.alias("distance")
     )

@@ -56,12 +56,13 @@ class SpeedImputer:
             slope.alias("slope"),
             is_trusted.alias("is_trusted"),
         )
-        files.replace_table(lines.where(F.col("is_trusted") | (F.col("scope") == "city")).select(*_LINES), path)
+        usable = lines.where(F.col("is_trusted") | (F.col("scope") == "city"))
+        files.replace_table(usable.select(*_LINES), f"{path}/speed_lines")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SpeedImputer":
         """The model that ``train`` stored at ``path``."""
-        return cls(files.read_table(spark, path, _LINES))
+        return cls(files.read_table(spark, f"{path}/speed_lines", _LINES))
 
     def estimate(self, readings: DataFrame) -> DataFrame:
         """Add ``estimated_speed``, which is never null. A measured speed stays in its own column."""

@@ -107,7 +107,13 @@ def speed_vs_published(readings: DataFrame, road_metrics: DataFrame) -> DataFram
     """Per road and day, how measured speeds compare with the mean that was on the dashboard at each moment."""
     speed, published, copies = F.col("average_speed"), F.col("published_speed"), F.col("count")
     timed = timed_readings(readings)
-    measured = timed.dropna(subset=[*ROAD, "average_speed"]).groupBy(*ROAD, "event_ts", "average_speed").count()
+    measured = (
+        timed.dropna(subset=[*ROAD, "average_speed"])
+        .groupBy(*ROAD, "event_ts", "average_speed")
+        .count()
+        # Always true, but it keeps the count in both of the join's passes, which can then share one shuffle.
+        .where(copies > 0)
+    )
     instants = timed.select("event_ts").union(road_metrics.select("processing_time"))
     changes = _published_speeds(road_metrics).withColumnRenamed("processing_time", "event_ts")
     n_matched = F.sum(F.when(published.isNotNull(), copies).otherwise(0))

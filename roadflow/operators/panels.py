@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.measures import finite
@@ -16,14 +16,14 @@ def filter_time_range(history: DataFrame, start: datetime, end: datetime) -> Dat
 
 def zone_traffic_recent(zone_metrics: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Every published zone level in the range, numbered by ``row_no``: newest first, then by zone and level."""
-    order = [F.desc("time"), F.asc_nulls_last("zone"), F.asc_nulls_last("avg_vehicle_count")]
+    order = [F.desc("time"), F.asc_nulls_last("zone"), *_by_level()]
     numbered = number_rows(_zone_levels(zone_metrics, start, end), [], order, "row_no")
     return numbered.select("row_no", "time", "zone", "avg_vehicle_count")
 
 
 def zone_traffic_timeline(zone_metrics: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """One series of published levels per zone, numbered by ``point_no`` from the oldest."""
-    order = ["time", F.asc_nulls_last("avg_vehicle_count")]
+    order = ["time", *_by_level()]
     return number_rows(_zone_levels(zone_metrics, start, end), ["zone"], order, "point_no")
 
 
@@ -45,6 +45,10 @@ def congestion_totals_in_range(congestion_alerts: DataFrame, start: datetime, en
     )
 
 
+def _by_level() -> list[Column]:
+    return [F.asc_nulls_last(finite("avg_vehicle_count")), F.asc_nulls_last("avg_vehicle_count")]
+
+
 def _zone_levels(zone_metrics: DataFrame, start: datetime, end: datetime) -> DataFrame:
     return filter_time_range(zone_metrics, start, end).select(
         F.col("processing_time").alias("time"), "avg_vehicle_count", "zone"

@@ -25,7 +25,10 @@ _NEGLIGIBLE_WEIGHT = 1e-150
 
 
 def bottleneck_roads(road_stats: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` slowest roads, numbered by ``speed_rank``; ties go to the lower road id, then type."""
+    """The ``k`` slowest roads, numbered by ``speed_rank``; ties go to the lower road id, then type.
+
+    Each task passes on only its own ``k`` slowest, and only the final ``k`` are numbered together.
+    """
     slowest_first = [column.asc_nulls_last() for column in (settled("avg_speed"), *map(F.col, ROAD))]
     return (
         road_stats.orderBy(*slowest_first)

@@ -1,4 +1,8 @@
-"""Jobs that rebuild one table of the analytics layer. Each replaces its output and returns it as stored."""
+"""Jobs that rebuild one table of the analytics layer.
+
+Each replaces only its own named folder under ``analytics``, and under ``quarantine`` if it sets rows aside, and
+returns the table as stored.
+"""
 
 from functools import partial
 
@@ -10,43 +14,44 @@ from roadflow.session import concurrently
 from roadflow.sources.files import replace_table
 
 
-def write_validated_messages(messages: DataFrame, path: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
+def write_validated_messages(messages: DataFrame, analytics: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
     """Store valid messages as decoded readings with their instant, and the others with the reason."""
     valid, rejected = events.reject_bad_event_time(messages)
     writes = [
-        partial(replace_table, valid.drop("value"), path),
-        partial(replace_table, rejected.hint("rebalance"), quarantine),
+        partial(replace_table, valid.drop("value"), f"{analytics}/valid_messages"),
+        partial(replace_table, rejected.hint("rebalance"), f"{quarantine}/rejected_messages"),
     ]
     stored, quarantined = concurrently(messages.sparkSession, writes)
     return stored, quarantined
 
 
-def write_clean_readings(readings: DataFrame, path: str, quarantine: str) -> DataFrame:
+def write_clean_readings(readings: DataFrame, analytics: str, quarantine: str) -> DataFrame:
     """Store one reading per sensor and instant, by day, and quarantine rows without a sensor or a valid time."""
     clean = sensors.dedupe_readings(readings).withColumn("event_day", utc_day("event_ts"))
+    unusable = sensors.unidentified_readings(readings).hint("rebalance")
     writes = [
-        partial(replace_table, clean, path, ["event_day"]),
-        partial(replace_table, sensors.unidentified_readings(readings).hint("rebalance"), quarantine),
+        partial(replace_table, clean, f"{analytics}/clean_readings", ["event_day"]),
+        partial(replace_table, unusable, f"{quarantine}/unidentified_readings"),
     ]
     stored, _ = concurrently(readings.sparkSession, writes)
     return stored.drop("event_day")
 
 
-def write_sensor_register(readings: DataFrame, path: str) -> DataFrame:
+def write_sensor_register(readings: DataFrame, analytics: str) -> DataFrame:
     """Store where each sensor stood and when."""
-    return replace_table(sensors.sensor_assignment_history(readings), path)
+    return replace_table(sensors.sensor_assignment_history(readings), f"{analytics}/sensor_register")
 
 
-def write_daily_cube(readings: DataFrame, path: str) -> DataFrame:
+def write_daily_cube(readings: DataFrame, analytics: str) -> DataFrame:
     """Store traffic by day, zone and road type with all subtotals."""
-    return replace_table(zones.daily_traffic_cube(readings), path)
+    return replace_table(zones.daily_traffic_cube(readings), f"{analytics}/daily_traffic_cube")
 
 
-def write_sensor_sketches(readings: DataFrame, path: str) -> DataFrame:
+def write_sensor_sketches(readings: DataFrame, analytics: str) -> DataFrame:
     """Store a sketch per zone and day, from which the sensors active in any range of days can be estimated."""
-    return replace_table(sketches.sensor_sketches(readings), path)
+    return replace_table(sketches.sensor_sketches(readings), f"{analytics}/sensor_sketches")
 
 
-def write_hourly_history(zone_metrics: DataFrame, path: str) -> DataFrame:
-    """Store the zone history thinned to hours, beside the full history."""
-    return replace_table(history.history_hourly_downsample(zone_metrics), path)
+def write_hourly_history(zone_metrics: DataFrame, analytics: str) -> DataFrame:
+    """Store the zone history thinned to hours. The full history stays as it is."""
+    return replace_table(history.history_hourly_downsample(zone_metrics), f"{analytics}/zone_metrics_hourly")

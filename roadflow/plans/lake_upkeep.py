@@ -16,6 +16,8 @@ from roadflow.sources.lake import folder_name, sink_raw_lake
 
 # JSON shrinks about tenfold as Parquet, so this much of it makes a file of a comfortable size.
 JSON_BYTES_PER_FILE = 2**30
+# A folder that outweighs one core's part of the job is split sooner, but not into less than this.
+_SMALLEST_SHARE_BYTES = 2**25
 
 
 class CompactionError(RuntimeError):
@@ -54,11 +56,13 @@ def compact_lake(
     ``CompactionError`` if the stored counts don't match the input.
     """
     spark = lines.sparkSession
-    folders = materialize(lake_inventory(lines).withColumn("stored_zone", folder_name(F.col("folder_zone"))))
+    folders = materialize(lake_inventory(lines).withColumn("stored_zone", folder_name(spark, F.col("folder_zone"))))
     filled = lines.where(~is_blank(F.col("line")))
 
     # A large folder is dealt out to several files, and so to several tasks, but never to more than it had.
-    n_shares = F.least("n_files", F.floor(F.col("n_bytes") / json_bytes_per_file) + 1)
+    per_core = folders.agg(F.sum("n_bytes")).scalar() / spark.sparkContext.defaultParallelism
+    share_bytes = F.least(F.lit(json_bytes_per_file), F.greatest(per_core, F.lit(_SMALLEST_SHARE_BYTES)))
+    n_shares = F.least("n_files", F.floor(F.col("n_bytes") / share_bytes) + 1)
     shares = Lookup(folders.select(*LAKE_FOLDER, n_shares.alias("n_shares")), LAKE_FOLDER, is_stored=True)
     readings = (
         decode_events(shares.attach_to(filled), "line")
@@ -103,7 +107,7 @@ def compact_lake(
 
 def _replace_folders(rows: DataFrame, path: str) -> DataFrame:
     """Write rows by lake folder and read the table back, with each row's folder name and file."""
-    named = rows.withColumn("folder_zone", folder_name(F.col("folder_zone")))
+    named = rows.withColumn("folder_zone", folder_name(rows.sparkSession, F.col("folder_zone")))
     files.replacing_folders(named.write.partitionBy(*LAKE_FOLDER)).parquet(path)
     # Spark reads the folder of the empty name as null.
     return rows.sparkSession.read.schema(rows.schema).parquet(path).withColumns(

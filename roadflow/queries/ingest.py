@@ -11,7 +11,7 @@ from roadflow.schemas import MESSAGE, READING
 from roadflow.session import new_workspace
 from roadflow.sources.exports import export_path, read_export
 from roadflow.sources.files import read_table
-from roadflow.sources.lake import read_lake_lines
+from roadflow.sources.lake import read_filed_readings
 from roadflow.sources.topics import DropFolder, MessageLog
 from roadflow.streaming import ingest
 from roadflow.streaming.runner import UNTIL_CAUGHT_UP, append_to_table
@@ -35,7 +35,7 @@ def reject_bad_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid messages as readings, and list those in quarantine with the reason."""
     root = new_workspace(spark, "validate")
     messages = read_export(spark, data_dir, "traffic_messages")
-    _, rejected = write_validated_messages(messages, f"{root}/readings", f"{root}/quarantine")
+    _, rejected = write_validated_messages(messages, f"{root}/analytics", f"{root}/quarantine")
     return rejected.select("message_id", "reason", "value")
 
 
@@ -49,12 +49,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     deployment = Deployment.under(new_workspace(spark, "ingest"))
     messages = MessageLog(export_path(data_dir, "traffic_messages")).stream(spark)
     ingest.stream_ingest(messages, deployment, UNTIL_CAUGHT_UP).awaitTermination()
-    return events.decode_events(read_lake_lines(spark, deployment.lake), "line").select(
-        F.col("folder_date").alias("lake_date"),
-        F.col("folder_zone").alias("lake_zone"),
-        *READING,
-        field_count(F.col("line")).alias("n_fields"),
-    )
+    landed = read_filed_readings(spark, deployment.lake)
+    return landed.withColumn("n_fields", field_count(F.col("line"))).drop("line")
 
 
 def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:

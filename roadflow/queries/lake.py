@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators import ingest_audit
-from roadflow.operators.events import decode_events, lake_readings
+from roadflow.operators.events import lake_readings
 from roadflow.plans import publish
 from roadflow.plans.lake_upkeep import backfill_lake, compact_lake, restore_lake
 from roadflow.plans.serving_tables import AllTimeStats, DailyZoneFigures
@@ -27,8 +27,8 @@ def sink_raw_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_workspace(spark, "backfill")
     backfill_lake(read_export(spark, data_dir, "sensor_readings"), f"{root}/lake", f"{root}/quarantine", "archive")
     return (
-        decode_events(lake.read_lake_lines(spark, f"{root}/lake"), "line")
-        .groupBy(F.col("folder_date").alias("lake_date"), F.col("folder_zone").alias("lake_zone"))
+        lake.read_filed_readings(spark, f"{root}/lake")
+        .groupBy("lake_date", "lake_zone")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.col("zone").isNull()).alias("n_null_zone"),

@@ -14,7 +14,7 @@ def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a clean table with one reading per sensor and instant, showing where copies disagreed."""
     root = new_workspace(spark, "clean")
     readings = read_export(spark, data_dir, "sensor_readings")
-    return write_clean_readings(readings, f"{root}/readings", f"{root}/quarantine")
+    return write_clean_readings(readings, f"{root}/analytics", f"{root}/quarantine")
 
 
 def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

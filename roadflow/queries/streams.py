@@ -41,7 +41,7 @@ def lake_plus_live_view(
     """Zone statistics from the lake before ``cut_over`` and from the stream after it."""
     readings = lake_readings(read_export(spark, data_dir, "lake_lines"))
     job = partial(running_stats.stream_lake_plus_live, archive=readings, cut_over=cut_over)
-    return read_table(spark, _replay(spark, data_dir, job, parts), running_stats.ZONE_VIEW)
+    return running_stats.read_zone_view(spark, _replay(spark, data_dir, job, parts))
 
 
 def stream_zone_volume(spark: SparkSession, data_dir: str, *, parts: int = _PARTS) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.scaling.joins import Lookup, join_null_safe
+from roadflow.scaling.joins import Lookup
 from roadflow.scaling.limits import ROWS_PER_GROUP
 from roadflow.session import materialize
 
@@ -32,7 +32,7 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column |
         .agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
         .select(*keys, "_part", (rows_before + 1 - F.col("_first_id")).alias("_shift"))
     )
-    numbered = join_null_safe(ordered, shifts, [*keys, "_part"], "left")
+    numbered = Lookup(shifts, [*keys, "_part"]).attach_to(ordered)
     return numbered.select(*frame.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 

@@ -34,6 +34,11 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def has_unicode_paths(spark: SparkSession) -> bool:
+    """Whether paths may hold any letter, which on local disks they can't if the JVM runs in a plain C locale."""
+    return spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file from ``write_note``; None if it is missing or its writing was cut short."""
     file_system, location = _resolve(spark, path)

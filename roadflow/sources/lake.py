@@ -10,29 +10,33 @@ Payloads are written as text, because a partitioned JSON write would strip ``zon
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadflow.operators.events import lake_readings
+from roadflow.operators.events import decode_events, lake_readings
 from roadflow.schemas import LAKE_LINE, READING
 from roadflow.session import empty_frame, stack
 from roadflow.sources import files
 
 _MAX_FOLDER_VALUE_BYTES = 240
+_SPARKS_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_FILE_BYTES = 8 * 2**20
 _DATE_ZONE_AND_FILE = r"/date=([^/]*)/zone=(.*?)/((?:load=[^/]*/)?[^/]*)$"
 
 
 def sink_raw_lake(keyed: DataFrame, path: str, load: str) -> None:
     """Add the result of ``partition_keys`` to the lake as one load. Other loads' files stay untouched."""
-    lines = keyed.select("date", folder_name(F.col("zone")).alias("zone"), F.lit(load).alias("load"), "value")
+    zone = folder_name(keyed.sparkSession, F.col("zone"))
+    lines = keyed.select("date", zone.alias("zone"), F.lit(load).alias("load"), "value")
     files.replacing_folders(files.by_folder(lines, ["date", "zone", "load"])).text(path)
 
 
-def folder_name(zone: Column) -> Column:
-    """The zone itself, or a digest of it if no file system would take it, so one payload can't stop a job."""
+def folder_name(spark: SparkSession, zone: Column) -> Column:
+    """The zone itself, or a digest of it if it can't name a folder, so that no payload can stop a job."""
+    is_short = F.octet_length(zone) * 3 <= _MAX_FOLDER_VALUE_BYTES
     at_most_escaped = F.regexp_replace(zone, r"[\p{Punct}\p{Cntrl}]", "%00")
-    fits = (F.octet_length(zone) * 3 <= _MAX_FOLDER_VALUE_BYTES) | (
-        F.octet_length(at_most_escaped) <= _MAX_FOLDER_VALUE_BYTES
-    )
-    return F.when(fits & ~zone.contains("\0"), zone).otherwise(F.concat(F.lit("sha256-"), F.sha2(zone, 256)))
+    fits = is_short | (F.octet_length(at_most_escaped) <= _MAX_FOLDER_VALUE_BYTES)
+    is_allowed = ~zone.contains("\0") & (zone != _SPARKS_NULL_FOLDER)
+    if not files.has_unicode_paths(spark):
+        is_allowed &= F.octet_length(zone) == F.length(zone)
+    return F.when(fits & is_allowed, zone).otherwise(F.concat(F.lit("sha256-"), F.sha2(zone, 256)))
 
 
 def scan_raw_lake(spark: SparkSession, path: str) -> DataFrame:
@@ -70,6 +74,17 @@ def read_lake_lines(spark: SparkSession, path: str, whole_file_bytes: int = _WHO
     return stack(lines.select(*LAKE_LINE) for lines in (from_small_files, from_large_files))
 
 
+def read_filed_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Every line decoded, with the ``lake_date`` and ``lake_zone`` that it is filed under, digests spelled out."""
+    zone, folder = F.col("zone"), F.col("folder_zone")
+    return decode_events(read_lake_lines(spark, path), "line").select(
+        F.col("folder_date").alias("lake_date"),
+        F.when(folder == folder_name(spark, zone), zone).otherwise(folder).alias("lake_zone"),
+        *READING,
+        "line",
+    )
+
+
 def _file_columns() -> list[Column]:
     def unescaped(text: Column) -> Column:
         return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

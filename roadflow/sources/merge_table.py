@@ -44,7 +44,7 @@ class MergeTable:
             self._publish_staged(**pending)
         return not self._is_applied(load)
 
-    def merge(self, load: str, rewrite: Callable[[DataFrame], DataFrame], partitions: Sequence = ()) -> None:
+    def merge(self, load: str, rewrite: Callable[[DataFrame], DataFrame], partitions: Sequence[str] = ()) -> None:
         """Replace stored rows by what ``rewrite`` makes of them, unless the load was applied before.
 
         Of a partitioned table it gets just the given partitions, and may return rows for those or for new ones.
@@ -53,14 +53,14 @@ class MergeTable:
             return
         stored = self.read()
         if self.partition_by:
-            stored = stored.where(F.col(self.partition_by).isin(list(partitions)))
+            stored = stored.where(F.col(self.partition_by).cast("string").isin(list(partitions)))
         rows = rewrite(stored).select(*(F.col(name).cast(kind) for name, kind in self.schema.items()))
         if self.is_new():
             files.replace_table(rows, f"{self.path}/current", self._folders())
             self._record(load)
         else:
             files.replace_table(rows, f"{self.path}/staged", self._folders())
-            pending = {"load": load, "partitions": [str(partition) for partition in partitions]}
+            pending = {"load": load, "partitions": list(partitions)}
             files.write_note(self.spark, f"{self.path}/pending", json.dumps(pending))
             self._publish_staged(**pending)
 
@@ -74,7 +74,7 @@ class MergeTable:
             self.merge(load, rewrite)
         elif self.needs(load):
             with cached(changes):
-                self.merge(load, rewrite, distinct_values(changes, self.partition_by))
+                self.merge(load, rewrite, partitions_of(changes, F.col(self.partition_by)))
 
     def _publish_staged(self, load: str, partitions: Sequence[str]) -> None:
         staged = self._read("staged")
@@ -101,6 +101,9 @@ class MergeTable:
         return f"{self.path}/loads/load={quote(load, safe='')}"
 
 
-def distinct_values(rows: DataFrame, partition: Column | str) -> list:
-    """The partitions that rows belong to. There are no more of them than the table can have folders."""
-    return [row[0] for row in rows.select(partition).distinct().collect()]
+def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
+    """The partitions that rows belong to, of which there are no more than the table can have folders.
+
+    They are given as text, because the dates of a clock that was never set don't survive the trip through Python.
+    """
+    return [row[0] for row in rows.select(partition.cast("string")).distinct().collect()]

@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from roadflow.functions.instants import from_micros
 from roadflow.schemas import MESSAGE, ddl
@@ -39,24 +40,26 @@ class KafkaTopic:
     max_messages_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.stream_options()).load())
+        return from_kafka_records(spark.readStream.format("kafka").options(**self.stream_options(spark)).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.format("kafka").options(**self._subscription()).load())
+        return from_kafka_records(spark.read.format("kafka").options(**self._subscription(spark)).load())
 
     def publish(self, messages: DataFrame) -> None:
         writer = messages.select("value").write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
-    def stream_options(self) -> dict[str, str]:
+    def stream_options(self, spark: SparkSession) -> dict[str, str]:
         """The options of the streaming source."""
-        options = self._subscription() | {"startingOffsets": self.starting}
+        options = self._subscription(spark) | {"startingOffsets": self.starting}
         if self.max_messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
         return options
 
-    def _subscription(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+    def _subscription(self, spark: SparkSession) -> dict[str, str]:
+        # Spark splits offset ranges to reach this many tasks, so one busy partition isn't parsed by one core.
+        tasks = str(spark.sparkContext.defaultParallelism)
+        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "minPartitions": tasks}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -77,10 +80,11 @@ class DropFolder:
     """
 
     path: str
+    max_files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         files.make_folder(spark, self.path)
-        return self._as_messages(spark.readStream.text(self.path))
+        return self._as_messages(_file_stream(spark, self.max_files_per_batch).text(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not files.exists(spark, self.path):
@@ -104,9 +108,10 @@ class MessageLog:
     """A topic archived as Parquet, with the broker's own ids and times. It is published with all three columns."""
 
     path: str
+    max_files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(ddl(MESSAGE))
+        reader = _file_stream(spark, self.max_files_per_batch).schema(ddl(MESSAGE))
         if files.is_file(spark, self.path):
             # A file stream refuses a single file, but takes a pattern that matches only that file.
             folder, slash, name = self.path.rpartition("/")
@@ -120,14 +125,18 @@ class MessageLog:
         messages.select(*MESSAGE).write.mode("append").parquet(self.path)
 
 
-def open_topic(address: str, starting: str = "earliest") -> Topic:
-    """The topic at ``kafka://<servers>/<name>``, ``log:<Parquet path>`` or the path of a drop folder."""
+def open_topic(address: str, starting: str = "earliest", batch_size: int | None = None) -> Topic:
+    """The topic at ``kafka://<servers>/<name>``, ``log:<Parquet path>`` or the path of a drop folder.
+
+    ``batch_size`` is the most that a micro-batch takes: messages from Kafka, files from the others. The rest
+    waits for the next one.
+    """
     if address.startswith("kafka://"):
         servers, _, name = address.removeprefix("kafka://").partition("/")
-        return KafkaTopic(servers, name or KafkaTopic.name, starting)
+        return KafkaTopic(servers, name or KafkaTopic.name, starting, batch_size)
     if address.startswith("log:"):
-        return MessageLog(address.removeprefix("log:"))
-    return DropFolder(address)
+        return MessageLog(address.removeprefix("log:"), batch_size)
+    return DropFolder(address, batch_size)
 
 
 def split_by_arrival(messages: DataFrame, parts: int) -> list[DataFrame]:
@@ -138,3 +147,7 @@ def split_by_arrival(messages: DataFrame, parts: int) -> list[DataFrame]:
         return [messages]
     cuts = [from_micros(first + (last + 1 - first) * part // parts) for part in range(parts + 1)]
     return [messages.where((arrival >= start) & (arrival < end)) for start, end in pairwise(cuts)]
+
+
+def _file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream

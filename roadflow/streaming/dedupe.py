@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.functions.instants import MINUTE, interval_text, shifted
+from roadflow.functions.instants import MINUTE, floor_to, interval_text, shifted
 from roadflow.operators.events import timed_messages
 from roadflow.schemas import MEASURES, PLACE, READING, Schema
+from roadflow.session import stack
 from roadflow.sources import files
 from roadflow.streaming.runner import EVERY_MINUTE, Interval, for_each_load
 
@@ -34,21 +35,22 @@ def stream_dedupe_readings(
     reading after that long. An aggregate is used rather than ``dropDuplicates``, which would pick any of the
     copies in a batch and would send a flood of resends to one task.
     """
-    arrival, instant = F.col("broker_time"), F.col("event_ts")
-    readings = timed_messages(messages).where(F.col("sensor_id").isNotNull() & (arrival <= shifted(instant, horizon)))
-    # Only believable times advance the watermark. A reading from the future is remembered until its time.
-    believable = readings.where(instant <= arrival).withWatermark("event_ts", interval_text(horizon + MINUTE))
-    tracked = believable.union(readings.where(instant > arrival))
+    is_in_time = F.col("broker_time") <= shifted("event_ts", horizon)
+    readings = timed_messages(messages).where(F.col("sensor_id").isNotNull() & is_in_time)
+    # One sensor's wrong clock mustn't advance the watermark, so it follows ticks of the broker's clock instead.
+    # A reading from the future is simply remembered until its time has passed.
+    ticks = messages.select(floor_to("broker_time", MINUTE).alias("event_ts"))
+    ticks = ticks.withWatermark("event_ts", interval_text(horizon + MINUTE))
 
     # In a stream ``current_timestamp`` is the micro-batch's time, which stays the same if it is repeated.
     first_copies = (
-        tracked.withColumn("batch_time", F.current_timestamp())
-        .groupBy("sensor_id", "event_ts")
+        stack([ticks, readings.withColumn("batch_time", F.current_timestamp())])
+        .groupBy("event_ts", "sensor_id")
         .agg(
             F.min(F.struct("broker_time", "message_id", *PLACE, *MEASURES)).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new_reading"),
         )
-        .where("is_new")
+        .where("is_new_reading")
         .select("sensor_id", "event_ts", "first.*")
         .select(*FIRST_COPY)
     )

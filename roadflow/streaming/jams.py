@@ -1,6 +1,6 @@
 """Jams per road, tracked live across all the road's sensors."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from roadflow.operators.events import timed_messages
 from roadflow.scaling.spans import chain_spans, to_spans
 from roadflow.schemas import Schema
 from roadflow.session import cached, stack
-from roadflow.sources.merge_table import MergeTable, distinct_values
+from roadflow.sources.merge_table import MergeTable, partitions_of
 from roadflow.streaming.runner import EVERY_MINUTE, Interval, for_each_load
 
 JAM: Schema = {
@@ -63,16 +63,16 @@ def read_jams(spark: SparkSession, path: str) -> DataFrame:
     return _jam_table(spark, path).read().select(*JAM)
 
 
-def _days_in_reach(spans: DataFrame, max_gap: timedelta) -> list[date]:
+def _days_in_reach(spans: DataFrame, max_gap: timedelta) -> list[str]:
     first, last = slot_number(shifted("started_at", -max_gap), DAY), slot_number(shifted("ended_at", max_gap), DAY)
     days = spans.select(F.explode(F.sequence(first, last)).alias("day"))
-    return distinct_values(days, F.date_from_unix_date(F.col("day").cast("int")))
+    return partitions_of(days, F.date_from_unix_date(F.col("day").cast("int")))
 
 
-def _start_days_of_jams_on(table: MergeTable, days: list[date]) -> list[date]:
+def _start_days_of_jams_on(table: MergeTable, days: list[str]) -> list[str]:
     """Where the jams lie that last into any of the days. Parquet statistics on ``end_day`` skip older files."""
     lasts_into = " OR ".join(f"(start_day < DATE '{day}' AND end_day >= DATE '{day}')" for day in days)
-    return distinct_values(table.read().where(lasts_into), "start_day")
+    return partitions_of(table.read().where(lasts_into), F.col("start_day"))
 
 
 def _jam_table(spark: SparkSession, path: str) -> MergeTable:

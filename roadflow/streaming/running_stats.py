@@ -6,7 +6,7 @@ these jobs need no watermark and never drop a late reading.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -90,10 +90,19 @@ def stream_lake_plus_live(
                 "avg_occupancy_rate": mean_from_totals("occupancy_rate"),
             }
         )
-        files.replace_table(view.select(*ZONE_VIEW), path)
+        files.replace_table(view.select(*ZONE_VIEW), _view_folder(path))
 
     files.write_once(zone_totals(timed_readings(archive).where(F.col("event_ts") < cut_over)), lake_totals)
-    if not files.exists(spark, path):
+    if not files.exists(spark, _view_folder(path)):
         refresh(empty_frame(spark, _ZONE_TOTALS))
     live_totals = zone_totals(timed_messages(messages).where(F.col("event_ts") >= cut_over))
     return for_each_load(live_totals, refresh, checkpoint, interval, "complete")
+
+
+def read_zone_view(spark: SparkSession, path: str) -> DataFrame:
+    """The table of ``stream_lake_plus_live`` as of its last refresh."""
+    return files.read_table(spark, _view_folder(path), ZONE_VIEW)
+
+
+def _view_folder(path: str) -> str:
+    return f"{path}/current"

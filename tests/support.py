@@ -1,10 +1,9 @@
 """Building small tables, and comparing results regardless of row order and rounding noise."""
 
-import io
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -86,9 +85,8 @@ def assert_rows(result: DataFrame | Sequence[tuple], expected: DataFrame | Itera
 
 
 def physical_plan(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    """What ``explain("formatted")`` would print."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def data_files(folder: Path) -> dict[Path, int]:

@@ -91,7 +91,7 @@ def test_live_jobs(spark, site):
     with pytest.raises(SystemExit, match="needs --cut-over"):
         cli.main(["live", "lake-plus-live", *where], spark)
     cli.main(["live", "lake-plus-live", *where, "--cut-over", "2024-01-02"], spark)
-    view = spark.read.parquet(f"{site}/analytics/lake-plus-live").select("zone", "n_lake", "n_live")
+    view = spark.read.parquet(f"{site}/analytics/lake-plus-live/current").select("zone", "n_lake", "n_live")
     assert_rows(view, [("Downtown", 3, 0), ("Suburb", 1, 1), (None, 0, 2)])
 
 

@@ -11,7 +11,7 @@ from roadflow.plans.lake_upkeep import CompactionError, backfill_lake, compact_l
 from roadflow.queries.lake import lake_compaction
 from roadflow.schemas import LAKE_FOLDER, LAKE_LINE
 from roadflow.sources.exports import read_export
-from roadflow.sources.lake import read_lake_lines, scan_raw_lake
+from roadflow.sources.lake import read_filed_readings, read_lake_lines, scan_raw_lake
 from tests.support import assert_rows, at, data_files, frame, reading, rows_of, settings, strict_object
 
 DAY = date(2024, 1, 1)
@@ -40,10 +40,10 @@ def test_any_zone_survives_the_round_trip(spark, tmp_path):
     assert_rows(read_lake_lines(spark, lake).select(*LAKE_FOLDER), [(DAY, zone) for zone in zones + ["unknown"] * 2])
 
 
-def test_a_zone_that_no_file_system_takes_does_not_stop_the_load(spark, tmp_path):
-    readings = [reading(zone=zone) for zone in ("z" * 1000, "/" * 90, "nul\0")]
-    backfill_lake(frame(spark, readings), f"{tmp_path}/lake", f"{tmp_path}/quarantine", "first")
-    assert_rows(scan_raw_lake(spark, f"{tmp_path}/lake"), [row.values() for row in readings])
+def test_a_zone_that_cannot_name_a_folder_does_not_stop_the_load(spark, tmp_path):
+    zones, lake = ["z" * 1000, "/" * 90, "nul\0", "__HIVE_DEFAULT_PARTITION__"], f"{tmp_path}/lake"
+    backfill_lake(frame(spark, [reading(zone=zone) for zone in zones]), lake, f"{tmp_path}/quarantine", "first")
+    assert_rows(read_filed_readings(spark, lake).select("lake_zone", "zone"), zip(zones, zones, strict=True))
 
 
 def test_backfills_add_up_and_a_repeated_one_counts_once(spark, tmp_path):

@@ -57,10 +57,18 @@ def test_a_stopped_first_load_leaves_no_trace(spark, tmp_path, monkeypatch):
     assert_rows(table.read(), [(TUESDAY, 2)])
 
 
+def test_days_of_a_clock_that_was_never_set_are_merged_too(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), SCHEMA, "day")
+    days = [date.min, date(1582, 10, 10), date.max]
+    for load in "ab":
+        add(table, load, *((day, 1) for day in days))
+    assert_rows(table.read(), [(day, 2) for day in days])
+
+
 def test_a_partition_can_lose_all_its_rows(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), SCHEMA, "day")
     add(table, "a", (MONDAY, 1), (TUESDAY, 2))
-    table.merge("b", lambda stored: stored.where("n > 5"), [MONDAY])
+    table.merge("b", lambda stored: stored.where("n > 5"), ["2024-01-01"])
     assert_rows(table.read(), [(TUESDAY, 2)])
 
 

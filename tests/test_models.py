@@ -153,7 +153,7 @@ def test_clusters_are_tight_and_distances_refer_to_the_stored_means(spark, archi
     result = cluster_roads(archive, str(tmp_path)).toPandas().set_index("road_id").loc[profiles.index]
     means = profiles.groupby(result.cluster_id).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - means.to_numpy(), axis=2)
-    stored = spark.read.parquet(str(tmp_path)).orderBy("cluster_id").collect()
+    stored = spark.read.parquet(f"{tmp_path}/mean_profiles").orderBy("cluster_id").collect()
 
     assert list(means.index) == [0, 1, 2, 3]
     assert np.allclose([row.mean_profile for row in stored], means)

@@ -160,7 +160,8 @@ def test_dedupe_forgets_old_readings_but_not_those_from_the_future(spark, tmp_pa
     live.receive(("2024-01-02T07:00", "07:00"), "2024-01-09")
     live.receive(("2024-01-09", "2031-01-01"), ("2024-01-09", "07:00"))
     assert_rows(read_table(spark, live.path, dedupe.FIRST_COPY).select("message_id"), [(1,), (2,), (3,), (5,)])
-    assert live.query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    # What is left: the latest reading, the one from the future, and the latest tick of the broker's clock.
+    assert live.query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
 
 
 def test_a_late_reading_joins_two_jams_across_midnight(spark, tmp_path):

@@ -8,6 +8,7 @@ from roadflow.queries.ingest import replay_readings_to_stream
 from roadflow.queries.traffic import tag_rush_hour
 from roadflow.schemas import MESSAGE, READING
 from roadflow.sources.topics import DropFolder, KafkaTopic, MessageLog, from_kafka_records, open_topic, split_by_arrival
+from roadflow.streaming.runner import UNTIL_CAUGHT_UP, for_each_load
 from tests.support import assert_rows, at, frame, message, reading, rows_of
 
 
@@ -42,11 +43,26 @@ def test_addresses():
     assert open_topic("hdfs:///inbox") == DropFolder("hdfs:///inbox")
 
 
-def test_kafka_starts_at_the_earliest_message_and_caps_batches_only_on_request():
-    options = {"kafka.bootstrap.servers": "a:9092", "subscribe": "traffic-events", "startingOffsets": "earliest"}
-    assert KafkaTopic("a:9092").stream_options() == options
-    capped = KafkaTopic("a:9092", max_messages_per_batch=100)
-    assert capped.stream_options() == options | {"maxOffsetsPerTrigger": "100"}
+def test_kafka_starts_at_the_earliest_message_and_limits_batches_only_on_request(spark):
+    options = KafkaTopic("a:9092").stream_options(spark)
+    assert options == {
+        "kafka.bootstrap.servers": "a:9092",
+        "subscribe": "traffic-events",
+        "startingOffsets": "earliest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
+    }
+    limited = open_topic("kafka://a:9092", batch_size=100)
+    assert limited.stream_options(spark) == options | {"maxOffsetsPerTrigger": "100"}
+
+
+def test_a_backlog_is_taken_in_limited_batches(spark, tmp_path):
+    inbox, batches = open_topic(f"{tmp_path}/inbox", batch_size=2), []
+    inbox.publish(spark.range(5, numPartitions=5).selectExpr("string(id) AS value"))
+    query = for_each_load(
+        inbox.stream(spark), lambda batch, _: batches.append(batch.count()), f"{tmp_path}/checkpoint", UNTIL_CAUGHT_UP
+    )
+    query.awaitTermination()
+    assert batches == [2, 2, 1]
 
 
 def test_kafka_records_become_messages_with_unique_ids(spark):
