@@ -85,12 +85,12 @@ def shifted(instant: Column | str, by: timedelta) -> Column:
 
 def slot_number(instant: Column | str, width: timedelta) -> Column:
     """Which slot holds the instant, when time is cut into slots of whole seconds starting at the epoch."""
-    return F.floor(F.unix_seconds(instant) / _whole_seconds(width))
+    return F.floor(F.unix_seconds(instant) / whole_seconds(width))
 
 
 def slot_start(number: Column, width: timedelta) -> Column:
     """The first instant of a numbered slot."""
-    return F.timestamp_seconds(number * _whole_seconds(width))
+    return F.timestamp_seconds(number * whole_seconds(width))
 
 
 def floor_to(instant: Column | str, width: timedelta) -> Column:
@@ -128,7 +128,8 @@ def interval_text(duration: timedelta) -> str:
     return f"{duration // timedelta(milliseconds=1)} milliseconds"
 
 
-def _whole_seconds(width: timedelta) -> int:
+def whole_seconds(width: timedelta) -> int:
+    """A slot's width in seconds, which must be positive and whole."""
     seconds, rest = divmod(width, timedelta(seconds=1))
     if rest or seconds < 1:
         raise ValueError(f"A slot must last a positive whole number of seconds, not {width}.")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from roadflow.functions.instants import DAY, HOUR, floor_to, micros, micros_between, utc_day
 from roadflow.functions.measures import finite
 from roadflow.operators.events import timed_readings
-from roadflow.scaling.sequences import join_as_of, slice_width, with_previous
+from roadflow.scaling.sequences import join_as_of, with_previous
+from roadflow.scaling.timeline import Timeline
 from roadflow.schemas import HISTORY_KEYS, ROAD
 from roadflow.session import stack
 
@@ -49,7 +50,7 @@ def history_run_audit(tables: Mapping[str, DataFrame], interval: timedelta = RUN
         )
     )
     slots_apart = (micros_between("previous", "slot_start") / micros(interval)).cast("bigint")
-    return with_previous(slots, [], "slot_start", "slot_start", DAY).select(
+    return with_previous(slots, Timeline([], "slot_start"), "slot_start").select(
         "slot_start",
         *run_counts.values(),
         (F.least(*run_counts.values()) == F.greatest(*run_counts.values())).alias("is_complete"),
@@ -62,8 +63,8 @@ def congestion_increments(congestion_alerts: DataFrame) -> DataFrame:
     """The new congestion events of each zone and run. A count that fell has started anew and is all new."""
     count, previous = F.col("congestion_events"), F.col("previous")
     points = congestion_alerts.groupBy("zone", "processing_time").agg(F.max(count).alias("congestion_events"))
-    width = slice_width(congestion_alerts, "processing_time")
-    return with_previous(points, ["zone"], "processing_time", "congestion_events", width).select(
+    timeline = Timeline.fit(congestion_alerts, ["zone"], "processing_time")
+    return with_previous(points, timeline, "congestion_events").select(
         *points.columns,
         F.when(count < previous, count).otherwise(count - previous).alias("new_events"),
         F.coalesce(count < previous, F.lit(False)).alias("is_reset"),
@@ -114,11 +115,11 @@ def speed_vs_published(readings: DataFrame, road_metrics: DataFrame) -> DataFram
         # Always true, but it keeps the count in both of the join's passes, which can then share one shuffle.
         .where(copies > 0)
     )
-    instants = timed.select("event_ts").union(road_metrics.select("processing_time"))
+    instants = timed.select(*ROAD, "event_ts").union(road_metrics.select(*ROAD, "processing_time"))
     changes = _published_speeds(road_metrics).withColumnRenamed("processing_time", "event_ts")
     n_matched = F.sum(F.when(published.isNotNull(), copies).otherwise(0))
     return (
-        join_as_of(measured, changes, ROAD, "event_ts", "published_speed", slice_width(instants, "event_ts"))
+        join_as_of(measured, changes, Timeline.fit(instants, ROAD, "event_ts"), "published_speed")
         .groupBy(*ROAD, utc_day("event_ts").alias("event_day"))
         .agg(
             F.sum(copies).alias("n_readings"),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from roadflow.functions.instants import utc_hour
 from roadflow.functions.measures import CONGESTION_THRESHOLD, is_clearly_below
 from roadflow.operators.events import timed_readings
+from roadflow.operators.sensors import sensor_timeline
 from roadflow.scaling.joins import Lookup
-from roadflow.scaling.sequences import find_runs, slice_width, with_trailing_mean
+from roadflow.scaling.sequences import find_runs, with_trailing_mean
 
 
 def congestion_episodes(
@@ -25,10 +26,8 @@ def congestion_episodes(
     )
     episodes = find_runs(
         points,
-        ["sensor_id"],
-        "event_ts",
+        sensor_timeline(timed),
         same=["is_congested"],
-        width=slice_width(timed, "event_ts"),
         max_gap=max_gap,
         peaks=["peak_occupancy"],
         keep=F.col("is_congested"),
@@ -79,7 +78,7 @@ def sudden_speed_drops(
         .agg(F.min("average_speed").alias("speed"))
     )
     return (
-        with_trailing_mean(points, ["sensor_id"], "event_ts", "speed", span, slice_width(timed, "event_ts"))
+        with_trailing_mean(points, sensor_timeline(timed), "speed", span)
         .withColumnsRenamed({"trailing_mean": "recent_speed", "trailing_count": "n_recent"})
         .where((F.col("n_recent") >= min_recent) & is_clearly_below(F.col("speed") * 2, F.col("recent_speed")))
         .select(*points.columns, "recent_speed", "n_recent")

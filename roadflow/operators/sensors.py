@@ -11,7 +11,8 @@ from roadflow.functions.instants import micros, micros_between
 from roadflow.functions.measures import MAX_OCCUPANCY, MAX_SPEED
 from roadflow.operators.events import time_fault, timed_readings, with_event_ts, with_finite_measures
 from roadflow.scaling.ranks import number_rows, rank_of_percent, values_at_ranks
-from roadflow.scaling.sequences import find_runs, slice_width, with_previous
+from roadflow.scaling.sequences import find_runs, with_previous
+from roadflow.scaling.timeline import Timeline
 from roadflow.schemas import MEASURES, PLACE, READING
 from roadflow.session import materialize
 
@@ -19,6 +20,11 @@ from roadflow.session import materialize
 _INSTANT = ["event_ts", "sensor_id"]
 
 
+def sensor_timeline(timed: DataFrame) -> Timeline:
+    """Slices for going through each sensor's timed readings in order."""
+    return Timeline.fit(timed, ["sensor_id"], "event_ts")
+
+
 def dedupe_readings(readings: DataFrame) -> DataFrame:
     """One reading per sensor and instant, with the number of copies and whether they disagreed.
 
@@ -97,7 +103,7 @@ def sensor_outages(readings: DataFrame, outage: timedelta = timedelta(minutes=30
     instants = timed.select(*_INSTANT).dropna().distinct()
     gap, count = F.col("gap"), F.col("count")
     tally = materialize(
-        with_previous(instants, ["sensor_id"], "event_ts", "event_ts", slice_width(timed, "event_ts"))
+        with_previous(instants, sensor_timeline(timed), "event_ts")
         .groupBy("sensor_id", micros_between("previous", "event_ts").alias("gap"))
         .agg(F.count("*").alias("count"), F.min("event_ts").alias("earliest"), F.max("event_ts").alias("latest"))
     )
@@ -125,8 +131,7 @@ def stuck_sensors(readings: DataFrame, min_points: int = 6) -> DataFrame:
     """Spells in which a sensor reported the same three measures at least ``min_points`` times in a row."""
     timed = timed_readings(readings)
     points = timed.select(*_INSTANT, *MEASURES).dropna().distinct()
-    is_long = F.col("n_points") >= min_points
-    spells = find_runs(points, ["sensor_id"], "event_ts", MEASURES, slice_width(timed, "event_ts"), keep=is_long)
+    spells = find_runs(points, sensor_timeline(timed), same=MEASURES, keep=F.col("n_points") >= min_points)
     return spells.select("sensor_id", "started_at", "ended_at", "n_points", *MEASURES)
 
 
@@ -142,7 +147,7 @@ def sensor_assignment_history(readings: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(*PLACE)).alias("place"))
         .select("sensor_id", "event_ts", "place.*")
     )
-    stays = find_runs(points, ["sensor_id"], "event_ts", PLACE, slice_width(timed, "event_ts"))
+    stays = find_runs(points, sensor_timeline(timed), same=PLACE)
     versions = number_rows(stays.drop("ended_at"), ["sensor_id"], ["started_at"], "version_no")
     successors = versions.select(
         "sensor_id", (F.col("version_no") - 1).alias("version_no"), F.col("started_at").alias("valid_to")

@@ -1,0 +1,20 @@
+"""Dealing rows out to the tasks that write a partitioned table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from roadflow.scaling.limits import ROWS_PER_GROUP, SALTS
+
+
+def hot_folder_salt(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A salt that spreads the fullest folders over several tasks and leaves each small one in one piece.
+
+    Spark splits a folder by its compressed size, which says little about text that repeats itself, so here the
+    rows are counted. Only as many folders as there are cores can each hold more than one core's part of them.
+    """
+    folder = F.xxhash64(*keys)
+    large = rows.groupBy(folder).count().where(F.col("count") > ROWS_PER_GROUP.of(rows))
+    fullest = large.orderBy(F.desc("count")).take(rows.sparkSession.sparkContext.defaultParallelism)
+    return F.when(folder.isin([key for key, _ in fullest]), F.spark_partition_id() % SALTS.of(rows))

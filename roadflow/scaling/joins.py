@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from roadflow.scaling.limits import BROADCAST_BYTES, JOIN_SALTS
+from roadflow.scaling.limits import BROADCAST_BYTES, SALTS
 from roadflow.session import materialize
 
 _BYTES_PER_FIELD = 16
@@ -29,7 +29,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str], *, is_stored: bool = False):
         """``is_stored`` says that ``table`` is read from files and so is cheap to read again."""
-        self._salts = JOIN_SALTS.of(table)
+        self._salts = SALTS.of(table)
         self._keys = list(keys)
         self._table = table if is_stored else materialize(table)
         size = _size_in_bytes(self._table)

@@ -19,6 +19,7 @@ class Limit:
 
 # Groups that must be sorted are cut up until they hold about this many rows.
 ROWS_PER_GROUP = Limit("spark.roadflow.rowsPerGroup", 100_000)
-# A lookup table is broadcast up to this measured size, and joined with so many salts beyond it.
+# A lookup table is broadcast up to this measured size.
 BROADCAST_BYTES = Limit("spark.roadflow.broadcastBytes", 64 * 2**20)
-JOIN_SALTS = Limit("spark.roadflow.joinSalts", 32)
+# A hot key in a larger lookup, or a hot folder, is spread over this many tasks before Spark splits it further.
+SALTS = Limit("spark.roadflow.salts", 32)

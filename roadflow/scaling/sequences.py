@@ -1,9 +1,8 @@
 """Work on each key's rows in time order without giving any key to a single task.
 
-A window partitioned by sensor alone sorts the busiest sensor's whole history in one task. These functions
-cut time into slices of a ``width`` that ``slice_width`` fits to the data, do the work within each key and
-slice, and then settle what crosses a border from at most two rows per slice. So a task holds one slice of one
-key, or one key's borders, which the calendar bounds. No result depends on the width.
+A window partitioned by sensor alone sorts the busiest sensor's whole history in one task. These functions work
+within each slice of a ``Timeline``, and then settle what crosses a border from at most a few rows per slice. So a
+task holds one slice of one key, or one key's borders, which the calendar bounds. No result depends on the slices.
 
 Callers first collapse repeated rows with a grouping, so that a flood of copies can't fill a slice.
 """
@@ -14,61 +13,47 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadflow.functions.instants import MINUTE, micros, micros_between, shared_pane, shifted, slot_number, slot_start
-from roadflow.scaling.limits import ROWS_PER_GROUP
+from roadflow.functions.instants import micros, micros_between, shifted, whole_seconds
+from roadflow.scaling.timeline import Timeline
 from roadflow.session import stack
 
-_WIDTHS = [timedelta(seconds=seconds) for seconds in (3600, 1800, 600, 300, 60, 30, 10, 5, 1)]
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
-def slice_width(rows: DataFrame, time: str) -> timedelta:
-    """The widest slice, up to an hour, that would still suit a task at the pace of the busiest minute.
-
-    It is at least a second, which has room for only a million different instants.
-    """
-    busiest = rows.groupBy(slot_number(time, MINUTE)).count().agg(F.max("count")).first()[0] or 0
-    limit = ROWS_PER_GROUP.of(rows)
-    return next((width for width in _WIDTHS if width / MINUTE * busiest <= limit), _WIDTHS[-1])
-
-
-def with_previous(points: DataFrame, keys: Sequence[str], time: str, value: str, width: timedelta) -> DataFrame:
+def with_previous(points: DataFrame, timeline: Timeline, value: str) -> DataFrame:
     """Add ``previous``: the ``value`` of the key's preceding point, null for its first.
 
     ``points`` has one row per key and time, and ``value`` is never null.
     """
+    in_order = _within(*timeline.keys, "_slice").orderBy(timeline.time)
     return (
-        _with_openings(points.withColumn("_value", F.col(value)), keys, time, "_value", width)
-        .withColumn("previous", F.lag("_value").over(_within(*keys, "_slice").orderBy(time)))
-        .where(F.col(time).isNotNull())
+        _with_openings(points.withColumn("_value", F.col(value)), timeline, "_value")
+        .withColumn("previous", F.lag("_value").over(in_order))
+        .where(F.col(timeline.time).isNotNull())
         .select(*points.columns, "previous")
     )
 
 
-def join_as_of(
-    rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, value: str, width: timedelta
-) -> DataFrame:
+def join_as_of(rows: DataFrame, changes: DataFrame, timeline: Timeline, value: str) -> DataFrame:
     """Add to each row the ``value`` of its key's latest change at or before its time, however old.
 
-    ``changes`` has the keys, ``time`` and a non-null ``value``, in one row per key and time. Rows and changes
-    are merged into one timeline, so no row is paired with more than one change.
+    ``changes`` has the keys, the time and a non-null ``value``, in one row per key and time. Rows and changes are
+    sorted together, so no row is paired with more than one change.
     """
-    so_far = _within(*keys, "_slice").orderBy(time, F.asc_nulls_last(value)).rowsBetween(*_SO_FAR)
+    in_order = _within(*timeline.keys, "_slice").orderBy(timeline.time, F.asc_nulls_last(value))
     return (
-        _with_openings(stack([rows, changes]), keys, time, value, width)
-        .withColumn("_latest", F.last(value, ignorenulls=True).over(so_far))
-        .where(F.col(time).isNotNull() & F.col(value).isNull())
+        _with_openings(stack([rows, changes]), timeline, value)
+        .withColumn("_latest", F.last(value, ignorenulls=True).over(in_order.rowsBetween(*_SO_FAR)))
+        .where(F.col(timeline.time).isNotNull() & F.col(value).isNull())
         .select(*rows.columns, F.col("_latest").alias(value))
     )
 
 
 def find_runs(
     points: DataFrame,
-    keys: Sequence[str],
-    time: str,
+    timeline: Timeline,
     same: Sequence[str],
-    width: timedelta,
     *,
     max_gap: timedelta | None = None,
     peaks: Sequence[str] = (),
@@ -76,11 +61,12 @@ def find_runs(
 ) -> DataFrame:
     """One row per maximal run of a key's consecutive points that agree in the ``same`` columns.
 
-    Points are distinct and are ordered by time, then by the ``same`` columns. A pause longer than
-    ``max_gap`` ends a run too. The result has the keys, the ``same`` columns, ``started_at``, ``ended_at``,
-    ``n_points`` and the greatest value of each of the ``peaks`` columns. ``keep`` is a filter on that result;
-    given here, it also applies before the second shuffle.
+    Points are distinct and are ordered by time, then by the ``same`` columns. A pause longer than ``max_gap`` ends
+    a run too. The result has the keys, the ``same`` columns, ``started_at``, ``ended_at``, ``n_points`` and the
+    greatest value of each of the ``peaks`` columns. ``keep`` is a filter on that result; given here, it also
+    applies before the second shuffle.
     """
+    keys, time = timeline.keys, F.col(timeline.time)
     keep = F.lit(True) if keep is None else keep
 
     def join_neighbours(pieces: DataFrame, part: str, may_continue: Column) -> DataFrame:
@@ -89,54 +75,65 @@ def find_runs(
         continues = may_continue & (F.lag(values).over(in_order) == values)
         if max_gap is not None:
             continues &= micros_between(F.lag("ended_at").over(in_order), "started_at") <= micros(max_gap)
+        is_last = F.lead("started_at").over(in_order).isNull()
         return (
             pieces.repartition(*keys, part)
-            .withColumn("_starts", F.when(continues, 0).otherwise(1))
+            .withColumns({"_starts": F.when(continues, 0).otherwise(1), "_is_last": is_last})
             .withColumn("_run", F.sum("_starts").over(in_order.rowsBetween(*_SO_FAR)))
             .groupBy(*keys, part, "_run", *same)
             .agg(
                 F.min("started_at").alias("started_at"),
                 F.max("ended_at").alias("ended_at"),
                 F.sum("n_points").alias("n_points"),
-                *(F.max(name).alias(name) for name in peaks),
+                *(F.max(name).alias(name) for name in [*peaks, "_is_last"]),
             )
         )
 
     single_points = points.withColumns(
-        {"_slice": slot_number(time, width), "started_at": F.col(time), "ended_at": F.col(time), "n_points": F.lit(1)}
+        {"_slice": timeline.slice_of(time), "started_at": time, "ended_at": time, "n_points": F.lit(1)}
     )
-    opens_slice = F.col("_run") == 1
-    closes_slice = F.col("_run") == F.max("_run").over(_within(*keys, "_slice"))
+    is_first = F.col("_run") == 1
     # A run inside a slice is complete and stays with it. Runs at a border meet under a null ``_inside``.
     pieces = (
         join_neighbours(single_points, "_slice", F.lit(True))
-        .withColumn("_inside", F.when(~opens_slice & ~closes_slice, F.col("_slice")))
+        .withColumn("_inside", F.when(~is_first & ~F.col("_is_last"), F.col("_slice")))
         .where(F.col("_inside").isNull() | keep)
     )
-    return join_neighbours(pieces, "_inside", opens_slice).where(keep).drop("_inside", "_run")
+    return join_neighbours(pieces, "_inside", is_first).where(keep).drop("_inside", "_run", "_is_last")
 
 
-def with_trailing_mean(
-    points: DataFrame, keys: Sequence[str], time: str, value: str, span: timedelta, width: timedelta
-) -> DataFrame:
+def with_trailing_mean(points: DataFrame, timeline: Timeline, value: str, span: timedelta) -> DataFrame:
     """Add ``trailing_count`` and ``trailing_mean`` over the key's points in the ``span`` before each point.
 
     The start of the span is included and the point's own instant is not.
 
-    A sliding frame would sum the whole span again for every row. But a span is the tail of one slice, some
-    whole slices and the head of the point's own, and each of these is a running sum.
+    A sliding frame would sum the whole span again for every row. But a span is the tail of one slice, some whole
+    slices and the head of the point's own, and each of these is a running sum.
     """
-    width = shared_pane(span, width)
+    keys, time, seconds = timeline.keys, timeline.time, whole_seconds(span)
+    timeline = timeline.dividing(seconds)
+    width = timeline.width_of_row()
+
+    def in_head_and_tail(rows: DataFrame, block: Column, blocks_apart: Column) -> DataFrame:
+        """Each row twice: in its own block of so many seconds, and as part of the tail of a later one."""
+        return rows.withColumn("_ahead", F.explode(F.array(F.lit(0), blocks_apart))).withColumns(
+            {
+                "_slice": F.floor(F.unix_seconds(time) / block) + F.col("_ahead"),
+                "_offset": F.pmod(F.unix_micros(time), block * 1_000_000),
+            }
+        )
+
     weighted = points.withColumns({"_n": F.lit(1), "_total": F.col(value)})
-    rows = _in_head_and_tail(weighted, time, span, width)
-    if width < span:
-        between = span - width
-        slices = weighted.groupBy(*keys, slot_start(slot_number(time, width), width).alias(time)).agg(
-            F.sum("_n").alias("_n"), F.sum("_total").alias("_total")
+    rows = in_head_and_tail(weighted, width, F.floor(seconds / width))
+    if timeline.narrowest < seconds:
+        slices = (
+            weighted.where(width < seconds)
+            .groupBy(*keys, timeline.start_of(timeline.slice_of(time)).alias(time))
+            .agg(F.sum("_n").alias("_n"), F.sum("_total").alias("_total"))
         )
-        whole_slices = _sum_head_and_tail(_in_head_and_tail(slices, time, between, between), keys)
-        before_head = {"_slice": slot_number(time, width), "_offset": F.lit(-1)}
-        rows = stack([rows, whole_slices.withColumns(before_head)])
+        # The whole slices in between are a trailing sum themselves. It enters each head as one leading row.
+        between = _sum_head_and_tail(in_head_and_tail(slices, seconds - width, F.lit(1)), keys)
+        rows = stack([rows, between.withColumns({"_slice": timeline.slice_of(time), "_offset": F.lit(-1)})])
     return (
         _sum_head_and_tail(rows, keys)
         .where(F.col("_offset") >= 0)
@@ -145,18 +142,20 @@ def with_trailing_mean(
     )
 
 
-def with_earliest_other(
-    points: DataFrame, key: str, source: str, time: str, reach: timedelta, width: timedelta
-) -> DataFrame:
+def with_earliest_other(points: DataFrame, timeline: Timeline, source: str, reach: timedelta) -> DataFrame:
     """Add ``earliest_other``: the earliest time, within ``reach`` either way, of the key at another source.
 
-    ``points`` has distinct rows of ``key``, ``source`` and ``time``. Joining them to each other would pair all
-    of a busy key's points. Instead each point leaves a mark, and puts a probe at the start of its reach. One
-    backward sweep tells every probe the next mark and the next from another source than that, and one of these
-    two is the answer. The same sweep over each slice's two leading marks finds those beyond a slice's end.
+    ``points`` has distinct rows of the keys, ``source`` and the time. Joining them to each other would pair all of
+    a busy key's points. Instead each point leaves a mark, and puts a probe at the start of its reach. One backward
+    sweep tells every probe the next mark and the next from another source than that, and one of these two is the
+    answer. The same sweep over each slice's two leading marks finds those beyond a slice's end.
     """
+    keys, time = timeline.keys, timeline.time
     mark, first, second = F.col("_mark"), F.col("_first"), F.col("_second")
 
+    def as_marks(rows: DataFrame) -> DataFrame:
+        return rows.select(*keys, F.col(time).alias("_at"), F.struct(time, source).alias("_mark"))
+
     def sweep(rows: DataFrame, group: WindowSpec) -> DataFrame:
         later = group.orderBy(F.desc("_at"), F.desc_nulls_last("_mark")).rowsBetween(*_BEFORE)
         change_of_source = F.when(first[source] != mark[source], first)
@@ -166,59 +165,42 @@ def with_earliest_other(
             .where(mark.isNull())
         )
 
-    marks = points.select(key, F.col(time).alias("_at"), F.struct(time, source).alias("_mark"))
-    probes = points.withColumn("_at", shifted(time, -reach))
-    rows = stack([marks, probes]).withColumn("_slice", slot_number("_at", width))
-
-    earliest_first = _within(key, "_slice").orderBy(time, source)
-    leading_marks = (
-        points.groupBy(key, source, slot_number(time, width).alias("_slice"))
+    probes = points.withColumn("_at", shifted(time, -reach)).withColumn("_slice", timeline.slice_of("_at"))
+    slice_ends = probes.select(*keys, "_slice").distinct().withColumn("_at", timeline.start_of(F.col("_slice") + 1))
+    leading = (
+        points.groupBy(*keys, source, timeline.slice_of(time).alias("_slice"))
         .agg(F.min(time).alias(time))
-        .withColumn("_place", F.row_number().over(earliest_first))
+        .withColumn("_place", F.row_number().over(_within(*keys, "_slice").orderBy(time, source)))
         .where(F.col("_place") <= 2)
-        .select(key, F.col(time).alias("_at"), F.struct(time, source).alias("_mark"))
-    )
-    slice_ends = (
-        probes.select(key, slot_number("_at", width).alias("_slice"))
-        .distinct()
-        .withColumn("_at", slot_start(F.col("_slice") + 1, width))
     )
     marks_beyond = (
-        sweep(stack([leading_marks, slice_ends]), _within(key))
-        .select(key, "_slice", F.explode(F.array_compact(F.array(first, second))).alias("_mark"))
+        sweep(stack([as_marks(leading), slice_ends]), _within(*keys))
+        .select(*keys, "_slice", F.explode(F.array_compact(F.array(first, second))).alias("_mark"))
         .withColumn("_at", mark[time])
     )
+    own_marks = as_marks(points).withColumn("_slice", timeline.slice_of("_at"))
     earliest = F.when(first[source] != F.col(source), first).otherwise(second)[time]
-    return sweep(stack([rows, marks_beyond]), _within(key, "_slice")).select(
+    return sweep(stack([probes, own_marks, marks_beyond]), _within(*keys, "_slice")).select(
         *points.columns, F.when(earliest <= shifted(time, reach), earliest).alias("earliest_other")
     )
 
 
-def _with_openings(rows: DataFrame, keys: Sequence[str], time: str, value: str, width: timedelta) -> DataFrame:
+def _with_openings(rows: DataFrame, timeline: Timeline, value: str) -> DataFrame:
     """Slice the rows and give each slice one more, without a time, that holds the key's last earlier value."""
-    sliced = rows.withColumn("_slice", slot_number(time, width))
+    keys, time = timeline.keys, F.col(timeline.time)
+    sliced = rows.withColumn("_slice", timeline.slice_of(time))
     earlier_slices = _within(*keys).orderBy("_slice").rowsBetween(*_BEFORE)
     openings = (
         sliced.groupBy(*keys, "_slice")
-        .agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(time))).alias("_closing"))
+        .agg(F.max_by(value, F.when(F.col(value).isNotNull(), time)).alias("_closing"))
         .select(*keys, "_slice", F.last("_closing", ignorenulls=True).over(earlier_slices).alias(value))
     )
     return stack([sliced, openings])
 
 
-def _in_head_and_tail(rows: DataFrame, time: str, span: timedelta, width: timedelta) -> DataFrame:
-    """Each row twice: in its own slice, and as part of the tail in the slice that lies one span later."""
-    return rows.withColumn("_slices_ahead", F.explode(F.array(F.lit(0), F.lit(span // width)))).withColumns(
-        {
-            "_slice": slot_number(time, width) + F.col("_slices_ahead"),
-            "_offset": F.pmod(F.unix_micros(time), F.lit(micros(width))),
-        }
-    )
-
-
 def _sum_head_and_tail(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A slice's own rows, with ``_n`` and ``_total`` summed over earlier own rows and the rest of the tail."""
-    is_own = F.col("_slices_ahead") == 0
+    is_own = F.col("_ahead") == 0
     head = _within(*keys, "_slice").orderBy("_offset").rangeBetween(*_BEFORE)
     tail = _within(*keys, "_slice").orderBy(F.desc("_offset")).rangeBetween(*_SO_FAR)
 

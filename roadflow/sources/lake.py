@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.operators.events import decode_events, lake_readings
+from roadflow.scaling.folders import hot_folder_salt
 from roadflow.schemas import LAKE_LINE, READING
 from roadflow.session import empty_frame, stack
 from roadflow.sources import files
@@ -18,14 +19,15 @@ from roadflow.sources import files
 _MAX_FOLDER_VALUE_BYTES = 240
 _SPARKS_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_FILE_BYTES = 8 * 2**20
-_DATE_ZONE_AND_FILE = r"/date=([^/]*)/zone=(.*?)/((?:load=[^/]*/)?[^/]*)$"
 
 
 def sink_raw_lake(keyed: DataFrame, path: str, load: str) -> None:
     """Add the result of ``partition_keys`` to the lake as one load. Other loads' files stay untouched."""
     zone = folder_name(keyed.sparkSession, F.col("zone"))
     lines = keyed.select("date", zone.alias("zone"), F.lit(load).alias("load"), "value")
-    files.replacing_folders(files.by_folder(lines, ["date", "zone", "load"])).text(path)
+    salted = lines.withColumn("salt", hot_folder_salt(lines, ["date", "zone"]))
+    spread = salted.hint("rebalance", "date", "zone", "salt").drop("salt")
+    files.replacing_folders(spread.write.partitionBy("date", "zone", "load")).text(path)
 
 
 def folder_name(spark: SparkSession, zone: Column) -> Column:
@@ -86,16 +88,20 @@ def read_filed_readings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _file_columns() -> list[Column]:
+    """What a file's path and age say about its lines. A load's folder counts as part of the file's name."""
+
     def unescaped(text: Column) -> Column:
         return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    date, zone, name = (
-        unescaped(F.regexp_extract("_metadata.file_path", _DATE_ZONE_AND_FILE, group)) for group in (1, 2, 3)
-    )
+    from_date = F.substring_index("_metadata.file_path", "/date=", -1)
+    from_zone = F.substring_index("_metadata.file_path", "/zone=", -1)
+    in_load = from_zone.contains("/load=")
+    name = F.when(in_load, F.substring_index(from_zone, "/", -2)).otherwise(F.col("_metadata.file_name"))
+    # The path is a URI. For a load Spark escaped the zone once more; older consumers wrote it as it was.
+    escaped_zone, plain_zone = F.substring_index(from_zone, "/", 1), F.regexp_replace(from_zone, "/[^/]*$", "")
     return [
-        name.alias("file_name"),
-        date.try_cast("date").alias("folder_date"),
-        # The path is a URI. For a load Spark escaped the zone once more; older consumers wrote it as it was.
-        F.when(name.contains("/"), unescaped(zone)).otherwise(zone).alias("folder_zone"),
+        unescaped(name).alias("file_name"),
+        from_date.substr(1, 10).try_cast("date").alias("folder_date"),
+        unescaped(F.when(in_load, unescaped(escaped_zone)).otherwise(plain_zone)).alias("folder_zone"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     ]

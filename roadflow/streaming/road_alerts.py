@@ -10,7 +10,8 @@ from roadflow.functions.instants import shifted, utc_hour
 from roadflow.functions.measures import CONGESTION_THRESHOLD, is_clearly_below, is_congested
 from roadflow.operators.events import timed_messages, timed_readings
 from roadflow.scaling.joins import Lookup
-from roadflow.scaling.sequences import slice_width, with_earliest_other
+from roadflow.scaling.sequences import with_earliest_other
+from roadflow.scaling.timeline import Timeline
 from roadflow.schemas import ROAD, Schema
 from roadflow.session import cached, stack
 from roadflow.sources import files
@@ -80,8 +81,8 @@ def stream_confirmed_congestion(
         def confirm(waiting: DataFrame) -> DataFrame:
             candidates = stack([waiting, batch])
             sightings = candidates.select(*sighting).distinct()
-            width = slice_width(candidates, "event_ts")
-            witnesses = with_earliest_other(sightings, "road_id", "sensor_id", "event_ts", reach, width).dropna()
+            timeline = Timeline.fit(candidates, ["road_id"], "event_ts")
+            witnesses = with_earliest_other(sightings, timeline, "sensor_id", reach).dropna()
             clock = candidates.agg(F.max("broker_time")).scalar()
             is_open = shifted("event_ts", reach + max_delay) >= clock
             return (

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from roadflow.queries.catalog import all_queries, sql_definitions
-from roadflow.scaling.limits import BROADCAST_BYTES, JOIN_SALTS, ROWS_PER_GROUP
+from roadflow.scaling.limits import BROADCAST_BYTES, ROWS_PER_GROUP, SALTS
 from tests.support import assert_matches_sql, physical_plan, settings
 
 QUERIES = all_queries()
@@ -56,7 +56,7 @@ def outcomes(request, spark):
 
 @pytest.fixture(scope="module")
 def outcomes_with_tiny_limits(spark, awkward_dir):
-    with settings(spark, {ROWS_PER_GROUP.setting: 20, BROADCAST_BYTES.setting: 0, JOIN_SALTS.setting: 3}):
+    with settings(spark, {ROWS_PER_GROUP.setting: 20, BROADCAST_BYTES.setting: 0, SALTS.setting: 3}):
         return check_side_by_side(spark, awkward_dir, ADAPTIVE)
 
 

@@ -10,15 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadflow.scaling import sequences
+from roadflow.scaling.folders import hot_folder_salt
 from roadflow.scaling.joins import Lookup
 from roadflow.scaling.limits import BROADCAST_BYTES, ROWS_PER_GROUP
 from roadflow.scaling.ranks import number_rows, rank_of_percent, values_at_ranks
 from roadflow.scaling.spans import chain_spans, to_spans
+from roadflow.scaling.timeline import Timeline
 from tests.support import assert_rows, at, frame, physical_plan, rows_of, settings
 
 POINT = {"key": "string", "time": "timestamp", "value": "int"}
 SPAN = timedelta(minutes=10)
-any_width = pytest.mark.parametrize("width", [timedelta(seconds=30), timedelta(minutes=5), timedelta(days=1)], ids=str)
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +40,16 @@ def points(spark, series):
     return frame(spark, [(key, *point) for key, own in series.items() for point in own], POINT)
 
 
+@pytest.fixture(scope="module", params=[30, 300, 86400, "fitted"])
+def timeline(request, spark, points):
+    if request.param != "fitted":
+        return Timeline(["key"], "time", request.param)
+    with settings(spark, {ROWS_PER_GROUP.setting: 6}):
+        fitted = Timeline.fit(points, ["key"], "time")
+    assert len(set(fitted.own_widths.values())) > 2
+    return fitted
+
+
 def split_where(own, breaks):
     runs = [[own[0]]]
     for before, point in zip(own, own[1:], strict=False):
@@ -46,29 +57,26 @@ def split_where(own, breaks):
     return runs
 
 
-@any_width
-def test_with_previous(points, series, width):
+def test_with_previous(points, series, timeline):
     expected = [
         (key, *point, own[index - 1][1] if index else None)
         for key, own in series.items()
         for index, point in enumerate(own)
     ]
-    assert_rows(sequences.with_previous(points, ["key"], "time", "value", width), expected)
+    assert_rows(sequences.with_previous(points, timeline, "value"), expected)
 
 
-@any_width
-def test_join_as_of(points, series, width):
+def test_join_as_of(points, series, timeline):
     def latest_change(own, now):
         return max((time for time, value in own if value == 3 and time <= now), default=None)
 
     changes = points.where("value = 3").select("key", "time", F.col("time").alias("changed"))
-    joined = sequences.join_as_of(points, changes, ["key"], "time", "changed", width)
+    joined = sequences.join_as_of(points, changes, timeline, "changed")
     assert_rows(joined, [(key, *point, latest_change(own, point[0])) for key, own in series.items() for point in own])
 
 
-@any_width
-def test_find_runs(points, series, width):
-    runs = sequences.find_runs(points, ["key"], "time", ["value"], width, max_gap=SPAN, keep=F.col("n_points") > 1)
+def test_find_runs(points, series, timeline):
+    runs = sequences.find_runs(points, timeline, ["value"], max_gap=SPAN, keep=F.col("n_points") > 1)
     expected = [
         (key, run[0][1], run[0][0], run[-1][0], len(run))
         for key, own in series.items()
@@ -78,18 +86,16 @@ def test_find_runs(points, series, width):
     assert_rows(runs, expected)
 
 
-@any_width
-def test_with_trailing_mean(points, series, width):
+def test_with_trailing_mean(points, series, timeline):
     def trailing(own, now):
         values = [value for time, value in own if now - SPAN <= time < now]
         return len(values), fmean(values) if values else None
 
-    result = sequences.with_trailing_mean(points, ["key"], "time", "value", SPAN, width)
+    result = sequences.with_trailing_mean(points, timeline, "value", SPAN)
     assert_rows(result, [(key, *point, *trailing(own, point[0])) for key, own in series.items() for point in own])
 
 
-@any_width
-def test_with_earliest_other(spark, series, width):
+def test_with_earliest_other(spark, series, timeline):
     rows = [(key, *point) for key, own in series.items() for point in own]
     rows += [(key, time, 0) for key, time, _ in rows[::17]]
 
@@ -97,7 +103,7 @@ def test_with_earliest_other(spark, series, width):
         near = (time for key, time, other in rows if key == own_key and other != source and abs(time - now) <= SPAN)
         return min(near, default=None)
 
-    result = sequences.with_earliest_other(frame(spark, rows, POINT), "key", "value", "time", SPAN, width)
+    result = sequences.with_earliest_other(frame(spark, rows, POINT), timeline, "value", SPAN)
     assert_rows(result, [(*row, earliest_other(*row)) for row in rows])
 
 
@@ -111,13 +117,20 @@ def test_chained_spans(points, series):
     assert_rows(chain_spans(spans, "key", SPAN, F.sum("n")), expected)
 
 
-def test_slices_narrow_as_a_burst_grows(spark):
-    def width_for(rows_in_one_minute):
-        burst = spark.range(rows_in_one_minute).select(F.timestamp_micros("id").alias("time"))
-        return sequences.slice_width(burst, "time").total_seconds()
+@pytest.mark.parametrize("hot_keys", [1, 300], ids=["one hot key", "more than get a width of their own"])
+def test_no_slice_outgrows_the_limit(spark, hot_keys):
+    burst = spark.range(600 * hot_keys).selectExpr("id div 600 AS key", "timestamp_seconds(id % 600) AS time")
+    with settings(spark, {ROWS_PER_GROUP.setting: 50}):
+        fitted = Timeline.fit(burst, ["key"], "time")
+    assert rows_of(burst.groupBy("key", fitted.slice_of("time")).count().select("count").distinct()) == [(30,)]
+    assert fitted.width == (86400 if hot_keys == 1 else 30)
+
 
-    with settings(spark, {ROWS_PER_GROUP.setting: 600}):
-        assert [width_for(rows) for rows in (0, 10, 600, 3600, 100_000)] == [3600, 3600, 60, 10, 1]
+def test_only_hot_folders_are_salted(spark):
+    rows = spark.range(1000, numPartitions=4).selectExpr("if(id % 3 = 0, 'hot', string(id % 50)) AS folder")
+    with settings(spark, {ROWS_PER_GROUP.setting: 100}):
+        salted = rows.withColumn("salt", hot_folder_salt(rows, ["folder"]))
+    assert_rows(salted.dropna().distinct(), [("hot", salt) for salt in range(4)])
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]], ids=["one series", "per key"])
