@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadflow.deployment import Deployment
 from roadflow.functions.measures import CONGESTION_THRESHOLD
 from roadflow.operators import dashboard, events, ingest_audit, panels
-from roadflow.plans import end_to_end, lake_upkeep, publish, serving_tables
+from roadflow.plans import end_to_end, incremental, lake_upkeep, publish, serving_tables
 from roadflow.plans.export import export_tables
 from roadflow.queries.catalog import all_queries
 from roadflow.schemas import READING, ddl
@@ -33,6 +33,12 @@ _PANELS = {
     "speed": ("road_metrics", panels.avg_speed_in_range),
     "congestion": ("congestion_alerts", panels.congestion_totals_in_range),
 }
+_SERVING_TABLES = {
+    "all-time-stats": serving_tables.AllTimeStats,
+    "daily-figures": serving_tables.DailyZoneFigures,
+    "sensor-state": lambda spark, path, _threshold: serving_tables.SensorState(spark, path),
+    "current-roads": lambda spark, path, _threshold: serving_tables.CurrentRoadMetrics(spark, path),
+}
 # Each live job, with the arguments it takes besides its topic, its output and its checkpoint.
 _LIVE_JOBS = {
     "zone-volume": (zone_windows.stream_zone_volume, []),
@@ -74,6 +80,7 @@ def build_parser() -> ArgumentParser:
 
     command("ingest", _ingest, _locations, _topic, _pace)
     command("publish", _publish, _locations, _stamp)
+    command("publish-incrementally", _publish_incrementally, _locations, _stamp, _until)
     command("scheduled-run", _scheduled_run, _locations, _stamp, _result)
     command("running-stats", _running_stats, _locations, _topic, _pace)
     command("chain", _chain, _locations, _topic, _stamp, _result)
@@ -89,10 +96,9 @@ def build_parser() -> ArgumentParser:
     command("backfill-history", _backfill_history, _locations, _archive)
     command("inventory", _inventory, _locations, _lake_date, _result)
     command("compact", _compact, _locations, _lake_date, _result)
+    command("repair-lake", _repair_lake, _locations, _topic, _until, _result)
 
-    merge = command("merge", _merge, _locations, _period, _result)
-    merge.add_argument("table", choices=["all-time-stats", "daily-figures", "sensor-state", "current-roads"])
-    merge.add_argument("--load", type=int, required=True, help="number of this load, from 1; each counts once")
+    command("merge", _merge, _locations, _until, _result).add_argument("table", choices=_SERVING_TABLES)
     live = command("live", _live, _locations, _topic, _pace, _archive)
     live.add_argument("job", choices=_LIVE_JOBS)
     live.add_argument("--cut-over", type=_instant, help="where the archive ends and the stream takes over")
@@ -131,6 +137,11 @@ def _stamp(parser: ArgumentParser) -> None:
     parser.add_argument("--at", type=_instant, help="the run's stamp; default: now")
 
 
+def _until(parser: ArgumentParser) -> None:
+    settled = datetime.now(UTC) - incremental.SETTLING_TIME
+    parser.add_argument("--until", type=_instant, default=settled, help="take what is older; default: two minutes ago")
+
+
 def _period(parser: ArgumentParser) -> None:
     for bound in ("--start", "--end"):
         parser.add_argument(bound, type=_instant, required=True, help="ISO 8601; UTC unless it has an offset")
@@ -160,6 +171,13 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     print(f"Published the statistics of {n_readings} readings." if n_readings else "The lake is empty.")
 
 
+def _publish_incrementally(spark: SparkSession, args: Namespace) -> None:
+    """Publish the same from stored totals, reading only the files that landed since the last time."""
+    deployment = _deployment(args)
+    lines = read_lake_lines(spark, deployment.lake)
+    incremental.publish_incrementally(lines, deployment, args.at or datetime.now(UTC), args.until)
+
+
 def _scheduled_run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check the lake, publish, and fail unless the history grew."""
     return publish.scheduled_run(spark, _deployment(args), args.at)
@@ -220,27 +238,21 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return lake_upkeep.compact_lake(_lake_lines(spark, args), target, quarantine)
 
 
+def _repair_lake(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Land the readings that are still on the topic but never reached the lake."""
+    lake = _deployment(args).lake
+    ingested = _open_topic(args).read(spark).where(F.col("broker_time") < args.until)
+    return lake_upkeep.repair_lake(ingested, read_lake_lines(spark, lake), lake)
+
+
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge what landed, or was published, from --start until before --end into ANALYTICS/TABLE."""
-    deployment, load = _deployment(args), str(args.load)
-    path = f"{deployment.analytics}/{args.table}"
-    if args.table == "current-roads":
-        table = serving_tables.CurrentRoadMetrics(spark, path)
-        runs = deployment.history.read(spark, "road_metrics", (args.start, args.end))
-        table.merge(load, runs.where(F.col("processing_time") < args.end))
-        return table.read()
-
-    is_new = (F.col("landed_at") >= args.start) & (F.col("landed_at") < args.end)
-    readings = events.lake_readings(read_lake_lines(spark, deployment.lake).where(is_new))
-    if args.table == "all-time-stats":
-        table = serving_tables.AllTimeStats(spark, path, args.threshold)
-        table.merge(args.load, readings)
-    elif args.table == "daily-figures":
-        table = serving_tables.DailyZoneFigures(spark, path, args.threshold)
-        table.merge(load, readings)
+    """Bring the serving table ANALYTICS/TABLE up to date with what is new since its last load."""
+    deployment = _deployment(args)
+    table = _SERVING_TABLES[args.table](spark, f"{deployment.analytics}/{args.table}", args.threshold)
+    if isinstance(table, serving_tables.CurrentRoadMetrics):
+        incremental.catch_up_with_history(table, deployment.history.read(spark, "road_metrics"), args.until)
     else:
-        table = serving_tables.SensorState(spark, path)
-        table.merge(load, readings)
+        incremental.catch_up_with_lake(table, read_lake_lines(spark, deployment.lake), args.until)
     return table.read()
 
 

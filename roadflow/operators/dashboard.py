@@ -25,7 +25,8 @@ def snapshot_records(lines: DataFrame, folders: Sequence[str]) -> DataFrame:
     A record is a line that is one JSON object, in a file named ``part-*.json``. Checksums, backups,
     half-copied files and cut-off lines give no row.
     """
-    return _decode(lines.where(F.col("folder").isin(*folders)), folders).where("is_object").drop("is_object")
+    decoded = _decode(lines.where(F.col("folder").isin(*folders)), folders)
+    return decoded.where("is_object").drop("is_data", "is_object")
 
 
 def traffic_intensity_index(zone_stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -53,6 +54,27 @@ def headline_kpis(lines: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_health(lines: DataFrame) -> DataFrame:
+    """Per capture, what the dashboard silently skips or mixes up.
+
+    Snapshots are replaced one by one and not atomically, so a load can find a folder missing, a line cut off, or
+    records of different runs, which shows as a ``stamp_spread`` of more than a few seconds.
+    """
+    is_record, stamp = F.col("is_object"), F.unix_micros("processing_time")
+    missing = [F.count_if(is_record & (F.col("folder") == folder)) == 0 for folder in HISTORY_TABLE_OF]
+    return (
+        _decode(lines, list(HISTORY_TABLE_OF))
+        .groupBy("capture_id")
+        .agg(
+            F.count_if(is_record).alias("n_records"),
+            F.count_if(F.col("is_data") & ~is_record).alias("n_unreadable"),
+            F.count_if(~F.col("is_data")).alias("n_foreign"),
+            sum(is_missing.cast("int") for is_missing in missing).alias("missing_snapshots"),
+            ((F.max(stamp) - F.min(stamp)) / 1e6).alias("stamp_spread"),
+        )
+    )
+
+
 def congestion_alert_feed(congestion_stats: DataFrame) -> DataFrame:
     """Add a readable ``message`` to each congested zone, null without a count. No rows means all clear."""
     count = F.col("congestion_events")
@@ -75,6 +97,7 @@ def _decode(lines: DataFrame, folders: Sequence[str]) -> DataFrame:
     return with_json_fields(data, "line", fields | {"processing_time": "string"}).select(
         "capture_id",
         "folder",
+        is_data.alias("is_data"),
         "is_object",
         *map(own_field, fields),
         parse_instant(F.col("processing_time")).alias("processing_time"),

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roadflow.functions.instants import micros, micros_between, utc_day, written_date
@@ -32,16 +32,9 @@ def topic_lake_reconciliation(messages: DataFrame, lines: DataFrame) -> DataFram
     landed more often than sent, and ``n_lake_only`` isn't on the topic at all. Both sides are counted in one
     grouping rather than joined, so repeated readings don't multiply.
     """
-    payloads = stack(
-        [
-            messages.select("value", F.lit(True).alias("on_topic")),
-            lines.select(F.col("line").alias("value"), F.lit(False).alias("on_topic")),
-        ]
-    )
     sent, landed = F.col("sent"), F.col("landed")
     return (
-        timed_messages(payloads)
-        .groupBy("sensor_id", "event_time")
+        _by_reading(messages, lines)
         .agg(F.count_if("on_topic").alias("sent"), F.count_if(~F.col("on_topic")).alias("landed"))
         .groupBy(written_date(F.col("event_time")).alias("event_date"), "sensor_id")
         .agg(
@@ -54,6 +47,16 @@ def topic_lake_reconciliation(messages: DataFrame, lines: DataFrame) -> DataFram
     )
 
 
+def lost_messages(messages: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each reading that is on the topic but nowhere in the lake, its message with the lowest id."""
+    lost = (
+        _by_reading(messages, lines)
+        .agg(F.min("message_id").alias("message_id"), F.bool_and("on_topic").alias("is_lost"))
+        .where("is_lost")
+    )
+    return messages.join(lost, "message_id", "left_semi")
+
+
 def payload_schema_drift(messages: DataFrame) -> DataFrame:
     """Every top-level field name and JSON type on the topic, with its messages, its senders and its period."""
     objects = with_json_fields(messages, "value", {"sensor_id": "string"}).where("is_object")
@@ -96,5 +99,11 @@ def ingest_lag_report(messages: DataFrame, late: timedelta = timedelta(minutes=1
     )
 
 
+def _by_reading(messages: DataFrame, lines: DataFrame) -> GroupedData:
+    sent = messages.select("message_id", "value", F.lit(True).alias("on_topic"))
+    landed = lines.select(F.col("line").alias("value"), F.lit(False).alias("on_topic"))
+    return timed_messages(stack([sent, landed])).groupBy("sensor_id", "event_time")
+
+
 def _sum_where(test: Column, amount: Column) -> Column:
     return F.sum(F.when(test, amount).otherwise(0))

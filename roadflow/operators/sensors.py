@@ -7,13 +7,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.instants import micros, micros_between
+from roadflow.functions.instants import HOUR, micros, micros_between, slot_number
 from roadflow.functions.measures import MAX_OCCUPANCY, MAX_SPEED
 from roadflow.operators.events import time_fault, timed_readings, with_event_ts, with_finite_measures
+from roadflow.scaling.joins import Lookup
 from roadflow.scaling.ranks import number_rows, rank_of_percent, values_at_ranks
 from roadflow.scaling.sequences import find_runs, with_previous
 from roadflow.scaling.timeline import Timeline
-from roadflow.schemas import MEASURES, PLACE, READING
+from roadflow.schemas import MEASURES, PLACE, READING, ROAD
 from roadflow.session import materialize
 
 # Choosing among structs makes Spark sort the groups, which is quicker with the instant ahead of look-alike ids.
@@ -135,6 +136,35 @@ def stuck_sensors(readings: DataFrame, min_points: int = 6) -> DataFrame:
     return spells.select("sensor_id", "started_at", "ended_at", "n_points", *MEASURES)
 
 
+def sensor_speed_bias(readings: DataFrame) -> DataFrame:
+    """How much faster each sensor reads than the others on its road, to find those that need calibrating.
+
+    In each clock hour that it shares with others, a sensor's mean speed is compared with the mean of theirs, which
+    follows from the road's total without pairing any sensors. ``bias`` is the mean difference over those hours and
+    ``bias_deviation`` its standard deviation. Error codes are left out.
+    """
+    cell = [*ROAD, "hour"]
+    sensor_hours = materialize(
+        timed_readings(readings)
+        .dropna(subset=["sensor_id", *ROAD])
+        .where(F.col("average_speed").between(0, MAX_SPEED))
+        .groupBy("sensor_id", *ROAD, slot_number("event_ts", HOUR).alias("hour"))
+        .agg(F.avg("average_speed").alias("speed"))
+    )
+    road_hours = sensor_hours.groupBy(*cell).agg(F.count("*").alias("n_sensors"), F.sum("speed").alias("total"))
+    difference = F.col("speed") - (F.col("total") - F.col("speed")) / (F.col("n_sensors") - 1)
+    return (
+        Lookup(road_hours.where("n_sensors > 1"), cell)
+        .attach_to(sensor_hours)
+        .groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("n_hours"),
+            F.avg(difference).alias("bias"),
+            F.stddev_pop(difference).alias("bias_deviation"),
+        )
+    )
+
+
 def sensor_assignment_history(readings: DataFrame) -> DataFrame:
     """The sensor register: one numbered version per stay at a road, road type and zone.
 

@@ -4,6 +4,7 @@ Repeated and late readings count. Where time matters, readings without a valid o
 and days are UTC.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,7 @@ from roadflow.functions.instants import (
 )
 from roadflow.functions.measures import (
     CONGESTION_THRESHOLD,
+    finite,
     is_congested,
     mean_from_totals,
     settled,
@@ -80,6 +82,21 @@ def congestion_rate(readings: DataFrame, threshold: float = CONGESTION_THRESHOLD
     )
 
 
+def congestion_threshold_sweep(readings: DataFrame, thresholds: Sequence[float] = range(10, 100, 10)) -> DataFrame:
+    """Per zone, the readings that each candidate threshold would call congested, to choose one by. One pass."""
+    outcomes = [
+        F.struct(F.lit(float(level)).alias("threshold"), F.count_if(is_congested(level)).alias("congestion_events"))
+        for level in thresholds
+    ]
+    return (
+        readings.groupBy("zone")
+        .agg(F.count(finite("occupancy_rate")).alias("measured"), F.array(*outcomes).alias("outcomes"))
+        .select("zone", F.inline("outcomes"), "measured")
+        .withColumn("congestion_rate", F.try_divide("congestion_events", "measured"))
+        .drop("measured")
+    )
+
+
 def peak_hours(readings: DataFrame, k: int = 3) -> DataFrame:
     """Each zone's ``k`` hours of the day with the highest mean vehicle count; the earlier hour wins a tie."""
     busiest_first = Window.partitionBy("zone").orderBy(F.desc("avg_vehicle_count"), "hour_of_day")

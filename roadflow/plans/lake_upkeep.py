@@ -1,5 +1,6 @@
-"""Bulk work on the raw lake: backfilling it, restoring it and compacting it."""
+"""Bulk work on the raw lake: backfilling, restoring, repairing and compacting it."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.json_text import is_blank, with_json_fields
 from roadflow.operators.events import decode_events, partition_keys, reading_as_json, time_fault, with_event_ts
-from roadflow.operators.ingest_audit import lake_inventory
+from roadflow.operators.ingest_audit import lake_inventory, lost_messages
 from roadflow.scaling.joins import Lookup
 from roadflow.schemas import LAKE_FOLDER, READING
 from roadflow.session import concurrently, materialize, stack
@@ -45,6 +46,16 @@ def restore_lake(lines: DataFrame, lake: str, load: str) -> None:
     sink_raw_lake(keyed, lake, load)
 
 
+def repair_lake(messages: DataFrame, lines: DataFrame, lake: str) -> DataFrame:
+    """Land one copy of each reading in ``messages`` that the lake's ``lines`` lack, and return those readings.
+
+    Give it only messages that the ingest has passed. A rerun finds what an earlier attempt landed and adds the rest.
+    """
+    lost = materialize(decode_events(lost_messages(messages, lines)))
+    sink_raw_lake(partition_keys(lost), lake, f"repair-{uuid.uuid4().hex}")
+    return lost.select("message_id", *READING)
+
+
 def compact_lake(
     lines: DataFrame, target: str, quarantine: str, json_bytes_per_file: int = JSON_BYTES_PER_FILE
 ) -> DataFrame:

@@ -38,7 +38,7 @@ def publish_metrics(spark: SparkSession, deployment: Deployment, at: datetime |
 
 
 def publish_totals(totals: DataFrame, deployment: Deployment, at: datetime, *, may_be_replay: bool = False) -> None:
-    """Write cached ``place_totals`` as three JSON snapshots, two Parquet snapshots and three history appends.
+    """Write cached or stored ``place_totals`` as three JSON and two Parquet snapshots and three history appends.
 
     With ``may_be_replay`` the history only gains the rows that an earlier attempt under this stamp left out.
     """

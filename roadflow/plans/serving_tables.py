@@ -1,4 +1,6 @@
-"""Stored tables that are kept current load by load. A load's name makes it count once, however often it runs."""
+"""Stored tables that are kept current load by load. A load's number makes it count once, however often it runs."""
+
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +21,31 @@ from roadflow.schemas import MEASURES, PLACE, READING, ROAD, ROAD_METRICS
 from roadflow.sources.merge_table import MergeTable
 
 
-class CurrentRoadMetrics:
-    """Each road's latest published speed. Loads of history may come in any order, and may overlap."""
+class ServingTable(ABC):
+    """A stored table, with the rule by which a load changes it."""
+
+    _table: MergeTable
+
+    @abstractmethod
+    def merge(self, load: int, rows: DataFrame, /) -> None:
+        """Take in a load, unless one with this number was taken in before."""
+
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        return self._table.read()
+
+    def last_load(self) -> int | None:
+        """The highest number among the loads taken in, if any."""
+        return max(map(int, self._table.loads()), default=None)
+
+
+class CurrentRoadMetrics(ServingTable):
+    """Each road's latest published speed and first stamp. Loads may come in any order, and may overlap."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = MergeTable(spark, path, {**ROAD_METRICS, "first_published": "timestamp"})
 
-    def merge(self, load: str, road_metrics: DataFrame) -> None:
+    def merge(self, load: int, road_metrics: DataFrame) -> None:
         """Take in rows of the road history. An older speed never stands in, not even for a newer null."""
         latest = F.max(F.struct("processing_time", "avg_speed"))
         combine = [
@@ -34,14 +54,10 @@ class CurrentRoadMetrics:
             F.min("first_published").alias("first_published"),
         ]
         rows = road_metrics.withColumns({"avg_speed": finite("avg_speed"), "first_published": F.col("processing_time")})
-        self._table.upsert(load, rows, ROAD, combine)
-
-    def read(self) -> DataFrame:
-        """One row per road and type: the speed, its stamp, and when the road was first published."""
-        return self._table.read()
+        self._table.upsert(str(load), rows, ROAD, combine)
 
 
-class AllTimeStats:
+class AllTimeStats(ServingTable):
     """All-time statistics per zone, road and road type, at the cost of reading only each new load."""
 
     def __init__(self, spark: SparkSession, path: str, threshold: float = CONGESTION_THRESHOLD):
@@ -53,6 +69,10 @@ class AllTimeStats:
         totals = place_totals(readings, self._threshold).withColumn("last_load", F.lit(load))
         self._table.upsert(str(load), totals, PLACE, [*sum_of_totals(), F.max("last_load").alias("last_load")])
 
+    def totals(self) -> DataFrame:
+        """The stored sums and counts, from which the snapshots can be published."""
+        return self._table.read()
+
     def read(self) -> DataFrame:
         """Readings, the three means, congestion events and the highest load that held each key."""
         return self._table.read().select(
@@ -67,7 +87,7 @@ class AllTimeStats:
         )
 
 
-class DailyZoneFigures:
+class DailyZoneFigures(ServingTable):
     """Figures per UTC day and zone, stored by day, so that late readings rewrite only the days they belong to."""
 
     def __init__(self, spark: SparkSession, path: str, threshold: float = CONGESTION_THRESHOLD):
@@ -75,7 +95,7 @@ class DailyZoneFigures:
         self._table = MergeTable(spark, path, schema, partition_by="event_day")
         self._threshold = threshold
 
-    def merge(self, load: str, readings: DataFrame) -> None:
+    def merge(self, load: int, readings: DataFrame) -> None:
         """Add newly landed readings. The first load is the first edition; all later ones are corrections."""
         totals = (
             timed_readings(readings)
@@ -84,7 +104,7 @@ class DailyZoneFigures:
             .withColumn("n_before", F.col("n_readings") if self._table.is_new() else F.lit(0))
         )
         combine = [F.sum("n_before").alias("n_before"), *sum_of_totals()]
-        self._table.upsert(load, totals, ["event_day", "zone"], combine)
+        self._table.upsert(str(load), totals, ["event_day", "zone"], combine)
 
     def read(self) -> DataFrame:
         """The figures, with a ``status`` of inserted, unchanged or restated since the first edition."""
@@ -101,15 +121,15 @@ class DailyZoneFigures:
         )
 
 
-class SensorState:
-    """Each sensor's latest known reading."""
+class SensorState(ServingTable):
+    """Each sensor's latest known reading, and what the last load did to it: inserted, updated or kept."""
 
     _VALUES = {"event_ts": "timestamp"} | {name: READING[name] for name in ["road_id", "zone", *MEASURES]}
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = MergeTable(spark, path, {"sensor_id": "string", **self._VALUES, "status": "string"})
 
-    def merge(self, load: str, readings: DataFrame) -> None:
+    def merge(self, load: int, readings: DataFrame) -> None:
         """Take in readings. Only a strictly later one replaces a stored reading, and then as a whole."""
 
         def rewrite(stored: DataFrame) -> DataFrame:
@@ -123,8 +143,4 @@ class SensorState:
                 .select("sensor_id", "winner.*", "status")
             )
 
-        self._table.merge(load, rewrite)
-
-    def read(self) -> DataFrame:
-        """One row per sensor, with what the last load did to it: inserted, updated or kept."""
-        return self._table.read()
+        self._table.merge(str(load), rewrite)

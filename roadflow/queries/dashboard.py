@@ -37,5 +37,10 @@ def congestion_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.select("capture_id", "zone", "congestion_events", "message")
 
 
+def snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per capture, the unreadable and foreign lines, the missing snapshots and how far their stamps disagree."""
+    return dashboard.snapshot_health(read_export(spark, data_dir, "snapshot_lines"))
+
+
 def _records(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
     return dashboard.snapshot_records(read_export(spark, data_dir, "snapshot_lines"), folders)

@@ -98,6 +98,6 @@ def current_road_metrics_upsert(
     """Each road's latest published speed, merged from the runs since ``live_from`` and then the older ones."""
     rows, is_recent = read_export(spark, data_dir, "road_metrics"), F.col("processing_time") >= live_from
     table = CurrentRoadMetrics(spark, new_workspace(spark, "current-roads"))
-    table.merge("recent", rows.where(is_recent))
-    table.merge("backfill", rows.where(~is_recent))
+    table.merge(1, rows.where(is_recent))
+    table.merge(2, rows.where(~is_recent))
     return table.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadflow.operators import ingest_audit
 from roadflow.operators.events import lake_readings
 from roadflow.plans import publish
-from roadflow.plans.lake_upkeep import backfill_lake, compact_lake, restore_lake
+from roadflow.plans.lake_upkeep import backfill_lake, compact_lake, repair_lake, restore_lake
 from roadflow.plans.serving_tables import AllTimeStats, DailyZoneFigures
 from roadflow.session import new_workspace
 from roadflow.sources import lake
@@ -49,6 +49,12 @@ def empty_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.agg(F.lit(is_empty).alias("is_empty"), F.count("*").alias("n_readings"))
 
 
+def lake_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land, from the topic, the readings that are missing from the lake, and list them."""
+    messages, lines = (read_export(spark, data_dir, table) for table in ("traffic_messages", "lake_lines"))
+    return repair_lake(messages, lines, new_workspace(spark, "repair"))
+
+
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the lake's tiny JSON files as few Parquet files, and report on each folder."""
     root = new_workspace(spark, "compaction")
@@ -77,6 +83,6 @@ def late_data_restatement(
     """Daily zone figures built from what had landed by ``published_at``, then corrected with the rest."""
     lines, is_late = read_export(spark, data_dir, "lake_lines"), F.col("landed_at") >= published_at
     figures = DailyZoneFigures(spark, new_workspace(spark, "daily-figures"))
-    figures.merge("on-time", lake_readings(lines.where(~is_late)))
-    figures.merge("late", lake_readings(lines.where(is_late)))
+    figures.merge(1, lake_readings(lines.where(~is_late)))
+    figures.merge(2, lake_readings(lines.where(is_late)))
     return figures.read()

@@ -11,16 +11,18 @@ from roadflow.operators import metrics
 from roadflow.operators.history import RUN_INTERVAL
 from roadflow.plans import publish
 from roadflow.plans.end_to_end import topic_to_dashboard
+from roadflow.plans.incremental import publish_incrementally
 from roadflow.plans.lake_upkeep import restore_lake
 from roadflow.schemas import HISTORY_SCHEMAS, HISTORY_TABLE_OF, ROAD_METRICS
 from roadflow.session import concurrently, new_workspace, stack
 from roadflow.sources import snapshots
 from roadflow.sources.exports import export_path, read_export
 from roadflow.sources.files import read_table
-from roadflow.sources.history import ParquetHistory
+from roadflow.sources.history import History, scratch_database
 from roadflow.sources.topics import MessageLog
 
 _RUN_AT = datetime(2024, 1, 31, tzinfo=UTC)
+_MID_LANDING = datetime(2024, 1, 26, tzinfo=UTC)
 
 
 def zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +72,16 @@ def batch_publish_metrics(spark: SparkSession, data_dir: str, *, at: datetime =
     return metrics.stack_snapshots(snapshots.scan_snapshots(spark, deployment.processed))
 
 
+def incremental_publish_metrics(
+    spark: SparkSession, data_dir: str, *, at: datetime = _RUN_AT, earlier_run: datetime = _MID_LANDING
+) -> DataFrame:
+    """The history of two runs that each publish all-time statistics but read only newly landed lines."""
+    deployment = _trial_deployment(spark)
+    for stamp in (earlier_run, at):
+        publish_incrementally(read_export(spark, data_dir, "lake_lines"), deployment, at=stamp, until=stamp)
+    return _stacked_history(spark, deployment.history)
+
+
 def batch_pipeline(spark: SparkSession, data_dir: str, *, at: datetime = _RUN_AT) -> DataFrame:
     """The summary of a new installation's first run: readings found, and rows stored per history table."""
     return publish.scheduled_run(spark, _restored_deployment(spark, data_dir), at)
@@ -80,10 +92,10 @@ def scheduled_metrics_run(
     data_dir: str,
     *,
     at: datetime = _RUN_AT,
-    first_landing_until: datetime = datetime(2024, 1, 26, tzinfo=UTC),
+    first_landing_until: datetime = _MID_LANDING,
 ) -> DataFrame:
     """The reports of three cycles on a copy of the history: with an empty, a part-filled and the full lake."""
-    deployment = Deployment.under(new_workspace(spark, "cycles"))
+    deployment = _trial_deployment(spark)
     copies = (partial(deployment.history.append, read_export(spark, data_dir, name), name) for name in HISTORY_SCHEMAS)
     concurrently(spark, copies)
     lines, is_early = read_export(spark, data_dir, "lake_lines"), F.col("landed_at") < first_landing_until
@@ -97,18 +109,28 @@ def scheduled_metrics_run(
 
 def backfill_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the history from the archive with one run per midnight, and give its three tables stacked."""
-    history = ParquetHistory(new_workspace(spark, "history"))
+    history = _trial_deployment(spark).history
     publish.backfill_history(read_export(spark, data_dir, "sensor_readings"), history)
-    return metrics.stack_snapshots({name: history.read(spark, table) for name, table in HISTORY_TABLE_OF.items()})
+    return _stacked_history(spark, history)
 
 
 def topic_to_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from the topic to the dashboard's figures, accounting for every message."""
     topic = MessageLog(export_path(data_dir, "traffic_messages"))
-    return topic_to_dashboard(spark, topic, Deployment.under(new_workspace(spark, "chain")))
+    return topic_to_dashboard(spark, topic, _trial_deployment(spark))
+
+
+def _stacked_history(spark: SparkSession, history: History) -> DataFrame:
+    return metrics.stack_snapshots({name: history.read(spark, table) for name, table in HISTORY_TABLE_OF.items()})
+
+
+def _trial_deployment(spark: SparkSession) -> Deployment:
+    """A fresh installation. Its history is in the scratch database, if the session names one."""
+    root, database = new_workspace(spark, "site"), scratch_database(spark)
+    return Deployment.under(root, history=database) if database else Deployment.under(root)
 
 
 def _restored_deployment(spark: SparkSession, data_dir: str) -> Deployment:
-    deployment = Deployment.under(new_workspace(spark, "publish"))
+    deployment = _trial_deployment(spark)
     restore_lake(read_export(spark, data_dir, "lake_lines"), deployment.lake, "restored")
     return deployment

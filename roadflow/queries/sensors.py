@@ -32,6 +32,11 @@ def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.stuck_sensors(read_export(spark, data_dir, "sensor_readings"))
 
 
+def sensor_speed_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sensor's speeds lie from those of the other sensors on its road in the same hours."""
+    return sensors.sensor_speed_bias(read_export(spark, data_dir, "sensor_readings"))
+
+
 def sensor_assignment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sensor register: on which road and in which zone each sensor stood, and when."""
     readings = read_export(spark, data_dir, "sensor_readings")
@@ -41,6 +46,6 @@ def sensor_assignment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's latest reading: stored from the archive, then merged with the topic's messages."""
     state = SensorState(spark, new_workspace(spark, "sensor-state"))
-    state.merge("archive", read_export(spark, data_dir, "sensor_readings"))
-    state.merge("messages", decode_events(read_export(spark, data_dir, "traffic_messages")))
+    state.merge(1, read_export(spark, data_dir, "sensor_readings"))
+    state.merge(2, decode_events(read_export(spark, data_dir, "traffic_messages")))
     return state.read()

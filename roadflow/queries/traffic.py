@@ -34,6 +34,11 @@ def congestion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.congestion_rate(_readings(spark, data_dir))
 
 
+def congestion_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's congestion under thresholds from 10% to 90% occupancy."""
+    return zones.congestion_threshold_sweep(_readings(spark, data_dir))
+
+
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's three busiest hours of the day."""
     return zones.peak_hours(_readings(spark, data_dir))

@@ -120,20 +120,24 @@ class JdbcHistory(History):
         return {**batching, **self.options, "url": self.url, "dbtable": self.table_prefix + table}
 
 
+def scratch_database(spark: SparkSession) -> JdbcHistory | None:
+    """Fresh history tables for a trial run, if ``spark.roadflow.scratchJdbcUrl`` names a database for them."""
+    url = spark.conf.get(SCRATCH_URL_SETTING, None)
+    return JdbcHistory(url, table_prefix=f"trial_{uuid.uuid4().hex[:12]}_") if url else None
+
+
 def scratch_history(spark: SparkSession) -> History:
-    """Fresh, empty history tables for a trial run, in the database that ``spark.roadflow.scratchJdbcUrl`` names.
+    """Fresh history tables in the scratch database, or else in the in-memory Derby that comes with Spark.
 
-    Without that setting, a single-process session uses the in-memory Derby that comes with Spark. Executors on
-    a cluster couldn't see that, so there the tables are Parquet in the shared folder.
+    Only its own process sees that Derby. So on a cluster without a scratch database the tables are Parquet.
     """
-    name = f"trial_{uuid.uuid4().hex[:12]}"
-    if url := spark.conf.get(SCRATCH_URL_SETTING, None):
-        return JdbcHistory(url, table_prefix=f"{name}_")
-    if is_single_process(spark):
-        # Derby would otherwise leave a log file in the working directory.
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return JdbcHistory(f"jdbc:derby:memory:{name};create=true")
-    return ParquetHistory(new_workspace(spark, "history"))
+    if database := scratch_database(spark):
+        return database
+    if not is_single_process(spark):
+        return ParquetHistory(new_workspace(spark, "history"))
+    # Derby would otherwise leave a log file in the working directory.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return JdbcHistory(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
 
 def _sql_state(spark: SparkSession, error: Py4JJavaError) -> str | None:

@@ -1,12 +1,14 @@
 """The raw lake: JSON lines under ``date=<date>/zone=<zone>/load=<load>/``.
 
-Every micro-batch and every backfill is a load with folders of its own. Writing a load again replaces just
-those, so retries double nothing and no transaction log is needed: streams, backfills and files from older
-consumers, which lie directly in the zone folders, share one lake that any tool can read.
+Every micro-batch and every backfill is a load with folders of its own. A load that was cut short replaces just
+those when it is retried, and a finished one is never written again. So readers need no transaction log: streams,
+backfills and files from older consumers, which lie directly in the zone folders, share one plain lake.
 
 Payloads are written as text, because a partitioned JSON write would strip ``zone`` and unknown fields.
 """
 
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +24,16 @@ _WHOLE_FILE_BYTES = 8 * 2**20
 
 
 def sink_raw_lake(keyed: DataFrame, path: str, load: str) -> None:
-    """Add the result of ``partition_keys`` to the lake as one load. Other loads' files stay untouched."""
-    zone = folder_name(keyed.sparkSession, F.col("zone"))
+    """Add the result of ``partition_keys`` to the lake as one load. Files already landed stay untouched."""
+    spark, receipt = keyed.sparkSession, f"{path}/_loads/load={quote(load, safe='')}"
+    if files.exists(spark, receipt):
+        return
+    zone = folder_name(spark, F.col("zone"))
     lines = keyed.select("date", zone.alias("zone"), F.lit(load).alias("load"), "value")
     salted = lines.withColumn("salt", hot_folder_salt(lines, ["date", "zone"]))
     spread = salted.hint("rebalance", "date", "zone", "salt").drop("salt")
     files.replacing_folders(spread.write.partitionBy("date", "zone", "load")).text(path)
+    files.write_note(spark, receipt)
 
 
 def folder_name(spark: SparkSession, zone: Column) -> Column:

@@ -9,7 +9,7 @@ rows to ``staged/`` and notes the load as ``pending``, then copies them over ``c
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +38,15 @@ class MergeTable:
         return not has_merged and not files.names_in(self.spark, f"{self.path}/loads")
 
     def needs(self, load: str) -> bool:
-        """Finish a merge that a stop cut short, then tell whether the load has yet to be applied."""
-        note = files.read_note(self.spark, f"{self.path}/pending")
-        if note and not self._is_applied((pending := json.loads(note))["load"]):
-            self._publish_staged(**pending)
+        """Whether the load has yet to be applied."""
+        self._finish_pending()
         return not self._is_applied(load)
 
+    def loads(self) -> list[str]:
+        """The names of all applied loads."""
+        self._finish_pending()
+        return [unquote(name.removeprefix("load=")) for name in files.names_in(self.spark, f"{self.path}/loads")]
+
     def merge(self, load: str, rewrite: Callable[[DataFrame], DataFrame], partitions: Sequence[str] = ()) -> None:
         """Replace stored rows by what ``rewrite`` makes of them, unless the load was applied before.
 
@@ -76,6 +79,12 @@ class MergeTable:
             with cached(changes):
                 self.merge(load, rewrite, partitions_of(changes, F.col(self.partition_by)))
 
+    def _finish_pending(self) -> None:
+        """Complete the last staged merge, if a stop cut it short."""
+        note = files.read_note(self.spark, f"{self.path}/pending")
+        if note and not self._is_applied((pending := json.loads(note))["load"]):
+            self._publish_staged(**pending)
+
     def _publish_staged(self, load: str, partitions: Sequence[str]) -> None:
         staged = self._read("staged")
         files.replacing_folders(staged.write.partitionBy(*self._folders())).parquet(f"{self.path}/current")

@@ -22,7 +22,7 @@ def stream_ingest(messages: DataFrame, deployment: Deployment, interval: Interva
     """Land each valid message as one line of the lake, and quarantine every other with its text and a reason.
 
     Repeated and late messages are all kept. The topic is read and parsed once for both outputs, and a
-    micro-batch that is repeated after a stop replaces its own files in both.
+    micro-batch that is repeated after a stop doubles nothing in either.
     """
 
     def land(batch: DataFrame, load: str) -> None:

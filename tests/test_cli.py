@@ -77,10 +77,17 @@ def test_inventory_and_compaction_of_one_date(site, result_of):
 @pytest.mark.parametrize(
     ("table", "rows"), [("all-time-stats", 4), ("daily-figures", 4), ("sensor-state", 1), ("current-roads", 4)]
 )
-def test_merge_takes_only_its_period(site, result_of, table, rows):
-    merge = ["merge", table, "--root", site]
-    assert result_of(*merge, "--load", "1", "--start", "1990-01-01", "--end", "2000-01-01").isEmpty()
-    assert result_of(*merge, "--load", "2", *EVER).count() == rows
+def test_merge_takes_only_what_has_settled(site, result_of, table, rows):
+    assert result_of("merge", table, "--root", site, "--until", "2000-01-01").isEmpty()
+    assert result_of("merge", table, "--root", site, "--until", "2200-01-01").count() == rows
+
+
+def test_repair_then_incremental_publishing(spark, site, tmp_path, result_of):
+    where = ["--root", str(tmp_path), "--until", "2200-01-01"]
+    # The seven golden readings include one repeat, which a repair lands only once.
+    assert [result_of("repair-lake", *where, "--topic", f"{site}/inbox").count() for _ in range(2)] == [6, 0]
+    cli.main(["publish-incrementally", *where], spark)
+    assert_rows(result_of("dashboard", "--root", str(tmp_path)), [golden.DASHBOARD])
 
 
 def test_live_jobs(spark, site):

@@ -51,14 +51,23 @@ def test_backfills_add_up_and_a_repeated_one_counts_once(spark, tmp_path):
     readings = frame(spark, [reading(), reading(None), reading(event_time="2024")])
     write_file(tmp_path / "lake/date=2024-01-01/zone=Quay/part-old.json", json.dumps(reading()))
     backfill_lake(readings, lake, quarantine, "first")
-    before = data_files(tmp_path)
-    for _ in range(2):
-        backfill_lake(readings, lake, quarantine, "second")
+    before = data_files(tmp_path / "lake")
+    for load in ("second", "first"):
+        backfill_lake(readings, lake, quarantine, load)
     assert before.items() <= data_files(tmp_path).items()
     assert scan_raw_lake(spark, lake).count() == 3
     assert_rows(spark.read.parquet(quarantine).select("reason"), [("no_event_time",), ("bad_event_time",)] * 2)
 
 
+def test_a_load_that_stopped_before_its_receipt_is_not_doubled(spark, tmp_path, monkeypatch):
+    arguments = frame(spark, [reading()]), f"{tmp_path}/lake", f"{tmp_path}/quarantine", "first"
+    with monkeypatch.context() as patch:
+        patch.setattr("roadflow.sources.files.write_note", lambda *_: None)
+        backfill_lake(*arguments)
+    backfill_lake(*arguments)
+    assert scan_raw_lake(spark, f"{tmp_path}/lake").count() == 1
+
+
 def test_a_missing_lake_is_empty(spark, tmp_path):
     assert scan_raw_lake(spark, f"{tmp_path}/none").isEmpty()
     assert read_lake_lines(spark, f"{tmp_path}/none").isEmpty()

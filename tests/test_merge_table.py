@@ -74,12 +74,12 @@ def test_a_partition_can_lose_all_its_rows(spark, tmp_path):
 
 def test_a_correction_rewrites_only_the_days_it_touches(spark, tmp_path):
     figures = DailyZoneFigures(spark, str(tmp_path))
-    figures.merge("on-time", frame(spark, [reading("2024-01-01T07:00"), reading("2024-01-02T07:00")]))
+    figures.merge(1, frame(spark, [reading("2024-01-01T07:00"), reading("2024-01-02T07:00")]))
     monday = tmp_path / "current" / "event_day=2024-01-01"
     before = data_files(monday)
     late = [reading("2024-01-02T08:00", vehicle_count=20, occupancy_rate=30.0), reading("2024-01-02T09:00", zone=None)]
     for _ in range(2):
-        figures.merge("late", frame(spark, late))
+        figures.merge(2, frame(spark, late))
     assert before and data_files(monday) == before
     assert_rows(
         figures.read(),
@@ -97,20 +97,20 @@ def test_an_older_speed_never_replaces_a_newer_null(spark, tmp_path, order):
     loads = [[("r1", None, 50.0, older), ("r2", None, 30.0, older)], [("r1", None, None, newer)]]
     table = CurrentRoadMetrics(spark, str(tmp_path))
     for number, index in enumerate(order):
-        table.merge(str(number), frame(spark, loads[index], ROAD_METRICS))
+        table.merge(number, frame(spark, loads[index], ROAD_METRICS))
     assert_rows(table.read(), [("r1", None, None, newer, older), ("r2", None, 30.0, older, older)])
 
 
 def test_only_a_strictly_later_reading_replaces_a_sensors_state(spark, tmp_path):
     state = SensorState(spark, str(tmp_path))
-    state.merge("archive", frame(spark, [reading(sensor_id="tie"), reading(sensor_id="later")]))
+    state.merge(1, frame(spark, [reading(sensor_id="tie"), reading(sensor_id="later")]))
     news = [reading(sensor_id="tie", vehicle_count=99), reading("07:01", sensor_id="later", vehicle_count=None)]
     news = frame(spark, [*news, reading(sensor_id="new")])
 
     def shown():
         return state.read().select("sensor_id", "vehicle_count", "status")
 
-    state.merge("messages", news)
+    state.merge(2, news)
     assert_rows(shown(), [("tie", 10, "kept"), ("later", None, "updated"), ("new", 10, "inserted")])
-    state.merge("same messages", news)
+    state.merge(3, news)
     assert_rows(shown(), [("tie", 10, "kept"), ("later", None, "kept"), ("new", 10, "kept")])

@@ -1,5 +1,7 @@
 """The batch job, its cycle of checks, and the history it leaves, in Parquet and in an in-process database."""
 
+import json
+import os
 from datetime import timedelta
 
 import pytest
@@ -9,9 +11,11 @@ from roadflow.deployment import Deployment
 from roadflow.operators import metrics, panels
 from roadflow.plans import publish
 from roadflow.plans.end_to_end import dashboard_figures
+from roadflow.plans.incremental import publish_incrementally
 from roadflow.plans.lake_upkeep import backfill_lake
 from roadflow.schemas import HISTORY_TABLE_OF, ZONE_METRICS
 from roadflow.sources.history import JdbcHistory, ParquetHistory, scratch_history
+from roadflow.sources.lake import read_lake_lines
 from roadflow.sources.snapshots import scan_processed_json
 from tests import golden
 from tests.support import assert_rows, at, data_files, frame, physical_plan, reading
@@ -76,6 +80,29 @@ def test_an_empty_lake_leaves_earlier_outputs_alone(spark, tmp_path, lake, conte
     assert data_files(tmp_path) == before
 
 
+def test_incremental_runs_count_each_file_once_and_skip_old_ones(spark, tmp_path):
+    deployment = Deployment.under(str(tmp_path))
+    folder = tmp_path / "lake/date=2024-01-01/zone=any"
+    folder.mkdir(parents=True)
+
+    def land(name, readings, time):
+        (folder / name).write_text("\n".join(map(json.dumps, readings)))
+        os.utime(folder / name, (at(time).timestamp(),) * 2)
+
+    def run(until):
+        publish_incrementally(read_lake_lines(spark, deployment.lake), deployment, FIRST_RUN, at(until))
+
+    land("early.json", golden.READINGS[:4], "07:04:59")
+    land("late.json", golden.READINGS[4:], "07:05")
+    run("07:05:30")
+    # Not really compressed, so a run that opened this old file would fail.
+    land("old.json.gz", golden.READINGS, "07:00")
+    for until in ("07:10", "07:10", "07:02"):
+        run(until)
+    for name in golden.SNAPSHOTS:
+        assert_rows(scan_processed_json(spark, deployment.processed, name), stamped(name, FIRST_RUN))
+
+
 def test_the_threshold_is_configurable(spark, tmp_path, lake):
     deployment = Deployment.under(str(tmp_path), lake=lake, threshold=50)
     publish.publish_metrics(spark, deployment, FIRST_RUN)
