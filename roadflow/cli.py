@@ -1,7 +1,7 @@
 """The command line: one command per job, for a person or a scheduler to call."""
 
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from roadflow.deployment import Deployment
 from roadflow.functions.measures import CONGESTION_THRESHOLD
 from roadflow.operators import dashboard, events, ingest_audit, panels
-from roadflow.plans import end_to_end, incremental, lake_upkeep, publish, serving_tables
+from roadflow.plans import compaction, end_to_end, incremental, lake_upkeep, publish, serving_tables
 from roadflow.plans.export import export_tables
 from roadflow.queries.catalog import all_queries
 from roadflow.schemas import READING, ddl
-from roadflow.session import session_builder
+from roadflow.session import open_session
 from roadflow.sources.history import JdbcHistory
 from roadflow.sources.lake import read_lake_lines, scan_raw_lake
 from roadflow.sources.snapshots import scan_processed_json
@@ -56,7 +56,7 @@ _LIVE_JOBS = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. A table that it yields is printed, or written as Parquet if ``--output`` is given."""
     args = build_parser().parse_args(argv)
-    spark = spark or session_builder(f"roadflow {args.command}").getOrCreate()
+    spark = spark or open_session(f"roadflow {args.command}")
     result = args.run(spark, args)
     if result is None:
         return
@@ -235,7 +235,7 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite the raw lake as typed Parquet in ANALYTICS/readings."""
     deployment = _deployment(args)
     target, quarantine = f"{deployment.analytics}/readings", f"{deployment.quarantine}/lines"
-    return lake_upkeep.compact_lake(_lake_lines(spark, args), target, quarantine)
+    return compaction.compact_lake(_lake_lines(spark, args), target, quarantine)
 
 
 def _repair_lake(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -317,7 +317,10 @@ def _interval(args: Namespace) -> dict:
 
 
 def _instant(text: str) -> datetime:
-    parsed = datetime.fromisoformat(text)
+    try:
+        parsed = datetime.fromisoformat(text)
+    except ValueError:
+        raise ArgumentTypeError(f"{text!r} is not an ISO 8601 date or time") from None
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 

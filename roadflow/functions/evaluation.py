@@ -1,6 +1,7 @@
 """Control over how often a costly expression is evaluated."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,3 +16,8 @@ def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFr
     """
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
     return frame.select(*(name for name in frame.columns if name not in columns), F.inline(F.array(row)))
+
+
+def array_literal(numbers: Sequence[float], element_type: str) -> Column:
+    """A constant array that reaches Spark as one literal, however long, rather than as an expression per element."""
+    return F.from_json(F.lit(json.dumps(numbers)), f"array<{element_type}>")

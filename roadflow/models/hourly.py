@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadflow.functions.evaluation import array_literal
 from roadflow.functions.instants import HOUR, floor_to, is_weekend, shifted, utc_hour
 from roadflow.sources import files
 
@@ -59,8 +60,9 @@ class Rhythm:
         typical = sum(seen.values()) / max(len(seen), 1)
         city = [seen.get(slot, typical) for slot in range(_SLOTS)]
 
+        city_levels = array_literal(city, "double")
         prior_level = _PRIOR_HOURS * typical or 1.0
-        at_city_level = F.sum(F.col("hours") * _array(city)[F.col("slot")])
+        at_city_level = F.sum(F.col("hours") * city_levels[F.col("slot")])
         keys = cells.groupBy(key).agg(
             ((F.sum("total") + prior_level) / (at_city_level + prior_level)).alias("scale"),
             F.map_from_entries(F.collect_list(F.struct("slot", F.struct("total", "hours")))).alias("cells"),
@@ -70,7 +72,7 @@ class Rhythm:
             own, expected = F.col("cells")[slot], city_level * F.col("scale")
             return F.coalesce((own.total + expected * _PRIOR_HOURS) / (own.hours + _PRIOR_HOURS), expected)
 
-        by_key = files.replace_table(keys.select(key, F.transform(_array(city), blend).alias("rhythm")), f"{path}/keys")
+        by_key = files.replace_table(keys.select(key, F.transform(city_levels, blend).alias("rhythm")), f"{path}/keys")
         files.write_note(levels.sparkSession, f"{path}/city.json", json.dumps(city))
         return cls(key, by_key, city)
 
@@ -82,7 +84,7 @@ class Rhythm:
 
     def attach_to(self, hours: DataFrame) -> DataFrame:
         """Add ``usual`` and ``usual_before``: the usual levels at ``hour_start`` and one hour earlier."""
-        rhythm = F.coalesce("rhythm", _array(self.city))
+        rhythm = F.coalesce("rhythm", array_literal(self.city, "double"))
         usual = {"usual": rhythm[_slot("hour_start")], "usual_before": rhythm[_slot(shifted("hour_start", -HOUR))]}
         return hours.join(self.by_key, self.key, "left").withColumns(usual).drop("rhythm")
 
@@ -97,7 +99,3 @@ def read_parameters(spark: SparkSession, path: str):
 
 def _slot(hour_start: Column | str) -> Column:
     return utc_hour(hour_start) + is_weekend(hour_start).cast("int") * 24
-
-
-def _array(levels: list[float]) -> Column:
-    return F.from_json(F.lit(json.dumps(levels)), "array<double>")

@@ -1,28 +1,17 @@
-"""Bulk work on the raw lake: backfilling, restoring, repairing and compacting it."""
+"""Bulk additions to the raw lake: backfilling, restoring and repairing it."""
 
 import uuid
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.json_text import is_blank, with_json_fields
 from roadflow.operators.events import decode_events, partition_keys, reading_as_json, time_fault, with_event_ts
-from roadflow.operators.ingest_audit import lake_inventory, lost_messages
-from roadflow.scaling.joins import Lookup
+from roadflow.operators.ingest_audit import lost_messages
 from roadflow.schemas import LAKE_FOLDER, READING
-from roadflow.session import concurrently, materialize, stack
+from roadflow.session import concurrently, materialize
 from roadflow.sources import files
-from roadflow.sources.lake import folder_name, sink_raw_lake
-
-# JSON shrinks about tenfold as Parquet, so this much of it makes a file of a comfortable size.
-JSON_BYTES_PER_FILE = 2**30
-# A folder that outweighs one core's part of the job is split sooner, but not into less than this.
-_SMALLEST_SHARE_BYTES = 2**25
-
-
-class CompactionError(RuntimeError):
-    """The stored readings and the quarantined lines don't add up to the input."""
+from roadflow.sources.lake import sink_raw_lake
 
 
 def backfill_lake(readings: DataFrame, lake: str, quarantine: str, load: str) -> None:
@@ -54,85 +43,3 @@ def repair_lake(messages: DataFrame, lines: DataFrame, lake: str) -> DataFrame:
     lost = materialize(decode_events(lost_messages(messages, lines)))
     sink_raw_lake(partition_keys(lost), lake, f"repair-{uuid.uuid4().hex}")
     return lost.select("message_id", *READING)
-
-
-def compact_lake(
-    lines: DataFrame, target: str, quarantine: str, json_bytes_per_file: int = JSON_BYTES_PER_FILE
-) -> DataFrame:
-    """Rewrite whole lake folders as few typed Parquet files each, and report on every folder.
-
-    Fields that the typed columns can't hold are kept as JSON in ``extra_fields``. Blank lines are dropped;
-    other lines that are no JSON object are quarantined with their file and number. Each folder replaces its
-    own earlier output, so a rerun doubles nothing. The raw files are left in place. Raises
-    ``CompactionError`` if the stored counts don't match the input.
-    """
-    spark = lines.sparkSession
-    folders = materialize(lake_inventory(lines).withColumn("stored_zone", folder_name(spark, F.col("folder_zone"))))
-    filled = lines.where(~is_blank(F.col("line")))
-
-    # A large folder is dealt out to several files, and so to several tasks, but never to more than it had.
-    per_core = folders.agg(F.sum("n_bytes")).scalar() / spark.sparkContext.defaultParallelism
-    share_bytes = F.least(F.lit(json_bytes_per_file), F.greatest(per_core, F.lit(_SMALLEST_SHARE_BYTES)))
-    n_shares = F.least("n_files", F.floor(F.col("n_bytes") / share_bytes) + 1)
-    shares = Lookup(folders.select(*LAKE_FOLDER, n_shares.alias("n_shares")), LAKE_FOLDER, is_stored=True)
-    readings = (
-        decode_events(shares.attach_to(filled), "line")
-        .where("is_object")
-        .withColumn("extra_fields", _extra_fields(F.col("line")))
-        .withColumn("share", F.pmod(F.xxhash64("file_name", "line_no"), F.col("n_shares")))
-        .repartition(*LAKE_FOLDER, "share")
-        .select(*READING, "extra_fields", *LAKE_FOLDER)
-    )
-    unreadable = (
-        with_json_fields(filled, "line", {})
-        .where(~F.col("is_object"))
-        .select("file_name", "line_no", "line", *LAKE_FOLDER)
-        .hint("rebalance", *LAKE_FOLDER)
-    )
-    stored, quarantined = concurrently(
-        spark, [partial(_replace_folders, readings, target), partial(_replace_folders, unreadable, quarantine)]
-    )
-
-    counts = (
-        stack(
-            [
-                stored.select("folder_date", "stored_zone", "vehicle_count", "stored_file"),
-                quarantined.select("folder_date", "stored_zone", "line_no"),
-            ]
-        )
-        .groupBy("folder_date", "stored_zone")
-        .agg(
-            F.count_distinct("stored_file").alias("files_after"),
-            F.count("stored_file").alias("n_readings"),
-            F.count("line_no").alias("n_unreadable"),
-            F.sum("vehicle_count").alias("total_vehicles"),
-        )
-    )
-    counted = ["files_after", "n_readings", "n_unreadable"]
-    report = materialize(folders.join(counts, ["folder_date", "stored_zone"], "left").fillna(0, counted))
-    mismatch = report.where(F.col("n_readings") + F.col("n_unreadable") != F.col("n_rows")).first()
-    if mismatch:
-        raise CompactionError(f"Stored and quarantined lines don't add up to n_rows in {mismatch}.")
-    return report.select(*LAKE_FOLDER, F.col("n_files").alias("files_before"), *counted, "total_vehicles")
-
-
-def _replace_folders(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows by lake folder and read the table back, with each row's folder name and file."""
-    named = rows.withColumn("folder_zone", folder_name(rows.sparkSession, F.col("folder_zone")))
-    files.replacing_folders(named.write.partitionBy(*LAKE_FOLDER)).parquet(path)
-    # Spark reads the folder of the empty name as null.
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).withColumns(
-        {"stored_zone": F.coalesce("folder_zone", F.lit("")), "stored_file": F.col("_metadata.file_name")}
-    )
-
-
-def _extra_fields(line: Column) -> Column:
-    """The line's unknown and mistyped fields as a JSON object; null if the typed columns hold all it says."""
-    typed = F.array_compact(F.array(*(F.when(F.col(name).isNotNull(), name) for name in READING)))
-
-    def is_extra(name: Column, value: Column) -> Column:
-        return ~F.array_contains(typed, name) & ~(name.isin(*READING) & F.is_variant_null(value))
-
-    extras = F.to_json(F.map_filter(F.from_json(line, "map<string, variant>"), is_extra))
-    # A variant can't hold a nested object that repeats a name; then the whole line is kept.
-    return F.when(F.size(F.json_object_keys(line)) > F.size(typed), F.nullif(F.coalesce(extras, line), F.lit("{}")))

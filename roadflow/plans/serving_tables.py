@@ -35,8 +35,10 @@ class ServingTable(ABC):
         return self._table.read()
 
     def last_load(self) -> int | None:
-        """The highest number among the loads taken in, if any."""
-        return max(map(int, self._table.loads()), default=None)
+        """The number of the latest load, if any. One that a stop cut short is completed first."""
+        self._table.recover()
+        load = self._table.last_load()
+        return None if load is None else int(load)
 
 
 class CurrentRoadMetrics(ServingTable):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from roadflow.operators import ingest_audit
 from roadflow.operators.events import lake_readings
 from roadflow.plans import publish
-from roadflow.plans.lake_upkeep import backfill_lake, compact_lake, repair_lake, restore_lake
+from roadflow.plans.compaction import compact_lake
+from roadflow.plans.lake_upkeep import backfill_lake, repair_lake, restore_lake
 from roadflow.plans.serving_tables import AllTimeStats, DailyZoneFigures
 from roadflow.session import new_workspace
 from roadflow.sources import lake

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadflow.functions.evaluation import array_literal
 from roadflow.scaling.joins import Lookup
 from roadflow.scaling.limits import ROWS_PER_GROUP
 from roadflow.session import materialize
@@ -15,9 +16,9 @@ _BANDS = 4096
 def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add a bigint column that numbers each key's rows from 1 in the given order; no keys make one series.
 
-    The rows are range-sorted, which spreads a large key, and even identical rows, over many tasks. A row's
-    number is its place in its part plus the key's rows in earlier parts. The sorted rows are checkpointed
-    because both terms must see the same sampled ranges.
+    The rows are range-sorted, which spreads a large key, and even identical rows, over many tasks. A row's place
+    overall is its place in its part plus the sizes of the earlier parts. The sorted rows are checkpointed because
+    both terms must see the same sampled ranges.
     """
     ordered = materialize(
         frame.withColumn("_origin", F.spark_partition_id())
@@ -25,15 +26,16 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column |
         .sortWithinPartitions(*keys, *order)
         .select(*frame.columns, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id"))
     )
-    earlier_parts = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    rows_before = F.coalesce(F.sum("_rows").over(earlier_parts), F.lit(0))
-    shifts = (
-        ordered.groupBy(*keys, "_part")
-        .agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
-        .select(*keys, "_part", (rows_before + 1 - F.col("_first_id")).alias("_shift"))
-    )
-    numbered = Lookup(shifts, [*keys, "_part"]).attach_to(ordered)
-    return numbered.select(*frame.columns, (F.col("_id") + F.col("_shift")).alias(name))
+    parts = sorted(ordered.groupBy("_part").agg(F.count("*"), F.min("_id")).collect())
+    shifts, rows_before = [0] * (parts[-1][0] + 1 if parts else 1), 0
+    for part, size, first_id in parts:
+        shifts[part] = rows_before + 1 - first_id
+        rows_before += size
+    place = F.col("_id") + array_literal(shifts, "bigint")[F.col("_part")]
+    if not keys:
+        return ordered.select(*frame.columns, place.alias(name))
+    starts = Lookup(ordered.groupBy(*keys).agg(F.min(place).alias("_start")), keys)
+    return starts.attach_to(ordered).select(*frame.columns, (place - F.col("_start") + 1).alias(name))
 
 
 def rank_of_percent(percent: int) -> Callable[[Column], Column]:

@@ -34,6 +34,14 @@ def session_builder(app_name: str = "roadflow") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def open_session(app_name: str = "roadflow") -> SparkSession:
+    """A session with the recommended settings. On one machine it shuffles into one partition per core by default."""
+    spark = session_builder(app_name).getOrCreate()
+    if is_single_process(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the cluster names it in ``spark.checkpoint.dir``.
 

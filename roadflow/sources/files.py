@@ -1,8 +1,9 @@
 """Parquet tables and small marker files on any file system that the cluster is configured for."""
 
 from collections.abc import Sequence
+from pathlib import Path
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.schemas import Schema, ddl
@@ -28,15 +29,20 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create the folder unless it is there."""
-    file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
+def is_ascii_only(spark: SparkSession, path: str) -> bool:
+    """Whether names there are limited to ASCII, as on local disks when the JVM runs in a plain C locale."""
+    is_local = _resolve(spark, path)[0].getUri().getScheme() == "file"
+    return is_local and spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
 
 
-def has_unicode_paths(spark: SparkSession) -> bool:
-    """Whether paths may hold any letter, which on local disks they can't if the JVM runs in a plain C locale."""
-    return spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+def require_readable_names(spark: SparkSession, folder: str) -> None:
+    """Raise if a folder holds names that this JVM can't spell, because Spark would skip them in silence."""
+    if not is_ascii_only(spark, folder):
+        return
+    file_system, location = _resolve(spark, folder)
+    for path in Path(file_system.makeQualified(location).toUri().getPath()).rglob("*"):
+        if not path.name.isascii():
+            raise OSError(f"Spark can't see {path} in this locale. Start it with a UTF-8 one, such as LANG=C.UTF-8.")
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
@@ -69,6 +75,22 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
 
 
+def read_folders(spark: SparkSession, path: str, schema: Schema, folders: Sequence[str]) -> DataFrame:
+    """Those of the given partition folders that a Parquet table has, without listing its others."""
+    present = [f"{path}/{folder}" for folder in folders if exists(spark, f"{path}/{folder}")]
+    if not present:
+        return empty_frame(spark, schema)
+    return spark.read.schema(ddl(schema)).option("basePath", path).parquet(*present).select(*schema)
+
+
+def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
+    """The partitions that rows belong to, of which there are no more than the table can have folders.
+
+    They are given as text, because the dates of a clock that was never set don't survive the trip through Python.
+    """
+    return [row[0] for row in rows.select(partition.cast("string")).distinct().collect()]
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a Parquet table and return it as stored."""
     writer = by_folder(rows, partition_by).option("partitionOverwriteMode", "static")

@@ -8,10 +8,10 @@ from datetime import datetime
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.functions.instants import utc_day
+from roadflow.functions.instants import from_micros, utc_day
 from roadflow.functions.measures import finite
 from roadflow.operators.panels import filter_time_range
 from roadflow.scaling.joins import join_null_safe
@@ -85,7 +85,7 @@ class JdbcHistory(History):
     """History in a database such as PostgreSQL, whose JDBC jar must be on the cluster's class path.
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``. At most ``connections`` are open
-    per read or write; a read of a period is split between them by time.
+    per read or write; a read is split between them by time.
     """
 
     url: str
@@ -95,7 +95,7 @@ class JdbcHistory(History):
 
     def has_table(self, spark: SparkSession, table: str) -> bool:
         try:
-            self._scan(spark, table, None)
+            self._reader(spark, table).load()
         except Py4JJavaError as error:
             if _sql_state(spark, error) in _MISSING_TABLE_STATES:
                 return False
@@ -109,12 +109,23 @@ class JdbcHistory(History):
         rows.select(*columns).write.format("jdbc").options(**self._options(table)).mode("append").save()
 
     def _scan(self, spark: SparkSession, table: str, period: Period | None) -> DataFrame:
-        reader = spark.read.format("jdbc").options(**self._options(table))
-        if period and period[0] < period[1]:
-            start, end = (at.isoformat() for at in period)
-            reader = reader.options(partitionColumn="processing_time", lowerBound=start, upperBound=end)
+        reader = self._reader(spark, table)
+        start, end = period or self._extent(spark, table)
+        if start < end:
+            bounds = {"lowerBound": start.isoformat(), "upperBound": end.isoformat()}
+            reader = reader.options(partitionColumn="processing_time", **bounds)
         return reader.load()
 
+    def _extent(self, spark: SparkSession, table: str) -> Period:
+        stamp = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier("processing_time")
+        extremes = f"(SELECT MIN({stamp}) AS lo, MAX({stamp}) AS hi FROM {self.table_prefix}{table}) extremes"
+        row = self._reader(spark, table).option("dbtable", extremes).load()
+        start, end = row.select(*(F.unix_micros(F.col(name).cast("timestamp")) for name in row.columns)).first()
+        return from_micros(start or 0), from_micros(end or 0)
+
+    def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
+        return spark.read.format("jdbc").options(**self._options(table))
+
     def _options(self, table: str) -> dict[str, str]:
         batching = {"fetchsize": "10000", "batchsize": "10000", "numPartitions": str(self.connections)}
         return {**batching, **self.options, "url": self.url, "dbtable": self.table_prefix + table}

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from roadflow.operators.events import decode_events, lake_readings
 from roadflow.scaling.folders import hot_folder_salt
 from roadflow.schemas import LAKE_LINE, READING
-from roadflow.session import empty_frame, stack
+from roadflow.session import empty_frame
 from roadflow.sources import files
 
 _MAX_FOLDER_VALUE_BYTES = 240
 _SPARKS_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_DIGEST_PREFIX = "sha256-"
 _WHOLE_FILE_BYTES = 8 * 2**20
 
 
@@ -28,7 +29,7 @@ def sink_raw_lake(keyed: DataFrame, path: str, load: str) -> None:
     spark, receipt = keyed.sparkSession, f"{path}/_loads/load={quote(load, safe='')}"
     if files.exists(spark, receipt):
         return
-    zone = folder_name(spark, F.col("zone"))
+    zone = folder_name(F.col("zone"), ascii_only=files.is_ascii_only(spark, path))
     lines = keyed.select("date", zone.alias("zone"), F.lit(load).alias("load"), "value")
     salted = lines.withColumn("salt", hot_folder_salt(lines, ["date", "zone"]))
     spread = salted.hint("rebalance", "date", "zone", "salt").drop("salt")
@@ -36,21 +37,22 @@ def sink_raw_lake(keyed: DataFrame, path: str, load: str) -> None:
     files.write_note(spark, receipt)
 
 
-def folder_name(spark: SparkSession, zone: Column) -> Column:
+def folder_name(zone: Column, *, ascii_only: bool) -> Column:
     """The zone itself, or a digest of it if it can't name a folder, so that no payload can stop a job."""
     is_short = F.octet_length(zone) * 3 <= _MAX_FOLDER_VALUE_BYTES
     at_most_escaped = F.regexp_replace(zone, r"[\p{Punct}\p{Cntrl}]", "%00")
     fits = is_short | (F.octet_length(at_most_escaped) <= _MAX_FOLDER_VALUE_BYTES)
     is_allowed = ~zone.contains("\0") & (zone != _SPARKS_NULL_FOLDER)
-    if not files.has_unicode_paths(spark):
+    if ascii_only:
         is_allowed &= F.octet_length(zone) == F.length(zone)
-    return F.when(fits & is_allowed, zone).otherwise(F.concat(F.lit("sha256-"), F.sha2(zone, 256)))
+    return F.when(fits & is_allowed, zone).otherwise(_digest(zone))
 
 
 def scan_raw_lake(spark: SparkSession, path: str) -> DataFrame:
     """The readings in all files at any depth; none if the lake is missing. Folder names play no part."""
     if not files.exists(spark, path):
         return empty_frame(spark, READING)
+    files.require_readable_names(spark, path)
     return lake_readings(spark.read.text(path, lineSep="\n", recursiveFileLookup=True).toDF("line"))
 
 
@@ -58,41 +60,57 @@ def read_lake_lines(spark: SparkSession, path: str, whole_file_bytes: int = _WHO
     """Every line in the lake, or in one of its folders, with its file, number, folder and time of landing.
 
     Files of up to ``whole_file_bytes``, which is nearly all of them, are read whole and numbered without a
-    shuffle. Larger ones are read in splits, and are only sorted if ``line_no`` is used.
+    shuffle. Larger ones are read in splits, and are only shuffled if ``line_no`` is used.
     """
     if not files.exists(spark, path):
         return empty_frame(spark, LAKE_LINE)
+    files.require_readable_names(spark, path)
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    without_last_line_end = F.regexp_replace("value", r"\n\z", "")
-    from_small_files = (
-        spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-        .where(is_small)
-        .select(*_file_columns(), "value")
-        .select("*", F.posexplode(F.split(without_last_line_end, "\n")).alias("index", "line"))
-        .withColumn("line_no", F.col("index") + 1)
-    )
-    in_file = Window.partitionBy("file_path").orderBy("file_block_start", "index")
-    from_large_files = (
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        .where(~is_small)
-        .select(*_file_columns(), "_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line"))
-        .withColumn("index", F.monotonically_increasing_id())
-        .withColumn("line_no", F.row_number().over(in_file))
-    )
-    return stack(lines.select(*LAKE_LINE) for lines in (from_small_files, from_large_files))
+    small_files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
+    large_files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+    return _lines_of_whole_files(small_files).unionByName(_lines_of_splits(large_files))
 
 
 def read_filed_readings(spark: SparkSession, path: str) -> DataFrame:
     """Every line decoded, with the ``lake_date`` and ``lake_zone`` that it is filed under, digests spelled out."""
     zone, folder = F.col("zone"), F.col("folder_zone")
+    is_digest = folder.startswith(_DIGEST_PREFIX) & (folder == _digest(zone))
     return decode_events(read_lake_lines(spark, path), "line").select(
         F.col("folder_date").alias("lake_date"),
-        F.when(folder == folder_name(spark, zone), zone).otherwise(folder).alias("lake_zone"),
+        F.when(is_digest, zone).otherwise(folder).alias("lake_zone"),
         *READING,
         "line",
     )
 
 
+def _digest(zone: Column) -> Column:
+    return F.concat(F.lit(_DIGEST_PREFIX), F.sha2(zone, 256))
+
+
+def _lines_of_whole_files(texts: DataFrame) -> DataFrame:
+    without_last_line_end = F.regexp_replace("value", r"\n\z", "")
+    return (
+        texts.select(*_file_columns(), "value")
+        .select("*", F.posexplode(F.split(without_last_line_end, "\n")).alias("index", "line"))
+        .withColumn("line_no", F.col("index") + 1)
+        .select(*LAKE_LINE)
+    )
+
+
+def _lines_of_splits(lines: DataFrame) -> DataFrame:
+    split = ["file_path", "file_block_start"]
+    located = lines.select(*_file_columns(), *(f"_metadata.{name}" for name in split), F.col("value").alias("line"))
+    up_to_split = Window.partitionBy("file_path").orderBy("file_block_start")
+    offsets = located.groupBy(*split).count().withColumn("before", F.sum("count").over(up_to_split) - F.col("count"))
+    return (
+        located.withColumn("index", F.monotonically_increasing_id())
+        .withColumn("place", F.row_number().over(Window.partitionBy(*split).orderBy("index")))
+        .join(offsets, split, "left")
+        .withColumn("line_no", (F.col("before") + F.col("place")).cast("int"))
+        .select(*LAKE_LINE)
+    )
+
+
 def _file_columns() -> list[Column]:
     """What a file's path and age say about its lines. A load's folder counts as part of the file's name."""
 

@@ -33,20 +33,27 @@ class MergeTable:
         return empty_frame(self.spark, self.schema) if self.is_new() else self._read("current")
 
     def is_new(self) -> bool:
-        """Whether no load has been applied yet."""
-        has_merged = files.exists(self.spark, f"{self.path}/pending")
-        return not has_merged and not files.names_in(self.spark, f"{self.path}/loads")
+        """Whether no load has been taken in yet."""
+        return self.last_load() is None
+
+    def last_load(self) -> str | None:
+        """The latest of loads that were numbered in rising order, if there is any."""
+        if pending := self._pending():
+            return pending["load"]
+        # The first load isn't staged, and a stop may have cut the note short.
+        loads = [unquote(name.removeprefix("load=")) for name in files.names_in(self.spark, f"{self.path}/loads")]
+        return max(loads, key=lambda load: (len(load), load), default=None)
+
+    def recover(self) -> None:
+        """Finish the copy of the last merge, if a stop cut it short."""
+        if (pending := self._pending()) and not self._is_applied(pending["load"]):
+            self._publish_staged(**pending)
 
     def needs(self, load: str) -> bool:
-        """Whether the load has yet to be applied."""
-        self._finish_pending()
+        """Recover, then tell whether the load has yet to be applied."""
+        self.recover()
         return not self._is_applied(load)
 
-    def loads(self) -> list[str]:
-        """The names of all applied loads."""
-        self._finish_pending()
-        return [unquote(name.removeprefix("load=")) for name in files.names_in(self.spark, f"{self.path}/loads")]
-
     def merge(self, load: str, rewrite: Callable[[DataFrame], DataFrame], partitions: Sequence[str] = ()) -> None:
         """Replace stored rows by what ``rewrite`` makes of them, unless the load was applied before.
 
@@ -54,9 +61,11 @@ class MergeTable:
         """
         if not self.needs(load):
             return
-        stored = self.read()
-        if self.partition_by:
-            stored = stored.where(F.col(self.partition_by).cast("string").isin(list(partitions)))
+        if self.partition_by and not self.is_new():
+            folders = [f"{self.partition_by}={partition}" for partition in partitions]
+            stored = files.read_folders(self.spark, f"{self.path}/current", self.schema, folders)
+        else:
+            stored = self.read()
         rows = rewrite(stored).select(*(F.col(name).cast(kind) for name, kind in self.schema.items()))
         if self.is_new():
             files.replace_table(rows, f"{self.path}/current", self._folders())
@@ -77,13 +86,11 @@ class MergeTable:
             self.merge(load, rewrite)
         elif self.needs(load):
             with cached(changes):
-                self.merge(load, rewrite, partitions_of(changes, F.col(self.partition_by)))
+                self.merge(load, rewrite, files.partitions_of(changes, F.col(self.partition_by)))
 
-    def _finish_pending(self) -> None:
-        """Complete the last staged merge, if a stop cut it short."""
+    def _pending(self) -> dict | None:
         note = files.read_note(self.spark, f"{self.path}/pending")
-        if note and not self._is_applied((pending := json.loads(note))["load"]):
-            self._publish_staged(**pending)
+        return json.loads(note) if note else None
 
     def _publish_staged(self, load: str, partitions: Sequence[str]) -> None:
         staged = self._read("staged")
@@ -108,11 +115,3 @@ class MergeTable:
 
     def _marker(self, load: str) -> str:
         return f"{self.path}/loads/load={quote(load, safe='')}"
-
-
-def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
-    """The partitions that rows belong to, of which there are no more than the table can have folders.
-
-    They are given as text, because the dates of a clock that was never set don't survive the trip through Python.
-    """
-    return [row[0] for row in rows.select(partition.cast("string")).distinct().collect()]

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from roadflow.functions.instants import from_micros
 from roadflow.schemas import MESSAGE, ddl
-from roadflow.session import empty_frame
 from roadflow.sources import files
 
 
@@ -83,12 +82,9 @@ class DropFolder:
     max_files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        files.make_folder(spark, self.path)
         return self._as_messages(_file_stream(spark, self.max_files_per_batch).text(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not files.exists(spark, self.path):
-            return empty_frame(spark, MESSAGE)
         return self._as_messages(spark.read.text(self.path))
 
     def publish(self, messages: DataFrame) -> None:
@@ -119,7 +115,7 @@ class MessageLog:
         return reader.parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return files.read_table(spark, self.path, MESSAGE)
+        return spark.read.schema(ddl(MESSAGE)).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
         messages.select(*MESSAGE).write.mode("append").parquet(self.path)

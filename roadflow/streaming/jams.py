@@ -13,7 +13,8 @@ from roadflow.operators.events import timed_messages
 from roadflow.scaling.spans import chain_spans, to_spans
 from roadflow.schemas import Schema
 from roadflow.session import cached, stack
-from roadflow.sources.merge_table import MergeTable, partitions_of
+from roadflow.sources.files import partitions_of
+from roadflow.sources.merge_table import MergeTable
 from roadflow.streaming.runner import EVERY_MINUTE, Interval, for_each_load
 
 JAM: Schema = {

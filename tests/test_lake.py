@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from roadflow.plans import lake_upkeep
-from roadflow.plans.lake_upkeep import CompactionError, backfill_lake, compact_lake
+from roadflow.plans import compaction
+from roadflow.plans.compaction import CompactionError, compact_lake
+from roadflow.plans.lake_upkeep import backfill_lake
 from roadflow.queries.lake import lake_compaction
 from roadflow.schemas import LAKE_FOLDER, LAKE_LINE
 from roadflow.sources.exports import read_export
@@ -68,6 +69,16 @@ def test_a_load_that_stopped_before_its_receipt_is_not_doubled(spark, tmp_path,
     assert scan_raw_lake(spark, f"{tmp_path}/lake").count() == 1
 
 
+def test_a_jvm_without_unicode_paths_never_skips_a_zone_in_silence(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadflow.sources.files.is_ascii_only", lambda *_: True)
+    lake = f"{tmp_path}/lake"
+    backfill_lake(frame(spark, [reading(zone="Süd")]), lake, f"{tmp_path}/quarantine", "first")
+    assert_rows(read_filed_readings(spark, lake).select("lake_zone"), [("Süd",)])
+    write_file(tmp_path / "lake/date=2024-01-01/zone=Süd/from-elsewhere.json", "{}")
+    with pytest.raises(OSError, match="UTF-8"):
+        scan_raw_lake(spark, lake)
+
+
 def test_a_missing_lake_is_empty(spark, tmp_path):
     assert scan_raw_lake(spark, f"{tmp_path}/none").isEmpty()
     assert read_lake_lines(spark, f"{tmp_path}/none").isEmpty()
@@ -80,7 +91,8 @@ def test_lines_of_an_older_consumer_keep_their_folder_and_number(spark, tmp_path
     write_file(tmp_path / "date=2024-01-01/zone=/empty.json", "")
     lines = read_lake_lines(spark, str(tmp_path), whole_file_bytes)
     expected = [("a b.json", number, DAY, "Mill/East 5%", line) for number, line in enumerate(["one", "", "three"], 1)]
-    assert_rows(lines.drop("landed_at"), [*expected, ("b.json", 1, DAY, "", "only")])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3}):
+        assert_rows(lines.drop("landed_at"), [*expected, ("b.json", 1, DAY, "", "only")])
 
 
 def test_compaction_loses_nothing_and_can_be_repeated(spark, tmp_path):
@@ -106,8 +118,8 @@ def test_compaction_splits_a_large_folder_into_no_more_files_than_it_had(spark,
 
 
 def test_compaction_notices_lost_readings(spark, tmp_path, monkeypatch):
-    decode = lake_upkeep.decode_events
-    monkeypatch.setattr(lake_upkeep, "decode_events", lambda *args: decode(*args).where(F.col("line_no") > 1))
+    decode = compaction.decode_events
+    monkeypatch.setattr(compaction, "decode_events", lambda *args: decode(*args).where(F.col("line_no") > 1))
     with pytest.raises(CompactionError):
         compact_lake(lines_frame(spark, {"a.json": ["{}", "{}"]}), f"{tmp_path}/typed", f"{tmp_path}/quarantine")
 

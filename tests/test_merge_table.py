@@ -57,6 +57,16 @@ def test_a_stopped_first_load_leaves_no_trace(spark, tmp_path, monkeypatch):
     assert_rows(table.read(), [(TUESDAY, 2)])
 
 
+def test_the_last_load_is_known_even_if_its_note_was_cut_short(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), SCHEMA)
+    for load in ("9", "10"):
+        add(table, load, (MONDAY, 1))
+        assert table.last_load() == load
+    for note in ("pending", ".pending.crc"):
+        (tmp_path / note).write_text("")
+    assert table.last_load() == "10"
+
+
 def test_days_of_a_clock_that_was_never_set_are_merged_too(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), SCHEMA, "day")
     days = [date.min, date(1582, 10, 10), date.max]

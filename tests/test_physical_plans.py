@@ -8,6 +8,7 @@ from roadflow.operators.events import timed_messages
 from roadflow.queries import publishing, traffic
 from roadflow.queries.catalog import all_queries
 from roadflow.sources.exports import read_export
+from roadflow.sources.lake import read_lake_lines
 from tests.support import physical_plan
 
 QUERIES = all_queries()
@@ -52,6 +53,11 @@ def test_filters_and_pruning_pass_the_parsing_of_time(spark, awkward_dir):
     assert "ReadSchema: struct<road_id:string,vehicle_count:int,event_time:string>" in plan
 
 
+def test_lake_lines_are_shuffled_only_for_their_numbers(spark, tmp_path):
+    (tmp_path / "a.json").write_text("{}")
+    assert "Exchange" not in physical_plan(read_lake_lines(spark, str(tmp_path)).drop("line_no"))
+
+
 def test_filters_on_decoded_fields_do_not_parse_again(spark, awkward_dir):
     decoded = timed_messages(read_export(spark, awkward_dir, "traffic_messages"))
     filtered = decoded.where("occupancy_rate > 20 AND zone <> road_id AND event_ts < broker_time")

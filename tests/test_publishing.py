@@ -13,12 +13,14 @@ from roadflow.plans import publish
 from roadflow.plans.end_to_end import dashboard_figures
 from roadflow.plans.incremental import publish_incrementally
 from roadflow.plans.lake_upkeep import backfill_lake
+from roadflow.queries.publishing import backfill_metric_history
 from roadflow.schemas import HISTORY_TABLE_OF, ZONE_METRICS
-from roadflow.sources.history import JdbcHistory, ParquetHistory, scratch_history
+from roadflow.sources.history import SCRATCH_URL_SETTING, JdbcHistory, ParquetHistory, scratch_history
 from roadflow.sources.lake import read_lake_lines
 from roadflow.sources.snapshots import scan_processed_json
 from tests import golden
-from tests.support import assert_rows, at, data_files, frame, physical_plan, reading
+from tests.definitions import DEFINITIONS
+from tests.support import assert_matches_sql, assert_rows, at, data_files, frame, physical_plan, reading, settings
 
 FIRST_RUN = at("2024-01-03T00:00:00.123456")
 SECOND_RUN = FIRST_RUN + timedelta(minutes=5)
@@ -144,6 +146,19 @@ def test_a_period_is_filtered_by_the_store(spark, history):
     assert ("numPartitions=8" if isinstance(history, JdbcHistory) else "PartitionFilters: [isnotnull(run_day") in plan
 
 
+def test_a_whole_table_is_read_over_several_connections(spark):
+    database = scratch_history(spark)
+    database.append(frame(spark, stamped("zone_stats", FIRST_RUN, SECOND_RUN), ZONE_METRICS), "zone_metrics")
+    assert "numPartitions=8" in physical_plan(database.read(spark, "zone_metrics"))
+
+
+def test_ready_made_runs_use_a_configured_database(spark, awkward_dir):
+    with settings(spark, {SCRATCH_URL_SETTING: scratch_history(spark).url}):
+        result = backfill_metric_history(spark, awkward_dir)
+    assert "JDBCRelation" in physical_plan(result)
+    assert_matches_sql(result, awkward_dir, DEFINITIONS["backfill_metric_history"])
+
+
 def test_an_unreachable_database_is_not_taken_for_an_empty_one(spark):
     never_created = scratch_history(spark).url.removesuffix(";create=true")
     with pytest.raises(Py4JJavaError, match="not found"):

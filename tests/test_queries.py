@@ -1,16 +1,10 @@
 """Every ready-made query against its SQL definition, on sample, awkward and empty tables."""
 
-import re
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from roadflow.queries.catalog import all_queries, sql_definitions
 from roadflow.scaling.limits import BROADCAST_BYTES, ROWS_PER_GROUP, SALTS
-from tests.support import assert_matches_sql, physical_plan, settings
-
-QUERIES = all_queries()
-DEFINITIONS = sql_definitions()
+from tests.definitions import DEFINITIONS, QUERIES, check_side_by_side
+from tests.support import settings
 
 # The queries that take other paths when groups outgrow a task or lookups outgrow a broadcast.
 ADAPTIVE = [
@@ -22,29 +16,17 @@ ADAPTIVE = [
     "road_speed_reliability",
     "sensor_assignment_history",
     "sensor_outages",
+    "sensor_speed_bias",
+    "sink_raw_lake",
     "speed_vs_published_asof",
     "stream_confirmed_congestion",
     "stream_slowdown_vs_baseline",
     "stuck_sensors",
     "sudden_speed_drops",
+    "zone_traffic_timeline",
 ]
 
 
-def check_side_by_side(spark, data_dir, names):
-    """Check queries a few at a time, as one alone leaves most cores idle. Gives each one's finished future."""
-
-    def check(name):
-        result = QUERIES[name](spark, data_dir)
-        assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", physical_plan(result))
-        if name in DEFINITIONS:
-            assert_matches_sql(result, data_dir, DEFINITIONS[name])
-        else:
-            result.toArrow()
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        return {name: pool.submit(check, name) for name in names}
-
-
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def outcomes(request, spark):
     if request.param == "sample":

@@ -1,7 +1,6 @@
 """The live jobs: what they show between batches, and that neither batching nor a stop changes their results."""
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
@@ -11,7 +10,6 @@ import pytest
 from roadflow.deployment import Deployment
 from roadflow.plans.end_to_end import topic_to_dashboard
 from roadflow.queries import streams
-from roadflow.queries.catalog import sql_definitions
 from roadflow.schemas import MESSAGE
 from roadflow.sources.files import read_table
 from roadflow.sources.lake import read_lake_lines, scan_raw_lake
@@ -28,9 +26,10 @@ from roadflow.streaming import (
     zone_windows,
 )
 from tests import golden
-from tests.support import assert_matches_sql, assert_rows, at, data_files, frame, message, reading, rows_of
+from tests.definitions import DEFINITIONS, check_side_by_side
+from tests.support import assert_rows, at, data_files, frame, message, reading, rows_of
 
-DEFINITIONS = {name: sql for name, sql in sql_definitions().items() if hasattr(streams, name)}
+REPLAYED = sorted(name for name in DEFINITIONS if hasattr(streams, name))
 JAMMED = {"occupancy_rate": 50.0}
 
 
@@ -69,15 +68,12 @@ def outcomes_with_stops(spark, awkward_dir):
         start(writer, checkpoint, interval).awaitTermination()
         return start(writer, checkpoint, interval)
 
-    def check(name):
-        assert_matches_sql(getattr(streams, name)(spark, awkward_dir, parts=6), awkward_dir, DEFINITIONS[name])
-
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(runner, "start", start_after_a_crash)
-        return {name: pool.submit(check, name) for name in DEFINITIONS}
+        return check_side_by_side(spark, awkward_dir, REPLAYED, parts=6)
 
 
-@pytest.mark.parametrize("name", sorted(DEFINITIONS))
+@pytest.mark.parametrize("name", REPLAYED)
 def test_many_batches_that_each_run_twice_change_nothing(outcomes_with_stops, name):
     outcomes_with_stops[name].result()
 
@@ -103,6 +99,7 @@ def test_ingest_accounts_for_every_message_once_despite_a_stop(spark, tmp_path):
 
 def test_ingest_keeps_running_at_its_interval(spark, tmp_path):
     inbox, deployment = DropFolder(f"{tmp_path}/inbox"), Deployment.under(str(tmp_path))
+    Path(inbox.path).mkdir()
     query = ingest.stream_ingest(inbox.stream(spark), deployment, timedelta(milliseconds=200))
     try:
         for landed in (1, 2):
