@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from roadflow.scaling.limits import BROADCAST_BYTES, SALTS
+from roadflow.scaling.limits import BROADCAST_BYTES
+from roadflow.scaling.salting import is_hot_key, with_every_salt, with_salt
 from roadflow.session import materialize
 
 _BYTES_PER_FIELD = 16
@@ -22,14 +23,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 class Lookup:
     """A table with a row or a few per key, such as a baseline per road, prepared for joining to many skewed rows.
 
-    Such a table grows with the city, so it is measured. Within ``BROADCAST_BYTES`` it is
-    broadcast and the large side isn't shuffled at all. Beyond that it is copied once per salt, and each
-    key's rows on the large side are spread over the salts.
+    Such a table grows with the city, so it is measured. Within ``BROADCAST_BYTES`` it is broadcast and the large
+    side isn't shuffled at all. Beyond that both sides are shuffled, with hot keys salted.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], *, is_stored: bool = False):
         """``is_stored`` says that ``table`` is read from files and so is cheap to read again."""
-        self._salts = SALTS.of(table)
         self._keys = list(keys)
         self._table = table if is_stored else materialize(table)
         size = _size_in_bytes(self._table)
@@ -40,9 +39,8 @@ class Lookup:
         """Add the table's columns to ``rows``, a batch or a stream. Null keys match each other."""
         if self._is_small:
             return join_null_safe(rows, F.broadcast(self._table), self._keys, how)
-        # Salting by input partition also separates identical rows, and repeats itself when a task is retried.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % self._salts)
-        copies = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
+        is_hot = is_hot_key(rows, self._keys)
+        salted, copies = with_salt(rows, is_hot), with_every_salt(self._table, is_hot)
         return join_null_safe(salted, copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.instants import slot_number, whole_seconds
 from roadflow.scaling.limits import ROWS_PER_GROUP
+from roadflow.scaling.salting import MAX_HOT_KEYS, hot_keys, key_hash
 
 # From a day down to a second, which has room for only a million different instants.
 _WIDTHS = (86400, 21600, 3600, 600, 300, 60, 30, 10, 5, 1)
 _PACE_PERIOD = timedelta(minutes=10)
-_KEYS_WITH_OWN_WIDTH = 256
 
 
 @dataclass(frozen=True)
@@ -32,23 +32,29 @@ class Timeline:
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], time: str) -> "Timeline":
-        """Slices that suit a task at each key's fastest pace. All but the busiest keys share the runner-up's.
+        """Slices that suit a task at each key's fastest pace.
 
         A quick count of the keys alone comes first, so that times are read only for keys that could fill a slice.
+        If there are too many to list, the unlisted ones all get the width of the slowest that is listed.
         """
-        limit, period, key = ROWS_PER_GROUP.of(rows), whole_seconds(_PACE_PERIOD), F.xxhash64(*keys)
-        large = _greatest(rows.groupBy(key).count().where(F.col("count") > limit))
-        if not large:
+        hot = hot_keys(rows, keys)
+        if not hot:
             return cls(keys, time)
-        if len(large) <= _KEYS_WITH_OWN_WIDTH:
-            rows = rows.where(key.isin(list(large)))
-        per_period = rows.groupBy(key.alias("key"), slot_number(time, _PACE_PERIOD)).count()
-        paces = _greatest(per_period.groupBy("key").agg(F.max("count").alias("count")))
+        if len(hot) < MAX_HOT_KEYS:
+            rows = rows.where(key_hash(keys).isin(hot))
+        paces = (
+            rows.groupBy(key_hash(keys).alias("key"), slot_number(time, _PACE_PERIOD))
+            .count()
+            .groupBy("key")
+            .agg((F.max("count") / whole_seconds(_PACE_PERIOD)).alias("rows_per_second"))
+            .orderBy(F.desc("rows_per_second"))
+            .take(MAX_HOT_KEYS)
+        )
+        limit = ROWS_PER_GROUP.of(rows)
         widths = {
-            hashed: next((width for width in _WIDTHS if pace * width <= limit * period), _WIDTHS[-1])
-            for hashed, pace in paces.items()
+            hashed: next((width for width in _WIDTHS if pace * width <= limit), _WIDTHS[-1]) for hashed, pace in paces
         }
-        usual = max(widths.values()) if len(widths) > _KEYS_WITH_OWN_WIDTH else _WIDTHS[0]
+        usual = max(widths.values()) if len(widths) == MAX_HOT_KEYS else _WIDTHS[0]
         return cls(keys, time, usual, {hashed: width for hashed, width in widths.items() if width < usual})
 
     @property
@@ -66,7 +72,7 @@ class Timeline:
         chosen = F.lit(self.width)
         for width in sorted(set(self.own_widths.values())):
             hashes = [key for key, own in self.own_widths.items() if own == width]
-            chosen = F.when(F.xxhash64(*self.keys).isin(hashes), width).otherwise(chosen)
+            chosen = F.when(key_hash(self.keys).isin(hashes), width).otherwise(chosen)
         return chosen.cast("bigint")
 
     def slice_of(self, instant: Column | str) -> Column:
@@ -76,7 +82,3 @@ class Timeline:
     def start_of(self, number: Column) -> Column:
         """The first instant of a numbered slice of the row's key."""
         return F.timestamp_seconds(number * self.width_of_row())
-
-
-def _greatest(counts: DataFrame) -> dict[int, int]:
-    return dict(counts.orderBy(F.desc("count")).take(_KEYS_WITH_OWN_WIDTH + 1))

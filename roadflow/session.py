@@ -27,6 +27,7 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def session_builder(app_name: str = "roadflow") -> SparkSession.Builder:
@@ -35,10 +36,17 @@ def session_builder(app_name: str = "roadflow") -> SparkSession.Builder:
 
 
 def open_session(app_name: str = "roadflow") -> SparkSession:
-    """A session with the recommended settings. On one machine it shuffles into one partition per core by default."""
+    """A session with the recommended settings.
+
+    Unless told otherwise it keeps streaming state on disk, and on one machine it shuffles into a partition per core.
+    """
     spark = session_builder(app_name).getOrCreate()
-    if is_single_process(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if is_single_process(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -85,6 +85,7 @@ def stream_confirmed_congestion(
             witnesses = with_earliest_other(sightings, timeline, "sensor_id", reach).dropna()
             clock = candidates.agg(F.max("broker_time")).scalar()
             is_open = shifted("event_ts", reach + max_delay) >= clock
+            # Only exact resends share a join key, and adaptive execution splits a partition that they flood.
             return (
                 candidates.join(witnesses, sighting, "left")
                 .withColumn("witness_ts", F.least("witness_ts", "earliest_other"))

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadflow.scaling import sequences
-from roadflow.scaling.folders import hot_folder_salt
 from roadflow.scaling.joins import Lookup
 from roadflow.scaling.limits import BROADCAST_BYTES, ROWS_PER_GROUP
 from roadflow.scaling.ranks import number_rows, rank_of_percent, values_at_ranks
+from roadflow.scaling.salting import MAX_HOT_KEYS, is_hot_key, with_salt
 from roadflow.scaling.spans import chain_spans, to_spans
 from roadflow.scaling.timeline import Timeline
 from tests.support import assert_rows, at, frame, physical_plan, rows_of, settings
@@ -117,7 +117,7 @@ def test_chained_spans(points, series):
     assert_rows(chain_spans(spans, "key", SPAN, F.sum("n")), expected)
 
 
-@pytest.mark.parametrize("hot_keys", [1, 300], ids=["one hot key", "more than get a width of their own"])
+@pytest.mark.parametrize("hot_keys", [1, MAX_HOT_KEYS + 5])
 def test_no_slice_outgrows_the_limit(spark, hot_keys):
     burst = spark.range(600 * hot_keys).selectExpr("id div 600 AS key", "timestamp_seconds(id % 600) AS time")
     with settings(spark, {ROWS_PER_GROUP.setting: 50}):
@@ -126,11 +126,11 @@ def test_no_slice_outgrows_the_limit(spark, hot_keys):
     assert fitted.width == (86400 if hot_keys == 1 else 30)
 
 
-def test_only_hot_folders_are_salted(spark):
+def test_only_hot_keys_are_salted(spark):
     rows = spark.range(1000, numPartitions=4).selectExpr("if(id % 3 = 0, 'hot', string(id % 50)) AS folder")
     with settings(spark, {ROWS_PER_GROUP.setting: 100}):
-        salted = rows.withColumn("salt", hot_folder_salt(rows, ["folder"]))
-    assert_rows(salted.dropna().distinct(), [("hot", salt) for salt in range(4)])
+        salted = with_salt(rows, is_hot_key(rows, ["folder"]))
+    assert_rows(salted.where("_salt > 0").distinct(), [("hot", salt) for salt in (1, 2, 3)])
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]], ids=["one series", "per key"])
@@ -170,7 +170,7 @@ def test_values_at_ranks_even_when_values_crowd_together(spark, limit):
 def test_lookup_is_broadcast_only_within_the_limit(spark, points, series, label_length, join):
     labels = {"hot": "h" * label_length, None: "none"}
     table = frame(spark, labels.items(), {"key": "string", "label": "string"})
-    with settings(spark, {BROADCAST_BYTES.setting: 500}):
+    with settings(spark, {BROADCAST_BYTES.setting: 500, ROWS_PER_GROUP.setting: 50}):
         joined = Lookup(table, ["key"]).attach_to(points.repartition(5), "left")
     assert join in physical_plan(joined)
     assert Counter(rows_of(joined.select("key", "label"))) == {
