@@ -1,6 +1,6 @@
 """Runs the command line, as ``python -m roadflow`` or as the script given to ``spark-submit``."""
 
-from roadflow.cli import main
+from roadflow.cli.main import main
 
 if __name__ == "__main__":
     main()

@@ -1,21 +1,18 @@
-"""The command line: one command per job, for a person or a scheduler to call."""
+"""What each command does. A command's docstring is also its help text."""
 
 import os
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from argparse import ArgumentTypeError, Namespace
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.deployment import Deployment
-from roadflow.functions.measures import CONGESTION_THRESHOLD
 from roadflow.operators import dashboard, events, ingest_audit, panels
 from roadflow.plans import compaction, end_to_end, incremental, lake_upkeep, publish, serving_tables
 from roadflow.plans.export import export_tables
 from roadflow.queries.catalog import all_queries
 from roadflow.schemas import READING, ddl
-from roadflow.session import open_session
 from roadflow.sources.history import JdbcHistory
 from roadflow.sources.lake import read_lake_lines, scan_raw_lake
 from roadflow.sources.snapshots import scan_processed_json
@@ -25,22 +22,22 @@ from roadflow.streaming.runner import UNTIL_CAUGHT_UP
 
 # Credentials come from the environment, so that they show up in no process list or shell history.
 _JDBC_VARIABLES = {"user": "ROADFLOW_JDBC_USER", "password": "ROADFLOW_JDBC_PASSWORD"}
-_LOCATIONS = ("lake", "quarantine", "processed", "analytics", "checkpoints")
+LOCATIONS = ("lake", "quarantine", "processed", "analytics", "checkpoints")
 
-_PANELS = {
+PANELS = {
     "recent": ("zone_metrics", panels.zone_traffic_recent),
     "timeline": ("zone_metrics", panels.zone_traffic_timeline),
     "speed": ("road_metrics", panels.avg_speed_in_range),
     "congestion": ("congestion_alerts", panels.congestion_totals_in_range),
 }
-_SERVING_TABLES = {
+SERVING_TABLES = {
     "all-time-stats": serving_tables.AllTimeStats,
     "daily-figures": serving_tables.DailyZoneFigures,
     "sensor-state": lambda spark, path, _threshold: serving_tables.SensorState(spark, path),
     "current-roads": lambda spark, path, _threshold: serving_tables.CurrentRoadMetrics(spark, path),
 }
 # Each live job, with the arguments it takes besides its topic, its output and its checkpoint.
-_LIVE_JOBS = {
+LIVE_JOBS = {
     "zone-volume": (zone_windows.stream_zone_volume, []),
     "congestion-alerts": (zone_windows.stream_congestion_alerts, ["threshold"]),
     "dedupe": (dedupe.stream_dedupe_readings, []),
@@ -53,202 +50,103 @@ _LIVE_JOBS = {
 }
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command. A table that it yields is printed, or written as Parquet if ``--output`` is given."""
-    args = build_parser().parse_args(argv)
-    spark = spark or open_session(f"roadflow {args.command}")
-    result = args.run(spark, args)
-    if result is None:
-        return
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.show, truncate=False)
-
-
-def build_parser() -> ArgumentParser:
-    """The parser of all commands."""
-    parser = ArgumentParser(prog="roadflow", description="Road-sensor ingest, metrics and analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    def command(name: str, run: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
-        for add_options in option_groups:
-            add_options(subparser)
-        return subparser
-
-    command("ingest", _ingest, _locations, _topic, _pace)
-    command("publish", _publish, _locations, _stamp)
-    command("publish-incrementally", _publish_incrementally, _locations, _stamp, _until)
-    command("scheduled-run", _scheduled_run, _locations, _stamp, _result)
-    command("running-stats", _running_stats, _locations, _topic, _pace)
-    command("chain", _chain, _locations, _topic, _stamp, _result)
-    command("dashboard", _dashboard, _locations, _result)
-    command("alerts", _alerts, _locations, _result)
-    command("panel", _panel, _locations, _period, _result).add_argument("name", choices=_PANELS)
-
-    replay = command("replay", _replay, _topic)
-    replay.add_argument("--readings", required=True, help="Parquet table of readings")
-    backfill = command("backfill-lake", _backfill_lake, _locations)
-    backfill.add_argument("--readings", required=True, help="Parquet table of readings")
-    backfill.add_argument("--load", required=True, help="name of this backfill; repeating it doubles nothing")
-    command("backfill-history", _backfill_history, _locations, _archive)
-    command("inventory", _inventory, _locations, _lake_date, _result)
-    command("compact", _compact, _locations, _lake_date, _result)
-    command("repair-lake", _repair_lake, _locations, _topic, _until, _result)
-
-    command("merge", _merge, _locations, _until, _result).add_argument("table", choices=_SERVING_TABLES)
-    live = command("live", _live, _locations, _topic, _pace, _archive)
-    live.add_argument("job", choices=_LIVE_JOBS)
-    live.add_argument("--cut-over", type=_instant, help="where the archive ends and the stream takes over")
-    export = command("export", _export, _locations, _topic)
-    export.add_argument("--data-dir", required=True, help="new folder for the exported tables")
-    query = command("query", _query, _result)
-    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
-    query.add_argument("--data-dir", required=True, help="folder of exported tables")
-    query.add_argument(
-        "--set", action="append", default=[], metavar="NAME=VALUE", help="such as split=2025-03-01 or period=A/B"
-    )
-    return parser
-
-
-def _locations(parser: ArgumentParser) -> None:
-    parser.add_argument("--root", required=True, help="folder that holds all locations not given separately")
-    for name in _LOCATIONS:
-        parser.add_argument(f"--{name}", help=f"default: ROOT/{name}")
-    parser.add_argument("--jdbc-url", help="database of the history tables; default: Parquet in ROOT/history")
-    parser.add_argument("--threshold", type=float, default=CONGESTION_THRESHOLD, help="congested above this occupancy")
-
-
-def _topic(parser: ArgumentParser) -> None:
-    parser.add_argument("--topic", required=True, help="kafka://SERVERS/NAME, log:PARQUET_PATH or a drop folder")
-    parser.add_argument("--starting", choices=["earliest", "latest"], default="earliest", help="first Kafka offset")
-    parser.add_argument("--batch-size", type=int, help="most Kafka messages, or files, in one micro-batch")
-
-
-def _pace(parser: ArgumentParser) -> None:
-    pace = parser.add_mutually_exclusive_group()
-    pace.add_argument("--interval", type=float, metavar="SECONDS", help="time between micro-batches")
-    pace.add_argument("--once", action="store_true", help="catch up with the topic and stop")
-
-
-def _stamp(parser: ArgumentParser) -> None:
-    parser.add_argument("--at", type=_instant, help="the run's stamp; default: now")
-
-
-def _until(parser: ArgumentParser) -> None:
-    settled = datetime.now(UTC) - incremental.SETTLING_TIME
-    parser.add_argument("--until", type=_instant, default=settled, help="take what is older; default: two minutes ago")
-
-
-def _period(parser: ArgumentParser) -> None:
-    for bound in ("--start", "--end"):
-        parser.add_argument(bound, type=_instant, required=True, help="ISO 8601; UTC unless it has an offset")
-
-
-def _archive(parser: ArgumentParser) -> None:
-    parser.add_argument("--readings", help="Parquet table of readings; default: the raw lake")
-
-
-def _lake_date(parser: ArgumentParser) -> None:
-    parser.add_argument("--date", type=date.fromisoformat, help="only this date's folders; default: the whole lake")
-
-
-def _result(parser: ArgumentParser) -> None:
-    parser.add_argument("--output", help="new folder to write the whole result to, as Parquet")
-    parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print otherwise")
+def instant(text: str) -> datetime:
+    """An instant given on the command line; UTC unless it has an offset."""
+    try:
+        parsed = datetime.fromisoformat(text)
+    except ValueError:
+        raise ArgumentTypeError(f"{text!r} is not an ISO 8601 date or time") from None
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-def _ingest(spark: SparkSession, args: Namespace) -> None:
+def run_ingest(spark: SparkSession, args: Namespace) -> None:
     """Land the topic's messages in the raw lake, and quarantine the invalid ones."""
     ingest.stream_ingest(_messages(spark, args), _deployment(args), **_interval(args)).awaitTermination()
 
 
-def _publish(spark: SparkSession, args: Namespace) -> None:
+def run_publish(spark: SparkSession, args: Namespace) -> None:
     """Reduce the raw lake to statistics, replace the snapshots and append to the history."""
-    n_readings = publish.publish_metrics(spark, _deployment(args), args.at)
-    print(f"Published the statistics of {n_readings} readings." if n_readings else "The lake is empty.")
+    publish.publish_metrics(spark, _deployment(args), args.at)
 
 
-def _publish_incrementally(spark: SparkSession, args: Namespace) -> None:
+def run_publish_incrementally(spark: SparkSession, args: Namespace) -> None:
     """Publish the same from stored totals, reading only the files that landed since the last time."""
     deployment = _deployment(args)
     lines = read_lake_lines(spark, deployment.lake)
     incremental.publish_incrementally(lines, deployment, args.at or datetime.now(UTC), args.until)
 
 
-def _scheduled_run(spark: SparkSession, args: Namespace) -> DataFrame:
+def run_scheduled_run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check the lake, publish, and fail unless the history grew."""
     return publish.scheduled_run(spark, _deployment(args), args.at)
 
 
-def _running_stats(spark: SparkSession, args: Namespace) -> None:
+def run_running_stats(spark: SparkSession, args: Namespace) -> None:
     """Keep the snapshots and the history current from the topic."""
     query = running_stats.stream_running_stats(_messages(spark, args), _deployment(args), **_interval(args))
     query.awaitTermination()
 
 
-def _chain(spark: SparkSession, args: Namespace) -> DataFrame:
+def run_chain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest what has arrived, publish, and give the dashboard's figures."""
     return end_to_end.topic_to_dashboard(spark, _open_topic(args), _deployment(args), args.at)
 
 
-def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+def run_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give the headline figures of the published snapshots."""
     return end_to_end.dashboard_figures(spark, _deployment(args).processed)
 
 
-def _alerts(spark: SparkSession, args: Namespace) -> DataFrame:
+def run_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give one alert per zone in the published congestion snapshot."""
     return dashboard.congestion_alert_feed(scan_processed_json(spark, _deployment(args).processed, "congestion_stats"))
 
 
-def _panel(spark: SparkSession, args: Namespace) -> DataFrame:
+def run_panel(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give a panel over the history from --start to --end, both included."""
-    table, panel = _PANELS[args.name]
+    table, panel = PANELS[args.name]
     return panel(_deployment(args).history.read(spark, table, (args.start, args.end)), args.start, args.end)
 
 
-def _replay(spark: SparkSession, args: Namespace) -> None:
+def run_replay(spark: SparkSession, args: Namespace) -> None:
     """Publish a table of readings to the topic in the sensors' wire format."""
     _open_topic(args).publish(events.encode_events(_readings(spark, args)))
 
 
-def _backfill_lake(spark: SparkSession, args: Namespace) -> None:
+def run_backfill_lake(spark: SparkSession, args: Namespace) -> None:
     """Add a table of readings to the raw lake."""
     deployment = _deployment(args)
     lake_upkeep.backfill_lake(_readings(spark, args), deployment.lake, f"{deployment.quarantine}/readings", args.load)
 
 
-def _backfill_history(spark: SparkSession, args: Namespace) -> None:
+def run_backfill_history(spark: SparkSession, args: Namespace) -> None:
     """Write the history that a run at every midnight would have left."""
     publish.backfill_history(_readings(spark, args), _deployment(args).history, args.threshold)
 
 
-def _inventory(spark: SparkSession, args: Namespace) -> DataFrame:
+def run_inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give files, rows and freshness per lake folder."""
     return ingest_audit.lake_inventory(_lake_lines(spark, args))
 
 
-def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+def run_compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite the raw lake as typed Parquet in ANALYTICS/readings."""
     deployment = _deployment(args)
     target, quarantine = f"{deployment.analytics}/readings", f"{deployment.quarantine}/lines"
     return compaction.compact_lake(_lake_lines(spark, args), target, quarantine)
 
 
-def _repair_lake(spark: SparkSession, args: Namespace) -> DataFrame:
+def run_repair_lake(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land the readings that are still on the topic but never reached the lake."""
     lake = _deployment(args).lake
     ingested = _open_topic(args).read(spark).where(F.col("broker_time") < args.until)
     return lake_upkeep.repair_lake(ingested, read_lake_lines(spark, lake), lake)
 
 
-def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
+def run_merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring the serving table ANALYTICS/TABLE up to date with what is new since its last load."""
     deployment = _deployment(args)
-    table = _SERVING_TABLES[args.table](spark, f"{deployment.analytics}/{args.table}", args.threshold)
+    table = SERVING_TABLES[args.table](spark, f"{deployment.analytics}/{args.table}", args.threshold)
     if isinstance(table, serving_tables.CurrentRoadMetrics):
         incremental.catch_up_with_history(table, deployment.history.read(spark, "road_metrics"), args.until)
     else:
@@ -256,9 +154,9 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     return table.read()
 
 
-def _live(spark: SparkSession, args: Namespace) -> None:
+def run_live(spark: SparkSession, args: Namespace) -> None:
     """Run a live job that keeps its table in ANALYTICS/JOB."""
-    deployment, (job, wanted) = _deployment(args), _LIVE_JOBS[args.job]
+    deployment, (job, wanted) = _deployment(args), LIVE_JOBS[args.job]
     if "cut_over" in wanted and not args.cut_over:
         raise SystemExit(f"{args.job} needs --cut-over.")
     extras = {name: _readings(spark, args) if name == "archive" else getattr(args, name) for name in wanted}
@@ -266,12 +164,12 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     job(_messages(spark, args), path, checkpoint, **_interval(args), **extras).awaitTermination()
 
 
-def _export(spark: SparkSession, args: Namespace) -> None:
+def run_export(spark: SparkSession, args: Namespace) -> None:
     """Copy the topic, the lake, the snapshots and the history to Parquet tables, for the queries to read."""
     export_tables(spark, _open_topic(args), _deployment(args), args.data_dir)
 
 
-def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of exported tables."""
     query = all_queries()[args.name]
     defaults, options = query.__kwdefaults__ or {}, {}
@@ -283,7 +181,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _deployment(args: Namespace) -> Deployment:
-    overrides = {name: getattr(args, name) for name in _LOCATIONS if getattr(args, name)}
+    overrides = {name: getattr(args, name) for name in LOCATIONS if getattr(args, name)}
     if args.jdbc_url:
         options = {option: os.environ[name] for option, name in _JDBC_VARIABLES.items() if name in os.environ}
         overrides["history"] = JdbcHistory(args.jdbc_url, options)
@@ -316,15 +214,7 @@ def _interval(args: Namespace) -> dict:
     return {} if args.interval is None else {"interval": timedelta(seconds=args.interval)}
 
 
-def _instant(text: str) -> datetime:
-    try:
-        parsed = datetime.fromisoformat(text)
-    except ValueError:
-        raise ArgumentTypeError(f"{text!r} is not an ISO 8601 date or time") from None
-    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
-
-
 def _parse_like(default: object, text: str) -> object:
     if isinstance(default, tuple):
-        return tuple(map(_instant, text.split("/")))
-    return _instant(text) if isinstance(default, datetime) else type(default)(text)
+        return tuple(map(instant, text.split("/")))
+    return instant(text) if isinstance(default, datetime) else type(default)(text)

@@ -17,7 +17,7 @@ from roadflow.scaling.timeline import Timeline
 from roadflow.schemas import MEASURES, PLACE, READING, ROAD
 from roadflow.session import materialize
 
-# Choosing among structs makes Spark sort the groups, which is quicker with the instant ahead of look-alike ids.
+# Choosing among structs makes Spark sort the groups, which is quicker with an instant or a hash ahead of the id.
 _INSTANT = ["event_ts", "sensor_id"]
 
 
@@ -60,7 +60,7 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     return (
         timed_readings(readings)
         .where(F.col("sensor_id").isNotNull())
-        .groupBy("sensor_id")
+        .groupBy(F.xxhash64("sensor_id"), "sensor_id")
         .agg(latest.alias("latest"))
         .select("sensor_id", "latest.*")
     )

@@ -1,5 +1,6 @@
 """The main batch job: from the raw lake to the published snapshots and the metric history."""
 
+import logging
 from datetime import UTC, datetime
 from functools import partial
 
@@ -16,6 +17,8 @@ from roadflow.sources.history import History
 from roadflow.sources.lake import scan_raw_lake
 from roadflow.sources.snapshots import sink_json_snapshot, sink_parquet_snapshot
 
+log = logging.getLogger(__name__)
+
 ANALYTICS_SNAPSHOTS = ("zone_stats", "road_stats")
 
 
@@ -52,6 +55,7 @@ def publish_totals(totals: DataFrame, deployment: Deployment, at: datetime, *, m
         if name in ANALYTICS_SNAPSHOTS:
             writes.append(partial(sink_parquet_snapshot, stamped, deployment.analytics, name))
     concurrently(totals.sparkSession, writes)
+    log.info("Published the run of %s.", at)
 
 
 def scheduled_run(spark: SparkSession, deployment: Deployment, at: datetime | None = None) -> DataFrame:
@@ -94,6 +98,7 @@ def backfill_history(readings: DataFrame, history: History, threshold: float = C
 def _publish_readings(readings: DataFrame, deployment: Deployment, at: datetime) -> int:
     with cached(place_totals(readings, deployment.threshold)) as totals:
         n_readings = totals.agg(F.sum("n_readings")).first()[0] or 0
+        log.info("Found %d readings in %s.", n_readings, deployment.lake)
         if n_readings:
             publish_totals(totals, deployment, at)
     return n_readings

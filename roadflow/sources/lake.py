@@ -7,6 +7,7 @@ backfills and files from older consumers, which lie directly in the zone folders
 Payloads are written as text, because a partitioned JSON write would strip ``zone`` and unknown fields.
 """
 
+import logging
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +19,8 @@ from roadflow.schemas import LAKE_LINE, READING
 from roadflow.session import empty_frame
 from roadflow.sources import files
 
+log = logging.getLogger(__name__)
+
 _MAX_FOLDER_VALUE_BYTES = 240
 _SPARKS_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _DIGEST_PREFIX = "sha256-"
@@ -28,6 +31,7 @@ def sink_raw_lake(keyed: DataFrame, path: str, load: str) -> None:
     """Add the result of ``partition_keys`` to the lake as one load. Files already landed stay untouched."""
     spark, receipt = keyed.sparkSession, f"{path}/_loads/load={quote(load, safe='')}"
     if files.exists(spark, receipt):
+        log.info("Skipped load %s, which has already landed in %s.", load, path)
         return
     zone = folder_name(F.col("zone"), ascii_only=files.is_ascii_only(spark, path))
     lines = keyed.select("date", zone.alias("zone"), F.lit(load).alias("load"), "value")
@@ -36,6 +40,7 @@ def sink_raw_lake(keyed: DataFrame, path: str, load: str) -> None:
     spread = salted.hint("rebalance", "date", "zone", "_salt").drop("_salt")
     files.replacing_folders(spread.write.partitionBy("date", "zone", "load")).text(path)
     files.write_note(spark, receipt)
+    log.info("Landed load %s in %s.", load, path)
 
 
 def folder_name(zone: Column, *, ascii_only: bool) -> Column:

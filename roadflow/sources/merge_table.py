@@ -7,6 +7,7 @@ rows to ``staged/`` and notes the load as ``pending``, then copies them over ``c
 """
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -18,6 +19,8 @@ from roadflow.schemas import Schema
 from roadflow.session import cached, empty_frame, stack
 from roadflow.sources import files
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class MergeTable:
@@ -60,6 +63,7 @@ class MergeTable:
         Of a partitioned table it gets just the given partitions, and may return rows for those or for new ones.
         """
         if not self.needs(load):
+            log.info("Skipped load %s, which %s has already taken in.", load, self.path)
             return
         if self.partition_by and not self.is_new():
             folders = [f"{self.partition_by}={partition}" for partition in partitions]
@@ -112,6 +116,7 @@ class MergeTable:
 
     def _record(self, load: str) -> None:
         files.write_note(self.spark, self._marker(load))
+        log.info("Merged load %s into %s.", load, self.path)
 
     def _marker(self, load: str) -> str:
         return f"{self.path}/loads/load={quote(load, safe='')}"

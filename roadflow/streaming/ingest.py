@@ -22,7 +22,8 @@ def stream_ingest(messages: DataFrame, deployment: Deployment, interval: Interva
     """Land each valid message as one line of the lake, and quarantine every other with its text and a reason.
 
     Repeated and late messages are all kept. The topic is read and parsed once for both outputs, and a
-    micro-batch that is repeated after a stop doubles nothing in either.
+    micro-batch that is repeated after a stop doubles nothing in either. Each batch's progress report carries
+    its numbers of messages and rejects, as the observed metrics ``ingest``.
     """
 
     def land(batch: DataFrame, load: str) -> None:
@@ -33,7 +34,8 @@ def stream_ingest(messages: DataFrame, deployment: Deployment, interval: Interva
             files.append_load(rejected, _quarantine(deployment), load)
 
     checked = validate_messages(messages).select(*REJECTED, "zone", "event_time")
-    return for_each_load(checked, land, f"{deployment.checkpoints}/ingest", interval)
+    counted = checked.observe("ingest", F.count("*").alias("n_messages"), F.count("reason").alias("n_rejected"))
+    return for_each_load(counted, land, f"{deployment.checkpoints}/ingest", interval)
 
 
 def read_rejected_messages(spark: SparkSession, deployment: Deployment) -> DataFrame:

@@ -4,7 +4,7 @@ from itertools import count
 
 import pytest
 
-from roadflow import cli
+from roadflow.cli.main import main
 from roadflow.sources.history import scratch_history
 from roadflow.streaming.jams import read_jams
 from tests import golden
@@ -18,9 +18,9 @@ def site(spark, tmp_path_factory):
     """An installation into which the golden readings were replayed, ingested and published."""
     root = tmp_path_factory.mktemp("site")
     frame(spark, golden.READINGS).write.parquet(f"{root}/archive")
-    cli.main(["replay", "--readings", f"{root}/archive", "--topic", f"{root}/inbox"], spark)
-    cli.main(["ingest", "--root", str(root), "--topic", f"{root}/inbox", "--once"], spark)
-    cli.main(["publish", "--root", str(root), "--at", "2024-01-03T01:00+01:00"], spark)
+    main(["replay", "--readings", f"{root}/archive", "--topic", f"{root}/inbox"], spark)
+    main(["ingest", "--root", str(root), "--topic", f"{root}/inbox", "--once"], spark)
+    main(["publish", "--root", str(root), "--at", "2024-01-03T01:00+01:00"], spark)
     return str(root)
 
 
@@ -30,7 +30,7 @@ def result_of(spark, tmp_path):
 
     def run(*argv):
         output = f"{tmp_path}/result-{next(numbers)}"
-        cli.main([*argv, "--output", output], spark)
+        main([*argv, "--output", output], spark)
         return spark.read.parquet(output)
 
     return run
@@ -38,7 +38,7 @@ def result_of(spark, tmp_path):
 
 def test_dashboard_and_alerts(spark, site, result_of, capsys):
     assert_rows(result_of("dashboard", "--root", site), [golden.DASHBOARD])
-    cli.main(["alerts", "--root", site], spark)
+    main(["alerts", "--root", site], spark)
     assert "High Congestion detected in **unknown**! (2 high occupancy events logged)" in capsys.readouterr().out
 
 
@@ -55,14 +55,14 @@ def test_scheduled_run_into_a_database(spark, site, tmp_path, result_of):
 def test_chain_and_running_stats_agree(spark, site, tmp_path, result_of):
     topic = ["--topic", f"{site}/inbox"]
     assert_rows(result_of("chain", "--root", f"{tmp_path}/batch", *topic), [(7, 7, 0, *golden.DASHBOARD)])
-    cli.main(["running-stats", "--root", f"{tmp_path}/live", *topic, "--once"], spark)
+    main(["running-stats", "--root", f"{tmp_path}/live", *topic, "--once"], spark)
     assert_rows(result_of("dashboard", "--root", f"{tmp_path}/live"), [golden.DASHBOARD])
 
 
 def test_backfills(spark, site, tmp_path, result_of):
     root = ["--root", str(tmp_path)]
-    cli.main(["backfill-lake", *root, "--readings", f"{site}/archive", "--load", "old"], spark)
-    cli.main(["backfill-history", *root], spark)
+    main(["backfill-lake", *root, "--readings", f"{site}/archive", "--load", "old"], spark)
+    main(["backfill-history", *root], spark)
     assert_rows(result_of("panel", "congestion", *root, *EVER), [("Downtown", 4), (None, 2)])
 
 
@@ -86,25 +86,25 @@ def test_repair_then_incremental_publishing(spark, site, tmp_path, result_of):
     where = ["--root", str(tmp_path), "--until", "2200-01-01"]
     # The seven golden readings include one repeat, which a repair lands only once.
     assert [result_of("repair-lake", *where, "--topic", f"{site}/inbox").count() for _ in range(2)] == [6, 0]
-    cli.main(["publish-incrementally", *where], spark)
+    main(["publish-incrementally", *where], spark)
     assert_rows(result_of("dashboard", "--root", str(tmp_path)), [golden.DASHBOARD])
 
 
 def test_live_jobs(spark, site):
     where = ["--root", site, "--topic", f"{site}/inbox", "--once"]
-    cli.main(["live", "jams", *where, "--threshold", "60"], spark)
+    main(["live", "jams", *where, "--threshold", "60"], spark)
     assert_rows(read_jams(spark, f"{site}/analytics/jams"), [("r1", at("07:00"), at("07:00"), 1, 80.0)])
 
     with pytest.raises(SystemExit, match="needs --cut-over"):
-        cli.main(["live", "lake-plus-live", *where], spark)
-    cli.main(["live", "lake-plus-live", *where, "--cut-over", "2024-01-02"], spark)
+        main(["live", "lake-plus-live", *where], spark)
+    main(["live", "lake-plus-live", *where, "--cut-over", "2024-01-02"], spark)
     view = spark.read.parquet(f"{site}/analytics/lake-plus-live/current").select("zone", "n_lake", "n_live")
     assert_rows(view, [("Downtown", 3, 0), ("Suburb", 1, 1), (None, 0, 2)])
 
 
 def test_queries_run_on_an_export(spark, site, tmp_path, result_of):
     export = ["--data-dir", f"{tmp_path}/export"]
-    cli.main(["export", "--root", site, "--topic", f"{site}/inbox", *export], spark)
+    main(["export", "--root", site, "--topic", f"{site}/inbox", *export], spark)
     assert_rows(result_of("query", "zone_stats", *export), golden.SNAPSHOTS["zone_stats"])
     assert_rows(result_of("query", "dashboard_headline_kpis", *export), [(0, *golden.DASHBOARD[:3])])
     assert result_of("query", "topic_lake_reconciliation", *export).where("n_topic <> n_lake").isEmpty()

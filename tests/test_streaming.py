@@ -108,6 +108,8 @@ def test_ingest_keeps_running_at_its_interval(spark, tmp_path):
             assert scan_raw_lake(spark, deployment.lake).count() == landed
     finally:
         query.stop()
+    counts = [progress.observedMetrics["ingest"] for progress in query.recentProgress if progress.numInputRows]
+    assert counts == [(1, 0), (1, 0)]
 
 
 def test_each_refresh_enters_the_history_once(spark, tmp_path):
