@@ -43,17 +43,14 @@ def build_parser() -> ArgumentParser:
     add("repair-lake", commands.run_repair_lake, _locations, _topic, _until, _result)
 
     add("merge", commands.run_merge, _locations, _until, _result).add_argument("table", choices=commands.SERVING_TABLES)
-    live = add("live", commands.run_live, _locations, _topic, _pace, _archive)
+    live = add("live", commands.run_live, _locations, _topic, _pace, _archive, _settings)
     live.add_argument("job", choices=commands.LIVE_JOBS)
     live.add_argument("--cut-over", type=commands.instant, help="where the archive ends and the stream takes over")
     export = add("export", commands.run_export, _locations, _topic)
     export.add_argument("--data-dir", required=True, help="new folder for the exported tables")
-    query = add("query", commands.run_query, _result)
+    query = add("query", commands.run_query, _settings, _result)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--data-dir", required=True, help="folder of exported tables")
-    query.add_argument(
-        "--set", action="append", default=[], metavar="NAME=VALUE", help="such as split=2025-03-01 or period=A/B"
-    )
     return parser
 
 
@@ -99,6 +96,11 @@ def _lake_date(parser: ArgumentParser) -> None:
     parser.add_argument("--date", type=date.fromisoformat, help="only this date's folders; default: the whole lake")
 
 
+def _settings(parser: ArgumentParser) -> None:
+    examples = "such as split=2025-03-01, period=START/END or, in seconds, lateness=300"
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help=examples)
+
+
 def _result(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print otherwise")

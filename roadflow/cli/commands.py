@@ -2,6 +2,7 @@
 
 import os
 from argparse import ArgumentTypeError, Namespace
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -161,7 +162,8 @@ def run_live(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit(f"{args.job} needs --cut-over.")
     extras = {name: _readings(spark, args) if name == "archive" else getattr(args, name) for name in wanted}
     path, checkpoint = f"{deployment.analytics}/{args.job}", f"{deployment.checkpoints}/{args.job}"
-    job(_messages(spark, args), path, checkpoint, **_interval(args), **extras).awaitTermination()
+    options = _interval(args) | extras | _options(job, args)
+    job(_messages(spark, args), path, checkpoint, **options).awaitTermination()
 
 
 def run_export(spark: SparkSession, args: Namespace) -> None:
@@ -172,12 +174,20 @@ def run_export(spark: SparkSession, args: Namespace) -> None:
 def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of exported tables."""
     query = all_queries()[args.name]
-    defaults, options = query.__kwdefaults__ or {}, {}
+    return query(spark, args.data_dir, **_options(query, args))
+
+
+def _options(function: Callable, args: Namespace) -> dict:
+    """The ``--set`` options, each parsed like the default of the function's keyword argument of that name."""
+    defaults, options = function.__kwdefaults__ or {}, {}
     for name, _, text in (option.partition("=") for option in args.set):
         if name not in defaults:
-            raise SystemExit(f"{args.name} has no option {name}; it has: {', '.join(defaults) or 'none'}.")
-        options[name] = _parse_like(defaults[name], text)
-    return query(spark, args.data_dir, **options)
+            raise SystemExit(f"{function.__name__} has no option {name}; it has: {', '.join(defaults) or 'none'}.")
+        try:
+            options[name] = _parse_like(defaults[name], text)
+        except (ArgumentTypeError, ValueError) as error:
+            raise SystemExit(f"Option {name}: {error}") from None
+    return options
 
 
 def _deployment(args: Namespace) -> Deployment:
@@ -215,6 +225,12 @@ def _interval(args: Namespace) -> dict:
 
 
 def _parse_like(default: object, text: str) -> object:
-    if isinstance(default, tuple):
-        return tuple(map(instant, text.split("/")))
-    return instant(text) if isinstance(default, datetime) else type(default)(text)
+    match default:
+        case datetime():
+            return instant(text)
+        case timedelta():
+            return timedelta(seconds=float(text))
+        case tuple():
+            start, end = text.split("/")
+            return instant(start), instant(end)
+    return type(default)(text)

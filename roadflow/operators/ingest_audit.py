@@ -54,7 +54,7 @@ def lost_messages(messages: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(F.min("message_id").alias("message_id"), F.bool_and("on_topic").alias("is_lost"))
         .where("is_lost")
     )
-    return messages.join(lost, "message_id", "left_semi")
+    return messages.join(lost, "message_id", "left_semi").dropDuplicates(["message_id"])
 
 
 def payload_schema_drift(messages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from roadflow.operators.events import timed_messages
 from roadflow.schemas import MEASURES, PLACE, READING, Schema
 from roadflow.session import stack
 from roadflow.sources import files
-from roadflow.streaming.runner import EVERY_MINUTE, Interval, for_each_load
+from roadflow.streaming.runner import EVERY_MINUTE, IN_ORDER, Interval, for_each_load
 
 FIRST_COPY: Schema = {
     "sensor_id": "string",
@@ -28,6 +28,7 @@ def stream_dedupe_readings(
     interval: Interval = EVERY_MINUTE,
     *,
     horizon: timedelta = timedelta(hours=24),
+    disorder: timedelta = IN_ORDER,
 ) -> StreamingQuery:
     """Append to a table the first copy to arrive of each sensor's reading at each instant.
 
@@ -40,7 +41,7 @@ def stream_dedupe_readings(
     # One sensor's wrong clock mustn't advance the watermark, so it follows ticks of the broker's clock instead.
     # A reading from the future is simply remembered until its time has passed.
     ticks = messages.select(floor_to("broker_time", MINUTE).alias("event_ts"))
-    ticks = ticks.withWatermark("event_ts", interval_text(horizon + MINUTE))
+    ticks = ticks.withWatermark("event_ts", interval_text(horizon + disorder + MINUTE))
 
     # In a stream ``current_timestamp`` is the micro-batch's time, which stays the same if it is repeated.
     first_copies = (

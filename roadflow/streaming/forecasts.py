@@ -16,7 +16,7 @@ from roadflow.operators.events import timed_messages
 from roadflow.schemas import Schema
 from roadflow.session import cached
 from roadflow.sources import files
-from roadflow.streaming.runner import EVERY_MINUTE, Interval, for_each_load
+from roadflow.streaming.runner import EVERY_MINUTE, IN_ORDER, Interval, for_each_load
 from roadflow.streaming.zone_windows import LATENESS, closed_windows
 
 _LEVEL: Schema = {"zone": "string", "hour_start": "timestamp", "level": "double"}
@@ -39,6 +39,7 @@ def stream_forecast_refresh(
     cut_over: datetime,
     retrain_every: timedelta = timedelta(days=1),
     memory: timedelta = timedelta(weeks=4),
+    disorder: timedelta = IN_ORDER,
 ) -> StreamingQuery:
     """Whenever a zone's hour closes, append a forecast of its next hour.
 
@@ -72,7 +73,7 @@ def stream_forecast_refresh(
         train(spark, cut_over)
 
     readings = timed_messages(messages).where(is_countable())
-    hours = closed_windows(readings, HOUR, LATENESS, F.avg("vehicle_count").alias("level"))
+    hours = closed_windows(readings, F.avg("vehicle_count").alias("level"), HOUR, LATENESS, disorder)
     live_levels = hours.withColumnRenamed("window_start", "hour_start").where(F.col("hour_start") >= cut_over)
     return for_each_load(live_levels.select(*_LEVEL), publish, checkpoint, interval)
 

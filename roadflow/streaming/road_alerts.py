@@ -16,7 +16,7 @@ from roadflow.schemas import ROAD, Schema
 from roadflow.session import cached, stack
 from roadflow.sources import files
 from roadflow.sources.merge_table import MergeTable
-from roadflow.streaming.runner import EVERY_MINUTE, Interval, append_to_table, for_each_load
+from roadflow.streaming.runner import EVERY_MINUTE, IN_ORDER, Interval, append_to_table, for_each_load
 
 SLOWDOWN: Schema = {
     "message_id": "bigint",
@@ -67,6 +67,7 @@ def stream_confirmed_congestion(
     *,
     reach: timedelta = timedelta(minutes=5),
     max_delay: timedelta = timedelta(minutes=10),
+    disorder: timedelta = IN_ORDER,
     threshold: float = CONGESTION_THRESHOLD,
 ) -> StreamingQuery:
     """Keep a table of congested messages that another sensor on the road confirms within ``reach`` either way.
@@ -84,7 +85,7 @@ def stream_confirmed_congestion(
             timeline = Timeline.fit(candidates, ["road_id"], "event_ts")
             witnesses = with_earliest_other(sightings, timeline, "sensor_id", reach).dropna()
             clock = candidates.agg(F.max("broker_time")).scalar()
-            is_open = shifted("event_ts", reach + max_delay) >= clock
+            is_open = shifted("event_ts", reach + max_delay + disorder) >= clock
             # Only exact resends share a join key, and adaptive execution splits a partition that they flood.
             return (
                 candidates.join(witnesses, sighting, "left")

@@ -15,6 +15,10 @@ Interval = timedelta | None
 UNTIL_CAUGHT_UP: Interval = None
 EVERY_MINUTE: Interval = timedelta(minutes=1)
 
+# A job's ``disorder`` is how far a message's ``broker_time`` may lag behind that of one already processed, as when
+# a topic's partitions are read out of step. The job waits that much longer before it finishes or forgets anything.
+IN_ORDER = timedelta(0)
+
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: Interval) -> StreamingQuery:
     """Start a stream from its checkpoint, or from the beginning of its source if there is none yet."""

@@ -11,7 +11,7 @@ from roadflow.functions.measures import CONGESTION_THRESHOLD, settled
 from roadflow.operators.events import timed_messages
 from roadflow.schemas import Schema
 from roadflow.sources.merge_table import MergeTable
-from roadflow.streaming.runner import EVERY_MINUTE, Interval, append_to_table, for_each_load
+from roadflow.streaming.runner import EVERY_MINUTE, IN_ORDER, Interval, append_to_table, for_each_load
 
 LATENESS = timedelta(minutes=10)
 _WINDOW_KEY: Schema = {"window_start": "timestamp", "window_end": "timestamp", "zone": "string"}
@@ -19,20 +19,22 @@ ZONE_VOLUME: Schema = {**_WINDOW_KEY, "total_vehicles": "bigint"}
 ALERT: Schema = {**_WINDOW_KEY, "n_readings": "bigint", "avg_occupancy_rate": "double", "peak_occupancy": "double"}
 
 
-def closed_windows(readings: DataFrame, size: timedelta, lateness: timedelta, *aggregates: Column) -> DataFrame:
+def closed_windows(
+    readings: DataFrame, aggregate: Column, size: timedelta, lateness: timedelta, disorder: timedelta
+) -> DataFrame:
     """Aggregate a stream of timed messages per zone and tumbling window, each emitted once when it closes.
 
     A reading is admitted by its own ``broker_time``: it must not be timed after it, or one wrong clock would
-    close every window, and must arrive less than ``lateness`` after its window's end. With messages in order
-    of arrival, Spark's watermark then has nothing left to drop, and results don't depend on batching.
+    close every window, and must arrive less than ``lateness`` after its window's end. Spark's watermark then has
+    nothing left to drop, so results don't depend on batching.
     """
     arrival = F.col("broker_time")
     deadline = shifted(floor_to("event_ts", size), size + lateness)
     return (
         readings.where((F.col("event_ts") <= arrival) & (arrival < deadline))
-        .withWatermark("event_ts", interval_text(lateness))
+        .withWatermark("event_ts", interval_text(lateness + disorder))
         .groupBy(F.window("event_ts", interval_text(size)), "zone")
-        .agg(*aggregates)
+        .agg(aggregate)
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*")
         .drop("window")
     )
@@ -46,9 +48,11 @@ def stream_zone_volume(
     *,
     size: timedelta = HOUR,
     lateness: timedelta = LATENESS,
+    disorder: timedelta = IN_ORDER,
 ) -> StreamingQuery:
     """Append each zone's vehicle total per window to a table, once, when the window closes."""
-    totals = closed_windows(timed_messages(messages), size, lateness, F.sum("vehicle_count").alias("total_vehicles"))
+    total = F.sum("vehicle_count").alias("total_vehicles")
+    totals = closed_windows(timed_messages(messages), total, size, lateness, disorder)
     return append_to_table(totals, path, checkpoint, interval)
 
 

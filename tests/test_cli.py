@@ -92,9 +92,12 @@ def test_repair_then_incremental_publishing(spark, site, tmp_path, result_of):
 
 def test_live_jobs(spark, site):
     where = ["--root", site, "--topic", f"{site}/inbox", "--once"]
-    main(["live", "jams", *where, "--threshold", "60"], spark)
-    assert_rows(read_jams(spark, f"{site}/analytics/jams"), [("r1", at("07:00"), at("07:00"), 1, 80.0)])
+    main(["live", "jams", *where, "--threshold", "20.1", "--set", "max_gap=10800"], spark)
+    jams = read_jams(spark, f"{site}/analytics/jams").where("road_id = 'r1'")
+    assert_rows(jams, [("r1", at("07:00"), at("09:59:59.5"), 2, 80.0)])
 
+    with pytest.raises(SystemExit, match="Option size"):
+        main(["live", "zone-volume", *where, "--set", "size=an hour"], spark)
     with pytest.raises(SystemExit, match="needs --cut-over"):
         main(["live", "lake-plus-live", *where], spark)
     main(["live", "lake-plus-live", *where, "--cut-over", "2024-01-02"], spark)

@@ -140,6 +140,21 @@ def test_a_window_is_published_once_it_closes_and_never_revised(spark, tmp_path)
     assert_rows(published(), [(at("07:00"), 20)])
 
 
+def test_windows_wait_for_a_partition_that_is_read_late(spark, tmp_path):
+    live = Live(spark, tmp_path, zone_windows.stream_zone_volume, disorder=timedelta(hours=1))
+    live.receive("07:10", "08:30")
+    live.receive("07:50", "12:00")
+    published = read_table(spark, live.path, zone_windows.ZONE_VOLUME).select("window_start", "total_vehicles")
+    assert_rows(published, [(at("07:00"), 20), (at("08:00"), 10)])
+
+
+def test_confirmation_waits_for_a_partition_that_is_read_late(spark, tmp_path):
+    live = Live(spark, tmp_path, road_alerts.stream_confirmed_congestion, disorder=timedelta(hours=1))
+    live.receive("07:00", "08:00", sensor_id="a", **JAMMED)
+    live.receive("07:01", sensor_id="b", **JAMMED)
+    assert_rows(road_alerts.read_confirmed_congestion(spark, live.path).select("message_id"), [(1,), (3,)])
+
+
 def test_a_late_reading_withdraws_an_alert(spark, tmp_path):
     live = Live(spark, tmp_path, zone_windows.stream_congestion_alerts)
 
