@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.measures import finite
 from roadflow.operators.roads import speed_tally
 from roadflow.scaling.joins import Lookup
-from roadflow.scaling.limits import ROWS_PER_GROUP
+from roadflow.scaling.salting import may_be_hot
 from roadflow.schemas import ROAD
 from roadflow.session import materialize, stack
 
@@ -23,17 +23,12 @@ def clipped_speed_baseline(readings: DataFrame, deviations: float = 3.0, max_pas
     same result from one distributed aggregation per pass.
     """
     tally = materialize(speed_tally(readings))
-    is_varied = F.col("count") > ROWS_PER_GROUP.of(readings)
-    varied_roads = Lookup(tally.groupBy(*ROAD).count().where(is_varied).select(*ROAD), ROAD)
-    if varied_roads.is_empty:
+    is_varied = may_be_hot(tally, ROAD)
+    if is_varied is None:
         return _clip_within_rows(tally, deviations, max_passes)
-    speeds = readings.select(*ROAD, finite("average_speed").alias("speed")).dropna(subset="speed")
-    return stack(
-        [
-            _clip_within_rows(varied_roads.attach_to(tally, "left_anti"), deviations, max_passes),
-            _clip_pass_by_pass(materialize(varied_roads.attach_to(speeds, "left_semi")), deviations, max_passes),
-        ]
-    )
+    speeds = readings.where(is_varied).select(*ROAD, finite("average_speed").alias("speed")).dropna(subset="speed")
+    varied_roads = _clip_pass_by_pass(materialize(speeds), deviations, max_passes)
+    return _clip_within_rows(tally.where(~is_varied), deviations, max_passes).unionByName(varied_roads)
 
 
 def _clip_within_rows(tally: DataFrame, deviations: float, max_passes: int) -> DataFrame:

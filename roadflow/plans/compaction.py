@@ -10,7 +10,7 @@ from roadflow.operators.events import decode_events
 from roadflow.operators.ingest_audit import lake_inventory
 from roadflow.scaling.joins import Lookup, join_null_safe
 from roadflow.schemas import LAKE_FOLDER, READING
-from roadflow.session import concurrently, materialize, stack
+from roadflow.session import concurrently, materialize, stack, task_count
 from roadflow.sources import files
 from roadflow.sources.lake import folder_name
 
@@ -67,7 +67,7 @@ def _readings_in_shares(lines: DataFrame, shares: Lookup) -> DataFrame:
         .where("is_object")
         .withColumn("extra_fields", _extra_fields(F.col("line")))
         .withColumn("share", F.pmod(F.xxhash64("file_name", "line_no"), F.col("n_shares")))
-        .repartition(*LAKE_FOLDER, "share")
+        .repartition(task_count(lines.sparkSession), *LAKE_FOLDER, "share")
         .select(*READING, "extra_fields", *LAKE_FOLDER)
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from roadflow.scaling.limits import BROADCAST_BYTES
-from roadflow.scaling.salting import is_hot_key, with_every_salt, with_salt
+from roadflow.scaling.salting import needs_salt, with_every_salt, with_salt
 from roadflow.session import materialize
 
 _BYTES_PER_FIELD = 16
@@ -39,7 +39,7 @@ class Lookup:
         """Add the table's columns to ``rows``, a batch or a stream. Null keys match each other."""
         if self._is_small:
             return join_null_safe(rows, F.broadcast(self._table), self._keys, how)
-        is_hot = is_hot_key(rows, self._keys)
+        is_hot = needs_salt(rows, self._keys)
         salted, copies = with_salt(rows, is_hot), with_every_salt(self._table, is_hot)
         return join_null_safe(salted, copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 

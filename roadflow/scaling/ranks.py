@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.evaluation import array_literal
 from roadflow.scaling.joins import Lookup
 from roadflow.scaling.limits import ROWS_PER_GROUP
+from roadflow.scaling.salting import key_hash, may_be_hot
 from roadflow.session import materialize
 
 _BANDS = 4096
@@ -52,43 +53,52 @@ def values_at_ranks(
     materialized. Each entry of ``ranks`` names a result column and maps a key's number of values to a rank,
     counted from 1.
 
-    While a key's range holds too many different values to sort in one task, they are counted in equal bands,
-    and the search goes on in just the bands that hold a wanted rank.
+    Most keys have few enough different values to be sorted by one task. The others are first narrowed down.
     """
-    low, high, below, size = F.col("_low"), F.col("_high"), F.col("_below"), F.col("_size")
     wanted = {name: rank(F.col("n_values")) for name, rank in ranks.items()}
+    candidates = tally.select(*keys, value, "count", F.lit(0).alias("_below"), F.lit(None).alias("n_values"))
+    if (is_hot := may_be_hot(tally, keys)) is not None:
+        near_ranks = _values_near_ranks(tally.where(is_hot), keys, value, list(wanted.values()))
+        candidates = candidates.where(~is_hot).unionByName(near_ranks.select(*candidates.columns))
+
+    in_order = Window.partitionBy(key_hash(keys), *keys, "_below").orderBy(value)
+    so_far = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_all = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    reached = F.col("_reached")
+    return (
+        candidates.repartition(*keys)
+        .withColumns({"_reached": F.col("_below") + so_far, "n_values": F.coalesce("n_values", in_all)})
+        .groupBy(*keys, "n_values")
+        .agg(*(F.min(F.when(reached >= rank, F.col(value))).alias(name) for name, rank in wanted.items()))
+    )
+
+
+def _values_near_ranks(tally: DataFrame, keys: Sequence[str], value: str, ranks: Sequence[Column]) -> DataFrame:
+    """The tally's rows in small ranges around the ranks, with ``n_values`` and the count ``_below`` their range.
+
+    While a range holds too many different values, they are counted in equal bands, and the search goes on in just
+    the bands that hold a rank.
+    """
+    low, high, below, size = F.col("_low"), F.col("_high"), F.col("_below"), F.col("_size")
     extent = [
         F.min(value).alias("_low"),
         F.max(value).alias("_high"),
         F.sum("count").alias("_size"),
         (F.count("*") > ROWS_PER_GROUP.of(tally)).alias("_is_crowded"),
     ]
-
-    def values_in(ranges: DataFrame) -> DataFrame:
-        return Lookup(ranges, keys, is_stored=True).attach_to(tally).where(F.col(value).between(low, high))
-
-    def narrowed(ranges: DataFrame) -> DataFrame:
-        band = F.when(F.col("_is_crowded"), F.floor((F.col(value) - low) / (high - low) * _BANDS))
-        lower_bands = Window.partitionBy(*keys, below).orderBy(low).rowsBetween(Window.unboundedPreceding, -1)
-        return (
-            values_in(ranges)
-            .groupBy(*keys, "n_values", below, band.alias("_band"))
+    band = F.when(F.col("_is_crowded"), F.floor((F.col(value) - low) / (high - low) * _BANDS))
+    lower_bands = Window.partitionBy(*keys, below).orderBy(low).rowsBetween(Window.unboundedPreceding, -1)
+
+    ranges = tally.groupBy(*keys).agg(*extent).withColumns({"n_values": size, "_below": F.lit(0)})
+    while True:
+        ranges = materialize(ranges)
+        values = Lookup(ranges, keys, is_stored=True).attach_to(tally).where(F.col(value).between(low, high))
+        if not ranges.agg(F.bool_or("_is_crowded")).first()[0]:
+            return values
+        ranges = (
+            values.groupBy(*keys, "n_values", below, band.alias("_band"))
             .agg(*extent)
             .withColumn("_below", below + F.coalesce(F.sum(size).over(lower_bands), F.lit(0)))
-            .where(F.exists(F.array(*wanted.values()), lambda rank: rank.between(below + 1, below + size)))
+            .where(F.exists(F.array(*ranks), lambda rank: rank.between(below + 1, below + size)))
             .drop("_band")
         )
-
-    ranges = materialize(tally.groupBy(*keys).agg(*extent).withColumns({"n_values": size, "_below": F.lit(0)}))
-    while ranges.agg(F.bool_or("_is_crowded")).first()[0]:
-        ranges = materialize(narrowed(ranges))
-
-    up_to_value = Window.partitionBy(*keys, below).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    reached = F.col("_reached")
-    return (
-        values_in(ranges)
-        .repartition(*keys)
-        .withColumn("_reached", below + F.sum("count").over(up_to_value))
-        .groupBy(*keys, "n_values")
-        .agg(*(F.min(F.when(reached >= rank, F.col(value))).alias(name) for name, rank in wanted.items()))
-    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.scaling.limits import ROWS_PER_GROUP, SALTS
+from roadflow.session import task_count
 
 # Any key that isn't among this many largest holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -16,15 +17,20 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the largest keys that have more than ``ROWS_PER_GROUP`` rows."""
-    large = rows.groupBy(key_hash(keys)).count().where(F.col("count") > ROWS_PER_GROUP.of(rows))
-    return [hashed for hashed, _ in large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+def may_be_hot(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A filter that keeps every key with more than ``ROWS_PER_GROUP`` rows, or None if there is no such key.
+
+    It keeps only those, unless they are too many to list.
+    """
+    hot = _hot_keys(rows, keys)
+    if not hot:
+        return None
+    return key_hash(keys).isin(hot) if len(hot) < MAX_HOT_KEYS else F.lit(True)
 
 
-def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Whether a key is hot in ``rows``. A stream can't be counted beforehand, so there any key may be."""
-    return F.lit(True) if rows.isStreaming else key_hash(keys).isin(hot_keys(rows, keys))
+def needs_salt(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a key is among the hottest in ``rows``. A stream can't be counted beforehand, so there any key may be."""
+    return F.lit(True) if rows.isStreaming else key_hash(keys).isin(_hot_keys(rows, keys))
 
 
 def with_salt(rows: DataFrame, is_hot: Column) -> DataFrame:
@@ -39,3 +45,20 @@ def with_every_salt(rows: DataFrame, is_hot: Column) -> DataFrame:
     """Repeat each row for every ``_salt`` that ``with_salt`` can give its key."""
     last_salt = F.when(is_hot, SALTS.of(rows) - 1).otherwise(0)
     return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+
+
+def spread_folders(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows out to writing tasks so that a small folder gets one file and a large one many.
+
+    Rebalancing alone goes by compressed size. That would leave a large folder of repetitive text to one task, and
+    also a great many small ones, whose cost lies in creating their files.
+    """
+    is_hot = may_be_hot(rows, keys)
+    if is_hot is None:
+        return rows.repartition(task_count(rows.sparkSession), *keys)
+    return with_salt(rows, is_hot).hint("rebalance", *keys, "_salt").drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    large = rows.groupBy(key_hash(keys)).count().where(F.col("count") > ROWS_PER_GROUP.of(rows))
+    return [hashed for hashed, _ in large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.instants import slot_number, whole_seconds
 from roadflow.scaling.limits import ROWS_PER_GROUP
-from roadflow.scaling.salting import MAX_HOT_KEYS, hot_keys, key_hash
+from roadflow.scaling.salting import MAX_HOT_KEYS, key_hash, may_be_hot
 
 # From a day down to a second, which has room for only a million different instants.
 _WIDTHS = (86400, 21600, 3600, 600, 300, 60, 30, 10, 5, 1)
@@ -37,13 +37,12 @@ class Timeline:
         A quick count of the keys alone comes first, so that times are read only for keys that could fill a slice.
         If there are too many to list, the unlisted ones all get the width of the slowest that is listed.
         """
-        hot = hot_keys(rows, keys)
-        if not hot:
+        is_hot = may_be_hot(rows, keys)
+        if is_hot is None:
             return cls(keys, time)
-        if len(hot) < MAX_HOT_KEYS:
-            rows = rows.where(key_hash(keys).isin(hot))
         paces = (
-            rows.groupBy(key_hash(keys).alias("key"), slot_number(time, _PACE_PERIOD))
+            rows.where(is_hot)
+            .groupBy(key_hash(keys).alias("key"), slot_number(time, _PACE_PERIOD))
             .count()
             .groupBy("key")
             .agg((F.max("count") / whole_seconds(_PACE_PERIOD)).alias("rows_per_second"))

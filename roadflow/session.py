@@ -71,6 +71,11 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks for a stage that should use every core, however few bytes it has."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def new_workspace(spark: SparkSession, label: str) -> str:
     """The path of a fresh folder in the shared folder."""
     return f"{shared_folder(spark)}/roadflow-{label}-{uuid.uuid4().hex}"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.operators.events import decode_events, lake_readings
-from roadflow.scaling.salting import is_hot_key, with_salt
+from roadflow.scaling.salting import spread_folders
 from roadflow.schemas import LAKE_LINE, READING
 from roadflow.session import empty_frame
 from roadflow.sources import files
@@ -35,9 +35,7 @@ def sink_raw_lake(keyed: DataFrame, path: str, load: str) -> None:
         return
     zone = folder_name(F.col("zone"), ascii_only=files.is_ascii_only(spark, path))
     lines = keyed.select("date", zone.alias("zone"), F.lit(load).alias("load"), "value")
-    # Rebalancing splits a folder by its compressed size, which understates text that repeats itself. Hence the salt.
-    salted = with_salt(lines, is_hot_key(lines, ["date", "zone"]))
-    spread = salted.hint("rebalance", "date", "zone", "_salt").drop("_salt")
+    spread = spread_folders(lines, ["date", "zone"])
     files.replacing_folders(spread.write.partitionBy("date", "zone", "load")).text(path)
     files.write_note(spark, receipt)
     log.info("Landed load %s in %s.", load, path)

@@ -13,7 +13,7 @@ from roadflow.scaling import sequences
 from roadflow.scaling.joins import Lookup
 from roadflow.scaling.limits import BROADCAST_BYTES, ROWS_PER_GROUP
 from roadflow.scaling.ranks import number_rows, rank_of_percent, values_at_ranks
-from roadflow.scaling.salting import MAX_HOT_KEYS, is_hot_key, with_salt
+from roadflow.scaling.salting import MAX_HOT_KEYS, needs_salt, with_salt
 from roadflow.scaling.spans import chain_spans, to_spans
 from roadflow.scaling.timeline import Timeline
 from tests.support import assert_rows, at, frame, physical_plan, rows_of, settings
@@ -129,7 +129,7 @@ def test_no_slice_outgrows_the_limit(spark, hot_keys):
 def test_only_hot_keys_are_salted(spark):
     rows = spark.range(1000, numPartitions=4).selectExpr("if(id % 3 = 0, 'hot', string(id % 50)) AS folder")
     with settings(spark, {ROWS_PER_GROUP.setting: 100}):
-        salted = with_salt(rows, is_hot_key(rows, ["folder"]))
+        salted = with_salt(rows, needs_salt(rows, ["folder"]))
     assert_rows(salted.where("_salt > 0").distinct(), [("hot", salt) for salt in (1, 2, 3)])
 
 
