@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.instants import micros, micros_between, utc_day, written_date
 from roadflow.functions.json_text import explode_field_types, is_blank, with_json_fields
 from roadflow.operators.events import timed_messages
-from roadflow.scaling.joins import join_null_safe
+from roadflow.scaling.joins import Lookup, join_null_safe
 from roadflow.scaling.ranks import rank_of_percent, values_at_ranks
 from roadflow.schemas import LAKE_FOLDER, READING
 from roadflow.session import materialize, stack
@@ -25,6 +25,29 @@ def lake_inventory(lines: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_lake_files(lines: DataFrame) -> DataFrame:
+    """Files whose lines repeat an earlier file of their folder, as a retried flush leaves them, with that original.
+
+    Files are compared by length and by a 64-bit fingerprint of their numbered lines, so no text is shuffled.
+    """
+    content = [*LAKE_FOLDER, "n_lines", "fingerprint"]
+    lake_files = materialize(
+        lines.groupBy(*LAKE_FOLDER, "file_name").agg(
+            F.count("*").alias("n_lines"),
+            F.bit_xor(F.xxhash64("line_no", "line")).alias("fingerprint"),
+            F.min("landed_at").alias("landed_at"),
+        )
+    )
+    first_landed = F.min_by("file_name", F.struct("landed_at", "file_name"))
+    originals = lake_files.groupBy(*content).agg(first_landed.alias("original_file"), F.count("*").alias("n_files"))
+    return (
+        Lookup(originals.where("n_files > 1"), content)
+        .attach_to(lake_files)
+        .where(F.col("file_name") != F.col("original_file"))
+        .select(*LAKE_FOLDER, "file_name", "original_file", "n_lines")
+    )
+
+
 def topic_lake_reconciliation(messages: DataFrame, lines: DataFrame) -> DataFrame:
     """Per sensor and written date, the copies on the topic and in the lake, and how they fail to match.
 

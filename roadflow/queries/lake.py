@@ -43,6 +43,11 @@ def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_audit.lake_inventory(read_export(spark, data_dir, "lake_lines"))
 
 
+def duplicate_lake_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lake files that were written twice, and so count twice in every statistic."""
+    return ingest_audit.duplicate_lake_files(read_export(spark, data_dir, "lake_lines"))
+
+
 def empty_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that says whether the batch job would skip the lake as empty, and how many readings it holds."""
     readings = lake_readings(read_export(spark, data_dir, "lake_lines"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import sensors
+from roadflow.operators import places, sensors
 from roadflow.operators.events import decode_events
 from roadflow.plans.analytics_tables import write_clean_readings, write_sensor_register
 from roadflow.plans.serving_tables import SensorState
@@ -43,6 +43,16 @@ def sensor_assignment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_sensor_register(readings, new_workspace(spark, "register"))
 
 
+def place_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of zones, road types and roads that split one place into several in the statistics."""
+    return places.place_spelling_variants(read_export(spark, data_dir, "sensor_readings"))
+
+
+def fill_missing_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where readings without a full place were taken, going by their sensor's last full one."""
+    return places.fill_missing_places(read_export(spark, data_dir, "sensor_readings"))
+
+
 def sensor_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's latest reading: stored from the archive, then merged with the topic's messages."""
     state = SensorState(spark, new_workspace(spark, "sensor-state"))

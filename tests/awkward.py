@@ -129,7 +129,8 @@ def _lake_lines(rng: random.Random) -> list[dict]:
         for line_no in range(1, rng.randrange(2, 30)):
             line = _payload(rng, _instant(rng, ["2024-01-26T20:00", landed.isoformat()], hours=8), [None])
             rows.append(file | {"line_no": 100 * number + line_no, "line": line})
-    return rows
+    retried = [row | {"file_name": "retried.json"} for row in rows if row["line_no"] // 100 == 3]
+    return rows + retried + [row | {"file_name": "cut-short.json"} for row in retried[:-1]]
 
 
 def _history(rng: random.Random) -> list[dict]:

@@ -11,6 +11,7 @@ ADAPTIVE = [
     "clipped_speed_baseline",
     "congestion_episodes",
     "congestion_increments",
+    "fill_missing_places",
     "ingest_lag_report",
     "occupancy_anomalies",
     "road_speed_reliability",
