@@ -16,7 +16,7 @@ from roadflow.operators.events import timed_readings
 from roadflow.scaling.sequences import join_as_of, with_previous
 from roadflow.scaling.timeline import Timeline
 from roadflow.schemas import HISTORY_KEYS, ROAD
-from roadflow.session import stack
+from roadflow.session import materialize, stack
 
 RUN_INTERVAL = timedelta(minutes=5)
 
@@ -38,7 +38,7 @@ def history_run_audit(tables: Mapping[str, DataFrame], interval: timedelta = RUN
         tables[name].select(F.lit(name).alias("table"), "processing_time", *HISTORY_KEYS[name])
         for name in run_counts
     )
-    slots = (
+    slots = materialize(
         keys.groupBy(*keys.columns)
         .count()
         .groupBy("table", "processing_time")

@@ -1,5 +1,6 @@
 """Parquet tables and small marker files on any file system that the cluster is configured for."""
 
+import secrets
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -119,6 +120,14 @@ def replacing_folders(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """The writer, set to append.
+
+    It gets a pending folder of its own. In the shared default one it would also commit what a killed job left.
+    """
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+
+
 def append_load(rows: DataFrame, path: str, load: str) -> None:
     """Add rows to a Parquet table in a folder ``load=<load>``. Repeating a load replaces its own rows."""
     replacing_folders(rows.withColumn("load", F.lit(load)).write.partitionBy("load")).parquet(path)

@@ -73,7 +73,7 @@ class ParquetHistory(History):
 
     def append(self, rows: DataFrame, table: str) -> None:
         dated = rows.select(*HISTORY_SCHEMAS[table], utc_day("processing_time").alias("run_day"))
-        files.by_folder(dated, ["run_day"]).mode("append").parquet(f"{self.root}/{table}")
+        files.appending(files.by_folder(dated, ["run_day"])).parquet(f"{self.root}/{table}")
 
     def _scan(self, spark: SparkSession, table: str, period: Period | None) -> DataFrame:
         rows = files.read_table(spark, f"{self.root}/{table}", {**HISTORY_SCHEMAS[table], "run_day": "date"})

@@ -88,7 +88,7 @@ class DropFolder:
         return self._as_messages(spark.read.text(self.path))
 
     def publish(self, messages: DataFrame) -> None:
-        messages.select("value").write.mode("append").text(self.path)
+        files.appending(messages.select("value").write).text(self.path)
 
     @staticmethod
     def _as_messages(lines: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ class MessageLog:
         return spark.read.schema(ddl(MESSAGE)).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        messages.select(*MESSAGE).write.mode("append").parquet(self.path)
+        files.appending(messages.select(*MESSAGE).write).parquet(self.path)
 
 
 def open_topic(address: str, starting: str = "earliest", batch_size: int | None = None) -> Topic:

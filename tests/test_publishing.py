@@ -138,6 +138,13 @@ def test_a_half_written_run_is_completed(spark, history):
     assert_rows(history.read(spark, "zone_metrics"), run)
 
 
+def test_files_that_a_killed_append_never_committed_stay_out(spark, tmp_path):
+    history, run = ParquetHistory(str(tmp_path)), frame(spark, stamped("zone_stats", FIRST_RUN), ZONE_METRICS)
+    run.write.parquet(f"{tmp_path}/zone_metrics/_temporary/0/task_1/run_day=2024-01-03")
+    history.append_missing(run, "zone_metrics")
+    assert_rows(history.read(spark, "zone_metrics"), run)
+
+
 def test_a_period_is_filtered_by_the_store(spark, history):
     assert history.read(spark, "zone_metrics").isEmpty()
     history.append(frame(spark, stamped("zone_stats", FIRST_RUN), ZONE_METRICS), "zone_metrics")
