@@ -138,7 +138,7 @@ def run_compact(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def run_repair_lake(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Land the readings that are still on the topic but never reached the lake."""
+    """Land readings that never reached the lake. The ingest must have caught up to --until."""
     lake = _deployment(args).lake
     ingested = _open_topic(args).read(spark).where(F.col("broker_time") < args.until)
     return lake_upkeep.repair_lake(ingested, read_lake_lines(spark, lake), lake)

@@ -50,6 +50,11 @@ def is_congested(threshold: float = CONGESTION_THRESHOLD) -> Column:
     return (occupancy > threshold) & (occupancy < math.inf)
 
 
+def sum_where(test: Column, amount: Column) -> Column:
+    """An aggregate that sums the amount over the rows that pass the test, and is 0 if none does."""
+    return F.sum(F.when(test, amount).otherwise(0))
+
+
 def totals_of_readings(threshold: float = CONGESTION_THRESHOLD) -> list[Column]:
     """Aggregates that reduce readings to the columns of ``TOTALS``."""
     values = {

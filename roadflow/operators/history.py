@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.instants import DAY, HOUR, floor_to, micros, micros_between, utc_day
-from roadflow.functions.measures import finite
+from roadflow.functions.measures import finite, sum_where
 from roadflow.operators.events import timed_readings
 from roadflow.scaling.sequences import join_as_of, with_previous
 from roadflow.scaling.timeline import Timeline
@@ -105,7 +105,10 @@ def road_speed_trend(road_metrics: DataFrame) -> DataFrame:
 
 
 def speed_vs_published(readings: DataFrame, road_metrics: DataFrame) -> DataFrame:
-    """Per road and day, how measured speeds compare with the mean that was on the dashboard at each moment."""
+    """Per road and day, how measured speeds compare with the mean that was on the dashboard at each moment.
+
+    ``n_matched`` counts the readings taken once the road had a published speed, and ``n_slower`` those below it.
+    """
     speed, published, copies = F.col("average_speed"), F.col("published_speed"), F.col("count")
     timed = timed_readings(readings)
     measured = (
@@ -117,7 +120,7 @@ def speed_vs_published(readings: DataFrame, road_metrics: DataFrame) -> DataFram
     )
     instants = timed.select(*ROAD, "event_ts").union(road_metrics.select(*ROAD, "processing_time"))
     changes = _published_speeds(road_metrics).withColumnRenamed("processing_time", "event_ts")
-    n_matched = F.sum(F.when(published.isNotNull(), copies).otherwise(0))
+    n_matched = sum_where(published.isNotNull(), copies)
     return (
         join_as_of(measured, changes, Timeline.fit(instants, ROAD, "event_ts"), "published_speed")
         .groupBy(*ROAD, utc_day("event_ts").alias("event_day"))
@@ -125,7 +128,7 @@ def speed_vs_published(readings: DataFrame, road_metrics: DataFrame) -> DataFram
             F.sum(copies).alias("n_readings"),
             (F.sum(speed * copies) / F.sum(copies)).alias("avg_speed"),
             n_matched.alias("n_matched"),
-            F.sum(F.when(speed < published, copies).otherwise(0)).alias("n_slower"),
+            sum_where(speed < published, copies).alias("n_slower"),
             F.try_divide(F.sum(published * copies), n_matched).alias("avg_published_speed"),
         )
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.instants import micros, micros_between, utc_day, written_date
 from roadflow.functions.json_text import explode_field_types, is_blank, with_json_fields
+from roadflow.functions.measures import sum_where
 from roadflow.operators.events import timed_messages
 from roadflow.scaling.joins import Lookup, join_null_safe
 from roadflow.scaling.ranks import rank_of_percent, values_at_ranks
@@ -63,9 +64,9 @@ def topic_lake_reconciliation(messages: DataFrame, lines: DataFrame) -> DataFram
         .agg(
             F.sum(sent).alias("n_topic"),
             F.sum(landed).alias("n_lake"),
-            _sum_where(sent > landed, sent - landed).alias("n_missing"),
-            _sum_where((sent > 0) & (landed > sent), landed - sent).alias("n_surplus"),
-            _sum_where(sent == 0, landed).alias("n_lake_only"),
+            sum_where(sent > landed, sent - landed).alias("n_missing"),
+            sum_where((sent > 0) & (landed > sent), landed - sent).alias("n_surplus"),
+            sum_where(sent == 0, landed).alias("n_lake_only"),
         )
     )
 
@@ -111,7 +112,7 @@ def ingest_lag_report(messages: DataFrame, late: timedelta = timedelta(minutes=1
     )
     ranks = {"median_lag": rank_of_percent(50), "p95_lag": rank_of_percent(95), "max_lag": rank_of_percent(100)}
     untimely = tally.groupBy(*keys).agg(
-        _sum_where(lag > micros(late), count).alias("n_late"), _sum_where(lag < 0, count).alias("n_early")
+        sum_where(lag > micros(late), count).alias("n_late"), sum_where(lag < 0, count).alias("n_early")
     )
     return join_null_safe(values_at_ranks(tally, keys, "lag", ranks), untimely, keys).select(
         *keys,
@@ -126,7 +127,3 @@ def _by_reading(messages: DataFrame, lines: DataFrame) -> GroupedData:
     sent = messages.select("message_id", "value", F.lit(True).alias("on_topic"))
     landed = lines.select(F.col("line").alias("value"), F.lit(False).alias("on_topic"))
     return timed_messages(stack([sent, landed])).groupBy("sensor_id", "event_time")
-
-
-def _sum_where(test: Column, amount: Column) -> Column:
-    return F.sum(F.when(test, amount).otherwise(0))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.instants import HOUR, micros, micros_between, slot_number
-from roadflow.functions.measures import MAX_OCCUPANCY, MAX_SPEED
+from roadflow.functions.measures import MAX_OCCUPANCY, MAX_SPEED, sum_where
 from roadflow.operators.events import time_fault, timed_readings, with_event_ts, with_finite_measures
 from roadflow.scaling.joins import Lookup
 from roadflow.scaling.ranks import number_rows, rank_of_percent, values_at_ranks
@@ -67,14 +67,16 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 
 
 def reading_quality_report(readings: DataFrame) -> DataFrame:
-    """Per sensor: rows, exact repeats, rows under each kind of fault, and the share without a fault."""
+    """Per sensor: rows, exact repeats, rows under each kind of fault, and the share without a fault.
+
+    The faults are an invalid time, a missing or empty part of the place, a missing measure, and a measure that is
+    negative or impossibly high. A row can have several.
+    """
 
     def any_of(tests: list[Column]) -> Column:
         return F.coalesce(reduce(or_, tests), F.lit(False))
 
-    def rows_where(test: Column) -> Column:
-        return F.sum(F.when(test, F.col("count")).otherwise(0))
-
+    copies = F.col("count")
     too_high = [F.col("occupancy_rate") > MAX_OCCUPANCY, F.col("average_speed") > MAX_SPEED]
     faults = {
         "n_bad_time": F.col("event_ts").isNull(),
@@ -87,10 +89,10 @@ def reading_quality_report(readings: DataFrame) -> DataFrame:
         with_event_ts(distinct_rows)
         .groupBy("sensor_id")
         .agg(
-            F.sum("count").alias("n_rows"),
-            (F.sum("count") - F.count("*")).alias("n_repeats"),
-            *(rows_where(test).alias(name) for name, test in faults.items()),
-            (rows_where(~any_of(list(faults.values()))) / F.sum("count")).alias("clean_share"),
+            F.sum(copies).alias("n_rows"),
+            (F.sum(copies) - F.count("*")).alias("n_repeats"),
+            *(sum_where(test, copies).alias(name) for name, test in faults.items()),
+            (sum_where(~any_of(list(faults.values())), copies) / F.sum(copies)).alias("clean_share"),
         )
     )
 
@@ -113,7 +115,7 @@ def sensor_outages(readings: DataFrame, outage: timedelta = timedelta(minutes=30
         F.min("earliest").alias("first_seen"),
         F.max("latest").alias("last_seen"),
         F.max(gap).alias("longest"),
-        F.sum(F.when(is_outage, count).otherwise(0)).alias("n_outages"),
+        sum_where(is_outage, count).alias("n_outages"),
         (F.sum(F.when(is_outage, 0).otherwise(gap * count)) / F.sum(gap * count)).alias("availability"),
     )
     medians = values_at_ranks(tally.where(gap.isNotNull()), ["sensor_id"], "gap", {"median": rank_of_percent(50)})
@@ -129,7 +131,11 @@ def sensor_outages(readings: DataFrame, outage: timedelta = timedelta(minutes=30
 
 
 def stuck_sensors(readings: DataFrame, min_points: int = 6) -> DataFrame:
-    """Spells in which a sensor reported the same three measures at least ``min_points`` times in a row."""
+    """Spells in which a sensor reported the same three measures at least ``min_points`` times in a row.
+
+    A frozen detector keeps reporting, so it shows in no outage report and quietly distorts the means. Resends of
+    one reading count once.
+    """
     timed = timed_readings(readings)
     points = timed.select(*_INSTANT, *MEASURES).dropna().distinct()
     spells = find_runs(points, sensor_timeline(timed), same=MEASURES, keep=F.col("n_points") >= min_points)

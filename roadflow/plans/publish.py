@@ -45,16 +45,21 @@ def publish_totals(totals: DataFrame, deployment: Deployment, at: datetime, *, m
 
     With ``may_be_replay`` the history only gains the rows that an earlier attempt under this stamp left out.
     """
-    history = deployment.history
+    spark, history = totals.sparkSession, deployment.history
     append = partial(history.append_missing, period=(at, at)) if may_be_replay else history.append
-    writes = []
-    for name, rows in snapshots_from_totals(totals).items():
-        stamped = stamp_processing_time(rows, at)
-        writes.append(partial(sink_json_snapshot, stamped, deployment.processed, name))
-        writes.append(partial(append, stamped, HISTORY_TABLE_OF[name]))
+
+    def write_copies(name: str, rows: DataFrame) -> None:
+        # Computed once, because sums taken in another order could make the copies differ in their last digit.
+        snapshot = materialize(stamp_processing_time(rows, at))
+        writes = [
+            partial(sink_json_snapshot, snapshot, deployment.processed, name),
+            partial(append, snapshot, HISTORY_TABLE_OF[name]),
+        ]
         if name in ANALYTICS_SNAPSHOTS:
-            writes.append(partial(sink_parquet_snapshot, stamped, deployment.analytics, name))
-    concurrently(totals.sparkSession, writes)
+            writes.append(partial(sink_parquet_snapshot, snapshot, deployment.analytics, name))
+        concurrently(spark, writes)
+
+    concurrently(spark, (partial(write_copies, *snapshot) for snapshot in snapshots_from_totals(totals).items()))
     log.info("Published the run of %s.", at)
 
 

@@ -82,7 +82,7 @@ def incremental_publish_metrics(
     return _stacked_history(spark, deployment.history)
 
 
-def batch_pipeline(spark: SparkSession, data_dir: str, *, at: datetime = _RUN_AT) -> DataFrame:
+def batch_run_summary(spark: SparkSession, data_dir: str, *, at: datetime = _RUN_AT) -> DataFrame:
     """The summary of a new installation's first run: readings found, and rows stored per history table."""
     return publish.scheduled_run(spark, _restored_deployment(spark, data_dir), at)
 
