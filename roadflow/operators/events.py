@@ -1,5 +1,7 @@
 """Between messages and readings: decoding, validation, encoding and the keys that route a reading."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def with_event_ts(readings: DataFrame) -> DataFrame:
     return with_columns_once(readings, {"event_ts": parse_instant(F.col("event_time"))})
 
 
+def keys_and_instants(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Just the keys and ``event_ts``. Unlike with ``with_event_ts``, a job that uses only the keys parses no time."""
+    return readings.select(*keys, parse_instant(F.col("event_time")).alias("event_ts"))
+
+
 def time_fault() -> Column:
     """Why a reading has no ``event_ts``, or null if it has one."""
     return F.when(F.col("event_time").isNull(), "no_event_time").when(F.col("event_ts").isNull(), "bad_event_time")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.instants import DAY, HOUR, floor_to, micros, micros_between, utc_day
 from roadflow.functions.measures import finite, sum_where
-from roadflow.operators.events import timed_readings
+from roadflow.operators.events import keys_and_instants, timed_readings
 from roadflow.scaling.sequences import join_as_of, with_previous
 from roadflow.scaling.timeline import Timeline
 from roadflow.schemas import HISTORY_KEYS, ROAD
@@ -110,15 +110,15 @@ def speed_vs_published(readings: DataFrame, road_metrics: DataFrame) -> DataFram
     ``n_matched`` counts the readings taken once the road had a published speed, and ``n_slower`` those below it.
     """
     speed, published, copies = F.col("average_speed"), F.col("published_speed"), F.col("count")
-    timed = timed_readings(readings)
     measured = (
-        timed.dropna(subset=[*ROAD, "average_speed"])
+        timed_readings(readings)
+        .dropna(subset=[*ROAD, "average_speed"])
         .groupBy(*ROAD, "event_ts", "average_speed")
         .count()
         # Always true, but it keeps the count in both of the join's passes, which can then share one shuffle.
         .where(copies > 0)
     )
-    instants = timed.select(*ROAD, "event_ts").union(road_metrics.select(*ROAD, "processing_time"))
+    instants = keys_and_instants(readings, ROAD).union(road_metrics.select(*ROAD, "processing_time"))
     changes = _published_speeds(road_metrics).withColumnRenamed("processing_time", "event_ts")
     n_matched = sum_where(published.isNotNull(), copies)
     return (

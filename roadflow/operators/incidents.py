@@ -17,16 +17,16 @@ def congestion_episodes(
     readings: DataFrame, threshold: float = CONGESTION_THRESHOLD, max_gap: timedelta = timedelta(minutes=15)
 ) -> DataFrame:
     """Each sensor's unbroken spells of congestion. A free-flowing instant or a long pause ends a spell."""
-    timed = timed_readings(readings)
     points = (
-        timed.dropna(subset=["sensor_id", "occupancy_rate"])
+        timed_readings(readings)
+        .dropna(subset=["sensor_id", "occupancy_rate"])
         .groupBy("sensor_id", "event_ts")
         .agg(F.max("occupancy_rate").alias("peak_occupancy"))
         .withColumn("is_congested", F.col("peak_occupancy") > threshold)
     )
     episodes = find_runs(
         points,
-        sensor_timeline(timed),
+        sensor_timeline(readings),
         same=["is_congested"],
         max_gap=max_gap,
         peaks=["peak_occupancy"],
@@ -71,14 +71,14 @@ def sudden_speed_drops(
     readings: DataFrame, span: timedelta = timedelta(minutes=30), min_recent: int = 2
 ) -> DataFrame:
     """Instants at which a sensor's speed is below half its mean over the ``span`` before."""
-    timed = timed_readings(readings)
     points = (
-        timed.where(F.col("sensor_id").isNotNull() & (F.col("average_speed") >= 0))
+        timed_readings(readings)
+        .where(F.col("sensor_id").isNotNull() & (F.col("average_speed") >= 0))
         .groupBy("sensor_id", "event_ts")
         .agg(F.min("average_speed").alias("speed"))
     )
     return (
-        with_trailing_mean(points, sensor_timeline(timed), "speed", span)
+        with_trailing_mean(points, sensor_timeline(readings), "speed", span)
         .withColumnsRenamed({"trailing_mean": "recent_speed", "trailing_count": "n_recent"})
         .where((F.col("n_recent") >= min_recent) & is_clearly_below(F.col("speed") * 2, F.col("recent_speed")))
         .select(*points.columns, "recent_speed", "n_recent")

@@ -52,7 +52,7 @@ def fill_missing_places(readings: DataFrame) -> DataFrame:
     )
     agreements = F.array(*(F.col(name).isNull() | (F.col(name) == F.col("known")[name]) for name in PLACE))
     return (
-        join_as_of(incomplete, complete, sensor_timeline(timed), "known")
+        join_as_of(incomplete, complete, sensor_timeline(readings), "known")
         .where(F.col("known").isNotNull() & F.array_min(agreements))
         .groupBy("sensor_id", "event_ts", "known")
         .agg(F.sum("count").alias("n_readings"))

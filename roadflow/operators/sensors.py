@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.instants import HOUR, micros, micros_between, slot_number
 from roadflow.functions.measures import MAX_OCCUPANCY, MAX_SPEED, sum_where
-from roadflow.operators.events import time_fault, timed_readings, with_event_ts, with_finite_measures
+from roadflow.operators.events import keys_and_instants, time_fault, timed_readings, with_event_ts, with_finite_measures
 from roadflow.scaling.joins import Lookup
 from roadflow.scaling.ranks import number_rows, rank_of_percent, values_at_ranks
 from roadflow.scaling.sequences import find_runs, with_previous
@@ -21,9 +21,9 @@ from roadflow.session import materialize
 _INSTANT = ["event_ts", "sensor_id"]
 
 
-def sensor_timeline(timed: DataFrame) -> Timeline:
-    """Slices for going through each sensor's timed readings in order."""
-    return Timeline.fit(timed, ["sensor_id"], "event_ts")
+def sensor_timeline(readings: DataFrame) -> Timeline:
+    """Slices for going through each sensor's readings in order of ``event_ts``."""
+    return Timeline.fit(keys_and_instants(readings, ["sensor_id"]), ["sensor_id"], "event_ts")
 
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:
@@ -102,18 +102,19 @@ def sensor_outages(readings: DataFrame, outage: timedelta = timedelta(minutes=30
 
     Availability is the share of the time between its first and last reading that lies outside outages.
     """
-    timed = timed_readings(readings)
-    instants = timed.select(*_INSTANT).dropna().distinct()
+    instants = timed_readings(readings).select(*_INSTANT).dropna().distinct()
     gap, count = F.col("gap"), F.col("count")
+    # A struct makes Spark aggregate by sorting. A hash table could take the memory that the window before it needs.
+    instant = F.struct("event_ts")
     tally = materialize(
-        with_previous(instants, sensor_timeline(timed), "event_ts")
-        .groupBy("sensor_id", micros_between("previous", "event_ts").alias("gap"))
-        .agg(F.count("*").alias("count"), F.min("event_ts").alias("earliest"), F.max("event_ts").alias("latest"))
+        with_previous(instants, sensor_timeline(readings), "event_ts")
+        .groupBy(micros_between("previous", "event_ts").alias("gap"), "sensor_id")
+        .agg(F.count("*").alias("count"), F.min(instant).event_ts.alias("first"), F.max("event_ts").alias("last"))
     )
     is_outage = gap > micros(outage)
     sensors = tally.groupBy("sensor_id").agg(
-        F.min("earliest").alias("first_seen"),
-        F.max("latest").alias("last_seen"),
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
         F.max(gap).alias("longest"),
         sum_where(is_outage, count).alias("n_outages"),
         (F.sum(F.when(is_outage, 0).otherwise(gap * count)) / F.sum(gap * count)).alias("availability"),
@@ -136,9 +137,8 @@ def stuck_sensors(readings: DataFrame, min_points: int = 6) -> DataFrame:
     A frozen detector keeps reporting, so it shows in no outage report and quietly distorts the means. Resends of
     one reading count once.
     """
-    timed = timed_readings(readings)
-    points = timed.select(*_INSTANT, *MEASURES).dropna().distinct()
-    spells = find_runs(points, sensor_timeline(timed), same=MEASURES, keep=F.col("n_points") >= min_points)
+    points = timed_readings(readings).select(*_INSTANT, *MEASURES).dropna().distinct()
+    spells = find_runs(points, sensor_timeline(readings), same=MEASURES, keep=F.col("n_points") >= min_points)
     return spells.select("sensor_id", "started_at", "ended_at", "n_points", *MEASURES)
 
 
@@ -176,14 +176,14 @@ def sensor_assignment_history(readings: DataFrame) -> DataFrame:
 
     A version is valid until the next one starts. Of several places at one instant the least counts.
     """
-    timed = timed_readings(readings)
     points = (
-        timed.dropna(subset=["sensor_id", *PLACE])
+        timed_readings(readings)
+        .dropna(subset=["sensor_id", *PLACE])
         .groupBy(*_INSTANT)
         .agg(F.min(F.struct(*PLACE)).alias("place"))
         .select("sensor_id", "event_ts", "place.*")
     )
-    stays = find_runs(points, sensor_timeline(timed), same=PLACE)
+    stays = find_runs(points, sensor_timeline(readings), same=PLACE)
     versions = number_rows(stays.drop("ended_at"), ["sensor_id"], ["started_at"], "version_no")
     successors = versions.select(
         "sensor_id", (F.col("version_no") - 1).alias("version_no"), F.col("started_at").alias("valid_to")

@@ -26,10 +26,10 @@ def with_previous(points: DataFrame, timeline: Timeline, value: str) -> DataFram
 
     ``points`` has one row per key and time, and ``value`` is never null.
     """
-    in_order = _within(*timeline.keys, "_slice").orderBy(timeline.time)
+    opened = _with_openings(points.withColumn("_value", F.col(value)), timeline, "_value")
+    opened, in_slice = _grouped(opened, *timeline.keys, "_slice")
     return (
-        _with_openings(points.withColumn("_value", F.col(value)), timeline, "_value")
-        .withColumn("previous", F.lag("_value").over(in_order))
+        opened.withColumn("previous", F.lag("_value").over(in_slice.orderBy(timeline.time)))
         .where(F.col(timeline.time).isNotNull())
         .select(*points.columns, "previous")
     )
@@ -41,10 +41,10 @@ def join_as_of(rows: DataFrame, changes: DataFrame, timeline: Timeline, value: s
     ``changes`` has the keys, the time and a non-null ``value``, in one row per key and time. Rows and changes are
     sorted together, so no row is paired with more than one change.
     """
-    in_order = _within(*timeline.keys, "_slice").orderBy(timeline.time, F.asc_nulls_last(value))
+    opened, in_slice = _grouped(_with_openings(stack([rows, changes]), timeline, value), *timeline.keys, "_slice")
+    so_far = in_slice.orderBy(timeline.time, F.asc_nulls_last(value)).rowsBetween(*_SO_FAR)
     return (
-        _with_openings(stack([rows, changes]), timeline, value)
-        .withColumn("_latest", F.last(value, ignorenulls=True).over(in_order.rowsBetween(*_SO_FAR)))
+        opened.withColumn("_latest", F.last(value, ignorenulls=True).over(so_far))
         .where(F.col(timeline.time).isNotNull() & F.col(value).isNull())
         .select(*rows.columns, F.col("_latest").alias(value))
     )
@@ -70,24 +70,13 @@ def find_runs(
     keep = F.lit(True) if keep is None else keep
 
     def join_neighbours(pieces: DataFrame, part: str, may_continue: Column) -> DataFrame:
-        in_order = _within(*keys, part).orderBy("started_at", *same)
+        pieces, in_part = _grouped(pieces, *keys, part)
+        in_order = in_part.orderBy("started_at", *same)
         values = F.struct(*same)
         continues = may_continue & (F.lag(values).over(in_order) == values)
         if max_gap is not None:
             continues &= micros_between(F.lag("ended_at").over(in_order), "started_at") <= micros(max_gap)
-        is_last = F.lead("started_at").over(in_order).isNull()
-        return (
-            pieces.repartition(*keys, part)
-            .withColumns({"_starts": F.when(continues, 0).otherwise(1), "_is_last": is_last})
-            .withColumn("_run", F.sum("_starts").over(in_order.rowsBetween(*_SO_FAR)))
-            .groupBy(*keys, part, "_run", *same)
-            .agg(
-                F.min("started_at").alias("started_at"),
-                F.max("ended_at").alias("ended_at"),
-                F.sum("n_points").alias("n_points"),
-                *(F.max(name).alias(name) for name in [*peaks, "_is_last"]),
-            )
-        )
+        return _fold_runs(pieces, in_order, continues, peaks)
 
     single_points = points.withColumns(
         {"_slice": timeline.slice_of(time), "started_at": time, "ended_at": time, "n_points": F.lit(1)}
@@ -99,7 +88,8 @@ def find_runs(
         .withColumn("_inside", F.when(~is_first & ~F.col("_is_last"), F.col("_slice")))
         .where(F.col("_inside").isNull() | keep)
     )
-    return join_neighbours(pieces, "_inside", is_first).where(keep).drop("_inside", "_run", "_is_last")
+    runs = join_neighbours(pieces, "_inside", is_first).where(keep)
+    return runs.select(*keys, *same, "started_at", "ended_at", "n_points", *peaks)
 
 
 def with_trailing_mean(points: DataFrame, timeline: Timeline, value: str, span: timedelta) -> DataFrame:
@@ -156,7 +146,8 @@ def with_earliest_other(points: DataFrame, timeline: Timeline, source: str, reac
     def as_marks(rows: DataFrame) -> DataFrame:
         return rows.select(*keys, F.col(time).alias("_at"), F.struct(time, source).alias("_mark"))
 
-    def sweep(rows: DataFrame, group: WindowSpec) -> DataFrame:
+    def sweep(rows: DataFrame, *columns: str) -> DataFrame:
+        rows, group = _grouped(rows, *columns)
         later = group.orderBy(F.desc("_at"), F.desc_nulls_last("_mark")).rowsBetween(*_BEFORE)
         change_of_source = F.when(first[source] != mark[source], first)
         return (
@@ -170,26 +161,53 @@ def with_earliest_other(points: DataFrame, timeline: Timeline, source: str, reac
     leading = (
         points.groupBy(*keys, source, timeline.slice_of(time).alias("_slice"))
         .agg(F.min(time).alias(time))
-        .withColumn("_place", F.row_number().over(_within(*keys, "_slice").orderBy(time, source)))
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(time, source)))
         .where(F.col("_place") <= 2)
     )
     marks_beyond = (
-        sweep(stack([as_marks(leading), slice_ends]), _within(*keys))
+        sweep(stack([as_marks(leading), slice_ends]), *keys)
         .select(*keys, "_slice", F.explode(F.array_compact(F.array(first, second))).alias("_mark"))
         .withColumn("_at", mark[time])
     )
     own_marks = as_marks(points).withColumn("_slice", timeline.slice_of("_at"))
     earliest = F.when(first[source] != F.col(source), first).otherwise(second)[time]
-    return sweep(stack([probes, own_marks, marks_beyond]), _within(*keys, "_slice")).select(
+    return sweep(stack([probes, own_marks, marks_beyond]), *keys, "_slice").select(
         *points.columns, F.when(earliest <= shifted(time, reach), earliest).alias("earliest_other")
     )
 
 
+def _fold_runs(pieces: DataFrame, in_order: WindowSpec, continues: Column, peaks: Sequence[str]) -> DataFrame:
+    """Each run's last piece, given the whole run's figures, its number ``_run`` and whether it ``_is_last``.
+
+    Running windows do this rather than a grouping, whose hash table could take the memory that windows need.
+    """
+    so_far, starts, n_points = in_order.rowsBetween(*_SO_FAR), F.col("_starts"), F.col("n_points")
+
+    def at_start(value: Column) -> Column:
+        return F.last(F.when(starts, value), ignorenulls=True).over(so_far)
+
+    marked = pieces.withColumns({"_starts": ~continues.eqNullSafe(True), "_points": F.sum(n_points).over(so_far)})
+    folded = marked.withColumns(
+        {
+            "_run": F.count_if(starts).over(so_far),
+            "_next_starts": F.lead(starts).over(in_order),
+            "_run_start": at_start(F.col("started_at")),
+            "n_points": F.col("_points") - at_start(F.col("_points") - n_points),
+        }
+    )
+    # Run numbers only rise, so the greatest pair so far lies in the current run.
+    return (
+        folded.withColumns({name: F.max(F.struct("_run", name)).over(so_far)[name] for name in peaks})
+        .withColumns({"started_at": F.col("_run_start"), "_is_last": F.col("_next_starts").isNull()})
+        .where(F.col("_is_last") | F.col("_next_starts"))
+    )
+
+
 def _with_openings(rows: DataFrame, timeline: Timeline, value: str) -> DataFrame:
     """Slice the rows and give each slice one more, without a time, that holds the key's last earlier value."""
     keys, time = timeline.keys, F.col(timeline.time)
     sliced = rows.withColumn("_slice", timeline.slice_of(time))
-    earlier_slices = _within(*keys).orderBy("_slice").rowsBetween(*_BEFORE)
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*_BEFORE)
     openings = (
         sliced.groupBy(*keys, "_slice")
         .agg(F.max_by(value, F.when(F.col(value).isNotNull(), time)).alias("_closing"))
@@ -201,8 +219,9 @@ def _with_openings(rows: DataFrame, timeline: Timeline, value: str) -> DataFrame
 def _sum_head_and_tail(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A slice's own rows, with ``_n`` and ``_total`` summed over earlier own rows and the rest of the tail."""
     is_own = F.col("_ahead") == 0
-    head = _within(*keys, "_slice").orderBy("_offset").rangeBetween(*_BEFORE)
-    tail = _within(*keys, "_slice").orderBy(F.desc("_offset")).rangeBetween(*_SO_FAR)
+    rows, in_slice = _grouped(rows, *keys, "_slice")
+    head = in_slice.orderBy("_offset").rangeBetween(*_BEFORE)
+    tail = in_slice.orderBy(F.desc("_offset")).rangeBetween(*_SO_FAR)
 
     def summed(name: str) -> Column:
         in_head = F.sum(F.when(is_own, F.col(name))).over(head)
@@ -212,9 +231,10 @@ def _sum_head_and_tail(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: summed(name) for name in ("_n", "_total")}).where(is_own)
 
 
-def _within(*columns: str) -> WindowSpec:
-    """A window partitioned by the columns.
+def _grouped(rows: DataFrame, *columns: str) -> tuple[DataFrame, WindowSpec]:
+    """A window partitioned by the columns, and the rows prepared for it.
 
-    Their hash leads because Spark sorts quickly only by the first eight bytes, which ids tend to share.
+    Their hash leads because Spark sorts quickly only by the first eight bytes, which ids tend to share. It is a
+    column of its own so that consecutive windows share one shuffle and one sort.
     """
-    return Window.partitionBy(F.xxhash64(*columns), *columns) if columns else Window.partitionBy()
+    return rows.withColumn("_group", F.xxhash64(*columns)), Window.partitionBy("_group", *columns)

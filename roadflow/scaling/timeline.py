@@ -43,7 +43,7 @@ class Timeline:
         paces = (
             rows.where(is_hot)
             .groupBy(key_hash(keys).alias("key"), slot_number(time, _PACE_PERIOD))
-            .count()
+            .agg(F.count(time).alias("count"))
             .groupBy("key")
             .agg((F.max("count") / whole_seconds(_PACE_PERIOD)).alias("rows_per_second"))
             .orderBy(F.desc("rows_per_second"))

@@ -41,6 +41,11 @@ def test_number_of_shuffles(spark, awkward_dir, name, shuffles):
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
 
 
+@pytest.mark.parametrize("name", ["congestion_episodes", "stuck_sensors", "sudden_speed_drops"])
+def test_chained_windows_share_their_sorts(spark, awkward_dir, name):
+    assert len(re.findall(r"^\(\d+\) Sort", physical_plan(QUERIES[name](spark, awkward_dir)), re.MULTILINE)) == 2
+
+
 def test_the_congestion_filter_and_its_columns_reach_the_scan(spark, awkward_dir):
     plan = physical_plan(publishing.congestion_stats(spark, awkward_dir))
     assert "GreaterThan(occupancy_rate,20.0)" in plan
