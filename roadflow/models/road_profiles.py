@@ -45,11 +45,12 @@ def cluster_roads(readings: DataFrame, path: str, k: int = 4, seed: int = 7) ->
     Returns each road's ``cluster_id`` and its Euclidean ``distance`` from its group's stored profile.
     """
     profiles = materialize(road_profiles(readings)).withColumn("features", array_to_vector("profile"))
-    # Spark's k-means fails unless there are at least two different points.
-    if not profiles.agg(F.min("profile") != F.max("profile")).first()[0]:
+    # Spark's k-means needs at least two groups, and fails if it has fewer different points than groups.
+    n_groups = profiles.select("profile").distinct().limit(k).count()
+    if n_groups < 2:
         assigned = materialize(profiles.withColumn("cluster_id", F.lit(0)))
     else:
-        k_means = KMeans(k=k, seed=seed, initSteps=k, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
+        k_means = KMeans(k=n_groups, seed=seed, initSteps=k, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
         assigned = k_means.fit(profiles).transform(profiles)
 
     mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(_HOURS)))

@@ -168,6 +168,18 @@ def test_equal_profiles_share_one_cluster(spark, tmp_path):
     assert_rows(cluster_roads(readings, str(tmp_path)), [("a", 1, 0, 0.0), ("b", 1, 0, 0.0)])
 
 
+@pytest.mark.parametrize("shapes", [2, 3, 4])
+def test_each_of_few_different_profiles_gets_its_own_cluster(spark, tmp_path, shapes):
+    readings = [
+        reading(time, road_id=f"{shape}{twin}", vehicle_count=count)
+        for shape in range(shapes)
+        for twin in "ab"
+        for time, count in (("07:00", 10), ("08:00", 10 * shape))
+    ]
+    result = cluster_roads(frame(spark, readings), str(tmp_path))
+    assert_rows(result.select("cluster_id", "distance"), [(cluster, 0.0) for cluster in range(shapes)] * 2)
+
+
 @pytest.mark.parametrize("limit", [2, 100_000], ids=["pass by pass", "within rows"])
 def test_clipping_stops_at_the_last_pass(spark, limit):
     roads = {"endless": [50.0, 51.0] * 20 + [10.0**power for power in range(3, 9)], "steady": [33.3] * 7}
