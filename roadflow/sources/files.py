@@ -61,10 +61,15 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 def write_note(spark: SparkSession, path: str, line: str = "") -> None:
     """Write one line of text as a file."""
+    write_bytes(spark, path, f"{line}\n".encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(f"{line}\n".encode())
+        stream.write(content)
     finally:
         stream.close()
 
