@@ -160,8 +160,9 @@ class CountShard:
         probabilities = counts / (root_total - 1)
         if deeper.any():
             nodes = states[deeper]
-            prior = tree.strengths[nodes] * self._left_out(numbers[deeper], tree.states[tree.parents[nodes]], root_total)
-            probabilities[deeper] = (counts[deeper] - 1 + prior) / (tree.totals[nodes] - 1 + tree.strengths[nodes])
+            by_parent = self._left_out(numbers[deeper], tree.states[tree.parents[nodes]], root_total)
+            strengths = tree.strengths[nodes]
+            probabilities[deeper] = (counts[deeper] - 1 + strengths * by_parent) / (tree.totals[nodes] - 1 + strengths)
         return probabilities
 
     def _count(self, numbers: np.ndarray, nodes: np.ndarray) -> np.ndarray:

@@ -48,7 +48,8 @@ def fit_language_profiles(docs: DataFrame, min_script_share: float = 0.02) -> La
     """Learn from every whole ``text`` that has a ``lang``. Repeated rows count each time.
 
     A language is a candidate for the scripts of at least ``min_script_share`` of its words. For a script that no
-    language uses, all are. A label whose texts have no letters isn't learned.
+    language uses, all are. A label whose texts have no letters isn't learned. More than ``MAX_LANGUAGES`` labels
+    are refused.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
     if docs.select("lang").distinct().count() > MAX_LANGUAGES:

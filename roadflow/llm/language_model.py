@@ -150,8 +150,8 @@ def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> C
                 numbers, distinct = pd.factorize(keys)
                 surplus, parent = np.bincount(numbers) - half * size, np.empty_like(distinct)
                 parent[numbers] = parents[exists]
-                columns = {"depth": np.full(len(distinct), depth), "key": distinct, "parent": parent, "surplus": surplus}
-                yield pa.record_batch(columns).filter(surplus > 0)
+                columns = [np.full(len(distinct), depth), distinct, parent, surplus]
+                yield pa.record_batch(columns, ["depth", "key", "parent", "surplus"]).filter(surplus > 0)
                 goes_on = surplus[numbers] > 0
                 at, parents = at[exists][goes_on], keys[goes_on]
 

@@ -30,7 +30,8 @@ def with_cyclic_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame
     ranges = materialize(sources.repartitionByRange(order).withColumn("part", F.spark_partition_id()))
     sizes = dict(ranges.groupBy("part").count().collect())
     offsets = list(accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0))
-    rank = array_literal(offsets, "long")[F.col("part")] + F.row_number().over(Window.partitionBy("part").orderBy(order))
+    in_part = Window.partitionBy("part").orderBy(order)
+    rank = array_literal(offsets, "long")[F.col("part")] + F.row_number().over(in_part)
     weight = array_literal(list(cycle), "double")[((rank - 1) % len(cycle)).cast("int")]
     return ranges.withColumn("weight", weight).drop("part")
 

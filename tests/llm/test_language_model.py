@@ -44,7 +44,8 @@ class PlainTree:
     def gain(self, context, strength) -> float:
         own = self.successors[context]
         lifts = {token: (count - 1) / self.probability(context[1:], token, 1) for token, count in own.items()}
-        return sum(own[token] * math.log((lift + strength) / (own.total() - 1 + strength)) for token, lift in lifts.items())
+        others = own.total() - 1
+        return sum(own[token] * math.log((lift + strength) / (others + strength)) for token, lift in lifts.items())
 
     def probability(self, context, token, left_out=0) -> float:
         if not context:
@@ -82,7 +83,8 @@ def test_scores_equal_those_of_a_plain_tree(spark, set_limit, min_share):
     assert (model.train_tokens, model.vocabulary_size) == (plain.root.total(), len(plain.root))
     assert sum(map(math.isfinite, model.tree.strengths)) == len(plain.strengths)
 
-    others = [(1, "red fox"), (1, "red fox"), (1, "never seen"), (None, "old way out"), (2, patterned_text(numbers, 9000))]
+    others = [(1, "red fox"), (1, "red fox"), (1, "never seen"), (None, "old way out")]
+    others.append((2, patterned_text(numbers, 9000)))
     rows = score_documents(with_clashing_columns(documents(spark, [*enumerate(training), *others])), model).collect()
     assert len(rows) == len(training) + len(others)
     assert_clashing_columns_kept(rows)
@@ -107,5 +109,4 @@ def test_contexts_help_on_held_out_documents(spark, sample_dir):
     held_out = queries.language_model_scores(spark, sample_dir).where("held_out")
     wins = F.avg((F.col("score") > F.col("base_score")).cast("int"))
     score, base_score, share_of_wins = held_out.agg(F.sum("score"), F.sum("base_score"), wins).first()
-    print(score, base_score, share_of_wins)
     assert score > 0.98 * base_score and share_of_wins > 0.8

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from roadflow.llm import line_dedup, queries
+from roadflow.llm import queries
 from roadflow.llm.line_dedup import line_chunks, remove_repeated_chunks
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, prose, with_clashing_columns, words_of
 
@@ -59,7 +59,7 @@ def test_a_pasted_block_is_found_at_any_shift_and_other_lines_stay(spark):
 
 def test_equal_hashes_of_different_bytes_remove_nothing(spark, monkeypatch):
     real_hash = F.xxhash64
-    monkeypatch.setattr(line_dedup.F, "xxhash64", lambda value: F.lit("same") if str(value) == "chunk" else real_hash(value))
+    monkeypatch.setattr(F, "xxhash64", lambda value: F.lit("same") if str(value) == "chunk" else real_hash(value))
     docs = documents(spark, [(1, "a\nb"), (2, "c\nd"), (3, "a\nb")])
     assert dict(remove_repeated_chunks(docs).select("doc_id", "text").collect()) == {1: "a\nb", 2: "c\nd", 3: ""}
 

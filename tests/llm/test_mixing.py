@@ -58,7 +58,7 @@ def test_the_mix_meets_its_targets_and_repeats_itself(spark, set_limit, broadcas
 
 
 def test_odd_rows(spark):
-    rows = [*((None, text, None, "a") for text in [*ODD_TEXTS, "long " * 100_000]), (1, None, None, "b"), (1, None, None, "b")]
+    rows = [(None, text, None, "a") for text in [*ODD_TEXTS, "long " * 100_000]] + [(1, None, None, "b")] * 2
     docs = documents(spark, rows)
     plan = mixing.plan_copies(docs, cyclic_targets(docs)).collect()
     assert [(row.size, row.copies) for row in plan] == [(len(words_of(row[1])), int(row[3] == "a")) for row in rows]

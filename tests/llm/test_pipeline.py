@@ -57,5 +57,6 @@ def test_an_empty_corpus(spark):
 
 def test_a_run_over_the_sample(spark, data_root):
     folder = str(data_root / "sf0.001")
-    n_documents, all_decode = corpus_pipeline.run(spark, folder).agg(F.count_distinct("doc_id"), F.every("round_trips")).first()
+    tokenized = corpus_pipeline.run(spark, folder)
+    n_documents, all_decode = tokenized.agg(F.count_distinct("doc_id"), F.every("round_trips")).first()
     assert all_decode and 0.3 < n_documents / read_documents(spark, folder).count() < 0.9

@@ -43,8 +43,9 @@ def expected_rows(rows: list[tuple]) -> list[tuple]:
     """Per row its id, its unsigned fingerprint, and its group's smallest id and size."""
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     distinct = {value for _, value in prints}
+    links = [(left, right) for left, right in combinations(distinct, 2) if (left ^ right).bit_count() <= 2]
     results = []
-    for group in plain_groups(distinct, [pair for pair in combinations(distinct, 2) if (pair[0] ^ pair[1]).bit_count() <= 2]):
+    for group in plain_groups(distinct, links):
         members = [row for row in prints if row[1] in group]
         smallest = min((doc_id for doc_id, _ in members if doc_id is not None), default=None)
         results += [(*row, smallest, len(members)) for row in members]
@@ -52,7 +53,7 @@ def expected_rows(rows: list[tuple]) -> list[tuple]:
 
 
 def groups_of(labelled) -> set[frozenset]:
-    return {frozenset(row[1]) for row in labelled.groupBy("component").agg(F.collect_list(labelled.columns[0])).collect()}
+    return {frozenset(row[1]) for row in labelled.groupBy("component").agg(F.collect_list("id")).collect()}
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +70,8 @@ def test_the_trees_find_exactly_the_close_pairs(spark, set_limit, radius):
     numbers = random.Random(radius)
     values = [numbers.getrandbits(64) for _ in range(2500)]
     for _ in range(1500):
-        values.append(numbers.choice(values) ^ sum(1 << bit for bit in numbers.sample(range(64), numbers.randint(1, 4))))
+        flipped = numbers.sample(range(64), numbers.randint(1, 4))
+        values.append(numbers.choice(values) ^ sum(1 << bit for bit in flipped))
     points = np.unique(np.array([*values, *range(150)], np.uint64).view(np.int64))
     left, right = np.nonzero(np.bitwise_count((points[:, None] ^ points).view(np.uint64)) <= radius)
     expected = sorted(zip(points[left[left < right]].tolist(), points[right[left < right]].tolist(), strict=True))
@@ -79,7 +81,7 @@ def test_the_trees_find_exactly_the_close_pairs(spark, set_limit, radius):
     links = vantage_points.spanning_links(table, radius).collect()
     assert plain_groups(points.tolist(), links) == plain_groups(points.tolist(), expected)
     if radius <= 2:
-        shard_sizes = [size for _, size in vantage_points.route_to_shards(table, radius).groupBy("shard").count().collect()]
+        shard_sizes = Counter(row.shard for row in vantage_points.route_to_shards(table, radius).collect()).values()
         assert len(shard_sizes) > 2 and max(shard_sizes) < 2000
 
 
@@ -94,7 +96,8 @@ def test_groups_of_odd_rows(spark, set_limit, odd_rows, broadcast_bytes):
     set_limit(BROADCAST_BYTES, broadcast_bytes)
     set_limit(ROWS_PER_GROUP, 3)
     groups = simhash.near_duplicate_groups(with_clashing_columns(documents(spark, odd_rows))).collect()
-    assert Counter((doc_id, value % 2**64, *rest) for doc_id, value, *rest in groups) == Counter(expected_rows(odd_rows))
+    found = Counter((doc_id, value % 2**64, *rest) for doc_id, value, *rest in groups)
+    assert found == Counter(expected_rows(odd_rows))
 
 
 def test_exactly_one_row_of_each_group_stays(spark, odd_rows):

@@ -50,7 +50,7 @@ def test_merging_orders_suffixes_and_finds_their_common_prefixes(shards, depth):
     merged = bwt.merge(transforms, depth)
     strings = [string for shard in shards for string in shard]
     first_rows = np.cumsum([0, *map(len, transforms)])
-    end_rows = np.array([first + n for first, shard in zip(first_rows, shards, strict=False) for n in range(len(shard))])
+    end_rows = np.concatenate([first_rows[number] + np.arange(len(shard)) for number, shard in enumerate(shards)])
     owners, offsets = bwt.locate(merged.longer, end_rows, np.array([len(string) for string in strings]))
     prefixes = [strings[owners[row]][offsets[row] :][:depth] for row in merged.interleave]
     assert sorted(merged.interleave) == list(range(first_rows[-1]))

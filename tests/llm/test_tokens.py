@@ -27,13 +27,15 @@ def test_safe_parts_have_the_pre_tokens_and_tokens_of_the_whole(plain_encoding,
     parts = list(bpe.split_safely(text, size))
     pattern = regex.compile(bpe.SPLIT_PATTERN)
     assert [match for part in parts for match in pattern.findall(part)] == pattern.findall(text)
-    assert [token for part in parts for token in plain_encoding.encode_ordinary(part)] == plain_encoding.encode_ordinary(text)
+    encode = plain_encoding.encode_ordinary
+    assert [token for part in parts for token in encode(part)] == encode(text)
 
 
 def test_encoding_and_decoding_odd_and_long_texts(spark, rank_path, plain_encoding):
     long_texts = [prose(random.Random(1), 40_000), "漢字かな。" * 20_000, "z" * 50_000, f"a{' ' * 40_000}b" + "\n" * 40_001]
     rows = [*enumerate([*ODD_TEXTS, *long_texts, "<|endoftext|>"]), (None, "twice"), (None, "twice")]
-    encoded = bpe.encode_documents(with_clashing_columns(documents(spark, rows)).withColumn("token_ids", F.lit(1)), rank_path)
+    docs = with_clashing_columns(documents(spark, rows)).withColumn("token_ids", F.lit(1))
+    encoded = bpe.encode_documents(docs, rank_path)
     found = bpe.decode_documents(encoded, rank_path).collect()
     assert len(found) == len(rows)
     assert_clashing_columns_kept(found)
@@ -84,8 +86,8 @@ def test_counts_follow_two_logs_of_random_edits(spark, rank_path, plain_encoding
                 texts[doc_id] = text[:start] + replacement + text[start + length :]
                 log.append((doc_id, sequence, start, length, replacement))
         numbers.shuffle(log)
-        edited = token_counts.apply_edits(token_counts.with_edits(counted, spark.createDataFrame(log, EDIT_LOG)), rank_path, 4)
-        edited.write.parquet(str(tmp_path / str(log_number)))
+        with_edits = token_counts.with_edits(counted, spark.createDataFrame(log, EDIT_LOG))
+        token_counts.apply_edits(with_edits, rank_path, 4).write.parquet(str(tmp_path / str(log_number)))
         counted = spark.read.parquet(str(tmp_path / str(log_number)))
         rows = counted.collect()
         assert {row.doc_id: row.text for row in rows} == {doc_id: text or "" for doc_id, text in texts.items()}
@@ -107,7 +109,8 @@ def test_null_and_out_of_range_edits(spark, rank_path):
     log = [(1, 0, None, None, "!"), (2, 0, -2, 3, None), (3, 0, 99, 5, "?"), (4, 0, 1, -5, "-"), (None, 0, 0, 1, "x")]
     counted = token_counts.count_tokens(documents(spark, [(n, "abc") for n in (1, 2, 3, 4, 5, None)]), rank_path)
     edited = token_counts.apply_edits(token_counts.with_edits(counted, spark.createDataFrame(log, EDIT_LOG)), rank_path)
-    assert dict(edited.select("doc_id", "text").collect()) == {1: "abc!", 2: "bc", 3: "abc?", 4: "a-bc", 5: "abc", None: "abc"}
+    texts = dict(edited.select("doc_id", "text").collect())
+    assert texts == {1: "abc!", 2: "bc", 3: "abc?", 4: "a-bc", 5: "abc", None: "abc"}
 
 
 def test_an_empty_corpus(spark, rank_path):

@@ -39,7 +39,8 @@ def test_quantizing_floors_and_leaves_out_unusable_rows(spark):
 @pytest.mark.parametrize("magnitude", [0.004, 1.0, 1e6])
 def test_ties_repeated_rows_and_uneven_lengths(spark, magnitude):
     numbers = random.Random(3)
-    rows = [(n, [numbers.uniform(-magnitude, magnitude) for _ in range(numbers.choice([0, 3, 4, 4]))]) for n in range(50)]
+    lengths = numbers.choices([0, 3, 4, 4], k=50)
+    rows = [(n, [numbers.uniform(-magnitude, magnitude) for _ in range(length)]) for n, length in enumerate(lengths)]
     copies = [(n, [magnitude] * 4) for n in range(-30, 0)]
     assert_equals_sorting(vectors_of(spark, [*rows, *copies, rows[7], (8, [0.5])]), 5, block_size=50)
 
