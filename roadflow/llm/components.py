@@ -16,18 +16,23 @@ def with_components(nodes: DataFrame, column: str, links: DataFrame) -> DataFram
     itself, with the smallest hash, and links within a name disappear. That shrinks the graph by a constant factor
     whatever its shape, so the number of passes is logarithmic. Hubs are met only by aggregates and salted lookups.
     """
-    labelled = nodes.withColumn("component", F.col(column))
-    for seed in count():
-        ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-        links = materialize(links.where(F.col("left") != F.col("right")).select(*ends).distinct())
-        if links.isEmpty():
-            return labelled
-        both_ends = F.array("left", "right")
+    both_ends = F.array("left", "right")
+    links = _distinct(links)
+    labels = links.select(F.explode(both_ends).alias("linked")).distinct().withColumn("label", F.col("linked"))
+    seeds = count()
+    while not links.isEmpty():
         neighbours = links.withColumn("_node", F.explode(both_ends)).withColumn("other", F.explode(both_ends))
-        new_name = F.min_by("other", F.xxhash64(F.lit(seed), "other")).alias("_name")
+        new_name = F.min_by("other", F.xxhash64(F.lit(next(seeds)), "other")).alias("_name")
         names = Lookup(neighbours.groupBy("_node").agg(new_name), ["_node"])
-        links = _renamed(_renamed(links, "left", names), "right", names)
-        labelled = _renamed(labelled, "component", names)
+        links = _distinct(_renamed(_renamed(links, "left", names), "right", names))
+        labels = _renamed(labels, "label", names)
+    final_names = Lookup(labels.toDF("_node", "_name"), ["_node"])
+    return _renamed(nodes.withColumn("component", F.col(column)), "component", final_names)
+
+
+def _distinct(links: DataFrame) -> DataFrame:
+    ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
+    return materialize(links.where(F.col("left") != F.col("right")).select(*ends).distinct())
 
 
 def _renamed(rows: DataFrame, column: str, names: Lookup) -> DataFrame:

@@ -58,8 +58,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     is_first = (F.col("id") == F.col("first_id")) & (F.col("digest") == F.col("first_digest"))
     grouped = _groups(docs, shingle_words, max_distance).where(F.col("group_size") > 1)
-    verdicts = grouped.groupBy(*KEY, is_first.alias("is_first")).count().where(~F.col("is_first") | (F.col("count") > 1))
-    verdicts = materialize(verdicts.drop("count"))
+    verdicts = grouped.groupBy(*KEY, is_first.alias("is_first")).count()
+    verdicts = materialize(verdicts.where(~F.col("is_first") | (F.col("count") > 1)))
     rows = wrap(docs, *key_columns())
     kept = Lookup(verdicts.select(*KEY), KEY, is_stored=True).attach_to(rows, "anti").select("row")
     repeated_firsts = Lookup(verdicts.where("is_first").select(*KEY), KEY, is_stored=True)
@@ -79,12 +79,14 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
 
     hashed = column_function(docs.sparkSession, fingerprints, "long")(text_bytes())
     rows = materialize(docs.select(*key_columns(), hashed.alias("fingerprint")))
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("n")))
-    labelled = materialize(with_components(distinct, "fingerprint", spanning_links(distinct, max_distance)))
+    first_and_count = F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("n")
+    distinct = materialize(rows.groupBy("fingerprint").agg(*first_and_count))
+    labelled = with_components(distinct, "fingerprint", spanning_links(distinct, max_distance))
     groups = labelled.groupBy("component").agg(
         F.min("first").id.alias("first_id"), F.min("first").digest.alias("first_digest"), F.sum("n").alias("group_size")
     )
     members = Lookup(groups.where(F.col("group_size") > 1), ["component"]).attach_to(labelled)
     by_fingerprint = Lookup(members.select("fingerprint", "first_id", "first_digest", "group_size"), ["fingerprint"])
     alone = {"first_id": F.col("id"), "first_digest": F.col("digest"), "group_size": F.lit(1)}
-    return by_fingerprint.attach_to(rows, "left").withColumns({name: F.coalesce(name, own) for name, own in alone.items()})
+    with_groups = by_fingerprint.attach_to(rows, "left")
+    return with_groups.withColumns({name: F.coalesce(name, own) for name, own in alone.items()})
