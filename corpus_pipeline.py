@@ -49,7 +49,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     rank_path = default_rank_path()
     decoded = bpe.decode_documents(bpe.encode_documents(wrap(docs, F.col("text")), rank_path), rank_path)
     round_trips = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return unwrap(decoded, token_ids=F.col("token_ids"), n_tokens=F.col("n_tokens"), round_trips=round_trips).drop("text")
+    tokens = {name: F.col(name) for name in ("token_ids", "n_tokens")}
+    return unwrap(decoded, **tokens, round_trips=round_trips).drop("text")
 
 
 STAGES = [
