@@ -12,6 +12,10 @@ from roadflow.functions.instants import from_micros
 from roadflow.schemas import MESSAGE, ddl
 from roadflow.sources import files
 
+_MESSAGES_PER_FILE = 50_000
+# By default a file stream ignores files that are a week older than the newest, such as an archive that is copied in.
+_ANY_FILE_AGE = "3650000d"
+
 
 class Topic(Protocol):
     """Somewhere that messages are published to and consumed from."""
@@ -74,34 +78,35 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class DropFolder:
     """A folder of text files with one message per line, for sites without a broker.
 
-    A message arrives when its file was written. Its id is a hash of the file's name and its own text, so
-    equal lines in one file share an id.
+    A message arrives when its file was written. Its id is a hash of the file's name and its line number. A stream
+    can number lines only by reading a file as a whole, so deliver files of megabytes, not gigabytes.
     """
 
     path: str
     max_files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._as_messages(_file_stream(spark, self.max_files_per_batch).text(self.path))
+        return self._as_messages(_file_stream(spark, self.max_files_per_batch).text(self.path, wholetext=True))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._as_messages(spark.read.text(self.path))
+        return self._as_messages(spark.read.text(self.path, wholetext=True))
 
     def publish(self, messages: DataFrame) -> None:
-        files.appending(messages.select("value").write).text(self.path)
+        files.appending(messages.select("value").write).option("maxRecordsPerFile", _MESSAGES_PER_FILE).text(self.path)
 
     @staticmethod
-    def _as_messages(lines: DataFrame) -> DataFrame:
-        return lines.select(
-            F.xxhash64("_metadata.file_name", "value").alias("message_id"),
-            F.col("_metadata.file_modification_time").alias("broker_time"),
-            "value",
+    def _as_messages(texts: DataFrame) -> DataFrame:
+        without_byte_order_mark = F.ltrim("value", F.lit("\ufeff"))
+        lines = F.regexp_extract_all(without_byte_order_mark, F.lit(r"(?!\z)([^\r\n]*+)\r?\n?"))
+        name, time = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time")
+        return texts.select(name, time.alias("broker_time"), F.posexplode(lines).alias("index", "value")).select(
+            F.xxhash64("file_name", "index").alias("message_id"), "broker_time", "value"
         )
 
 
 @dataclass(frozen=True)
 class MessageLog:
-    """A topic archived as Parquet, with the broker's own ids and times. It is published with all three columns."""
+    """A topic archived as Parquet, with the broker's own ids and times. Messages without them get new ones."""
 
     path: str
     max_files_per_batch: int | None = None
@@ -118,6 +123,12 @@ class MessageLog:
         return spark.read.schema(ddl(MESSAGE)).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
+        if "message_id" not in messages.columns:
+            stored = files.read_table(messages.sparkSession, self.path, MESSAGE)
+            next_id = stored.agg(F.max("message_id") + 1).first()[0] or 0
+            messages = messages.withColumn("message_id", F.monotonically_increasing_id() + next_id)
+        if "broker_time" not in messages.columns:
+            messages = messages.withColumn("broker_time", F.current_timestamp())
         files.appending(messages.select(*MESSAGE).write).parquet(self.path)
 
 
@@ -125,11 +136,13 @@ def open_topic(address: str, starting: str = "earliest", batch_size: int | None
     """The topic at ``kafka://<servers>/<name>``, ``log:<Parquet path>`` or the path of a drop folder.
 
     ``batch_size`` is the most that a micro-batch takes: messages from Kafka, files from the others. The rest
-    waits for the next one.
+    waits for the next one. Files have no order of their own, so only Kafka can start at the latest message.
     """
     if address.startswith("kafka://"):
         servers, _, name = address.removeprefix("kafka://").partition("/")
         return KafkaTopic(servers, name or KafkaTopic.name, starting, batch_size)
+    if starting != "earliest":
+        raise ValueError(f"Only a Kafka topic can start at the {starting} message, and {address} is none.")
     if address.startswith("log:"):
         return MessageLog(address.removeprefix("log:"), batch_size)
     return DropFolder(address, batch_size)
@@ -146,4 +159,5 @@ def split_by_arrival(messages: DataFrame, parts: int) -> list[DataFrame]:
 
 
 def _file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

@@ -2,6 +2,10 @@
 
 import json
 import math
+import os
+from time import time as now
+
+import pytest
 
 from roadflow.operators.events import encode_events
 from roadflow.queries.ingest import replay_readings_to_stream
@@ -78,3 +82,38 @@ def test_replay_periods_hold_every_message_once_and_in_order(spark):
     messages = frame(spark, [message(number, arrival) for number, arrival in enumerate(arrivals)], MESSAGE)
     periods = [sorted(row.message_id for row in period.collect()) for period in split_by_arrival(messages, 3)]
     assert periods == [[0, 1, 2], [3], [4, 5]]
+
+
+def test_a_month_old_file_that_is_delivered_late_is_read(spark, tmp_path):
+    inbox, received = tmp_path / "inbox", []
+    inbox.mkdir()
+    for name, age_in_days in [("first", 0), ("second", 0), ("archived", 30)]:
+        (inbox / name).write_text(name)
+        os.utime(inbox / name, (now() - age_in_days * 86400,) * 2)
+        stream = DropFolder(str(inbox)).stream(spark).select("value")
+        query = for_each_load(
+            stream, lambda batch, _: received.extend(rows_of(batch)), f"{tmp_path}/checkpoint", UNTIL_CAUGHT_UP
+        )
+        query.awaitTermination()
+    assert received == [("first",), ("second",), ("archived",)]
+
+
+def test_equal_lines_of_a_drop_folder_are_different_messages(spark, tmp_path):
+    for name, text in {"a": "\ufeffsame\r\nsame\n\nsame\n", "b": "same", "empty": ""}.items():
+        (tmp_path / name).write_bytes(text.encode())
+    messages = DropFolder(str(tmp_path)).read(spark)
+    assert_rows(messages.select("value"), [("same",)] * 4 + [("",)])
+    assert messages.select("message_id").distinct().count() == 5
+
+
+def test_a_replay_into_a_log_gets_ids_and_times(spark, tmp_path):
+    log = MessageLog(f"{tmp_path}/log")
+    for _ in range(2):
+        log.publish(encode_events(frame(spark, [reading()] * 3)))
+    assert log.read(spark).dropna().select("message_id").distinct().count() == 6
+
+
+@pytest.mark.parametrize("address", ["/inbox", "log:/topic"])
+def test_files_refuse_to_start_at_the_latest_message(address):
+    with pytest.raises(ValueError, match="Only a Kafka topic"):
+        open_topic(address, "latest")
