@@ -16,6 +16,13 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _FAULT,
 }
+# Unicode reserves these code points for a program's internal use.
+_NUMBER_MARK = "\ufdd0number\ufdd1"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
+# At the start of a line, how Spark renders what it may have respelled: a float, a zero, an array or an object.
+_MAY_BE_RESPELLED = r'\n(?:-?\d++\.|"?-?Infinity|0(?!\d)|[\[{])'
 
 
 def is_blank(text: Column) -> Column:
@@ -41,22 +48,21 @@ def with_json_fields(frame: DataFrame, column: str, schema: Schema) -> DataFrame
     field holding anything but a fitting number is null and spoils no other field. A text field holding
     another JSON type reads as its JSON text.
 
-    A usual payload is parsed once. Only one that fails is parsed again, with its numbers untyped, to tell a
-    mistyped field from broken syntax.
+    A usual payload is parsed once. It is parsed again, with every number wrapped in a marked string, only if that
+    fails or a text field may hold a number. This tells a mistyped field from broken syntax, and keeps each number
+    as it was written, where Spark would turn 1.50 into 1.5.
     """
     text = F.col(column)
-    numbers = {name: kind for name, kind in schema.items() if kind != "string"}
     typed, untyped = F.col("_typed"), F.col("_untyped")
+    texts = F.concat_ws("\n", F.lit(""), *(typed[name] for name, kind in schema.items() if kind == "string"))
+    marked = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    needs_second_parse = typed[_FAULT].isNotNull() | texts.rlike(_MAY_BE_RESPELLED)
     parsed = frame.withColumn("_typed", F.when(_is_one_object_if_valid(text), _parse(text, schema)))
-    parsed = parsed.withColumn(
-        "_untyped", F.when(typed[_FAULT].isNotNull(), _parse(text, dict.fromkeys(numbers, "variant")))
-    )
+    parsed = parsed.withColumn("_untyped", F.when(needs_second_parse, _parse(marked, dict.fromkeys(schema, "string"))))
     is_object = typed.isNotNull() & untyped[_FAULT].isNull()
 
     def field(name: str) -> Column:
-        if name not in numbers:
-            return F.when(is_object, typed[name])
-        return F.when(untyped.isNull(), typed[name]).when(is_object, _number(untyped[name], numbers[name]))
+        return F.when(untyped.isNull(), typed[name]).when(is_object, _unmarked(untyped[name], schema[name]))
 
     fields = {"is_object": is_object} | {name: field(name) for name in schema}
     return with_columns_once(parsed, fields).drop("_typed", "_untyped")
@@ -113,6 +119,8 @@ def _is_one_object_if_valid(text: Column) -> Column:
     return is_flat | (text.rlike(r"^\s*\{") & (length_in_array("]") == 1) & (length_in_array(",0]") == 2))
 
 
-def _number(variant: Column, kind: str) -> Column:
-    fitting_types = "^(BIGINT|DECIMAL|DOUBLE)" if kind == "double" else "^BIGINT"
-    return F.when(F.schema_of_variant(variant).rlike(fitting_types), F.try_variant_get(variant, "$", kind))
+def _unmarked(value: Column, kind: str) -> Column:
+    """A field of the given kind, from its text in a payload whose numbers were marked."""
+    if kind == "string":
+        return F.regexp_replace(value, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(value.startswith(_NUMBER_MARK), F.substr(value, F.lit(len(_NUMBER_MARK) + 1)).try_cast(kind))

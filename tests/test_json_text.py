@@ -27,6 +27,8 @@ def mangled_payloads(count):
         '{"zone": "a}b", "count": 12, "speed": 3.5}',
         '{"count": 1, "more": {"count": [2, {"x": "]"}]}, "speed": -1e2, "count": 7}',
         ' {"zone": "\\u00fc\\\\\\"", "speed": "4", "ok": true, "none": null}\n',
+        '{"zone": 10.50, "count": {"k": 1, "k": 2}, "speed": 1e3}',
+        '{"note": "7, 8]", "zo\\u006ee": -1E+3 , "count": -0}',
     ]
     for _ in range(count):
         text = rng.choice(seeds)
@@ -56,13 +58,26 @@ def test_a_mistyped_field_spoils_no_other(spark):
     assert decode(spark, expected) == [(True, *fields) for fields in expected.values()]
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    spellings = ["1.50", "1e3", "-0", "1e999", "0.1234567890123456789012345", "12", '[1.50,{"a":2E1},"3.0"]']
+    texts = [f'{{"zone": {spelling}, "count": 1, "speed": 2.50}}' for spelling in [*spellings, '"1.50"']]
+    assert decode(spark, texts) == [(True, spelling, 1, 2.5) for spelling in [*spellings, "1.50"]]
+
+
+def test_a_mistyped_field_may_hold_anything(spark):
+    values = ['{"k": 1, "k": 2}', json.dumps(["a"] * 50_000 + [1.5]), "9" * 2000]
+    texts = [f'{{"zone": "a", "count": {value}, "speed": 2}}' for value in values]
+    assert decode(spark, texts) == [(True, "a", None, 2.0)] * 3
+
+
 def test_mangled_payloads_decode_as_in_python(spark):
     def expected(text):
         if (fields := strict_object(text)) is None:
             return text, False, None, None, None
         count, speed = fields.get("count"), fields.get("speed")
         speed = float(speed) if type(speed) in (int, float) else None
-        return text, True, fields.get("zone"), count if type(count) is int else None, speed
+        zone = json.loads(text, parse_int=str, parse_float=str).get("zone")
+        return text, True, zone, count if type(count) is int else None, speed
 
     texts = list(mangled_payloads(6000))
     assert_rows(with_json_fields(text_frame(spark, texts), "text", FIELDS), map(expected, texts))
