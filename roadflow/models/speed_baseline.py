@@ -1,12 +1,10 @@
 """A normal speed per road, by repeatedly discarding speeds that lie far from the mean of the rest."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.measures import finite
 from roadflow.operators.roads import speed_tally
 from roadflow.scaling.joins import Lookup
-from roadflow.scaling.salting import may_be_hot
 from roadflow.schemas import ROAD
 from roadflow.session import materialize, stack
 
@@ -18,85 +16,35 @@ _RESULT = [*ROAD, "n_readings", "n_kept", "n_rounds", "baseline_speed"]
 def clipped_speed_baseline(readings: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Per road: its readings, how many survive clipping, the passes that discarded any, and their mean speed.
 
-    Sensors report few different speeds, so a road's whole tally nearly always fits in one row, where all
-    passes run without another shuffle. Roads with more than ``ROWS_PER_GROUP`` different speeds get the
-    same result from one distributed aggregation per pass.
+    The readings are scanned once, into a tally of each road's different speeds. A road's survivors are a range of
+    speeds, so a pass is one aggregation over the tally of the unfinished roads, however many speeds one has.
     """
     tally = materialize(speed_tally(readings))
-    is_varied = may_be_hot(tally, ROAD)
-    if is_varied is None:
-        return _clip_within_rows(tally, deviations, max_passes)
-    speeds = readings.where(is_varied).select(*ROAD, finite("average_speed").alias("speed")).dropna(subset="speed")
-    varied_roads = _clip_pass_by_pass(materialize(speeds), deviations, max_passes)
-    return _clip_within_rows(tally.where(~is_varied), deviations, max_passes).unionByName(varied_roads)
-
-
-def _clip_within_rows(tally: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    def size_of(speeds: Column) -> Column:
-        return F.aggregate(speeds, F.lit(0).cast("bigint"), lambda total, entry: total + entry.n)
-
-    def mean_of(speeds: Column, term=lambda speed: speed) -> Column:
-        total = F.aggregate(speeds, F.lit(0.0), lambda total, entry: total + term(entry.speed) * entry.n)
-        return F.try_divide(total, size_of(speeds))
-
-    def bind(value: Column, body) -> Column:
-        """Evaluate ``value`` once, not once per array element in which ``body`` uses it."""
-        return F.transform(F.array(value), body)[0]
-
-    def survivors(speeds: Column, mean: Column) -> Column:
-        reach = F.sqrt(mean_of(speeds, lambda speed: (speed - mean) * (speed - mean))) * deviations + _SLACK
-        return bind(reach, lambda limit: F.filter(speeds, lambda entry: F.abs(entry.speed - mean) <= limit))
-
-    def state(speeds: Column, passes: Column) -> Column:
-        return F.struct(speeds.alias("speeds"), passes.alias("passes"))
-
-    def one_pass(before: Column, passes_tried: Column) -> Column:
-        after = bind(
-            bind(mean_of(before.speeds), lambda mean: survivors(before.speeds, mean)),
-            lambda kept: state(kept, before.passes + (F.size(kept) < F.size(before.speeds)).cast("int")),
-        )
-        return F.when(before.passes == passes_tried, after).otherwise(before)
-
-    entry = F.struct(F.col("average_speed").alias("speed"), F.col("count").alias("n"))
-    passes = F.sequence(F.lit(0), F.lit(max_passes - 1))
-    clipped = F.col("clipped")
-    return (
-        tally.groupBy(*ROAD)
-        .agg(F.collect_list(entry).alias("speeds"), F.sum("count").alias("n_readings"))
-        .withColumn("clipped", F.aggregate(passes, state(F.col("speeds"), F.lit(0)), one_pass))
-        .select(*ROAD, "n_readings", size_of(clipped.speeds), clipped.passes, mean_of(clipped.speeds))
-        .toDF(*_RESULT)
-    )
-
-
-def _clip_pass_by_pass(speeds: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    speed, mean = F.col("speed"), F.col("baseline_speed")
-    reach = F.col("deviation") * deviations + _SLACK
-    has_outliers = (mean - F.col("slowest") > reach) | (F.col("fastest") - mean > reach)
-    remaining = speeds.withColumn("n_readings", F.lit(None).cast("bigint"))
+    speed, count, mean, centre = (F.col(name) for name in ("average_speed", "count", "baseline_speed", "centre"))
+    # Moments are taken around the road's commonest speed, so that they don't cancel when the spread is small.
+    shift, square = (F.sum(F.pow(speed - centre, power) * count) / F.sum(count) for power in (1, 2))
+    reach = F.sqrt(F.greatest(F.col("variance"), F.lit(0.0))) * deviations + _SLACK
+    low, high = F.greatest("slowest", mean - reach), F.least("fastest", mean + reach)
+
+    commonest = F.max_by(speed, F.struct(count, -F.abs(speed)))
+    ranges = materialize(tally.groupBy(*ROAD).agg(F.sum(count), commonest, F.min(speed), F.max(speed)))
     finished = []
     for passes in range(max_passes + 1):
+        unfinished = Lookup(ranges.toDF(*ROAD, "n_readings", "centre", "low", "high"), ROAD, is_stored=True)
+        if finished and unfinished.is_empty:
+            break
+        survivors = unfinished.attach_to(tally).where(speed.between(F.col("low"), F.col("high")))
         roads = materialize(
-            remaining.groupBy(*ROAD).agg(
-                F.coalesce(F.max("n_readings"), F.count("*")).alias("n_readings"),
-                F.count("*").alias("n_kept"),
+            survivors.groupBy(*ROAD, "n_readings", centre).agg(
+                F.sum(count).alias("n_kept"),
                 F.lit(passes).alias("n_rounds"),
-                F.avg(speed).alias("baseline_speed"),
-                F.stddev_pop(speed).alias("deviation"),
+                (centre + shift).alias("baseline_speed"),
+                (square - shift * shift).alias("variance"),
                 F.min(speed).alias("slowest"),
                 F.max(speed).alias("fastest"),
             )
         )
-        goes_on = has_outliers & F.lit(passes < max_passes)
+        goes_on = ((low > F.col("slowest")) | (high < F.col("fastest"))) & F.lit(passes < max_passes)
         finished.append(roads.where(~goes_on).select(*_RESULT))
-        ranges = roads.where(goes_on).select(
-            *ROAD,
-            "n_readings",
-            F.greatest("slowest", mean - reach).alias("low"),
-            F.least("fastest", mean + reach).alias("high"),
-        )
-        unfinished = Lookup(ranges, ROAD, is_stored=True)
-        if unfinished.is_empty:
-            break
-        remaining = unfinished.attach_to(speeds).where(speed.between(F.col("low"), F.col("high")))
+        ranges = roads.where(goes_on).select(*ROAD, "n_readings", centre, low, high)
     return stack(finished)

@@ -16,7 +16,7 @@ from roadflow.models.speed_imputation import impute_missing_speed
 from roadflow.models.zone_forecast import backtest_forecaster
 from roadflow.operators.events import timed_readings, with_event_ts
 from roadflow.operators.roads import road_volume_smoothing
-from roadflow.scaling.limits import ROWS_PER_GROUP
+from roadflow.scaling.limits import BROADCAST_BYTES, ROWS_PER_GROUP
 from roadflow.schemas import READING
 from roadflow.sources.exports import read_export
 from tests.support import assert_rows, at, frame, reading, rows_of, settings
@@ -180,7 +180,7 @@ def test_each_of_few_different_profiles_gets_its_own_cluster(spark, tmp_path, sh
     assert_rows(result.select("cluster_id", "distance"), [(cluster, 0.0) for cluster in range(shapes)] * 2)
 
 
-@pytest.mark.parametrize("limit", [2, 100_000], ids=["pass by pass", "within rows"])
+@pytest.mark.parametrize("limit", [2, 100_000], ids=["salted", "broadcast"])
 def test_clipping_stops_at_the_last_pass(spark, limit):
     roads = {"endless": [50.0, 51.0] * 20 + [10.0**power for power in range(3, 9)], "steady": [33.3] * 7}
 
@@ -192,7 +192,7 @@ def test_clipping_stops_at_the_last_pass(spark, limit):
         return len(speeds), len(kept), passes, fmean(kept)
 
     readings = [reading(road_id=road, average_speed=speed) for road, speeds in roads.items() for speed in speeds]
-    with settings(spark, {ROWS_PER_GROUP.setting: limit}):
+    with settings(spark, {ROWS_PER_GROUP.setting: limit, BROADCAST_BYTES.setting: limit}):
         result = clipped_speed_baseline(frame(spark, readings), max_passes=3)
     assert_rows(result, [(road, "Street", *expected(speeds)) for road, speeds in roads.items()])
 
