@@ -10,7 +10,7 @@ from roadflow.functions.json_text import explode_field_types, is_blank, with_jso
 from roadflow.functions.measures import sum_where
 from roadflow.operators.events import timed_messages
 from roadflow.scaling.joins import Lookup, join_null_safe
-from roadflow.scaling.ranks import rank_of_percent, values_at_ranks
+from roadflow.scaling.ranks import count_in_bands, rank_of_percent, values_at_ranks_in_bands
 from roadflow.schemas import LAKE_FOLDER, READING
 from roadflow.session import materialize, stack
 
@@ -103,24 +103,22 @@ def ingest_lag_report(messages: DataFrame, late: timedelta = timedelta(minutes=1
     Lag is the time from a reading to its arrival, in seconds; a clock that runs ahead makes it negative.
     """
     keys = ["arrival_day", "zone"]
-    lag, count = F.col("lag"), F.col("count")
-    tally = materialize(
-        timed_messages(messages)
-        .withColumns({"arrival_day": utc_day("broker_time"), "lag": micros_between("event_ts", "broker_time")})
-        .groupBy(*keys, lag)
-        .count()
+    lag = F.col("lag")
+    lags = timed_messages(messages).select(
+        utc_day("broker_time").alias("arrival_day"), "zone", micros_between("event_ts", "broker_time").alias("lag")
     )
-    ranks = {"median_lag": rank_of_percent(50), "p95_lag": rank_of_percent(95), "max_lag": rank_of_percent(100)}
-    untimely = tally.groupBy(*keys).agg(
-        sum_where(lag > micros(late), count).alias("n_late"), sum_where(lag < 0, count).alias("n_early")
-    )
-    return join_null_safe(values_at_ranks(tally, keys, "lag", ranks), untimely, keys).select(
-        *keys,
-        F.col("n_values").alias("n_messages"),
-        "n_late",
-        "n_early",
-        *((F.col(name) / 1e6).alias(name) for name in ranks),
+    untimely = {"n_late": lag > micros(late), "n_early": lag < 0}
+    counts = (F.count_if(test).alias(name) for name, test in untimely.items())
+    bands = count_in_bands(lags, keys, "lag", *counts, F.max(lag).alias("max_lag"))
+    totals = bands.groupBy(*keys).agg(
+        F.sum("count").alias("n_messages"),
+        *(F.sum(name).alias(name) for name in untimely),
+        F.max("max_lag").alias("max_lag"),
     )
+    ranks = {"median_lag": rank_of_percent(50), "p95_lag": rank_of_percent(95)}
+    report = join_null_safe(totals, values_at_ranks_in_bands(lags, bands, keys, "lag", ranks), keys, "left")
+    seconds = ((F.col(name) / 1e6).alias(name) for name in [*ranks, "max_lag"])
+    return report.select(*keys, "n_messages", *untimely, *seconds)
 
 
 def _by_reading(messages: DataFrame, lines: DataFrame) -> GroupedData:

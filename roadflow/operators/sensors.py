@@ -11,7 +11,7 @@ from roadflow.functions.instants import HOUR, micros, micros_between, slot_numbe
 from roadflow.functions.measures import MAX_OCCUPANCY, MAX_SPEED, sum_where
 from roadflow.operators.events import keys_and_instants, time_fault, timed_readings, with_event_ts, with_finite_measures
 from roadflow.scaling.joins import Lookup
-from roadflow.scaling.ranks import number_rows, rank_of_percent, values_at_ranks
+from roadflow.scaling.ranks import count_in_bands, number_rows, rank_of_percent, values_at_ranks_in_bands
 from roadflow.scaling.sequences import find_runs, with_previous
 from roadflow.scaling.timeline import Timeline
 from roadflow.schemas import MEASURES, PLACE, READING, ROAD
@@ -103,23 +103,28 @@ def sensor_outages(readings: DataFrame, outage: timedelta = timedelta(minutes=30
     Availability is the share of the time between its first and last reading that lies outside outages.
     """
     instants = timed_readings(readings).select(*_INSTANT).dropna().distinct()
-    gap, count = F.col("gap"), F.col("count")
-    # A struct makes Spark aggregate by sorting. A hash table could take the memory that the window before it needs.
-    instant = F.struct("event_ts")
-    tally = materialize(
-        with_previous(instants, sensor_timeline(readings), "event_ts")
-        .groupBy(micros_between("previous", "event_ts").alias("gap"), "sensor_id")
-        .agg(F.count("*").alias("count"), F.min(instant).event_ts.alias("first"), F.max("event_ts").alias("last"))
-    )
-    is_outage = gap > micros(outage)
-    sensors = tally.groupBy("sensor_id").agg(
-        F.min("first").alias("first_seen"),
-        F.max("last").alias("last_seen"),
+    gap = F.col("gap")
+    gaps = with_previous(instants, sensor_timeline(readings), "event_ts")
+    gaps = gaps.select(*_INSTANT, micros_between("previous", "event_ts").alias("gap"))
+    bands = count_in_bands(
+        gaps,
+        ["sensor_id"],
+        "gap",
+        # A struct makes Spark aggregate by sorting. A hash table could take the memory that the window needs.
+        F.min(F.struct("event_ts")).event_ts.alias("first_seen"),
+        F.max("event_ts").alias("last_seen"),
         F.max(gap).alias("longest"),
-        sum_where(is_outage, count).alias("n_outages"),
-        (F.sum(F.when(is_outage, 0).otherwise(gap * count)) / F.sum(gap * count)).alias("availability"),
+        F.count_if(gap > micros(outage)).alias("n_outages"),
+        sum_where(gap <= micros(outage), gap).alias("available"),
+        F.sum(gap).alias("elapsed"),
+    )
+    sensors = bands.groupBy("sensor_id").agg(
+        F.min("first_seen").alias("first_seen"),
+        *(F.max(name).alias(name) for name in ("last_seen", "longest")),
+        F.sum("n_outages").alias("n_outages"),
+        (F.sum("available") / F.sum("elapsed")).alias("availability"),
     )
-    medians = values_at_ranks(tally.where(gap.isNotNull()), ["sensor_id"], "gap", {"median": rank_of_percent(50)})
+    medians = values_at_ranks_in_bands(gaps, bands, ["sensor_id"], "gap", {"median": rank_of_percent(50)})
     return sensors.join(medians, "sensor_id", "left").select(
         "sensor_id",
         "first_seen",

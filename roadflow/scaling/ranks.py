@@ -12,6 +12,7 @@ from roadflow.scaling.salting import key_hash, may_be_hot
 from roadflow.session import materialize
 
 _BANDS = 4096
+_COARSE_BANDS_PER_E_FOLD = 48
 
 
 def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -55,10 +56,62 @@ def values_at_ranks(
 
     Most keys have few enough different values to be sorted by one task. The others are first narrowed down.
     """
+    return _sorted_for_ranks(tally, keys, value, ranks, may_be_hot(tally, keys))
+
+
+def count_in_bands(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
+    """Per key and ``band`` of values about two percent wide, the ``count`` of rows and the aggregates; stored.
+
+    Integers have only a few thousand bands, so this is small whatever their number. Null has a band of its own.
+    """
+    return materialize(rows.groupBy(_coarse_band(value), *keys).agg(F.count("*").alias("count"), *aggregates))
+
+
+def values_at_ranks_in_bands(
+    rows: DataFrame, bands: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Callable[[Column], Column]]
+) -> DataFrame:
+    """Like ``values_at_ranks``, without ``n_values``, for values too varied for a tally to be smaller than the rows.
+
+    ``bands`` is the result of ``count_in_bands``. It says which band holds each rank, and one more pass over the rows
+    sorts only those bands.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("band")
+    total = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    wanted = [F.struct(F.lit(name), rank(F.col("_total")) - F.col("_before")) for name, rank in ranks.items()]
+    targets = materialize(
+        bands.dropna(subset="band")
+        .withColumns({"_before": F.sum("count").over(in_order) - F.col("count"), "_total": total})
+        .select(*keys, "band", "count", F.inline(F.array(*wanted)).alias("_name", "_rank"))
+        .where(F.col("_rank").between(1, F.col("count")))
+        .select(*keys, "band", "_name", "_rank", (F.col("count") > ROWS_PER_GROUP.of(rows)).alias("_is_hot"))
+    )
+    searches = [*keys, "_name", "_rank", "_is_hot"]
+    banded = rows.select(*keys, value, _coarse_band(value))
+    near_ranks = Lookup(targets, [*keys, "band"], is_stored=True).attach_to(banded)
+    tally = near_ranks.select(*searches, value, F.lit(1).alias("count"))
+    is_hot = F.col("_is_hot") if targets.agg(F.bool_or("_is_hot")).first()[0] else None
+    found = _sorted_for_ranks(tally, searches, value, {"_found": lambda _: F.col("_rank")}, is_hot)
+    by_name = (F.max(F.when(F.col("_name") == name, F.col("_found"))).alias(name) for name in ranks)
+    return found.groupBy(*keys).agg(*by_name)
+
+
+def _coarse_band(value: str) -> Column:
+    return (F.signum(value) * F.floor(F.log1p(F.abs(value)) * _COARSE_BANDS_PER_E_FOLD)).cast("int").alias("band")
+
+
+def _sorted_for_ranks(
+    tally: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ranks: Mapping[str, Callable[[Column], Column]],
+    is_hot: Column | None,
+) -> DataFrame:
+    """Here a value may have several rows in the tally. Those of hot keys are summed and stored."""
     wanted = {name: rank(F.col("n_values")) for name, rank in ranks.items()}
     candidates = tally.select(*keys, value, "count", F.lit(0).alias("_below"), F.lit(None).alias("n_values"))
-    if (is_hot := may_be_hot(tally, keys)) is not None:
-        near_ranks = _values_near_ranks(tally.where(is_hot), keys, value, list(wanted.values()))
+    if is_hot is not None:
+        hot = materialize(tally.where(is_hot).groupBy(*keys, value).agg(F.sum("count").alias("count")))
+        near_ranks = _values_near_ranks(hot, keys, value, list(wanted.values()))
         candidates = candidates.where(~is_hot).unionByName(near_ranks.select(*candidates.columns))
 
     in_order = Window.partitionBy(key_hash(keys), *keys, "_below").orderBy(value)

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from roadflow.scaling import sequences
 from roadflow.scaling.joins import Lookup
 from roadflow.scaling.limits import BROADCAST_BYTES, ROWS_PER_GROUP
-from roadflow.scaling.ranks import number_rows, rank_of_percent, values_at_ranks
+from roadflow.scaling.ranks import (
+    count_in_bands,
+    number_rows,
+    rank_of_percent,
+    values_at_ranks,
+    values_at_ranks_in_bands,
+)
 from roadflow.scaling.salting import MAX_HOT_KEYS, needs_salt, with_salt
 from roadflow.scaling.spans import chain_spans, to_spans
 from roadflow.scaling.timeline import Timeline
@@ -157,8 +163,12 @@ def test_values_at_ranks_even_when_values_crowd_together(spark, limit):
     counted = [(key, value, count) for key, values in groups.items() for value, count in Counter(values).items()]
     tally = frame(spark, counted, {"key": "string", "value": "bigint", "count": "bigint"})
     percents = (1, 50, 95, 100)
+    ranks = {f"p{p}": rank_of_percent(p) for p in percents}
+    rows = tally.selectExpr("key", "explode(array_repeat(value, int(count))) AS value")
     with settings(spark, {ROWS_PER_GROUP.setting: limit}):
-        result = values_at_ranks(tally, ["key"], "value", {f"p{p}": rank_of_percent(p) for p in percents})
+        result = values_at_ranks(tally, ["key"], "value", ranks)
+        by_bands = values_at_ranks_in_bands(rows, count_in_bands(rows, ["key"], "value"), ["key"], "value", ranks)
+    assert_rows(by_bands, result.drop("n_values"))
     expected = [
         (key, len(values), *(sorted(values)[-(-len(values) * p // 100) - 1] for p in percents))
         for key, values in groups.items()
