@@ -20,6 +20,7 @@ from roadflow.functions.measures import (
     totals_of_readings,
 )
 from roadflow.operators.events import timed_readings
+from roadflow.scaling.joins import Lookup
 from roadflow.schemas import PLACE, ROAD
 from roadflow.session import materialize, stack
 
@@ -90,27 +91,23 @@ def midnight_snapshots(readings: DataFrame, threshold: float = CONGESTION_THRESH
         .agg(*totals_of_readings(threshold))
     )
     # The calendar bounds this table: valid times lie on fewer than four million days.
-    runs = F.broadcast(
-        materialize(
-            daily.agg(F.sort_array(F.collect_set("day")).alias("days")).select(
-                F.size("days").alias("n_runs"), F.posexplode("days").alias("run", "day")
-            )
+    runs = materialize(
+        daily.agg(F.sort_array(F.collect_set("day")).alias("days")).select(
+            F.size("days").alias("n_runs"), F.posexplode("days").alias("run", "day")
         )
     )
     stamps = runs.select("run", slot_start(F.col("day") + 1, DAY).alias("processing_time"))
+    run_of_day, stamp_of_run = Lookup(runs, ["day"], is_stored=True), Lookup(stamps, ["run"], is_stored=True)
 
     def at_every_run(keys: Sequence[str]) -> DataFrame:
         by_run = Window.partitionBy(*keys).orderBy("run")
-        return (
-            daily.groupBy(*keys, "day")
-            .agg(*sum_of_totals())
-            .join(runs, "day")
+        return stamp_of_run.attach_to(
+            run_of_day.attach_to(daily.groupBy(*keys, "day").agg(*sum_of_totals()))
             .withColumns(
                 {name: F.sum(name).over(by_run) for name in TOTALS}
                 | {"next_run": F.coalesce(F.lead("run").over(by_run), "n_runs")}
             )
             .withColumn("run", F.explode(F.sequence("run", F.col("next_run") - 1)))
-            .join(stamps, "run")
         )
 
     return _snapshots(at_every_run(["zone"]), at_every_run(ROAD), "processing_time")

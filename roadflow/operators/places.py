@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadflow.operators.events import timed_readings
 from roadflow.operators.sensors import sensor_timeline
-from roadflow.scaling.sequences import join_as_of
+from roadflow.scaling.sequences import fill_from_changes
 from roadflow.schemas import PLACE
 from roadflow.session import materialize
 
@@ -44,16 +44,16 @@ def fill_missing_places(readings: DataFrame) -> DataFrame:
     timed = timed_readings(readings)
     parts = timed.dropna(subset="sensor_id").withColumns({name: F.nullif(name, F.lit("")) for name in PLACE})
     is_complete = F.concat(*PLACE).isNotNull()
-    incomplete = parts.where(~is_complete).groupBy("sensor_id", "event_ts", *PLACE).count()
-    complete = (
-        parts.where(is_complete)
-        .groupBy("event_ts", "sensor_id")
-        .agg(F.min(F.struct(*PLACE, F.col("event_ts").alias("given_at"))).alias("known"))
+    # A sensor's complete places at one instant form one group, and each different incomplete place another.
+    groups = parts.groupBy("event_ts", "sensor_id", F.when(~is_complete, F.struct(*PLACE)).alias("own")).agg(
+        F.count("*").alias("count"),
+        F.min(F.when(is_complete, F.struct(*PLACE, F.col("event_ts").alias("given_at")))).alias("known"),
     )
-    agreements = F.array(*(F.col(name).isNull() | (F.col(name) == F.col("known")[name]) for name in PLACE))
+    own, known = F.col("own"), F.col("known")
+    agreements = F.array(*(own[name].isNull() | (own[name] == known[name]) for name in PLACE))
     return (
-        join_as_of(incomplete, complete, sensor_timeline(readings), "known")
-        .where(F.col("known").isNotNull() & F.array_min(agreements))
+        fill_from_changes(groups, sensor_timeline(readings), "known")
+        .where(known.isNotNull() & F.array_min(agreements))
         .groupBy("sensor_id", "event_ts", "known")
         .agg(F.sum("count").alias("n_readings"))
         .select("sensor_id", "event_ts", "known.*", "n_readings")

@@ -41,12 +41,18 @@ def join_as_of(rows: DataFrame, changes: DataFrame, timeline: Timeline, value: s
     ``changes`` has the keys, the time and a non-null ``value``, in one row per key and time. Rows and changes are
     sorted together, so no row is paired with more than one change.
     """
-    opened, in_slice = _grouped(_with_openings(stack([rows, changes]), timeline, value), *timeline.keys, "_slice")
+    return fill_from_changes(stack([rows, changes]), timeline, value).select(*rows.columns, value)
+
+
+def fill_from_changes(rows: DataFrame, timeline: Timeline, value: str) -> DataFrame:
+    """The rows whose ``value`` is null, each with that of its key's latest other row at or before its time."""
+    opened, in_slice = _grouped(_with_openings(rows, timeline, value), *timeline.keys, "_slice")
     so_far = in_slice.orderBy(timeline.time, F.asc_nulls_last(value)).rowsBetween(*_SO_FAR)
     return (
         opened.withColumn("_latest", F.last(value, ignorenulls=True).over(so_far))
         .where(F.col(timeline.time).isNotNull() & F.col(value).isNull())
-        .select(*rows.columns, F.col("_latest").alias(value))
+        .withColumn(value, F.col("_latest"))
+        .select(*rows.columns)
     )
 
 
