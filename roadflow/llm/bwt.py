@@ -11,6 +11,7 @@ before all bytes, so the first rows are the strings' empty suffixes and no commo
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -19,6 +20,9 @@ from roadflow.llm.runtime import changes
 SYMBOL = np.dtype("<u2")
 BORDER = 0
 
+_N_SYMBOLS = 257
+_LEADING_SYMBOLS = 5
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -37,51 +41,40 @@ def transform(strings: Sequence[bytes]) -> np.ndarray:
     ends = np.cumsum([len(string) + 1 for string in strings]) - 1
     symbols = np.frombuffer(b"\0".join([*strings, b""]), np.uint8).astype(SYMBOL) + 1
     symbols[ends] = BORDER
-    keys = symbols.astype(np.int64) + len(strings)
-    keys[ends] = np.arange(len(strings))
-    order, ranks, tied, depth = np.arange(len(symbols)), np.empty_like(keys), np.arange(len(symbols)), 1
-    while len(tied):
-        by_key = np.argsort(keys)
-        order[tied] = suffixes = order[tied[by_key]]
-        opens_block = changes(keys[by_key])
+    keys, has_ended = _leading_symbols(symbols)
+    order, keys = _sorted(keys)
+    opens_block = changes(keys) | has_ended[order]
+    ranks, tied, suffixes, depth = np.empty_like(order), np.arange(len(order)), order, _LEADING_SYMBOLS
+    while True:
         ranks[suffixes] = np.maximum.accumulate(tied * opens_block)
         still_tied = np.flatnonzero(_in_company(opens_block))
+        if not len(still_tied):
+            return symbols[order - 1]
         tied, suffixes = tied[still_tied], suffixes[still_tied]
-        keys = ranks[suffixes] << 32 | ranks[suffixes + depth]
-        depth *= 2
-    return symbols[order - 1]
+        by_key, keys = _sorted(ranks[suffixes] * len(order) + ranks[suffixes + depth])
+        order[tied] = suffixes = suffixes[by_key]
+        opens_block, depth = changes(keys), 2 * depth
 
 
 def merge(shards: Sequence[np.ndarray], depth: int) -> Merge:
     """Interleave the shards' rows so that their suffixes are in order as far as their first ``depth`` symbols.
 
-    Only the transforms are read, and no suffixes are compared. If rows are in order up to h symbols, then dealing
-    them out by the symbol before them puts the longer suffixes in order up to h + 1. Rows that agree so far form a
-    block, and the pass in which a block splits gives the common prefix at that place. A row that was alone in its
-    block can neither move nor split a block again, so each pass deals only with the others.
+    Only the transforms are read, each shard's rows stay in their own order, and no suffixes are compared. If rows
+    are in order up to h symbols, then dealing them out by the s symbols before them puts the longer suffixes in
+    order up to h + s. The published method has s = 1. Here s grows with h, so 200 symbols take 8 passes, not 200.
     """
-    symbols = np.concatenate(shards)
-    longer = _longer_suffixes(shards)
+    symbols, longer = np.concatenate(shards), _longer_suffixes(shards)
     dealt = np.argsort(symbols, kind="stable")
-    rows, places = longer[dealt], np.arange(len(symbols))
-    opens_block = changes(symbols[dealt]) | (symbols[dealt] == BORDER)
-    opened_before = places == 0
-    interleave, common_prefix = rows.copy(), np.where(opens_block, 0, depth)
-    for shared in range(1, depth):
-        places = places.compress(_in_company(opens_block))
-        if not len(places):
-            break
-        before = symbols[rows]
-        dealt = np.argsort(before, kind="stable")
-        before = before[dealt]
-        other_symbol = changes(before) | (before == BORDER)
-        opened_before = other_symbol | changes(opened_before.cumsum(dtype=np.int32)[dealt])
-        opens_block = other_symbol | changes(opens_block.cumsum(dtype=np.int32)[dealt])
-        unsettled = np.flatnonzero(_in_company(opened_before))
-        opened_before, opens_block = opened_before[unsettled], opens_block[unsettled]
-        interleave[places] = rows = longer[rows[dealt[unsettled]]]
-        common_prefix[places.compress(opens_block & ~opened_before)] = shared
-    return Merge(interleave, common_prefix, longer)
+    shares_symbol = ~changes(symbols[dealt]) & (symbols[dealt] != BORDER)
+    merged = Merge(longer.take(dealt), shares_symbol.astype(np.min_scalar_type(depth)), longer)
+    known, longer_by = 1, {1: longer}
+    while known < depth:
+        stride = 1 << (min(known, depth - known).bit_length() - 1)
+        if stride not in longer_by:
+            longer_by[stride] = longer_by[stride // 2].take(longer_by[stride // 2])
+        _refine(merged, known, stride, longer_by[stride])
+        known += stride
+    return merged
 
 
 def locate(longer: np.ndarray, end_rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,9 +88,64 @@ def locate(longer: np.ndarray, end_rows: np.ndarray, lengths: np.ndarray) -> tup
     return strings, offsets
 
 
+def _refine(merged: Merge, known: int, stride: int, longer: np.ndarray) -> None:
+    """Take a merge from the depth ``known`` to ``stride`` more, given each row's suffix that is so much longer.
+
+    Rows that agree up to the depth form a block. One that is alone in its block is settled, and is not dealt again.
+    Two rows that are dealt to one block share ``stride`` more symbols than the rows that led to them.
+    """
+    opens_block = merged.common_prefix < known
+    places = np.flatnonzero(_in_company(opens_block))
+    blocks = np.zeros_like(longer)
+    blocks[merged.interleave.take(places)] = opens_block.take(places).cumsum(dtype=blocks.dtype)
+    reached = longer.take(merged.interleave)
+    piles = blocks.take(reached)
+    sources = np.flatnonzero(piles > 0)
+    sources = sources.take(_sorted(piles.take(sources))[0])
+    merged.interleave[places] = reached.take(sources)
+    inner = np.flatnonzero(~opens_block.take(places))
+    shared = _range_minima(merged.common_prefix[1:], sources.take(inner - 1), sources.take(inner))
+    merged.common_prefix[places.take(inner)] = stride + shared
+
+
+def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The least value in each range, from a table of the minima of all ranges whose length is a power of two."""
+    levels = np.frexp(ends - starts)[1] - 1
+    table = np.empty((levels.max(initial=0) + 1, len(values)), values.dtype)
+    table[0] = values
+    for level, (shorter, minima) in enumerate(pairwise(table)):
+        np.minimum(shorter[: -(2**level)], shorter[2**level :], out=minima[: -(2**level)])
+    rows = levels * np.intp(len(values))
+    return np.minimum(table.take(rows + starts), table.take(rows + ends - (1 << levels)))
+
+
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of keys that aren't negative, and the keys in that order.
+
+    Sorting plain numbers is several times faster than sorting positions, so each key carries its own if it fits.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return order, keys[order]
+    carrying = np.left_shift(keys, bits, dtype=np.int64)
+    carrying |= np.arange(len(keys))
+    carrying.sort()
+    return carrying & (2**bits - 1), carrying >> bits
+
+
+def _leading_symbols(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each suffix's first few symbols as one number, and whether its end is among them."""
+    keys, has_ended = np.zeros(len(symbols), np.int64), np.zeros(len(symbols), bool)
+    for offset in range(_LEADING_SYMBOLS):
+        following = np.roll(symbols, -offset) * ~has_ended
+        keys, has_ended = keys * _N_SYMBOLS + following, following == BORDER
+    return keys, has_ended
+
+
 def _longer_suffixes(shards: Sequence[np.ndarray]) -> np.ndarray:
     """The last-to-first mapping of each shard."""
-    longer = np.empty(sum(map(len, shards)), np.intp)
+    longer = np.empty(sum(map(len, shards)), np.int32)
     first_row = 0
     for symbols in shards:
         longer[first_row + np.argsort(symbols, kind="stable")] = np.arange(first_row, first_row + len(symbols))
