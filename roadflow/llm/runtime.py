@@ -23,6 +23,8 @@ ARROW_BATCH_BYTES = 4 * 2**20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The C library would hand NumPy's large temporary arrays back to the system, and fault them in again, at every step.
+_WORKER_ENVIRONMENT = {"MALLOC_MMAP_THRESHOLD_": str(32 * 2**20), "MALLOC_TRIM_THRESHOLD_": str(64 * 2**20)}
 _contexts_with_package: WeakSet = WeakSet()
 
 
@@ -32,6 +34,8 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
     if spark.sparkContext in _contexts_with_package:
         return
+    for name, value in _WORKER_ENVIRONMENT.items():
+        spark.sparkContext.environment.setdefault(name, value)
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as package:
         for name, source in _sources(files("roadflow"), "roadflow"):
