@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.llm import anchors, bwt
-from roadflow.llm.corpus import KEY, key_columns, text_bytes, unwrap, wrap
+from roadflow.llm.corpus import KEY, key_columns, let, text_bytes, unwrap, wrap
 from roadflow.llm.runtime import map_groups, stored
 from roadflow.scaling.joins import Lookup
 from roadflow.scaling.limits import Limit
@@ -38,7 +38,7 @@ _MERGES_PER_TASK = 64
 
 _PLACE = [*KEY, "start", "end"]
 _PLACE_SCHEMA = "id long, digest long, start int, end int"
-_SHARD_SCHEMA = "group long, bwt binary, pieces array<struct<id: long, digest: long, start: int, end: int, copies: long>>"
+_SHARD_SCHEMA = f"group long, bwt binary, pieces array<struct<{_PLACE_SCHEMA}, copies long>>"
 
 
 def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
@@ -78,12 +78,13 @@ def _by_document(places: DataFrame) -> DataFrame:
 
 
 def _uncleared_stretches(texts: DataFrame, cleared: DataFrame, window: int) -> DataFrame:
-    def stretch(gap: Column) -> Column:
-        content = F.substring("bytes", gap.start + 1, gap.end - gap.start + window - 1)
-        return F.struct(gap.start.alias("start"), content.alias("bytes"))
+    def stretch(content: Column, gap: Column) -> Column:
+        own = F.substring(content, gap.start + 1, gap.end - gap.start + window - 1)
+        return F.struct(gap.start.alias("start"), own.alias("bytes"))
 
     gaps = _gaps(F.col("unique"), F.octet_length("bytes") - window + 1)
-    return texts.join(cleared.hint("shuffle_hash"), KEY, "left").select(*KEY, F.inline(F.transform(gaps, stretch)))
+    stretches = let(F.col("bytes"), lambda content: F.transform(gaps, lambda gap: stretch(content, gap)))
+    return texts.join(cleared.hint("shuffle_hash"), KEY, "left").select(*KEY, F.inline(stretches))
 
 
 def _split_crowded_keys(pieces: DataFrame, window: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -156,27 +157,28 @@ def _merge_shards(shards: pa.Table, window: int) -> pa.Table:
 
 
 def _without_repeats(docs: DataFrame, unique: DataFrame, window: int) -> DataFrame:
-    n_bytes = F.octet_length("bytes")
+    text = F.coalesce("row.text", F.lit(""))
+    n_bytes = F.octet_length(text)
 
     def covered_by_no_other_window(windows: Column) -> Column:
         start = F.when(windows.start == 0, 0).otherwise(windows.start + window - 1)
         return _range(start, F.when(windows.end > n_bytes - window, n_bytes).otherwise(windows.end))
 
-    def content_of(span: Column) -> Column:
-        return F.substring("bytes", span.start + 1, span.end - span.start).cast("string")
+    def kept_parts(content: Column) -> Column:
+        parts = F.transform("kept", lambda span: F.substring(content, span.start + 1, span.end - span.start))
+        return parts.cast("array<string>")
 
     spared = F.filter(F.transform("unique", covered_by_no_other_window), lambda span: span.start < span.end)
     rows = (
         wrap(docs, *key_columns())
         .join(unique.hint("shuffle_hash"), KEY, "left")
-        .withColumn("bytes", F.coalesce("row.text", F.lit("")).cast("binary"))
         .withColumn("kept", F.when(n_bytes < window, F.array(_range(F.lit(0), n_bytes))).otherwise(spared))
     )
     return unwrap(
         rows,
         n_bytes=n_bytes.cast("long"),
         removed_spans=_gaps(F.col("kept"), n_bytes),
-        kept_bytes=F.concat_ws("", F.transform("kept", content_of)).cast("binary"),
+        kept_bytes=F.concat_ws("", let(text.cast("binary"), kept_parts)).cast("binary"),
     )
 
 
