@@ -83,19 +83,25 @@ def with_longer_anchors(pieces: DataFrame, window: int, width: int) -> DataFrame
 
 
 def _pieces(batch: pa.RecordBatch, content: bytes, window: int) -> Iterator[pa.RecordBatch]:
-    """The pieces of a batch whose texts are joined in ``content``, each with its ``position`` there."""
+    """The pieces of a batch whose texts are joined in ``content``, each with its ``position`` there.
+
+    A text's pieces don't depend on its place in the batch, so a retried task sends the same ones.
+    """
     borders = np.cumsum([0, *pc.binary_length(batch["bytes"]).to_numpy()])
     data, text_starts = np.frombuffer(content, np.uint8), batch["start"].to_numpy()
-    for begin in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-        hashes = _rolling_hashes(data[begin : begin + _WINDOWS_AT_ONCE + window - 1], _anchor_length(window))
+    begin, n_windows = 0, len(data) - window + 1
+    while begin < n_windows:
+        hashes = _rolling_hashes(data[begin : begin + _WINDOWS_AT_ONCE + 2 * window], _anchor_length(window))
         anchors = _leftmost_minima(hashes, anchor_choices(window))
         opens_piece = changes(anchors)
         opens_piece[borders[(borders >= begin) & (borders < begin + len(anchors))] - begin] = True
-        firsts = np.flatnonzero(opens_piece)
-        positions = begin + firsts
+        # Unless the content ends here, the last piece may go on, and so is left to the next step.
+        cuts = np.flatnonzero(np.append(opens_piece, begin + len(anchors) == n_windows))
+        firsts, positions = cuts[:-1], begin + cuts[:-1]
         rows = np.searchsorted(borders, positions, "right") - 1
         # Windows that reach into the next text are cut off.
-        ends = np.minimum(np.append(positions[1:], begin + len(anchors)), borders[rows + 1] - window + 1)
+        ends = np.minimum(begin + cuts[1:], borders[rows + 1] - window + 1)
+        begin += cuts[-1]
         shift = text_starts[rows] - borders[rows]
         columns = {
             **{name: batch[name].take(rows) for name in KEY},

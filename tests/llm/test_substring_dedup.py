@@ -10,8 +10,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from roadflow.llm import bwt, queries
+from roadflow.llm import anchors, bwt, queries
+from roadflow.llm.corpus import key_columns, text_bytes
 from roadflow.llm.substring_dedup import BYTES_PER_MERGE, remove_repeated_substrings
 from roadflow.scaling.limits import BROADCAST_BYTES
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, prose, with_clashing_columns
@@ -67,6 +69,20 @@ def test_a_full_merge_is_the_transform_of_all_strings(shards):
     assert merged.tolist() == bwt.transform([string for shard in shards for string in shard]).tolist()
 
 
+def test_pieces_do_not_depend_on_the_order_of_rows(spark):
+    numbers = random.Random(2)
+    rows = [(doc_id, prose(numbers, 3000)) for doc_id in range(12)]
+
+    def pieces(ordered_rows: list[tuple]) -> list:
+        docs = documents(spark, ordered_rows, partitions=1)
+        texts = docs.select(*key_columns(), F.lit(0).alias("start"), text_bytes().alias("bytes"))
+        return sorted(anchors.cut_pieces(texts, 200).collect())
+
+    forwards = pieces(rows)
+    assert forwards == pieces(rows[::-1])
+    assert sum(piece.end - piece.start for piece in forwards) == sum(len(text) - 199 for _, text in rows)
+
+
 def test_planted_repeats_and_odd_rows(spark):
     numbers = random.Random(1)
     passage, own, copy = prose(numbers, 90), prose(numbers, 60), prose(numbers, 80)
