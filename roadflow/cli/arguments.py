@@ -2,11 +2,10 @@
 
 from argparse import ArgumentParser
 from collections.abc import Callable
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from roadflow.cli import commands
 from roadflow.functions.measures import CONGESTION_THRESHOLD
-from roadflow.plans.incremental import SETTLING_TIME
 from roadflow.queries.catalog import all_queries
 
 
@@ -24,7 +23,7 @@ def build_parser() -> ArgumentParser:
 
     add("ingest", commands.run_ingest, _locations, _topic, _pace)
     add("publish", commands.run_publish, _locations, _stamp)
-    add("publish-incrementally", commands.run_publish_incrementally, _locations, _stamp, _until)
+    add("publish-incrementally", commands.run_publish_incrementally, _locations, _stamp)
     add("scheduled-run", commands.run_scheduled_run, _locations, _stamp, _result)
     add("running-stats", commands.run_running_stats, _locations, _topic, _pace)
     add("chain", commands.run_chain, _locations, _topic, _stamp, _result)
@@ -42,7 +41,7 @@ def build_parser() -> ArgumentParser:
     add("compact", commands.run_compact, _locations, _lake_date, _result)
     add("repair-lake", commands.run_repair_lake, _locations, _topic, _until, _result)
 
-    add("merge", commands.run_merge, _locations, _until, _result).add_argument("table", choices=commands.SERVING_TABLES)
+    add("merge", commands.run_merge, _locations, _result).add_argument("table", choices=commands.SERVING_TABLES)
     live = add("live", commands.run_live, _locations, _topic, _pace, _archive, _settings)
     live.add_argument("job", choices=commands.LIVE_JOBS)
     live.add_argument("--cut-over", type=commands.instant, help="where the archive ends and the stream takes over")
@@ -59,6 +58,7 @@ def _locations(parser: ArgumentParser) -> None:
     for name in commands.LOCATIONS:
         parser.add_argument(f"--{name}", help=f"default: ROOT/{name}")
     parser.add_argument("--jdbc-url", help="database of the history tables; default: Parquet in ROOT/history")
+    _assignments(parser, "--jdbc-option", "one of Spark's JDBC options, such as driver=org.postgresql.Driver")
     parser.add_argument("--threshold", type=float, default=CONGESTION_THRESHOLD, help="congested above this occupancy")
 
 
@@ -79,8 +79,8 @@ def _stamp(parser: ArgumentParser) -> None:
 
 
 def _until(parser: ArgumentParser) -> None:
-    settled = datetime.now(UTC) - SETTLING_TIME
-    parser.add_argument("--until", type=commands.instant, default=settled, help="default: two minutes ago")
+    recently = datetime.now(UTC) - timedelta(minutes=2)
+    parser.add_argument("--until", type=commands.instant, default=recently, help="default: two minutes ago")
 
 
 def _period(parser: ArgumentParser) -> None:
@@ -97,8 +97,11 @@ def _lake_date(parser: ArgumentParser) -> None:
 
 
 def _settings(parser: ArgumentParser) -> None:
-    examples = "such as split=2025-03-01, period=START/END or, in seconds, lateness=300"
-    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help=examples)
+    _assignments(parser, "--set", "such as split=2025-03-01, period=START/END or, in seconds, lateness=300")
+
+
+def _assignments(parser: ArgumentParser, flag: str, text: str) -> None:
+    parser.add_argument(flag, type=commands.assignment, action="append", default=[], metavar="NAME=VALUE", help=text)
 
 
 def _result(parser: ArgumentParser) -> None:

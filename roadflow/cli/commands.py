@@ -15,7 +15,7 @@ from roadflow.plans.export import export_tables
 from roadflow.queries.catalog import all_queries
 from roadflow.schemas import READING, ddl
 from roadflow.sources.history import JdbcHistory
-from roadflow.sources.lake import read_lake_lines, scan_raw_lake
+from roadflow.sources.lake import read_lake_lines
 from roadflow.sources.snapshots import scan_processed_json
 from roadflow.sources.topics import Topic, open_topic
 from roadflow.streaming import dedupe, forecasts, ingest, jams, road_alerts, running_stats, silence, zone_windows
@@ -60,6 +60,14 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def assignment(text: str) -> tuple[str, str]:
+    """A name and a value given on the command line as NAME=VALUE."""
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
 def run_ingest(spark: SparkSession, args: Namespace) -> None:
     """Land the topic's messages in the raw lake, and quarantine the invalid ones."""
     ingest.stream_ingest(_messages(spark, args), _deployment(args), **_interval(args)).awaitTermination()
@@ -72,9 +80,7 @@ def run_publish(spark: SparkSession, args: Namespace) -> None:
 
 def run_publish_incrementally(spark: SparkSession, args: Namespace) -> None:
     """Publish the same from stored totals, reading only the files that landed since the last time."""
-    deployment = _deployment(args)
-    lines = read_lake_lines(spark, deployment.lake)
-    incremental.publish_incrementally(lines, deployment, args.at or datetime.now(UTC), args.until)
+    incremental.publish_incrementally(spark, _deployment(args), args.at or datetime.now(UTC))
 
 
 def run_scheduled_run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -133,15 +139,13 @@ def run_inventory(spark: SparkSession, args: Namespace) -> DataFrame:
 def run_compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite the raw lake as typed Parquet in ANALYTICS/readings."""
     deployment = _deployment(args)
-    target, quarantine = f"{deployment.analytics}/readings", f"{deployment.quarantine}/lines"
-    return compaction.compact_lake(_lake_lines(spark, args), target, quarantine)
+    return compaction.compact_lake(_lake_lines(spark, args), deployment.compacted, f"{deployment.quarantine}/lines")
 
 
 def run_repair_lake(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land readings that never reached the lake. The ingest must have caught up to --until."""
-    lake = _deployment(args).lake
     ingested = _open_topic(args).read(spark).where(F.col("broker_time") < args.until)
-    return lake_upkeep.repair_lake(ingested, read_lake_lines(spark, lake), lake)
+    return lake_upkeep.repair_lake(ingested, _deployment(args).lake)
 
 
 def run_merge(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -149,9 +153,9 @@ def run_merge(spark: SparkSession, args: Namespace) -> DataFrame:
     deployment = _deployment(args)
     table = SERVING_TABLES[args.table](spark, f"{deployment.analytics}/{args.table}", args.threshold)
     if isinstance(table, serving_tables.CurrentRoadMetrics):
-        incremental.catch_up_with_history(table, deployment.history.read(spark, "road_metrics"), args.until)
+        incremental.catch_up_with_history(spark, table, deployment.history)
     else:
-        incremental.catch_up_with_lake(table, read_lake_lines(spark, deployment.lake), args.until)
+        incremental.catch_up_with_lake(spark, table, deployment.lake)
     return table.read()
 
 
@@ -180,7 +184,7 @@ def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
 def _options(function: Callable, args: Namespace) -> dict:
     """The ``--set`` options, each parsed like the default of the function's keyword argument of that name."""
     defaults, options = function.__kwdefaults__ or {}, {}
-    for name, _, text in (option.partition("=") for option in args.set):
+    for name, text in args.set:
         if name not in defaults:
             raise SystemExit(f"{function.__name__} has no option {name}; it has: {', '.join(defaults) or 'none'}.")
         try:
@@ -194,12 +198,15 @@ def _deployment(args: Namespace) -> Deployment:
     overrides = {name: getattr(args, name) for name in LOCATIONS if getattr(args, name)}
     if args.jdbc_url:
         options = {option: os.environ[name] for option, name in _JDBC_VARIABLES.items() if name in os.environ}
-        overrides["history"] = JdbcHistory(args.jdbc_url, options)
+        overrides["history"] = JdbcHistory(args.jdbc_url, options | dict(args.jdbc_option))
     return Deployment.under(args.root, threshold=args.threshold, **overrides)
 
 
 def _open_topic(args: Namespace) -> Topic:
-    return open_topic(args.topic, args.starting, args.batch_size)
+    try:
+        return open_topic(args.topic, args.starting, args.batch_size)
+    except ValueError as error:
+        raise SystemExit(str(error)) from None
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -209,7 +216,8 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
 def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.readings:
         return spark.read.schema(ddl(READING)).parquet(args.readings).select(*READING)
-    return scan_raw_lake(spark, _deployment(args).lake)
+    deployment = _deployment(args)
+    return compaction.scan_lake(spark, deployment.lake, deployment.compacted)
 
 
 def _lake_lines(spark: SparkSession, args: Namespace) -> DataFrame:

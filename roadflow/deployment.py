@@ -18,6 +18,11 @@ class Deployment:
     history: History
     threshold: float = CONGESTION_THRESHOLD
 
+    @property
+    def compacted(self) -> str:
+        """The lake's readings as typed Parquet."""
+        return f"{self.analytics}/readings"
+
     @classmethod
     def under(cls, root: str, **overrides) -> "Deployment":
         """Everything in folders of one root, except for the fields given by name."""

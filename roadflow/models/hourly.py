@@ -51,12 +51,14 @@ class Rhythm:
     city: list[float]
 
     @classmethod
-    def fit(cls, levels: DataFrame, key: str, path: str) -> "Rhythm":
-        """Learn from levels that aren't negative, store the result at ``path`` and return it as stored."""
-        cells = levels.groupBy(key, _slot("hour_start").alias("slot")).agg(
-            F.sum("level").alias("total"), F.count("*").alias("hours")
-        )
-        seen = dict(levels.groupBy(_slot("hour_start")).agg(F.avg("level")).collect())
+    def fit(cls, levels: DataFrame, key: str, path: str, weight: Column | float = 1.0) -> "Rhythm":
+        """Learn from levels that aren't negative, store the result at ``path`` and return it as stored.
+
+        A level counts as ``weight`` hours, which must be positive.
+        """
+        total, hours = F.sum(F.col("level") * weight), F.sum(F.lit(weight))
+        cells = levels.groupBy(key, _slot("hour_start").alias("slot")).agg(total.alias("total"), hours.alias("hours"))
+        seen = dict(levels.groupBy(_slot("hour_start")).agg(total / hours).collect())
         typical = sum(seen.values()) / max(len(seen), 1)
         city = [seen.get(slot, typical) for slot in range(_SLOTS)]
 

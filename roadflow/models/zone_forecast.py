@@ -2,9 +2,9 @@
 
 import json
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.instants import HOUR
@@ -16,6 +16,8 @@ from roadflow.sources import files
 
 # Naive forecasts, each by the level so many hours earlier.
 BASELINES = {"last_hour": 1, "last_day": 24, "last_week": 168}
+# Weights stop shrinking after this many half-lives, so that none becomes zero.
+_MAX_HALVINGS = 60
 
 
 def is_countable() -> Column:
@@ -37,13 +39,17 @@ class ZoneForecaster:
     trained_until: datetime
 
     @classmethod
-    def train(cls, levels: DataFrame, until: datetime, path: str) -> None:
-        """Fit on the hours that ended by ``until`` and store the model at ``path``."""
-        training = levels.where(F.col("hour_start") <= until - HOUR)
-        rhythm = Rhythm.fit(training, "zone", path)
+    def train(cls, levels: DataFrame, until: datetime, path: str, half_life: timedelta | None = None) -> None:
+        """Fit on all hours that ended by ``until`` and store the model at ``path``.
+
+        With a ``half_life``, an hour counts half as much for each that it lies before its zone's latest.
+        """
+        training = levels.where(F.col("hour_start") <= until - HOUR).withColumn("weight", _recency(half_life))
+        weight = F.col("weight")
+        rhythm = Rhythm.fit(training, "zone", path, weight)
         before, after = F.col("previous") - F.col("usual_before"), F.col("level") - F.col("usual")
         pairs = rhythm.attach_to(consecutive_hours(training, "zone"))
-        slope = pairs.agg(F.try_divide(F.sum(before * after), F.sum(before * before))).first()[0]
+        slope = pairs.agg(F.try_divide(F.sum(weight * before * after), F.sum(weight * before * before))).first()[0]
         persistence = 1.0 if slope is None else min(max(slope, 0.0), 1.0)
         parameters = {"persistence": persistence, "trained_until": until.isoformat()}
         files.write_note(levels.sparkSession, f"{path}/model.json", json.dumps(parameters))
@@ -89,3 +95,10 @@ def backtest_baselines(readings: DataFrame) -> DataFrame:
             F.sqrt(F.avg(error * error)).alias("rmse"),
         )
     )
+
+
+def _recency(half_life: timedelta | None) -> Column:
+    if half_life is None:
+        return F.lit(1.0)
+    age = F.max(F.unix_seconds("hour_start")).over(Window.partitionBy("zone")) - F.unix_seconds("hour_start")
+    return F.pow(F.lit(0.5), F.least(age / half_life.total_seconds(), F.lit(_MAX_HALVINGS)))

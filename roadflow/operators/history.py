@@ -21,11 +21,13 @@ from roadflow.session import materialize, stack
 RUN_INTERVAL = timedelta(minutes=5)
 
 
-def published_row_count(history: DataFrame, at: datetime | Column) -> DataFrame:
-    """One row with a history table's ``n_rows``, and how many of them bear the stamp ``at``."""
-    return history.agg(
-        F.count("*").alias("n_rows"), F.count_if(F.col("processing_time") == at).alias("n_rows_this_run")
-    )
+def published_row_count(history: DataFrame, at: datetime | Column, rows_each: Column | int = 1) -> DataFrame:
+    """One row with a history table's ``n_rows``, and how many of them bear the stamp ``at``.
+
+    If the table has been counted by stamp already, ``rows_each`` is that count.
+    """
+    counts = {"n_rows": F.lit(rows_each), "n_rows_this_run": F.when(F.col("processing_time") == at, rows_each)}
+    return history.agg(*(F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items()))
 
 
 def history_run_audit(tables: Mapping[str, DataFrame], interval: timedelta = RUN_INTERVAL) -> DataFrame:

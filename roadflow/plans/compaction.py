@@ -1,44 +1,56 @@
-"""Rewriting the raw lake's many tiny JSON files as few typed Parquet files, losing nothing."""
+"""Rewriting the raw lake's many tiny JSON files as few typed Parquet files, and reading both as one table.
+
+A compaction ends by writing a manifest for each of its dates, with the raw files it read and the Parquet files it
+wrote. A date's Parquet stands in for those raw files only while it is complete, so a compaction that was cut short
+can't change what readers see.
+"""
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.json_text import is_blank, with_json_fields
 from roadflow.operators.events import decode_events
-from roadflow.operators.ingest_audit import lake_inventory
 from roadflow.scaling.joins import Lookup, join_null_safe
-from roadflow.schemas import LAKE_FOLDER, READING
+from roadflow.schemas import LAKE_FOLDER, READING, ddl
 from roadflow.session import concurrently, materialize, stack, task_count
 from roadflow.sources import files
-from roadflow.sources.lake import folder_name
+from roadflow.sources.lake import LAKE_FILE, folder_name, list_lake_files, scan_lake_files, scan_raw_lake
 
 # JSON shrinks about tenfold as Parquet, so this much of it makes a file of a comfortable size.
 JSON_BYTES_PER_FILE = 2**30
 # A folder that outweighs one core's part of the job is split sooner, but not into less than this.
 _SMALLEST_SHARE_BYTES = 2**25
-_COUNTS = ["files_after", "n_readings", "n_unreadable"]
+# A row is a raw file, with its number of unreadable lines, or a Parquet file, with its path below the target.
+_MANIFEST = LAKE_FILE | {"n_unreadable": "bigint", "parquet_file": "string"}
 
 
 class CompactionError(RuntimeError):
-    """The stored readings and the quarantined lines don't add up to the input."""
+    """The stored readings and the quarantined lines don't add up to the input, or the input is incomplete."""
 
 
 def compact_lake(
     lines: DataFrame, target: str, quarantine: str, json_bytes_per_file: int = JSON_BYTES_PER_FILE
 ) -> DataFrame:
-    """Compact the lines of whole lake folders, and report on every folder.
+    """Compact all lines of some of the lake's dates, and report on every folder.
 
     Fields that the typed columns can't hold are kept as JSON in ``extra_fields``. Blank lines are dropped; other
     lines that are no JSON object are quarantined with their file and number. Each folder replaces its own earlier
     output, so a rerun doubles nothing. The raw files are left in place. Raises ``CompactionError`` if the stored
-    counts don't match the input.
+    counts don't match the input, or if a file that was compacted before is gone and its readings would be lost.
     """
-    spark = lines.sparkSession
-    stored_zone = folder_name(F.col("folder_zone"), ascii_only=files.is_ascii_only(spark, target))
-    folders = materialize(lake_inventory(lines).withColumn("stored_zone", stored_zone))
-    dates = files.partitions_of(folders, F.col("folder_date"))
+    spark, stored_zone = lines.sparkSession, folder_name(F.col("folder_zone"))
+    files.require_unicode_names(spark, target)
+    sizes = [F.count_if(~is_blank(F.col("line"))).alias("n_rows"), F.sum(F.octet_length("line")).alias("n_bytes")]
+    raw_files = materialize(lines.groupBy(*LAKE_FOLDER, "file_name").agg(*sizes).withColumn("stored_zone", stored_zone))
+    folders = raw_files.groupBy(*LAKE_FOLDER, "stored_zone").agg(
+        F.count("*").alias("n_files"), *(F.sum(name).alias(name) for name in ("n_rows", "n_bytes"))
+    )
+    dates = files.partitions_of(raw_files, F.col("folder_date"))
+    earlier = files.read_folders(spark, _manifests(target), _MANIFEST, [f"folder_date={date}" for date in dates])
+    if gone := earlier.dropna(subset="file_name").join(raw_files, list(LAKE_FILE), "anti").first():
+        raise CompactionError(f"{gone.file_name} of {gone.folder_date} was compacted before but is not in the input.")
 
     def store(rows: DataFrame, path: str) -> DataFrame:
         writer = rows.withColumn("folder_zone", stored_zone).write.partitionBy(*LAKE_FOLDER)
@@ -50,7 +62,41 @@ def compact_lake(
     filled = lines.where(~is_blank(F.col("line")))
     readings = _readings_in_shares(filled, _shares_per_folder(folders, json_bytes_per_file))
     writes = [partial(store, readings, target), partial(store, _unreadable(filled), quarantine)]
-    return _checked_report(folders, *concurrently(spark, writes))
+    stored, quarantined = concurrently(spark, writes)
+    manifest = materialize(_manifest(raw_files, stored, quarantined))
+    report = _checked_report(folders, manifest)
+    files.replacing_folders(files.by_folder(manifest.select(*_MANIFEST), ["folder_date"])).parquet(_manifests(target))
+    return report
+
+
+def scan_lake(spark: SparkSession, lake: str, compacted: str) -> DataFrame:
+    """The readings of ``scan_raw_lake``, from Parquet for the files that were compacted and from JSON for the rest.
+
+    Compacted raw files are not opened, and still count after they have been removed.
+    """
+    if not files.exists(spark, _manifests(compacted)):
+        return scan_raw_lake(spark, lake)
+    present = files.list_files(spark, compacted).select("path", _parquet_file())
+    manifest = files.read_table(spark, _manifests(compacted), _MANIFEST)
+    parquet_files = manifest.dropna(subset="parquet_file").join(present, "parquet_file", "left")
+    manifest = materialize(stack([manifest.dropna(subset="file_name"), parquet_files]))
+    incomplete = manifest.where(F.col("parquet_file").isNotNull() & F.col("path").isNull()).select("folder_date")
+    valid = join_null_safe(manifest, incomplete.distinct(), ["folder_date"], "anti")
+    raw_rest = join_null_safe(list_lake_files(spark, lake), valid.select(*LAKE_FILE), list(LAKE_FILE), "anti")
+    # A line that is no JSON object reads as a reading without values.
+    unreadable = spark.range(valid.agg(F.sum("n_unreadable")).first()[0] or 0).select()
+    parts = [scan_lake_files(spark, files.paths_of(raw_rest)), unreadable]
+    if paths := files.paths_of(valid.dropna(subset="path")):
+        parts.append(spark.read.schema(ddl(READING)).parquet(*files.without_wildcards(paths)))
+    return stack(parts)
+
+
+def _manifests(target: str) -> str:
+    return f"{target}/_manifest/dates"
+
+
+def _parquet_file() -> Column:
+    return F.substring_index("_metadata.file_path", "/", -3).alias("parquet_file")
 
 
 def _shares_per_folder(folders: DataFrame, json_bytes_per_file: int) -> Lookup:
@@ -66,7 +112,7 @@ def _readings_in_shares(lines: DataFrame, shares: Lookup) -> DataFrame:
         decode_events(shares.attach_to(lines), "line")
         .where("is_object")
         .withColumn("extra_fields", _extra_fields(F.col("line")))
-        .withColumn("share", F.pmod(F.xxhash64("file_name", "line_no"), F.col("n_shares")))
+        .withColumn("share", F.pmod(F.xxhash64("file_name", "line"), F.col("n_shares")))
         .repartition(task_count(lines.sparkSession), *LAKE_FOLDER, "share")
         .select(*READING, "extra_fields", *LAKE_FOLDER)
     )
@@ -89,21 +135,24 @@ def _unreadable(lines: DataFrame) -> DataFrame:
     return broken.select("file_name", "line_no", "line", *LAKE_FOLDER).hint("rebalance", *LAKE_FOLDER)
 
 
-def _checked_report(folders: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
+def _manifest(raw_files: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """The raw and the Parquet files, with counts that are taken from what was written."""
+    unreadable = quarantined.groupBy(*LAKE_FILE).agg(F.count("*").alias("n_unreadable"))
+    parquet_files = stored.groupBy("folder_date", "stored_zone", _parquet_file()).agg(
+        F.count("*").alias("n_readings"), F.sum("vehicle_count").alias("total_vehicles")
+    )
+    return stack([join_null_safe(raw_files.select(*LAKE_FILE), unreadable, list(LAKE_FILE), "left"), parquet_files])
+
+
+def _checked_report(folders: DataFrame, manifest: DataFrame) -> DataFrame:
     folder = ["folder_date", "stored_zone"]
-    found = [stored.select(*folder, "vehicle_count", "_metadata.file_name"), quarantined.select(*folder, "line_no")]
-    counts = (
-        stack(found)
-        .groupBy(*folder)
-        .agg(
-            F.count_distinct("file_name").alias("files_after"),
-            F.count("file_name").alias("n_readings"),
-            F.count("line_no").alias("n_unreadable"),
-            F.sum("vehicle_count").alias("total_vehicles"),
-        )
+    counts = manifest.groupBy(*folder).agg(
+        F.count("file_name").alias("files_before"),
+        F.count("parquet_file").alias("files_after"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_readings", "n_unreadable")),
+        F.sum("total_vehicles").alias("total_vehicles"),
     )
-    report = materialize(join_null_safe(folders, counts, folder, "left").fillna(0, _COUNTS))
-    mismatch = report.where(F.col("n_readings") + F.col("n_unreadable") != F.col("n_rows")).first()
-    if mismatch:
+    report = join_null_safe(folders, counts, folder, "left")
+    if mismatch := report.where(F.col("n_readings") + F.col("n_unreadable") != F.col("n_rows")).first():
         raise CompactionError(f"Stored and quarantined lines don't add up to n_rows in {mismatch}.")
-    return report.select(*LAKE_FOLDER, F.col("n_files").alias("files_before"), *_COUNTS, "total_vehicles")
+    return report.select(*LAKE_FOLDER, *counts.drop(*folder).columns)

@@ -1,50 +1,68 @@
-"""Catching serving tables up with what is new since their last load, and publishing from one.
+"""Catching serving tables up with what they have not yet taken in, and publishing from one.
 
-A load is named after the minute at which its period ends. So a table knows where its next period starts, and a
-scheduler needs to remember nothing.
+Beside each table lies a ledger of its inputs, each with the number of the load that took it. A run lists what there
+is now, enters whatever the ledger lacks as the next load, and merges just that. No clock is involved, so a file that
+shows late, an archive that is copied in and a backfilled run are all picked up. A stop between the entry and the
+merge repeats the load with the same inputs.
 """
 
-from datetime import datetime, timedelta
+from collections.abc import Iterator
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.deployment import Deployment
-from roadflow.functions.instants import EPOCH, MINUTE
-from roadflow.operators.events import lake_readings
+from roadflow.functions.instants import from_micros
 from roadflow.plans.publish import publish_totals
 from roadflow.plans.serving_tables import AllTimeStats, CurrentRoadMetrics, ServingTable
+from roadflow.scaling.joins import join_null_safe
+from roadflow.session import materialize
+from roadflow.sources import files
+from roadflow.sources.history import History
+from roadflow.sources.lake import LAKE_FILE, list_lake_files, scan_lake_files
+from roadflow.sources.loads import MicroBatch, append_load
 
-# A file bears the time at which it was written, but shows only when its job commits. So a period should end
-# further in the past than the longest write takes.
-SETTLING_TIME = timedelta(minutes=2)
 
+def catch_up_with_lake(spark: SparkSession, table: ServingTable, lake: str) -> None:
+    """Merge the lake's files that the table has not taken in. The others aren't opened."""
+    for load, new_files in _new_loads(table, list_lake_files(spark, lake), list(LAKE_FILE)):
+        table.merge(load, scan_lake_files(spark, files.paths_of(new_files)))
 
-def catch_up_with_lake(table: ServingTable, lines: DataFrame, until: datetime) -> None:
-    """Merge the lake lines that landed since the last load and before ``until``. Older files aren't opened."""
-    if period := _next_period(table, lines, "landed_at", until):
-        load, new_lines = period
-        table.merge(load, lake_readings(new_lines))
 
+def catch_up_with_history(spark: SparkSession, table: CurrentRoadMetrics, history: History) -> None:
+    """Merge the period of the runs that are new or have grown, however old their stamps."""
+    runs, stamp = history.run_sizes(spark, "road_metrics"), F.unix_micros("processing_time")
+    for load, new_runs in _new_loads(table, runs, runs.columns):
+        start, end = (from_micros(bound or 0) for bound in new_runs.agg(F.min(stamp), F.max(stamp)).first())
+        table.merge(load, history.read(spark, "road_metrics", (start, end)))
 
-def catch_up_with_history(table: CurrentRoadMetrics, road_metrics: DataFrame, until: datetime) -> None:
-    """Merge the runs stamped since the last load and before ``until``."""
-    if period := _next_period(table, road_metrics, "processing_time", until):
-        table.merge(*period)
 
-
-def publish_incrementally(lines: DataFrame, deployment: Deployment, at: datetime, until: datetime) -> None:
-    """Publish what a full run would over the lines landed before ``until``, reading only the new ones."""
-    stats = AllTimeStats(lines.sparkSession, f"{deployment.analytics}/all-time-stats", deployment.threshold)
-    catch_up_with_lake(stats, lines, until)
+def publish_incrementally(spark: SparkSession, deployment: Deployment, at: datetime) -> None:
+    """Publish what a full run would, from stored totals and the files that have landed since."""
+    stats = AllTimeStats(spark, f"{deployment.analytics}/all-time-stats", deployment.threshold)
+    catch_up_with_lake(spark, stats, deployment.lake)
     totals = stats.totals()
     if not totals.isEmpty():
         publish_totals(totals, deployment, at)
 
 
-def _next_period(table: ServingTable, rows: DataFrame, time: str, until: datetime) -> tuple[int, DataFrame] | None:
-    load, last_load = (until - EPOCH) // MINUTE, table.last_load()
-    rows = rows.where(F.col(time) < EPOCH + load * MINUTE)
-    if last_load is None:
-        return load, rows
-    return (load, rows.where(F.col(time) >= EPOCH + last_load * MINUTE)) if load > last_load else None
+def _new_loads(table: ServingTable, inputs: DataFrame, identity: list[str]) -> Iterator[tuple[int, DataFrame]]:
+    """The number and the inputs of each load to merge: one that a stop cut short, if any, and one for the rest."""
+    spark, path, load = inputs.sparkSession, f"{table.path}/ledger", table.last_load() or 0
+    if load and not files.exists(spark, path):
+        raise ValueError(f"{table.path} has no ledger of what it has taken in. Build it afresh in a new folder.")
+    schema = dict(inputs.select(*identity).dtypes) | {"number": "int"}
+
+    def entered(numbers: range) -> DataFrame:
+        ledger = files.read_table(spark, path, schema)
+        return ledger.where(F.col("number").between(numbers.start, numbers.stop - 1)).select(*identity)
+
+    inputs = materialize(join_null_safe(inputs, entered(range(load + 1)), identity, "anti"))
+    while not inputs.isEmpty():
+        load += 1
+        entries = inputs.select(*identity, F.lit(load).alias("number"))
+        append_load(entries.hint("rebalance"), path, MicroBatch("inputs", load))
+        of_this_load = entered(range(load, load + 1))
+        yield load, join_null_safe(inputs, of_this_load, identity, "semi")
+        inputs = join_null_safe(inputs, of_this_load, identity, "anti")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from roadflow.operators.events import decode_events, partition_keys, reading_as_json, time_fault, with_event_ts
 from roadflow.operators.ingest_audit import lost_messages
+from roadflow.scaling.joins import join_null_safe
 from roadflow.schemas import LAKE_FOLDER, READING
 from roadflow.session import concurrently, materialize
-from roadflow.sources import files
-from roadflow.sources.lake import sink_raw_lake
+from roadflow.sources.lake import read_lake_lines, scan_lake_files, sink_raw_lake
+from roadflow.sources.loads import append_load
 
 
 def backfill_lake(readings: DataFrame, lake: str, quarantine: str, load: str) -> None:
@@ -24,7 +25,7 @@ def backfill_lake(readings: DataFrame, lake: str, quarantine: str, load: str) ->
     invalid = checked.where(F.col("reason").isNotNull()).select(*READING, "reason")
     writes = [
         partial(sink_raw_lake, partition_keys(valid), lake, load),
-        partial(files.append_load, invalid.hint("rebalance"), quarantine, load),
+        partial(append_load, invalid.hint("rebalance"), quarantine, load),
     ]
     concurrently(readings.sparkSession, writes)
 
@@ -35,11 +36,12 @@ def restore_lake(lines: DataFrame, lake: str, load: str) -> None:
     sink_raw_lake(keyed, lake, load)
 
 
-def repair_lake(messages: DataFrame, lines: DataFrame, lake: str) -> DataFrame:
-    """Land one copy of each reading in ``messages`` that the lake's ``lines`` lack, and return those readings.
+def repair_lake(messages: DataFrame, lake: str) -> DataFrame:
+    """Land one copy of each reading in ``messages`` that the lake lacks, and list them from the new files.
 
     Give it only messages that the ingest has passed. A rerun finds what an earlier attempt landed and adds the rest.
     """
-    lost = materialize(decode_events(lost_messages(messages, lines)))
-    sink_raw_lake(partition_keys(lost), lake, f"repair-{uuid.uuid4().hex}")
-    return lost.select("message_id", *READING)
+    spark, identity = messages.sparkSession, ["sensor_id", "event_time"]
+    lost = materialize(decode_events(lost_messages(messages, read_lake_lines(spark, lake))))
+    landed = scan_lake_files(spark, sink_raw_lake(partition_keys(lost), lake, f"repair-{uuid.uuid4().hex}"))
+    return join_null_safe(landed, lost.select(*identity, "message_id"), identity, "left").select("message_id", *READING)

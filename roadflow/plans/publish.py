@@ -11,10 +11,10 @@ from roadflow.deployment import Deployment
 from roadflow.functions.measures import CONGESTION_THRESHOLD
 from roadflow.operators.history import published_row_count
 from roadflow.operators.metrics import midnight_snapshots, place_totals, snapshots_from_totals, stamp_processing_time
+from roadflow.plans.compaction import scan_lake
 from roadflow.schemas import HISTORY_TABLE_OF
 from roadflow.session import cached, concurrently, materialize, stack
 from roadflow.sources.history import History
-from roadflow.sources.lake import scan_raw_lake
 from roadflow.sources.snapshots import sink_json_snapshot, sink_parquet_snapshot
 
 log = logging.getLogger(__name__)
@@ -34,10 +34,11 @@ def empty_input_guard(readings: DataFrame) -> bool:
 def publish_metrics(spark: SparkSession, deployment: Deployment, at: datetime | None = None) -> int:
     """Reduce the whole lake, in one scan, and publish it under the stamp ``at``; return the number of readings.
 
-    An empty or missing lake publishes nothing, so earlier outputs stay. A rerun replaces the snapshots and
-    appends another run to the history.
+    What has been compacted is read as Parquet. An empty or missing lake publishes nothing, so earlier outputs
+    stay. A rerun replaces the snapshots and appends another run to the history.
     """
-    return _publish_readings(scan_raw_lake(spark, deployment.lake), deployment, at or datetime.now(UTC))
+    readings = scan_lake(spark, deployment.lake, deployment.compacted)
+    return _publish_readings(readings, deployment, at or datetime.now(UTC))
 
 
 def publish_totals(totals: DataFrame, deployment: Deployment, at: datetime, *, may_be_replay: bool = False) -> None:
@@ -70,11 +71,11 @@ def scheduled_run(spark: SparkSession, deployment: Deployment, at: datetime | No
     Raises ``NothingPublishedError`` if there was input but the zone history didn't grow.
     """
     at = at or datetime.now(UTC)
-    readings = scan_raw_lake(spark, deployment.lake)
+    readings = scan_lake(spark, deployment.lake, deployment.compacted)
     lake_rows = 0 if empty_input_guard(readings) else _publish_readings(readings, deployment, at)
     report = materialize(
         stack(
-            published_row_count(deployment.history.read(spark, table), at).select(
+            published_row_count(deployment.history.run_sizes(spark, table), at, F.col("n_rows")).select(
                 F.lit(at).alias("processing_time"),
                 F.lit(table).alias("history_table"),
                 F.lit(lake_rows).cast("bigint").alias("lake_rows"),

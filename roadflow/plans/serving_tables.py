@@ -26,6 +26,11 @@ class ServingTable(ABC):
 
     _table: MergeTable
 
+    @property
+    def path(self) -> str:
+        """The folder that holds the table and its records."""
+        return self._table.path
+
     @abstractmethod
     def merge(self, load: int, rows: DataFrame, /) -> None:
         """Take in a load, unless one with this number was taken in before."""

@@ -56,9 +56,10 @@ def empty_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land, from the topic, the readings that are missing from the lake, and list them."""
-    messages, lines = (read_export(spark, data_dir, table) for table in ("traffic_messages", "lake_lines"))
-    return repair_lake(messages, lines, new_workspace(spark, "repair"))
+    """Restore the lake, land from the topic the readings that it lacks, and list them from their new files."""
+    path = new_workspace(spark, "lake")
+    restore_lake(read_export(spark, data_dir, "lake_lines"), path, "restored")
+    return repair_lake(read_export(spark, data_dir, "traffic_messages"), path)
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,10 +75,12 @@ def batch_publish_metrics(spark: SparkSession, data_dir: str, *, at: datetime =
 def incremental_publish_metrics(
     spark: SparkSession, data_dir: str, *, at: datetime = _RUN_AT, earlier_run: datetime = _MID_LANDING
 ) -> DataFrame:
-    """The history of two runs that each publish all-time statistics but read only newly landed lines."""
-    deployment = _trial_deployment(spark)
-    for stamp in (earlier_run, at):
-        publish_incrementally(read_export(spark, data_dir, "lake_lines"), deployment, at=stamp, until=stamp)
+    """The history of two runs that each publish all-time statistics but read only newly landed files."""
+    deployment, lines, landed = _trial_deployment(spark), read_export(spark, data_dir, "lake_lines"), F.col("landed_at")
+    landings = [(earlier_run, landed < earlier_run), (at, (landed >= earlier_run) & (landed < at))]
+    for number, (stamp, is_new) in enumerate(landings):
+        restore_lake(lines.where(is_new), deployment.lake, f"landing-{number}")
+        publish_incrementally(spark, deployment, stamp)
     return _stacked_history(spark, deployment.history)
 
 

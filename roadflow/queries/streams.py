@@ -1,7 +1,7 @@
 """The live jobs, run over the archived topic.
 
 The topic is replayed in order of arrival, in ``parts`` periods. After each the job catches up and stops, and for
-the next it resumes from its checkpoint. No result but the forecasts depends on the number of parts.
+the next it resumes from its checkpoint. No result depends on the number of parts.
 """
 
 from collections.abc import Callable

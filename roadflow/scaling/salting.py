@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.scaling.limits import ROWS_PER_GROUP, SALTS
-from roadflow.session import task_count
 
 # Any key that isn't among this many largest holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -47,18 +46,6 @@ def with_every_salt(rows: DataFrame, is_hot: Column) -> DataFrame:
     return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
 
 
-def spread_folders(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal rows out to writing tasks so that a small folder gets one file and a large one many.
-
-    Rebalancing alone goes by compressed size. That would leave a large folder of repetitive text to one task, and
-    also a great many small ones, whose cost lies in creating their files.
-    """
-    is_hot = may_be_hot(rows, keys)
-    if is_hot is None:
-        return rows.repartition(task_count(rows.sparkSession), *keys)
-    return with_salt(rows, is_hot).hint("rebalance", *keys, "_salt").drop("_salt")
-
-
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     large = rows.groupBy(key_hash(keys)).count().where(F.col("count") > ROWS_PER_GROUP.of(rows))
     return [hashed for hashed, _ in large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

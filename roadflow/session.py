@@ -27,6 +27,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_CONCURRENT_ACTIONS = 16
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -41,7 +43,7 @@ def open_session(app_name: str = "roadflow") -> SparkSession:
     Unless told otherwise it keeps streaming state on disk, and on one machine it shuffles into a partition per core.
     """
     spark = session_builder(app_name).getOrCreate()
-    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    defaults = {_STATE_STORE: _ROCKSDB}
     if is_single_process(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for name, value in defaults.items():
@@ -50,6 +52,19 @@ def open_session(app_name: str = "roadflow") -> SparkSession:
     return spark
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that first start in the block keep their state in RocksDB, unless the session has chosen a store."""
+    if spark.conf.get(_STATE_STORE, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the cluster names it in ``spark.checkpoint.dir``.
 
@@ -100,7 +115,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, under the caller's job group, and wait for them all."""
     targets = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max_workers=max(len(targets), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(target) for target in targets]
     return [future.result() for future in futures]
 

@@ -1,11 +1,10 @@
 """Parquet tables and small marker files on any file system that the cluster is configured for."""
 
+import re
 import secrets
 from collections.abc import Sequence
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from roadflow.schemas import Schema, ddl
 from roadflow.session import empty_frame
@@ -13,42 +12,53 @@ from roadflow.session import empty_frame
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file rather than a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names in a small folder; none if it is missing."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
     return [entry.getPath().getName() for entry in entries]
 
 
 def is_ascii_only(spark: SparkSession, path: str) -> bool:
     """Whether names there are limited to ASCII, as on local disks when the JVM runs in a plain C locale."""
-    is_local = _resolve(spark, path)[0].getUri().getScheme() == "file"
+    is_local = resolve(spark, path)[0].getUri().getScheme() == "file"
     return is_local and spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
 
 
-def require_readable_names(spark: SparkSession, folder: str) -> None:
-    """Raise if a folder holds names that this JVM can't spell, because Spark would skip them in silence."""
-    if not is_ascii_only(spark, folder):
-        return
-    file_system, location = _resolve(spark, folder)
-    for path in Path(file_system.makeQualified(location).toUri().getPath()).rglob("*"):
-        if not path.name.isascii():
-            raise OSError(f"Spark can't see {path} in this locale. Start it with a UTF-8 one, such as LANG=C.UTF-8.")
+def require_unicode_names(spark: SparkSession, folder: str) -> None:
+    """Raise if this JVM can't spell every name in the folder, because Spark would skip such files in silence."""
+    if is_ascii_only(spark, folder):
+        raise OSError(f"Spark can't name all zones in {folder} in this locale. Use a UTF-8 one, such as LANG=C.UTF-8.")
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each data file at any depth of an existing folder, with its ``_metadata``. None is opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path")
+
+
+def paths_of(listed: DataFrame) -> list[str]:
+    """The listed paths. They are no more than Spark's own index of those files will hold."""
+    return [row.path for row in listed.select("path").collect()]
+
+
+def without_wildcards(paths: Sequence[str]) -> list[str]:
+    """The paths in the form in which a reader takes each for itself rather than for a pattern."""
+    return [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file from ``write_note``; None if it is missing or its writing was cut short."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -66,7 +76,7 @@ def write_note(spark: SparkSession, path: str, line: str = "") -> None:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(content)
@@ -133,11 +143,7 @@ def appending(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
 
 
-def append_load(rows: DataFrame, path: str, load: str) -> None:
-    """Add rows to a Parquet table in a folder ``load=<load>``. Repeating a load replaces its own rows."""
-    replacing_folders(rows.withColumn("load", F.lit(load)).write.partitionBy("load")).parquet(path)
-
-
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

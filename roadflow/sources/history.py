@@ -1,5 +1,6 @@
 """The three append-only history tables, kept in a database or as Parquet."""
 
+import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -19,6 +20,8 @@ from roadflow.schemas import HISTORY_KEYS, HISTORY_SCHEMAS
 from roadflow.session import empty_frame, is_single_process, materialize, new_workspace
 from roadflow.sources import files
 
+log = logging.getLogger(__name__)
+
 Period = tuple[datetime, datetime]
 
 SCRATCH_URL_SETTING = "spark.roadflow.scratchJdbcUrl"
@@ -50,6 +53,10 @@ class History(ABC):
         rows = self._scan(spark, table, period).select(*schema)
         return filter_time_range(rows, *period) if period else rows
 
+    def run_sizes(self, spark: SparkSession, table: str) -> DataFrame:
+        """Each ``processing_time`` in the table, with its ``n_rows``."""
+        return self.read(spark, table).groupBy("processing_time").agg(F.count("*").alias("n_rows"))
+
     def append_missing(self, rows: DataFrame, table: str, period: Period | None = None) -> None:
         """Append only rows whose key and stamp aren't stored, so a repeated or half-written run isn't doubled.
 
@@ -108,6 +115,12 @@ class JdbcHistory(History):
         columns = [finite(name).alias(name) if kind == "double" else name for name, kind in schema.items()]
         rows.select(*columns).write.format("jdbc").options(**self._options(table)).mode("append").save()
 
+    def run_sizes(self, spark: SparkSession, table: str) -> DataFrame:
+        if not self.has_table(spark, table):
+            return super().run_sizes(spark, table)
+        counted = self._query(spark, table, "SELECT {stamp}, COUNT(*) AS n FROM {table} GROUP BY {stamp}")
+        return counted.toDF("at", "n").selectExpr("timestamp(at) AS processing_time", "bigint(n) AS n_rows")
+
     def _scan(self, spark: SparkSession, table: str, period: Period | None) -> DataFrame:
         reader = self._reader(spark, table)
         start, end = period or self._extent(spark, table)
@@ -117,12 +130,16 @@ class JdbcHistory(History):
         return reader.load()
 
     def _extent(self, spark: SparkSession, table: str) -> Period:
-        stamp = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier("processing_time")
-        extremes = f"(SELECT MIN({stamp}) AS lo, MAX({stamp}) AS hi FROM {self.table_prefix}{table}) extremes"
-        row = self._reader(spark, table).option("dbtable", extremes).load()
+        row = self._query(spark, table, "SELECT MIN({stamp}) AS lo, MAX({stamp}) AS hi FROM {table}")
         start, end = row.select(*(F.unix_micros(F.col(name).cast("timestamp")) for name in row.columns)).first()
         return from_micros(start or 0), from_micros(end or 0)
 
+    def _query(self, spark: SparkSession, table: str, template: str) -> DataFrame:
+        """The result of a statement about the table and its stamps, computed by the database."""
+        stamp = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier("processing_time")
+        statement = template.format(stamp=stamp, table=self.table_prefix + table)
+        return self._reader(spark, table).option("dbtable", f"({statement}) summary").load()
+
     def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
         return spark.read.format("jdbc").options(**self._options(table))
 
@@ -145,6 +162,7 @@ def scratch_history(spark: SparkSession) -> History:
     if database := scratch_database(spark):
         return database
     if not is_single_process(spark):
+        log.warning("%s names no database, so this run keeps its history as Parquet, not by JDBC.", SCRATCH_URL_SETTING)
         return ParquetHistory(new_workspace(spark, "history"))
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

@@ -1,135 +1,133 @@
-"""The raw lake: JSON lines under ``date=<date>/zone=<zone>/load=<load>/``.
+"""The raw lake: files of JSON lines under ``date=<date>/zone=<zone>/``.
 
-Every micro-batch and every backfill is a load with folders of its own. A load that was cut short replaces just
-those when it is retried, and a finished one is never written again. So readers need no transaction log: streams,
-backfills and files from older consumers, which lie directly in the zone folders, share one plain lake.
+Every micro-batch and every backfill is a load, whose files are moved into those folders exactly once and never
+change afterwards. So readers need no transaction log: streams, backfills and files from older consumers share one
+plain lake, which has a folder per date and zone however often it is written to.
 
 Payloads are written as text, because a partitioned JSON write would strip ``zone`` and unknown fields.
 """
 
-import logging
-from urllib.parse import quote
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.operators.events import decode_events, lake_readings
-from roadflow.scaling.salting import spread_folders
-from roadflow.schemas import LAKE_LINE, READING
+from roadflow.schemas import LAKE_FOLDER, LAKE_LINE, READING, Schema
 from roadflow.session import empty_frame
 from roadflow.sources import files
+from roadflow.sources.loads import LANDED_PREFIX, Load, land
 
-log = logging.getLogger(__name__)
+# A file of the lake. ``stored_zone`` is the ``folder_name`` of its zone.
+LAKE_FILE: Schema = {"folder_date": "date", "stored_zone": "string", "file_name": "string"}
 
 _MAX_FOLDER_VALUE_BYTES = 240
 _SPARKS_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _DIGEST_PREFIX = "sha256-"
-_WHOLE_FILE_BYTES = 8 * 2**20
 
 
-def sink_raw_lake(keyed: DataFrame, path: str, load: str) -> None:
-    """Add the result of ``partition_keys`` to the lake as one load. Files already landed stay untouched."""
-    spark, receipt = keyed.sparkSession, f"{path}/_loads/load={quote(load, safe='')}"
-    if files.exists(spark, receipt):
-        log.info("Skipped load %s, which has already landed in %s.", load, path)
-        return
-    zone = folder_name(F.col("zone"), ascii_only=files.is_ascii_only(spark, path))
-    lines = keyed.select("date", zone.alias("zone"), F.lit(load).alias("load"), "value")
-    spread = spread_folders(lines, ["date", "zone"])
-    files.replacing_folders(spread.write.partitionBy("date", "zone", "load")).text(path)
-    files.write_note(spark, receipt)
-    log.info("Landed load %s in %s.", load, path)
+def sink_raw_lake(keyed: DataFrame, path: str, load: Load) -> list[str]:
+    """Add the result of ``partition_keys`` to the lake as one load, and return the files that this call landed.
+
+    Rebalancing gives a small folder one file and spreads a large one over many tasks. Older files stay untouched.
+    """
+    files.require_unicode_names(keyed.sparkSession, path)
+    lines = keyed.select("date", folder_name(F.col("zone")).alias("zone"), "value")
+    return land(keyed.sparkSession, files.by_folder(lines, ["date", "zone"]).text, path, load)
 
 
-def folder_name(zone: Column, *, ascii_only: bool) -> Column:
-    """The zone itself, or a digest of it if it can't name a folder, so that no payload can stop a job."""
+def folder_name(zone: Column) -> Column:
+    """The zone itself, or a digest of it if no file system could name a folder so. Readers spell it out again."""
     is_short = F.octet_length(zone) * 3 <= _MAX_FOLDER_VALUE_BYTES
     at_most_escaped = F.regexp_replace(zone, r"[\p{Punct}\p{Cntrl}]", "%00")
     fits = is_short | (F.octet_length(at_most_escaped) <= _MAX_FOLDER_VALUE_BYTES)
     is_allowed = ~zone.contains("\0") & (zone != _SPARKS_NULL_FOLDER)
-    if ascii_only:
-        is_allowed &= F.octet_length(zone) == F.length(zone)
     return F.when(fits & is_allowed, zone).otherwise(_digest(zone))
 
 
 def scan_raw_lake(spark: SparkSession, path: str) -> DataFrame:
     """The readings in all files at any depth; none if the lake is missing. Folder names play no part."""
-    if not files.exists(spark, path):
-        return empty_frame(spark, READING)
-    files.require_readable_names(spark, path)
-    return lake_readings(spark.read.text(path, lineSep="\n", recursiveFileLookup=True).toDF("line"))
+    return lake_readings(_lines(spark, [path])) if _is_there(spark, path) else empty_frame(spark, READING)
+
+
+def scan_lake_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The readings in just these files."""
+    return lake_readings(_lines(spark, paths)) if paths else empty_frame(spark, READING)
+
 
+def list_lake_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each file of the lake as a ``LAKE_FILE`` with its ``path``, without opening any."""
+    if not _is_there(spark, path):
+        return empty_frame(spark, LAKE_FILE | {"path": "string"})
+    return files.list_files(spark, path).select(*_file_columns(), "path").select(*LAKE_FILE, "path")
 
-def read_lake_lines(spark: SparkSession, path: str, whole_file_bytes: int = _WHOLE_FILE_BYTES) -> DataFrame:
+
+def read_lake_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line in the lake, or in one of its folders, with its file, number, folder and time of landing.
 
-    Files of up to ``whole_file_bytes``, which is nearly all of them, are read whole and numbered without a
-    shuffle. Larger ones are read in splits, and are only shuffled if ``line_no`` is used.
+    A line's number takes a second scan, which counts the lines of each split. Spark leaves that out if it isn't used.
     """
-    if not files.exists(spark, path):
+    if not _is_there(spark, path):
         return empty_frame(spark, LAKE_LINE)
-    files.require_readable_names(spark, path)
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small_files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
-    large_files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    return _lines_of_whole_files(small_files).unionByName(_lines_of_splits(large_files))
+    split = ["file_path", "file_block_start"]
+    lines = (
+        _lines(spark, [path])
+        .select(*_file_columns(), *(f"_metadata.{name}" for name in split), "line")
+        .withColumns({"folder_zone": _spelled_out(F.col("stored_zone")), "index": F.monotonically_increasing_id()})
+    )
+    lines_before = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("size")
+    splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.min("index").alias("first_index"))
+    shifts = splits.withColumn("shift", lines_before + 1 - F.col("first_index"))
+    line_no = (F.col("index") + F.col("shift")).cast("int")
+    return lines.join(shifts, split, "left").withColumn("line_no", line_no).select(*LAKE_LINE)
 
 
 def read_filed_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Every line decoded, with the ``lake_date`` and ``lake_zone`` that it is filed under, digests spelled out."""
-    zone, folder = F.col("zone"), F.col("folder_zone")
-    is_digest = folder.startswith(_DIGEST_PREFIX) & (folder == _digest(zone))
-    return decode_events(read_lake_lines(spark, path), "line").select(
-        F.col("folder_date").alias("lake_date"),
-        F.when(is_digest, zone).otherwise(folder).alias("lake_zone"),
-        *READING,
-        "line",
-    )
+    """Every line decoded, with the ``lake_date`` and ``lake_zone`` that it is filed under."""
+    decoded = decode_events(read_lake_lines(spark, path), "line").select(*LAKE_FOLDER, *READING, "line")
+    return decoded.withColumnsRenamed({"folder_date": "lake_date", "folder_zone": "lake_zone"})
 
 
-def _digest(zone: Column) -> Column:
-    return F.concat(F.lit(_DIGEST_PREFIX), F.sha2(zone, 256))
+def _is_there(spark: SparkSession, path: str) -> bool:
+    files.require_unicode_names(spark, path)
+    return files.exists(spark, path)
 
 
-def _lines_of_whole_files(texts: DataFrame) -> DataFrame:
-    without_last_line_end = F.regexp_replace("value", r"\n\z", "")
-    return (
-        texts.select(*_file_columns(), "value")
-        .select("*", F.posexplode(F.split(without_last_line_end, "\n")).alias("index", "line"))
-        .withColumn("line_no", F.col("index") + 1)
-        .select(*LAKE_LINE)
-    )
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The one reader of raw files, so that all jobs see the same lines in them."""
+    text = spark.read.text(files.without_wildcards(paths), lineSep="\n", recursiveFileLookup=True)
+    return text.select(F.col("value").alias("line"))
 
 
-def _lines_of_splits(lines: DataFrame) -> DataFrame:
-    split = ["file_path", "file_block_start"]
-    located = lines.select(*_file_columns(), *(f"_metadata.{name}" for name in split), F.col("value").alias("line"))
-    up_to_split = Window.partitionBy("file_path").orderBy("file_block_start")
-    offsets = located.groupBy(*split).count().withColumn("before", F.sum("count").over(up_to_split) - F.col("count"))
-    return (
-        located.withColumn("index", F.monotonically_increasing_id())
-        .withColumn("place", F.row_number().over(Window.partitionBy(*split).orderBy("index")))
-        .join(offsets, split, "left")
-        .withColumn("line_no", (F.col("before") + F.col("place")).cast("int"))
-        .select(*LAKE_LINE)
-    )
+def _digest(zone: Column) -> Column:
+    return F.concat(F.lit(_DIGEST_PREFIX), F.sha2(zone, 256))
+
+
+def _spelled_out(stored_zone: Column) -> Column:
+    own_zone = F.from_json("line", "zone string").zone
+    is_digest = stored_zone.startswith(_DIGEST_PREFIX) & (stored_zone == _digest(own_zone))
+    return F.when(is_digest, own_zone).otherwise(stored_zone)
 
 
 def _file_columns() -> list[Column]:
-    """What a file's path and age say about its lines. A load's folder counts as part of the file's name."""
+    """What a file's path and age say about its lines.
+
+    Early versions gave each load a subfolder, which counts as part of its files' names.
+    """
 
     def unescaped(text: Column) -> Column:
         return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     from_date = F.substring_index("_metadata.file_path", "/date=", -1)
     from_zone = F.substring_index("_metadata.file_path", "/zone=", -1)
-    in_load = from_zone.contains("/load=")
-    name = F.when(in_load, F.substring_index(from_zone, "/", -2)).otherwise(F.col("_metadata.file_name"))
+    in_subfolder, own_name = from_zone.contains("/load="), F.col("_metadata.file_name")
+    name = F.when(in_subfolder, F.substring_index(from_zone, "/", -2)).otherwise(own_name)
     # The path is a URI. For a load Spark escaped the zone once more; older consumers wrote it as it was.
+    is_of_load = own_name.startswith(LANDED_PREFIX) | in_subfolder
     escaped_zone, plain_zone = F.substring_index(from_zone, "/", 1), F.regexp_replace(from_zone, "/[^/]*$", "")
     return [
         unescaped(name).alias("file_name"),
         from_date.substr(1, 10).try_cast("date").alias("folder_date"),
-        unescaped(F.when(in_load, unescaped(escaped_zone)).otherwise(plain_zone)).alias("folder_zone"),
+        unescaped(F.when(is_of_load, unescaped(escaped_zone)).otherwise(plain_zone)).alias("stored_zone"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     ]

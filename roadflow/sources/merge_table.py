@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from roadflow.schemas import Schema
 from roadflow.session import cached, empty_frame, stack
 from roadflow.sources import files
+from roadflow.sources.loads import Load
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,11 @@ class MergeTable:
         """The stored rows; none before the first load."""
         return empty_frame(self.spark, self.schema) if self.is_new() else self._read("current")
 
+    def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
+        """The stored rows of these partitions, without listing any other."""
+        folders = [] if self.is_new() else [f"{self.partition_by}={partition}" for partition in partitions]
+        return files.read_folders(self.spark, f"{self.path}/current", self.schema, folders)
+
     def is_new(self) -> bool:
         """Whether no load has been taken in yet."""
         return self.last_load() is None
@@ -52,12 +58,12 @@ class MergeTable:
         if (pending := self._pending()) and not self._is_applied(pending["load"]):
             self._publish_staged(**pending)
 
-    def needs(self, load: str) -> bool:
+    def needs(self, load: Load) -> bool:
         """Recover, then tell whether the load has yet to be applied."""
         self.recover()
-        return not self._is_applied(load)
+        return not self._is_applied(str(load))
 
-    def merge(self, load: str, rewrite: Callable[[DataFrame], DataFrame], partitions: Sequence[str] = ()) -> None:
+    def merge(self, load: Load, rewrite: Callable[[DataFrame], DataFrame], partitions: Sequence[str] = ()) -> None:
         """Replace stored rows by what ``rewrite`` makes of them, unless the load was applied before.
 
         Of a partitioned table it gets just the given partitions, and may return rows for those or for new ones.
@@ -65,22 +71,18 @@ class MergeTable:
         if not self.needs(load):
             log.info("Skipped load %s, which %s has already taken in.", load, self.path)
             return
-        if self.partition_by and not self.is_new():
-            folders = [f"{self.partition_by}={partition}" for partition in partitions]
-            stored = files.read_folders(self.spark, f"{self.path}/current", self.schema, folders)
-        else:
-            stored = self.read()
+        stored = self.read_partitions(partitions) if self.partition_by else self.read()
         rows = rewrite(stored).select(*(F.col(name).cast(kind) for name, kind in self.schema.items()))
         if self.is_new():
             files.replace_table(rows, f"{self.path}/current", self._folders())
-            self._record(load)
+            self._record(str(load))
         else:
             files.replace_table(rows, f"{self.path}/staged", self._folders())
-            pending = {"load": load, "partitions": list(partitions)}
+            pending = {"load": str(load), "partitions": list(partitions)}
             files.write_note(self.spark, f"{self.path}/pending", json.dumps(pending))
             self._publish_staged(**pending)
 
-    def upsert(self, load: str, changes: DataFrame, keys: Sequence[str], combine: Sequence[Column]) -> None:
+    def upsert(self, load: Load, changes: DataFrame, keys: Sequence[str], combine: Sequence[Column]) -> None:
         """Insert new keys and update known ones: ``combine`` aggregates a key's stored and new rows into one."""
 
         def rewrite(stored: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.functions.instants import MINUTE, floor_to, interval_text, shifted
+from roadflow.functions.instants import MINUTE, floor_to, shifted
 from roadflow.operators.events import timed_messages
 from roadflow.schemas import MEASURES, PLACE, READING, Schema
-from roadflow.session import stack
-from roadflow.sources import files
-from roadflow.streaming.runner import EVERY_MINUTE, IN_ORDER, Interval, for_each_load
+from roadflow.session import stack, state_on_disk
+from roadflow.sources.loads import append_load
+from roadflow.streaming.runner import EVERY_MINUTE, IN_ORDER, Interval, for_each_load, with_watermark
 
 FIRST_COPY: Schema = {
     "sensor_id": "string",
@@ -34,14 +34,14 @@ def stream_dedupe_readings(
 
     Messages that arrive more than ``horizon`` after their reading are dropped, so the state can forget a
     reading after that long. An aggregate is used rather than ``dropDuplicates``, which would pick any of the
-    copies in a batch and would send a flood of resends to one task.
+    copies in a batch and would send a flood of resends to one task. The state is kept on disk.
     """
     is_in_time = F.col("broker_time") <= shifted("event_ts", horizon)
     readings = timed_messages(messages).where(F.col("sensor_id").isNotNull() & is_in_time)
     # One sensor's wrong clock mustn't advance the watermark, so it follows ticks of the broker's clock instead.
     # A reading from the future is simply remembered until its time has passed.
     ticks = messages.select(floor_to("broker_time", MINUTE).alias("event_ts"))
-    ticks = ticks.withWatermark("event_ts", interval_text(horizon + disorder + MINUTE))
+    ticks = with_watermark(ticks, "event_ts", horizon + disorder + MINUTE)
 
     # In a stream ``current_timestamp`` is the micro-batch's time, which stays the same if it is repeated.
     first_copies = (
@@ -55,6 +55,7 @@ def stream_dedupe_readings(
         .select("sensor_id", "event_ts", "first.*")
         .select(*FIRST_COPY)
     )
-    return for_each_load(
-        first_copies, lambda batch, load: files.append_load(batch, path, load), checkpoint, interval, "update"
-    )
+    with state_on_disk(messages.sparkSession):
+        return for_each_load(
+            first_copies, lambda batch, load: append_load(batch, path, load), checkpoint, interval, "update"
+        )

@@ -5,17 +5,19 @@ and ``forecasts/``.
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.functions.instants import EPOCH, HOUR, from_micros, micros, shifted
+from roadflow.functions.instants import EPOCH, HOUR, micros, shifted
 from roadflow.models.zone_forecast import ZoneForecaster, is_countable, zone_levels
 from roadflow.operators.events import timed_messages
 from roadflow.schemas import Schema
-from roadflow.session import cached
+from roadflow.session import cached, concurrently, stack
 from roadflow.sources import files
+from roadflow.sources.loads import Load, append_load
 from roadflow.streaming.runner import EVERY_MINUTE, IN_ORDER, Interval, for_each_load
 from roadflow.streaming.zone_windows import LATENESS, closed_windows
 
@@ -38,39 +40,44 @@ def stream_forecast_refresh(
     archive: DataFrame,
     cut_over: datetime,
     retrain_every: timedelta = timedelta(days=1),
-    memory: timedelta = timedelta(weeks=4),
+    half_life: timedelta = timedelta(weeks=2),
     disorder: timedelta = IN_ORDER,
 ) -> StreamingQuery:
     """Whenever a zone's hour closes, append a forecast of its next hour.
 
-    The first model learns from the archive's hours before ``cut_over``, and the stream supplies those from then
-    on. Once the closed hours are ``retrain_every`` ahead of the model, a new one learns from the last ``memory``.
-    A batch is always forecast by a model that hasn't seen it, also when it is repeated after a stop.
+    The first model learns from all the archive's hours before ``cut_over``, and the stream supplies those from then
+    on. At fixed borders of event time, ``retrain_every`` apart, a new model learns from all hours so far, with weights
+    that fade by ``half_life``. An hour's forecast comes from the model of the last border before it, so it doesn't
+    depend on how messages were batched.
     """
     spark, levels_path = messages.sparkSession, f"{path}/levels"
-
-    def train(session: SparkSession, until: datetime) -> None:
-        recent = files.read_table(session, levels_path, _LEVEL).where(F.col("hour_start") >= until - memory)
-        ZoneForecaster.train(recent, until, _model_path(path, until))
-
-    def publish(closed: DataFrame, load: str) -> None:
+    border = F.floor((F.unix_micros("hour_start") - micros(cut_over - EPOCH)) / micros(retrain_every))
+
+    def model_at(session: SparkSession, number: int) -> ZoneForecaster:
+        until = cut_over + number * retrain_every
+        folder = _model_path(path, until)
+        if not ZoneForecaster.is_stored(session, folder):
+            ZoneForecaster.train(files.read_table(session, levels_path, _LEVEL), until, folder, half_life)
+        return ZoneForecaster.load(session, folder)
+
+    def forecast(closed: DataFrame, number: int) -> DataFrame:
+        model = model_at(closed.sparkSession, number)
+        coming = closed.where(border == number).select("zone", shifted("hour_start", HOUR), "level")
+        forecasts = model.forecast(coming.toDF("zone", "hour_start", "previous"))
+        return forecasts.withColumn("trained_until", F.lit(model.trained_until))
+
+    def publish(closed: DataFrame, load: Load) -> None:
         with cached(closed):
-            start = F.unix_micros("hour_start")
-            first, last = closed.agg(F.min(start), F.max(start)).first()
-            if first is None:
+            if not (numbers := [row[0] for row in closed.select(border).distinct().collect()]):
                 return
-            model = _latest_model(closed.sparkSession, path, trained_by=from_micros(first))
-            coming = closed.select("zone", shifted("hour_start", HOUR), "level").toDF("zone", "hour_start", "previous")
-            forecasts = model.forecast(coming).withColumn("trained_until", F.lit(model.trained_until))
-            files.append_load(forecasts.hint("rebalance"), f"{path}/forecasts", load)
-            files.append_load(closed.hint("rebalance"), levels_path, load)
-        closed_until = from_micros(last) + HOUR
-        if closed_until - model.trained_until >= retrain_every:
-            train(closed.sparkSession, closed_until)
+            # All zones' hours close together, so every hour before these borders is stored after this.
+            append_load(closed.hint("rebalance"), levels_path, load)
+            parts = concurrently(closed.sparkSession, (partial(forecast, closed, number) for number in numbers))
+            append_load(stack(parts).hint("rebalance"), f"{path}/forecasts", load)
 
     if not ZoneForecaster.is_stored(spark, _model_path(path, cut_over)):
-        files.append_load(zone_levels(archive).where(F.col("hour_start") <= cut_over - HOUR), levels_path, "archive")
-        train(spark, cut_over)
+        append_load(zone_levels(archive).where(F.col("hour_start") <= cut_over - HOUR), levels_path, "archive")
+        model_at(spark, 0)
 
     readings = timed_messages(messages).where(is_countable())
     hours = closed_windows(readings, F.avg("vehicle_count").alias("level"), HOUR, LATENESS, disorder)
@@ -86,9 +93,3 @@ def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
 
 def _model_path(path: str, trained_until: datetime) -> str:
     return f"{path}/models/{micros(trained_until - EPOCH)}"
-
-
-def _latest_model(spark: SparkSession, path: str, trained_by: datetime) -> ZoneForecaster:
-    trainings = sorted((from_micros(int(name)) for name in files.names_in(spark, f"{path}/models")), reverse=True)
-    folders = (_model_path(path, until) for until in trainings if until <= trained_by)
-    return ZoneForecaster.load(spark, next(folder for folder in folders if ZoneForecaster.is_stored(spark, folder)))

@@ -12,6 +12,7 @@ from roadflow.schemas import MESSAGE, Schema
 from roadflow.session import cached
 from roadflow.sources import files
 from roadflow.sources.lake import sink_raw_lake
+from roadflow.sources.loads import Load, append_load
 from roadflow.streaming.runner import Interval, for_each_load
 
 FLUSH_INTERVAL = timedelta(seconds=10)
@@ -26,12 +27,12 @@ def stream_ingest(messages: DataFrame, deployment: Deployment, interval: Interva
     its numbers of messages and rejects, as the observed metrics ``ingest``.
     """
 
-    def land(batch: DataFrame, load: str) -> None:
+    def land(batch: DataFrame, load: Load) -> None:
         is_valid = F.col("reason").isNull()
         with cached(batch):
             sink_raw_lake(partition_keys(batch.where(is_valid)), deployment.lake, load)
             rejected = batch.where(~is_valid).select(*REJECTED).hint("rebalance")
-            files.append_load(rejected, _quarantine(deployment), load)
+            append_load(rejected, _quarantine(deployment), load)
 
     checked = validate_messages(messages).select(*REJECTED, "zone", "event_time")
     counted = checked.observe("ingest", F.count("*").alias("n_messages"), F.count("reason").alias("n_rejected"))

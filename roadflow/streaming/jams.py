@@ -1,5 +1,6 @@
 """Jams per road, tracked live across all the road's sensors."""
 
+import json
 from datetime import timedelta
 from functools import partial
 
@@ -13,7 +14,8 @@ from roadflow.operators.events import timed_messages
 from roadflow.scaling.spans import chain_spans, to_spans
 from roadflow.schemas import Schema
 from roadflow.session import cached, stack
-from roadflow.sources.files import partitions_of
+from roadflow.sources import files
+from roadflow.sources.loads import Load
 from roadflow.sources.merge_table import MergeTable
 from roadflow.streaming.runner import EVERY_MINUTE, Interval, for_each_load
 
@@ -24,6 +26,7 @@ JAM: Schema = {
     "n_readings": "bigint",
     "peak_occupancy": "double",
 }
+_INDEX = "overnight.json"
 
 
 def stream_congestion_sessions(
@@ -39,7 +42,7 @@ def stream_congestion_sessions(
 
     No reading is too late, and one may join two old jams, so Spark's session windows would have to keep every
     jam in state. Instead jams are stored by the day they start. A micro-batch chains its readings with the
-    jams of the days it can affect, and rewrites only those.
+    jams of the days it can affect, which a small index of overnight jams names, and opens no others.
     """
     peak = F.max("peak_occupancy").alias("peak_occupancy")
 
@@ -48,11 +51,17 @@ def stream_congestion_sessions(
         jams = chain_spans(stack([stored.select(*JAM), spans]), "road_id", max_gap, total, peak)
         return jams.withColumns({"start_day": utc_day("started_at"), "end_day": utc_day("ended_at")})
 
-    def merge(batch: DataFrame, load: str) -> None:
+    def merge(batch: DataFrame, load: Load) -> None:
         table = _jam_table(batch.sparkSession, path)
         with cached(to_spans(batch, "road_id", "event_ts", max_gap, F.count("*").alias("n_readings"), peak)) as spans:
-            if table.needs(load) and (days := _days_in_reach(spans, max_gap)):
-                table.merge(load, partial(rechain, spans), sorted({*days, *_start_days_of_jams_on(table, days)}))
+            if not (days := _days_in_reach(spans, max_gap)):
+                return
+            overnight = _read_overnight_index(table)
+            lasting = {day for day, (first, last) in overnight.items() if any(first < n <= last for n in days.values())}
+            touched = sorted({*days, *lasting})
+            table.merge(load, partial(rechain, spans), touched)
+        overnight |= _overnight_jams(table.read_partitions(touched))
+        files.write_note(table.spark, f"{path}/{_INDEX}", json.dumps(overnight))
 
     congested = timed_messages(messages).where(F.col("road_id").isNotNull() & is_congested(threshold))
     readings = congested.select("road_id", "event_ts", F.col("occupancy_rate").alias("peak_occupancy"))
@@ -64,16 +73,26 @@ def read_jams(spark: SparkSession, path: str) -> DataFrame:
     return _jam_table(spark, path).read().select(*JAM)
 
 
-def _days_in_reach(spans: DataFrame, max_gap: timedelta) -> list[str]:
+def _days_in_reach(spans: DataFrame, max_gap: timedelta) -> dict[str, int]:
+    """The days whose jams the spans can join, each with its number."""
     first, last = slot_number(shifted("started_at", -max_gap), DAY), slot_number(shifted("ended_at", max_gap), DAY)
-    days = spans.select(F.explode(F.sequence(first, last)).alias("day"))
-    return partitions_of(days, F.date_from_unix_date(F.col("day").cast("int")))
+    days = spans.select(F.explode(F.sequence(first, last)).alias("day")).distinct()
+    return dict(days.select(F.date_from_unix_date(F.col("day").cast("int")).cast("string"), "day").collect())
 
 
-def _start_days_of_jams_on(table: MergeTable, days: list[str]) -> list[str]:
-    """Where the jams lie that last into any of the days. Parquet statistics on ``end_day`` skip older files."""
-    lasts_into = " OR ".join(f"(start_day < DATE '{day}' AND end_day >= DATE '{day}')" for day in days)
-    return partitions_of(table.read().where(lasts_into), F.col("start_day"))
+def _read_overnight_index(table: MergeTable) -> dict[str, list[int]]:
+    """The table's ``_overnight_jams``. Only if their note is missing or was cut short is the whole table read."""
+    if note := files.read_note(table.spark, f"{table.path}/{_INDEX}"):
+        return json.loads(note)
+    table.recover()
+    return _overnight_jams(table.read())
+
+
+def _overnight_jams(jams: DataFrame) -> dict[str, list[int]]:
+    """For each day with a jam that outlasts it, its own number and that of the last day which such a jam reaches."""
+    days = jams.where(F.col("end_day") > F.col("start_day")).groupBy("start_day").agg(F.max("end_day").alias("last"))
+    numbered = days.select(F.col("start_day").cast("string"), F.array(F.unix_date("start_day"), F.unix_date("last")))
+    return dict(numbered.collect())
 
 
 def _jam_table(spark: SparkSession, path: str) -> MergeTable:

@@ -15,7 +15,8 @@ from roadflow.scaling.timeline import Timeline
 from roadflow.schemas import ROAD, Schema
 from roadflow.session import cached, stack
 from roadflow.sources import files
-from roadflow.sources.merge_table import MergeTable
+from roadflow.sources.loads import Load
+from roadflow.streaming.open_rows import OpenRowsTable, latest
 from roadflow.streaming.runner import EVERY_MINUTE, IN_ORDER, Interval, append_to_table, for_each_load
 
 SLOWDOWN: Schema = {
@@ -34,7 +35,6 @@ CONFIRMATION: Schema = {
     "event_ts": "timestamp",
     "witness_ts": "timestamp",
 }
-_OPEN = "open"
 
 
 def stream_slowdown_vs_baseline(
@@ -74,11 +74,11 @@ def stream_confirmed_congestion(
 
     Only messages that arrive within ``max_delay`` of their reading take part. Until no further witness can
     come, a message waits in the table's open segment, where it already shows if it is confirmed. Then it
-    moves to a segment that is never touched again, or is forgotten.
+    is filed under the day, or forgotten.
     """
     sighting = ["road_id", "sensor_id", "event_ts"]
 
-    def merge(batch: DataFrame, load: str) -> None:
+    def merge(batch: DataFrame, load: Load) -> None:
         def confirm(waiting: DataFrame) -> DataFrame:
             candidates = stack([waiting, batch])
             sightings = candidates.select(*sighting).distinct()
@@ -86,16 +86,16 @@ def stream_confirmed_congestion(
             witnesses = with_earliest_other(sightings, timeline, "sensor_id", reach).dropna()
             clock = candidates.agg(F.max("broker_time")).scalar()
             is_open = shifted("event_ts", reach + max_delay + disorder) >= clock
-            # Only exact resends share a join key, and adaptive execution splits a partition that they flood.
             return (
-                candidates.join(witnesses, sighting, "left")
-                .withColumn("witness_ts", F.least("witness_ts", "earliest_other"))
-                .withColumn("segment", F.when(is_open, _OPEN).otherwise(load))
-                .where((F.col("segment") == _OPEN) | F.col("witness_ts").isNotNull())
+                Lookup(witnesses, sighting)
+                .attach_to(candidates, "left")
+                .withColumns({"witness_ts": F.least("witness_ts", "earliest_other"), "is_open": is_open})
+                .where(F.col("is_open") | F.col("witness_ts").isNotNull())
             )
 
         with cached(batch):
-            _confirmation_table(batch.sparkSession, path).merge(load, confirm, [_OPEN])
+            if now := latest(batch, "broker_time"):
+                _confirmation_table(batch.sparkSession, path).revise(load, now, confirm)
 
     is_prompt = F.col("broker_time").between(F.col("event_ts"), shifted("event_ts", max_delay))
     congested = timed_messages(messages).dropna(subset=sighting).where(is_congested(threshold) & is_prompt)
@@ -107,6 +107,5 @@ def read_confirmed_congestion(spark: SparkSession, path: str) -> DataFrame:
     return _confirmation_table(spark, path).read().where(F.col("witness_ts").isNotNull()).select(*CONFIRMATION)
 
 
-def _confirmation_table(spark: SparkSession, path: str) -> MergeTable:
-    schema = {**CONFIRMATION, "broker_time": "timestamp", "segment": "string"}
-    return MergeTable(spark, path, schema, partition_by="segment")
+def _confirmation_table(spark: SparkSession, path: str) -> OpenRowsTable:
+    return OpenRowsTable(spark, path, {**CONFIRMATION, "broker_time": "timestamp"})

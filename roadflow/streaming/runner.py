@@ -1,14 +1,20 @@
 """Starting a stream, and naming its micro-batches so that sinks can take each exactly once."""
 
+import logging
 import uuid
 from collections.abc import Callable
 from datetime import timedelta
+from threading import Lock
+from weakref import WeakSet
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from roadflow.functions.instants import interval_text
 from roadflow.sources import files
+from roadflow.sources.loads import Load, MicroBatch
+
+log = logging.getLogger(__name__)
 
 # How often a job runs a micro-batch. ``UNTIL_CAUGHT_UP`` processes what has arrived and then stops.
 Interval = timedelta | None
@@ -20,6 +26,28 @@ EVERY_MINUTE: Interval = timedelta(minutes=1)
 IN_ORDER = timedelta(0)
 
 
+class _DroppedRowsWarning(StreamingQueryListener):
+    sessions: WeakSet = WeakSet()
+    lock = Lock()
+
+    def onQueryProgress(self, event) -> None:
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in event.progress.stateOperators):
+            text = "Stream %s dropped %d rows or partial sums that came behind its watermark. Raise its disorder."
+            log.warning(text, event.progress.id, dropped)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
+def with_watermark(stream: DataFrame, time: str, delay: timedelta) -> DataFrame:
+    """The stream with a watermark. Whenever that drops rows, a warning is logged."""
+    _warn_of_dropped_rows(stream.sparkSession)
+    return stream.withWatermark(time, interval_text(delay))
+
+
 def start(writer: DataStreamWriter, checkpoint: str, interval: Interval) -> StreamingQuery:
     """Start a stream from its checkpoint, or from the beginning of its source if there is none yet."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval_text(interval)}
@@ -33,7 +61,7 @@ def append_to_table(stream: DataFrame, path: str, checkpoint: str, interval: Int
 
 def for_each_load(
     stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame, Load], None],
     checkpoint: str,
     interval: Interval,
     output_mode: str = "append",
@@ -49,5 +77,12 @@ def for_each_load(
     if token is None:
         token = uuid.uuid4().hex[:12]
         files.write_note(spark, token_path, token)
-    writer = stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"stream-{token}-{number:010d}"))
+    writer = stream.writeStream.foreachBatch(lambda batch, number: handle(batch, MicroBatch(f"stream-{token}", number)))
     return start(writer.outputMode(output_mode), checkpoint, interval)
+
+
+def _warn_of_dropped_rows(spark: SparkSession) -> None:
+    with _DroppedRowsWarning.lock:
+        if spark not in _DroppedRowsWarning.sessions:
+            _DroppedRowsWarning.sessions.add(spark)
+            spark.streams.addListener(_DroppedRowsWarning())

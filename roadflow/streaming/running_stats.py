@@ -26,6 +26,7 @@ from roadflow.plans.publish import publish_totals
 from roadflow.schemas import Schema
 from roadflow.session import cached, empty_frame, stack
 from roadflow.sources import files
+from roadflow.sources.loads import Load
 from roadflow.streaming.runner import EVERY_MINUTE, Interval, for_each_load
 
 ZONE_VIEW: Schema = {
@@ -48,7 +49,7 @@ def stream_running_stats(
     repeated after a stop has the same stamp, and completes its history rows instead of doubling them.
     """
 
-    def refresh(totals: DataFrame, _load: str) -> None:
+    def refresh(totals: DataFrame, _load: Load) -> None:
         with cached(totals):
             stamp = totals.agg(F.unix_micros(F.max("refreshed_at"))).first()[0]
             if stamp is not None:
@@ -79,7 +80,7 @@ def stream_lake_plus_live(
     def zone_totals(readings: DataFrame) -> DataFrame:
         return readings.groupBy("zone").agg(*totals_of_readings(threshold))
 
-    def refresh(live: DataFrame, _load: str = "") -> None:
+    def refresh(live: DataFrame, _load: Load = "") -> None:
         lake = files.read_table(live.sparkSession, lake_totals, _ZONE_TOTALS)
         layers = stack([lake.withColumn("n_live", F.lit(0)), live.withColumn("n_live", F.col("n_readings"))])
         pooled = layers.groupBy("zone").agg(F.sum("n_live").alias("n_live"), *sum_of_totals())

@@ -1,21 +1,24 @@
 """Alarms for sensors that have fallen silent."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.functions.instants import micros
+from roadflow.functions.instants import micros, shifted
 from roadflow.operators.events import timed_messages
 from roadflow.scaling.spans import chain_spans, to_spans
 from roadflow.schemas import Schema
 from roadflow.session import cached, stack
-from roadflow.sources.merge_table import MergeTable
-from roadflow.streaming.runner import EVERY_MINUTE, Interval, for_each_load
+from roadflow.sources.loads import Load
+from roadflow.streaming.open_rows import OpenRowsTable, latest
+from roadflow.streaming.runner import EVERY_MINUTE, IN_ORDER, Interval, for_each_load
+
+log = logging.getLogger(__name__)
 
 SILENCE: Schema = {"sensor_id": "string", "last_heard": "timestamp", "resumed_at": "timestamp"}
-_OPEN = "open"
 
 
 def stream_silent_sensors(
@@ -25,19 +28,20 @@ def stream_silent_sensors(
     interval: Interval = EVERY_MINUTE,
     *,
     patience: timedelta = timedelta(minutes=30),
+    disorder: timedelta = IN_ORDER,
 ) -> StreamingQuery:
     """Store an alarm once a sensor has sent no valid reading for over ``patience``, and close it on its return.
 
     The clock is the latest ``broker_time`` of any sensor, so a replay gives the same alarms as the live run.
-    The table's open segment holds each sensor's last sign of life and is rewritten by every micro-batch.
-    Closed alarms go to a segment of that batch and are never touched again.
+    An alarm is raised ``disorder`` later, and until that long after its end an overtaken message can still shorten,
+    split or withdraw it. Messages that come later than that are counted in a warning.
     """
 
-    def merge(batch: DataFrame, load: str) -> None:
-        with cached(to_spans(batch, "sensor_id", "broker_time", patience)) as spans:
-            _silence_table(batch.sparkSession, path).merge(
-                load, lambda still_open: _silences(still_open, spans, patience, load), [_OPEN]
-            )
+    def merge(batch: DataFrame, load: Load) -> None:
+        with cached(to_spans(batch, "sensor_id", "broker_time", patience, F.count("*").alias("n_messages"))) as spans:
+            if now := latest(spans, "ended_at"):
+                table = _silence_table(batch.sparkSession, path)
+                table.revise(load, now, lambda still_open: _silences(still_open, spans, patience, disorder))
 
     heard = timed_messages(messages).dropna(subset="sensor_id").select("sensor_id", "broker_time")
     return for_each_load(heard, merge, checkpoint, interval)
@@ -48,30 +52,35 @@ def read_silences(spark: SparkSession, path: str) -> DataFrame:
     return _silence_table(spark, path).read().where("is_alarm").select(*SILENCE)
 
 
-def _silences(still_open: DataFrame, new_spans: DataFrame, patience: timedelta, load: str) -> DataFrame:
+def _silences(still_open: DataFrame, new_spans: DataFrame, patience: timedelta, disorder: timedelta) -> DataFrame:
+    """A row per stretch in which a sensor was heard, from ``heard_from`` to ``last_heard``, with the silence after."""
     sensor = Window.partitionBy("sensor_id")
+    earlier_clock = still_open.agg(F.max("last_heard")).scalar()
     known = still_open.select(
-        "sensor_id", *(F.col("last_heard").alias(name) for name in ("started_at", "ended_at", "known_until"))
+        "sensor_id",
+        F.coalesce("heard_from", "last_heard").alias("started_at"),
+        F.col("last_heard").alias("ended_at"),
+        F.least("heard_from", "last_heard", shifted(earlier_clock, -disorder)).alias("final_until"),
     )
     spans = stack([known, new_spans])
-    clock = spans.agg(F.unix_micros(F.max("ended_at"))).scalar()
-    # A message that overtook others between partitions must not open a silence in the past.
-    news = spans.withColumn("known_until", F.max("known_until").over(sensor)).where(
-        F.col("known_until").isNull() | (F.col("ended_at") >= F.col("known_until"))
-    )
-    has_resumed = F.col("resumed_at").isNotNull()
+    clock = spans.agg(F.unix_micros(F.max("ended_at"))).scalar() - micros(disorder)
+    spans = spans.withColumn("is_too_late", (F.col("ended_at") < F.min("final_until").over(sensor)).eqNullSafe(True))
+    if n_too_late := spans.where("is_too_late").agg(F.sum("n_messages")).first()[0]:
+        log.warning("%d messages were overtaken by more than the job's disorder and can correct no alarm.", n_too_late)
+    is_last = F.col("resumed_at").isNull()
     return (
-        chain_spans(news, "sensor_id", patience)
+        chain_spans(spans.where(~F.col("is_too_late")), "sensor_id", patience)
         .withColumn("resumed_at", F.lead("started_at").over(sensor.orderBy("started_at")))
         .select(
             "sensor_id",
+            F.col("started_at").alias("heard_from"),
             F.col("ended_at").alias("last_heard"),
             "resumed_at",
-            (has_resumed | (clock - F.unix_micros("ended_at") > micros(patience))).alias("is_alarm"),
-            F.when(has_resumed, load).otherwise(_OPEN).alias("segment"),
+            (~is_last | (clock - F.unix_micros("ended_at") > micros(patience))).alias("is_alarm"),
+            (is_last | (F.unix_micros("resumed_at") > clock)).alias("is_open"),
         )
     )
 
 
-def _silence_table(spark: SparkSession, path: str) -> MergeTable:
-    return MergeTable(spark, path, {**SILENCE, "is_alarm": "boolean", "segment": "string"}, partition_by="segment")
+def _silence_table(spark: SparkSession, path: str) -> OpenRowsTable:
+    return OpenRowsTable(spark, path, {**SILENCE, "heard_from": "timestamp", "is_alarm": "boolean"})

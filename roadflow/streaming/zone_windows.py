@@ -10,8 +10,9 @@ from roadflow.functions.instants import HOUR, floor_to, interval_text, shared_pa
 from roadflow.functions.measures import CONGESTION_THRESHOLD, settled
 from roadflow.operators.events import timed_messages
 from roadflow.schemas import Schema
+from roadflow.sources.loads import Load
 from roadflow.sources.merge_table import MergeTable
-from roadflow.streaming.runner import EVERY_MINUTE, IN_ORDER, Interval, append_to_table, for_each_load
+from roadflow.streaming.runner import EVERY_MINUTE, IN_ORDER, Interval, append_to_table, for_each_load, with_watermark
 
 LATENESS = timedelta(minutes=10)
 _WINDOW_KEY: Schema = {"window_start": "timestamp", "window_end": "timestamp", "zone": "string"}
@@ -30,9 +31,9 @@ def closed_windows(
     """
     arrival = F.col("broker_time")
     deadline = shifted(floor_to("event_ts", size), size + lateness)
+    admitted = readings.where((F.col("event_ts") <= arrival) & (arrival < deadline))
     return (
-        readings.where((F.col("event_ts") <= arrival) & (arrival < deadline))
-        .withWatermark("event_ts", interval_text(lateness + disorder))
+        with_watermark(admitted, "event_ts", lateness + disorder)
         .groupBy(F.window("event_ts", interval_text(size)), "zone")
         .agg(aggregate)
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*")
@@ -81,7 +82,7 @@ def stream_congestion_alerts(
         (settled(mean) > threshold).alias("is_alert"),
     ]
 
-    def merge(batch: DataFrame, load: str) -> None:
+    def merge(batch: DataFrame, load: Load) -> None:
         panes = batch.groupBy("zone", floor_to("event_ts", shared_pane(size, slide)).alias("pane")).agg(
             F.count("*").alias("n_readings"),
             F.sum("occupancy_rate").alias("occupancy_sum"),

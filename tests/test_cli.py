@@ -52,6 +52,12 @@ def test_scheduled_run_into_a_database(spark, site, tmp_path, result_of):
     assert_rows(result_of("panel", "congestion", *elsewhere, *EVER), [("Downtown", 1)])
 
 
+def test_jdbc_options_reach_the_connection(spark, site, result_of):
+    database = ["--root", site, "--jdbc-url", scratch_history(spark).url, "--jdbc-option", "driver=no.such.Class"]
+    with pytest.raises(Exception, match="no.such.Class"):
+        result_of("panel", "speed", *database, *EVER)
+
+
 def test_chain_and_running_stats_agree(spark, site, tmp_path, result_of):
     topic = ["--topic", f"{site}/inbox"]
     assert_rows(result_of("chain", "--root", f"{tmp_path}/batch", *topic), [(7, 7, 0, *golden.DASHBOARD)])
@@ -77,16 +83,17 @@ def test_inventory_and_compaction_of_one_date(site, result_of):
 @pytest.mark.parametrize(
     ("table", "rows"), [("all-time-stats", 4), ("daily-figures", 4), ("sensor-state", 1), ("current-roads", 4)]
 )
-def test_merge_takes_only_what_has_settled(site, result_of, table, rows):
-    assert result_of("merge", table, "--root", site, "--until", "2000-01-01").isEmpty()
-    assert result_of("merge", table, "--root", site, "--until", "2200-01-01").count() == rows
+def test_merge_takes_everything_once(site, result_of, table, rows):
+    first, second = (result_of("merge", table, "--root", site) for _ in range(2))
+    assert first.count() == rows
+    assert_rows(second, first)
 
 
 def test_repair_then_incremental_publishing(spark, site, tmp_path, result_of):
-    where = ["--root", str(tmp_path), "--until", "2200-01-01"]
+    repair = ["repair-lake", "--root", str(tmp_path), "--topic", f"{site}/inbox", "--until", "2200-01-01"]
     # The seven golden readings include one repeat, which a repair lands only once.
-    assert [result_of("repair-lake", *where, "--topic", f"{site}/inbox").count() for _ in range(2)] == [6, 0]
-    main(["publish-incrementally", *where], spark)
+    assert [result_of(*repair).count() for _ in range(2)] == [6, 0]
+    main(["publish-incrementally", "--root", str(tmp_path)], spark)
     assert_rows(result_of("dashboard", "--root", str(tmp_path)), [golden.DASHBOARD])
 
 

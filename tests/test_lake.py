@@ -6,14 +6,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from roadflow.operators.ingest_audit import lake_inventory
 from roadflow.plans import compaction
-from roadflow.plans.compaction import CompactionError, compact_lake
-from roadflow.plans.lake_upkeep import backfill_lake
+from roadflow.plans.compaction import CompactionError, compact_lake, scan_lake
+from roadflow.plans.lake_upkeep import backfill_lake, repair_lake
 from roadflow.queries.lake import lake_compaction
-from roadflow.schemas import LAKE_FOLDER, LAKE_LINE
+from roadflow.schemas import LAKE_FOLDER, LAKE_LINE, MESSAGE
+from roadflow.sources import loads
 from roadflow.sources.exports import read_export
-from roadflow.sources.lake import read_filed_readings, read_lake_lines, scan_raw_lake
-from tests.support import assert_rows, at, data_files, frame, reading, rows_of, settings, strict_object
+from roadflow.sources.lake import read_filed_readings, read_lake_lines, scan_raw_lake, sink_raw_lake
+from tests.support import assert_rows, at, data_files, frame, message, reading, rows_of, settings, strict_object
 
 DAY = date(2024, 1, 1)
 
@@ -23,6 +25,10 @@ def write_file(path, text):
     path.write_text(text)
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def lines_frame(spark, files, zone="Quay"):
     rows = [
         (name, number, DAY, zone, at("07:00"), line)
@@ -45,6 +51,10 @@ def test_a_zone_that_cannot_name_a_folder_does_not_stop_the_load(spark, tmp_path
     zones, lake = ["z" * 1000, "/" * 90, "nul\0", "__HIVE_DEFAULT_PARTITION__"], f"{tmp_path}/lake"
     backfill_lake(frame(spark, [reading(zone=zone) for zone in zones]), lake, f"{tmp_path}/quarantine", "first")
     assert_rows(read_filed_readings(spark, lake).select("lake_zone", "zone"), zip(zones, zones, strict=True))
+    lines = read_lake_lines(spark, lake)
+    for report in (lake_inventory(lines), compact_lake(lines, f"{tmp_path}/typed", f"{tmp_path}/unreadable")):
+        assert_rows(report.select("folder_zone"), [(zone,) for zone in zones])
+    assert_rows(scan_lake(spark, lake, f"{tmp_path}/typed"), scan_raw_lake(spark, lake))
 
 
 def test_backfills_add_up_and_a_repeated_one_counts_once(spark, tmp_path):
@@ -60,23 +70,42 @@ def test_backfills_add_up_and_a_repeated_one_counts_once(spark, tmp_path):
     assert_rows(spark.read.parquet(quarantine).select("reason"), [("no_event_time",), ("bad_event_time",)] * 2)
 
 
-def test_a_load_that_stopped_before_its_receipt_is_not_doubled(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("step", ["files.write_note", "loads._move_files"])
+def test_a_load_that_was_stopped_is_completed_and_not_doubled(spark, tmp_path, monkeypatch, step):
     arguments = frame(spark, [reading()]), f"{tmp_path}/lake", f"{tmp_path}/quarantine", "first"
-    with monkeypatch.context() as patch:
-        patch.setattr("roadflow.sources.files.write_note", lambda *_: None)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(f"roadflow.sources.{step}", stop)
         backfill_lake(*arguments)
+    assert scan_raw_lake(spark, f"{tmp_path}/lake").isEmpty()
     backfill_lake(*arguments)
     assert scan_raw_lake(spark, f"{tmp_path}/lake").count() == 1
 
 
-def test_a_jvm_without_unicode_paths_never_skips_a_zone_in_silence(spark, tmp_path, monkeypatch):
+def test_micro_batches_add_files_but_no_folders_or_receipts(spark, tmp_path):
+    keyed = frame(spark, [(DAY, zone, "{}") for zone in "ab"], {"date": "date", "zone": "string", "value": "string"})
+    for number in (0, 1, 1, 2, 2):
+        sink_raw_lake(keyed, str(tmp_path), loads.MicroBatch("stream", number))
+    folders = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*") if path.is_dir())
+    assert folders == ["_loads", "date=2024-01-01", "date=2024-01-01/zone=a", "date=2024-01-01/zone=b"]
+    assert len(list(tmp_path.glob("_loads/load=*"))) == 1
+    assert scan_raw_lake(spark, str(tmp_path)).count() == 6
+
+
+def test_a_jvm_without_unicode_paths_is_refused(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("roadflow.sources.files.is_ascii_only", lambda *_: True)
-    lake = f"{tmp_path}/lake"
-    backfill_lake(frame(spark, [reading(zone="Süd")]), lake, f"{tmp_path}/quarantine", "first")
-    assert_rows(read_filed_readings(spark, lake).select("lake_zone"), [("Süd",)])
-    write_file(tmp_path / "lake/date=2024-01-01/zone=Süd/from-elsewhere.json", "{}")
     with pytest.raises(OSError, match="UTF-8"):
-        scan_raw_lake(spark, lake)
+        backfill_lake(frame(spark, [reading(zone="Süd")]), f"{tmp_path}/lake", f"{tmp_path}/quarantine", "first")
+    with pytest.raises(OSError, match="UTF-8"):
+        scan_raw_lake(spark, f"{tmp_path}/lake")
+
+
+def test_a_repair_reports_what_it_landed_and_a_second_lands_nothing(spark, tmp_path):
+    write_file(tmp_path / "date=2024-01-01/zone=Quay/old.json", json.dumps(reading("07:00")))
+    sent = [message(1, "07:00"), message(2, "07:01", zone="*?[{"), message(3, "07:02", "07:01")]
+    messages = frame(spark, sent, MESSAGE)
+    assert_rows(repair_lake(messages, str(tmp_path)), [(2, *reading("07:01", zone="*?[{").values())])
+    assert repair_lake(messages, str(tmp_path)).isEmpty()
+    assert scan_raw_lake(spark, str(tmp_path)).count() == 2
 
 
 def test_a_missing_lake_is_empty(spark, tmp_path):
@@ -84,14 +113,14 @@ def test_a_missing_lake_is_empty(spark, tmp_path):
     assert read_lake_lines(spark, f"{tmp_path}/none").isEmpty()
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 5, 10**6])
-def test_lines_of_an_older_consumer_keep_their_folder_and_number(spark, tmp_path, whole_file_bytes):
-    write_file(tmp_path / "date=2024-01-01/zone=Mill/East 5%/a b.json", "one\n\nthree\n")
+@pytest.mark.parametrize("split_bytes", [3, 5, 10**6])
+def test_lines_of_an_older_consumer_keep_their_folder_and_number(spark, tmp_path, split_bytes):
+    write_file(tmp_path / "date=2024-01-01/zone=Mill/East 5%/a b.json", "\ufeffone\n\nthree\n")
     write_file(tmp_path / "date=2024-01-01/zone=/b.json", "only")
     write_file(tmp_path / "date=2024-01-01/zone=/empty.json", "")
-    lines = read_lake_lines(spark, str(tmp_path), whole_file_bytes)
+    lines = read_lake_lines(spark, str(tmp_path))
     expected = [("a b.json", number, DAY, "Mill/East 5%", line) for number, line in enumerate(["one", "", "three"], 1)]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         assert_rows(lines.drop("landed_at"), [*expected, ("b.json", 1, DAY, "", "only")])
 
 
@@ -109,6 +138,37 @@ def test_compaction_loses_nothing_and_can_be_repeated(spark, tmp_path):
     assert_rows(spark.read.parquet(quarantine).select("file_name", "line_no", "line"), [("a.json", 3, '{"zone": "Qu')])
 
 
+def test_compacted_and_raw_files_together_equal_a_raw_scan(spark, tmp_path, monkeypatch):
+    lake, target = tmp_path / "lake", f"{tmp_path}/typed"
+
+    def land(day, name, count):
+        lines = [json.dumps(reading(vehicle_count=count)), "", '{"zone": "Qu']
+        write_file(lake / f"date=2024-01-0{day}/zone=Mill/East/{name}", "\ufeff" + "\n".join(lines))
+
+    def compact():
+        compact_lake(read_lake_lines(spark, f"{lake}/date=2024-01-01"), target, f"{tmp_path}/quarantine")
+
+    land(1, "a.json", 1)
+    compact()
+    land(1, "late[1].json", 2)
+    land(2, "a.json", 3)
+    expected = rows_of(scan_raw_lake(spark, str(lake)))
+    combined = scan_lake(spark, str(lake), target)
+    assert_rows(combined, expected)
+    assert sorted(name.rpartition(".")[2] for name in combined.inputFiles()) == ["json", "json", "parquet"]
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(compaction, "_manifest", stop)
+        compact()
+    assert_rows(scan_lake(spark, str(lake), target), expected)
+
+    compact()
+    (lake / "date=2024-01-01/zone=Mill/East/a.json").unlink()
+    with pytest.raises(CompactionError, match="compacted before"):
+        compact()
+    assert_rows(scan_lake(spark, str(lake), target), expected)
+
+
 def test_compaction_splits_a_large_folder_into_no_more_files_than_it_had(spark, tmp_path):
     lines = lines_frame(spark, {f"{number}.json": [json.dumps(reading())] * 30 for number in range(3)})
     report = compact_lake(lines, f"{tmp_path}/typed", f"{tmp_path}/quarantine", json_bytes_per_file=100).first()

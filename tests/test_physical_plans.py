@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from roadflow.operators.events import timed_messages
+from roadflow.operators.events import reading_as_json, timed_messages
+from roadflow.operators.ingest_audit import ingest_lag_report
+from roadflow.operators.sensors import sensor_outages
 from roadflow.queries import publishing, traffic
 from roadflow.queries.catalog import all_queries
 from roadflow.sources.exports import read_export
-from roadflow.sources.lake import read_lake_lines
-from tests.support import physical_plan
+from roadflow.sources.lake import read_lake_lines, sink_raw_lake
+from tests.support import physical_plan, reading
 
 QUERIES = all_queries()
 SHUFFLES = {
@@ -76,3 +79,28 @@ def test_no_window_holds_a_whole_sensor(spark, awkward_dir, name):
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
     assert windows
     assert all("_slice" in window or "_inside" in window for window in windows)
+
+
+@pytest.mark.parametrize(("name", "scans"), [("fill_missing_places", 2), ("ingest_lag_report", 1)])
+def test_number_of_scans(spark, awkward_dir, name, scans):
+    assert len(re.findall(r"^\(\d+\) Scan parquet", physical_plan(QUERIES[name](spark, awkward_dir)), re.M)) == scans
+
+
+def test_the_lake_sink_reads_its_input_once(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+    zone = F.udf(lambda number: rows_read.add(1) or f"z{number % 2}").asNondeterministic()
+    rows = spark.range(40, numPartitions=2).withColumns({"date": F.lit("2024-01-01"), "value": F.lit("{}")})
+    sink_raw_lake(rows.withColumn("zone", zone("id")), str(tmp_path), "once")
+    assert rows_read.value == 40
+
+
+@pytest.mark.parametrize("report", [sensor_outages, ingest_lag_report])
+def test_exact_quantiles_store_far_less_than_their_input(spark, monkeypatch, report):
+    instant = F.timestamp_micros(F.col("id") * 10**6 + F.pmod(F.xxhash64("id"), F.lit(10**6)))
+    fields = {name: F.lit(value) for name, value in reading().items()} | {"event_time": instant.cast("string")}
+    rows = spark.range(20_000).withColumns(fields)
+    rows = rows.withColumns({"value": reading_as_json(), "broker_time": F.timestamp_seconds(F.lit(30_000))})
+    stored, checkpoint = [], type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda frame: stored.append(checkpoint(frame)) or stored[-1])
+    assert report(rows).count() == 1
+    assert 0 < sum(frame.count() for frame in stored) < 500

@@ -11,12 +11,12 @@ from roadflow.deployment import Deployment
 from roadflow.operators import metrics, panels
 from roadflow.plans import publish
 from roadflow.plans.end_to_end import dashboard_figures
-from roadflow.plans.incremental import publish_incrementally
+from roadflow.plans.incremental import catch_up_with_history, publish_incrementally
 from roadflow.plans.lake_upkeep import backfill_lake
+from roadflow.plans.serving_tables import AllTimeStats, CurrentRoadMetrics
 from roadflow.queries.publishing import backfill_metric_history
-from roadflow.schemas import HISTORY_TABLE_OF, ZONE_METRICS
+from roadflow.schemas import HISTORY_TABLE_OF, ROAD_METRICS, ZONE_METRICS
 from roadflow.sources.history import SCRATCH_URL_SETTING, JdbcHistory, ParquetHistory, scratch_history
-from roadflow.sources.lake import read_lake_lines
 from roadflow.sources.snapshots import scan_processed_json
 from tests import golden
 from tests.definitions import DEFINITIONS
@@ -82,27 +82,47 @@ def test_an_empty_lake_leaves_earlier_outputs_alone(spark, tmp_path, lake, conte
     assert data_files(tmp_path) == before
 
 
-def test_incremental_runs_count_each_file_once_and_skip_old_ones(spark, tmp_path):
+def test_incremental_runs_equal_a_full_one_whenever_files_show(spark, tmp_path, monkeypatch):
     deployment = Deployment.under(str(tmp_path))
     folder = tmp_path / "lake/date=2024-01-01/zone=any"
     folder.mkdir(parents=True)
 
     def land(name, readings, time):
-        (folder / name).write_text("\n".join(map(json.dumps, readings)))
+        (folder / name).write_text("\ufeff" + "\n".join(map(json.dumps, readings)))
         os.utime(folder / name, (at(time).timestamp(),) * 2)
 
-    def run(until):
-        publish_incrementally(read_lake_lines(spark, deployment.lake), deployment, FIRST_RUN, at(until))
-
-    land("early.json", golden.READINGS[:4], "07:04:59")
-    land("late.json", golden.READINGS[4:], "07:05")
-    run("07:05:30")
-    # Not really compressed, so a run that opened this old file would fail.
-    land("old.json.gz", golden.READINGS, "07:00")
-    for until in ("07:10", "07:10", "07:02"):
-        run(until)
-    for name in golden.SNAPSHOTS:
-        assert_rows(scan_processed_json(spark, deployment.processed, name), stamped(name, FIRST_RUN))
+    def stop(*_):
+        raise InterruptedError
+
+    land("prompt.json", golden.READINGS[:2], "07:05")
+    publish_incrementally(spark, deployment, FIRST_RUN)
+    # A run that opened this file again would count other readings.
+    land("prompt.json", golden.READINGS, "07:06")
+    land("slow-commit.json", golden.READINGS[2:4], "06:00")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(AllTimeStats, "merge", stop)
+        publish_incrementally(spark, deployment, FIRST_RUN)
+    for _ in range(2):
+        backfill_lake(frame(spark, golden.READINGS[4:]), deployment.lake, deployment.quarantine, "retried")
+        publish_incrementally(spark, deployment, FIRST_RUN)
+        for name in golden.SNAPSHOTS:
+            assert_rows(scan_processed_json(spark, deployment.processed, name), stamped(name, FIRST_RUN))
+
+
+def test_backfilled_and_completed_runs_reach_the_current_roads(spark, tmp_path, history):
+    table, early, late = CurrentRoadMetrics(spark, f"{tmp_path}/roads"), at("2024-01-08"), at("2024-01-18")
+    for row in [("r1", "Street", 50.0, late), ("r1", "Street", 30.0, early), ("r2", None, 70.0, late)]:
+        history.append(frame(spark, [row], ROAD_METRICS), "road_metrics")
+        catch_up_with_history(spark, table, history)
+    assert_rows(table.read(), [("r1", "Street", 50.0, late, early), ("r2", None, 70.0, late, late)])
+
+
+def test_a_database_counts_its_runs_itself(spark):
+    database = scratch_history(spark)
+    database.append(frame(spark, stamped("zone_stats", FIRST_RUN, SECOND_RUN), ZONE_METRICS), "zone_metrics")
+    sizes = database.run_sizes(spark, "zone_metrics")
+    assert "Aggregate" not in physical_plan(sizes)
+    assert_rows(sizes, [(FIRST_RUN, 3), (SECOND_RUN, 3)])
 
 
 def test_the_threshold_is_configurable(spark, tmp_path, lake):

@@ -2,18 +2,21 @@
 
 import json
 from datetime import timedelta
+from functools import partial
 from itertools import count
 from pathlib import Path
 
 import pytest
 
 from roadflow.deployment import Deployment
+from roadflow.models.zone_forecast import ZoneForecaster
 from roadflow.plans.end_to_end import topic_to_dashboard
 from roadflow.queries import streams
 from roadflow.schemas import MESSAGE
+from roadflow.session import concurrently
 from roadflow.sources.files import read_table
 from roadflow.sources.lake import read_lake_lines, scan_raw_lake
-from roadflow.sources.topics import DropFolder, MessageLog
+from roadflow.sources.topics import DropFolder, MessageLog, split_by_arrival
 from roadflow.streaming import (
     dedupe,
     forecasts,
@@ -148,6 +151,46 @@ def test_windows_wait_for_a_partition_that_is_read_late(spark, tmp_path):
     assert_rows(published, [(at("07:00"), 20), (at("08:00"), 10)])
 
 
+def test_rows_behind_a_watermark_are_reported(spark, tmp_path, caplog):
+    live = Live(spark, tmp_path, zone_windows.stream_zone_volume)
+    live.receive("07:10", "12:00")
+    live.receive("07:50")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    assert "dropped 1 rows" in caplog.text
+
+
+def test_an_overtaken_message_corrects_a_silence_within_the_disorder(spark, tmp_path, caplog):
+    live = Live(spark, tmp_path, silence.stream_silent_sensors, disorder=timedelta(hours=1))
+    live.receive("03:00", "07:00", "07:50")
+    final = ("s1", at("03:00"), at("07:00"))
+    assert_rows(silence.read_silences(spark, live.path), [final, ("s1", at("07:00"), at("07:50"))])
+    live.receive("07:25", "08:10")
+    live.receive("05:00")
+    assert_rows(silence.read_silences(spark, live.path), [final])
+    assert "1 messages were overtaken" in caplog.text
+
+
+def test_final_alarms_are_filed_by_day(spark, tmp_path):
+    live = Live(spark, tmp_path, silence.stream_silent_sensors)
+    for arrivals in (["07:00", "08:00"], ["09:00"], ["2024-01-02T07:00"]):
+        live.receive(*arrivals)
+    segments = sorted(path.name for path in Path(live.path, "current").glob("segment=*"))
+    assert segments == ["segment=2024-01-01", "segment=2024-01-02", "segment=open"]
+    assert silence.read_silences(spark, live.path).count() == 3
+
+
+def test_a_batch_of_jams_opens_only_the_days_it_can_touch(spark, tmp_path):
+    live = Live(spark, tmp_path, jams.stream_congestion_sessions, max_gap=timedelta(hours=10))
+    live.receive("2023-06-01T12:00", "23:00", *(f"2024-01-02T{hour}:00" for hour in ("08", "17", "23")), **JAMMED)
+    # The file is spoiled for the test, so a batch that opened it would fail.
+    [summer] = data_files(Path(live.path, "current", "start_day=2023-06-01"))
+    summer.write_text("no Parquet")
+    live.receive("2024-01-03T08:00", "2024-01-03T17:00", **JAMMED)
+    live.receive("2024-01-04T02:00", **JAMMED)
+    winter = spark.read.parquet(f"{live.path}/current/start_day=2024-01-01")
+    assert_rows(winter.select(*jams.JAM), [("r1", at("23:00"), at("2024-01-04T02:00"), 7, 50.0)])
+
+
 def test_confirmation_waits_for_a_partition_that_is_read_late(spark, tmp_path):
     live = Live(spark, tmp_path, road_alerts.stream_confirmed_congestion, disorder=timedelta(hours=1))
     live.receive("07:00", "08:00", sensor_id="a", **JAMMED)
@@ -176,6 +219,7 @@ def test_dedupe_forgets_old_readings_but_not_those_from_the_future(spark, tmp_pa
     assert_rows(read_table(spark, live.path, dedupe.FIRST_COPY).select("message_id"), [(1,), (2,), (3,), (5,)])
     # What is left: the latest reading, the one from the future, and the latest tick of the broker's clock.
     assert live.query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+    assert any(name.startswith("rocksdb") for name in live.query.lastProgress["stateOperators"][0]["customMetrics"])
 
 
 def test_a_late_reading_joins_two_jams_across_midnight(spark, tmp_path):
@@ -217,26 +261,32 @@ def test_a_later_message_can_be_an_earlier_witness(spark, tmp_path):
     assert_rows(witnesses(), [(1, at("07:00")), (2, at("07:10")), (3, at("07:05")), (4, at("07:05"))])
 
 
-def test_forecasts_follow_traffic_that_has_changed(spark, tmp_path):
+def test_forecasts_follow_changed_traffic_however_it_is_batched(spark, tmp_path):
     def hours(first_day, days):
         return [at(first_day) + timedelta(hours=hour, minutes=30) for hour in range(24 * days)]
 
-    def receive(instants):
-        rows = [message(0, time.isoformat(), vehicle_count=60 if time.hour == 12 else 10) for time in instants]
-        topic.publish(frame(spark, rows, MESSAGE))
-        forecasts.stream_forecast_refresh(
-            topic.stream(spark), path, checkpoint, runner.UNTIL_CAUGHT_UP, archive=archive, cut_over=at("2024-01-08")
-        ).awaitTermination()
-
-    topic, path, checkpoint = MessageLog(f"{tmp_path}/topic"), f"{tmp_path}/output", f"{tmp_path}/checkpoint"
-    archive = frame(spark, [reading(instant) for instant in hours("2024-01-05", 1)])
-    receive(hours("2024-01-08", 3))
-    forget_last_commit(checkpoint)
-    receive(hours("2024-01-11", 1))
-
-    published = forecasts.read_forecasts(spark, path).select("hour_start", "predicted", "actual", "trained_until")
-    by_hour = {hour: rest for hour, *rest in rows_of(published)}
-    assert len(by_hour) == published.count() == 95
-    assert all(trained_until <= hour for hour, (_, _, trained_until) in by_hour.items())
-    assert by_hour[at("2024-01-10T12:00")] == [pytest.approx(10), 60, at("2024-01-08")]
-    assert by_hour[at("2024-01-11T12:00")][0] > 40
+    def published(parts):
+        path = f"{tmp_path}/{parts}"
+        topic, checkpoint = MessageLog(f"{path}-topic"), f"{path}-checkpoint"
+        job = partial(forecasts.stream_forecast_refresh, archive=archive, cut_over=at("2024-01-08"))
+        for part in split_by_arrival(frame(spark, live, MESSAGE), parts):
+            topic.publish(part)
+            forget_last_commit(checkpoint)
+            job(topic.stream(spark), path, checkpoint, runner.UNTIL_CAUGHT_UP).awaitTermination()
+        columns = ["hour_start", "predicted", "actual", "trained_until"]
+        return rows_of(forecasts.read_forecasts(spark, path).select(*columns))
+
+    long_ago = reading("2023-01-02T12:00", zone="Old Town", vehicle_count=90)
+    archive = frame(spark, [long_ago, *(reading(instant) for instant in hours("2024-01-05", 1))])
+    counts = {time.isoformat(): 60 if time.hour == 13 else 10 for time in hours("2024-01-08", 4)}
+    live = [message(0, time, vehicle_count=vehicles) for time, vehicles in counts.items()]
+    whole, *batched = concurrently(spark, (partial(published, parts) for parts in (1, 2, 6)))
+    for rows in batched:
+        assert_rows(rows, whole)
+
+    by_hour = {hour: rest for hour, *rest in whole}
+    assert len(by_hour) == len(whole) == 95
+    assert all(until == (hour - timedelta(hours=1)).replace(hour=0) for hour, (_, _, until) in by_hour.items())
+    assert by_hour[at("2024-01-08T13:00")][0] < 15 < 40 < by_hour[at("2024-01-11T13:00")][0]
+    first_model = ZoneForecaster.load(spark, str(min(Path(tmp_path, "1", "models").iterdir())))
+    assert dict(rows_of(first_model.rhythm.by_key))["Old Town"][12] > 60
