@@ -1,3 +1,3 @@
 """Road-sensor ingest, metrics and analytics on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
