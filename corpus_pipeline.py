@@ -19,16 +19,16 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the chunks of lines that occur earlier in the corpus, and the documents that consist of nothing else.
+    """Remove the chunks of lines that occur earlier in the corpus. ``n_chars`` follows a shortened text.
 
-    ``n_chars`` follows a shortened text. Null and empty texts pass unchanged, and repeated rows fare alike.
+    Every row stays. A copy of an earlier text becomes empty, and the next stage keeps only one such row. Null and
+    empty texts pass unchanged, and repeated rows fare alike.
     """
     cleaned = line_dedup.remove_repeated_chunks(wrap(docs, F.col("doc_id"), F.col("text")))
-    is_untouched = F.col("n_removed_lines") == 0
     updates = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        updates["n_chars"] = F.when(is_untouched, F.col("row.n_chars")).otherwise(F.length("text"))
-    return unwrap(cleaned.where(is_untouched | (F.col("n_removed_lines") < F.col("n_lines"))), **updates)
+        updates["n_chars"] = F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    return unwrap(cleaned, **updates)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
