@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         session_builder("roadflow tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        # Thousands of tiny jobs finish sooner without the optimizing compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.stage.maxConsecutiveAttempts", "50")
