@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm import bpe, language_id, language_model, line_dedup, mixing, quality, simhash, substring_dedup, top_k
+from roadflow.sources import files
 from roadflow.sources.exports import export_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SOURCE_WEIGHTS = (1, 2, 3)
+_ONE_SPLIT_BYTES = 128 * 2**20
 
 # The result of ``nearest_vectors``, stated independently for DuckDB.
 NEAREST_VECTORS_SQL = """
@@ -30,8 +32,15 @@ QUALIFY rank <= 5
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(export_path(data_dir, "documents"))
+    """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``.
+
+    A corpus in one small file is dealt out, because a single task would take long over so much text.
+    """
+    path = export_path(data_dir, "documents")
+    docs = spark.read.parquet(path)
+    if files.is_file(spark, path) and files.size_of(spark, path) <= _ONE_SPLIT_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
 
 
 def default_rank_path() -> str:

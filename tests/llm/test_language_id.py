@@ -28,7 +28,9 @@ def profiles(spark):
 
 def identify(spark, profiles, texts: list) -> list:
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
-    return identify_languages(docs, profiles).collect()
+    labelled = identify_languages(docs, profiles)
+    assert plan_of(labelled).count("identify(") == 1 and "Exchange" not in plan_of(labelled)
+    return labelled.collect()
 
 
 def test_words_end_at_other_characters_and_at_a_change_of_script():
@@ -91,6 +93,5 @@ def test_empty_tables(spark, profiles):
 
 def test_accuracy_on_held_out_documents(spark, sample_dir):
     labels = queries.language_labels(spark, sample_dir)
-    assert plan_of(labels).count("identify(") == 1 and "Exchange" not in plan_of(labels)
     held_out = labels.where("held_out").join(queries.read_documents(spark, sample_dir), "doc_id")
     assert held_out.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.97

@@ -80,7 +80,7 @@ def test_an_empty_corpus(spark):
 
 
 def test_filtering_splits_each_text_once_without_python_or_a_shuffle(spark, sample_dir):
-    plan = plan_of(keep_good_documents(queries.read_documents(spark, sample_dir)))
+    plan = plan_of(keep_good_documents(spark.read.parquet(f"{sample_dir}/documents.parquet")))
     assert plan.count("split(") == 1 and not re.search("Python|Arrow|Exchange", plan)
 
 

@@ -36,7 +36,9 @@ def test_encoding_and_decoding_odd_and_long_texts(spark, rank_path, plain_encodi
     rows = [*enumerate([*ODD_TEXTS, *long_texts, "<|endoftext|>"]), (None, "twice"), (None, "twice")]
     docs = with_clashing_columns(documents(spark, rows)).withColumn("token_ids", F.lit(1))
     encoded = bpe.encode_documents(docs, rank_path)
-    found = bpe.decode_documents(encoded, rank_path).collect()
+    decoded = bpe.decode_documents(encoded, rank_path)
+    assert "Exchange" not in plan_of(decoded)
+    found = decoded.collect()
     assert len(found) == len(rows)
     assert_clashing_columns_kept(found)
     for row in found:
@@ -64,7 +66,7 @@ def test_the_query_encodes_once_and_digests_its_results(spark, data_root, plain_
         digests = (hashlib.sha256(content).hexdigest() for content in (packed(ids), doc.text.encode()))
         expected.append((doc.doc_id, len(ids), *digests))
     result = queries.token_round_trip(spark, folder)
-    assert plan_of(result).count("encode(") == 1 and "Exchange" not in plan_of(result)
+    assert plan_of(result).count("encode(") == 1
     assert sorted(map(tuple, result.collect())) == sorted(expected)
 
 
