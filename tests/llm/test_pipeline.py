@@ -31,13 +31,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, plain_encoding):
         (5, one_line.title(), "en", "large"),
         (6, prose(numbers, 30), None, None),
         (7, "too short", "en", "large"),
+        (8, block, "en", "large"),
     ]
     good, shortened, distinct, mixed, tokenized = after_each_stage(spark, with_clashing_columns(documents(spark, rows)))
-    assert sorted(row.doc_id for row in good) == [1, 2, 3, 4, 5, 6]
-    assert sorted(row.doc_id for row in shortened) == [1, 3, 4, 5, 6]
-    assert [row.doc_id for row in shortened if row.text != rows[row.doc_id - 1][1]] == [3]
+    assert sorted(row.doc_id for row in good) == [1, 2, 3, 4, 5, 6, 8]
+    assert sorted(row.doc_id for row in shortened if row.text == "") == [2, 8]
+    assert sorted(row.doc_id for row in shortened if row.text == rows[row.doc_id - 1][1]) == [1, 4, 5, 6]
     assert all(row.n_chars == len(row.text) for row in shortened)
-    assert sorted(row.doc_id for row in distinct) == [1, 3, 4, 6]
+    assert sorted(row.doc_id for row in distinct) == [1, 2, 3, 4, 6]
     assert Counter(row.doc_id for row in mixed)[6] == 3
     expected = Counter((row.doc_id, len(plain_encoding.encode_ordinary(row.text)), True) for row in mixed)
     assert Counter((row.doc_id, row.n_tokens, row.round_trips) for row in tokenized) == expected
