@@ -42,17 +42,13 @@ Load = str | MicroBatch
 
 def land(spark: SparkSession, write_to: Callable[[str], None], folder: str, load: Load) -> list[str]:
     """Add to ``folder`` what ``write_to`` writes under the path it is given, and return the files that were moved."""
-    series, batch = _series_and_batch(load)
-    receipt = f"{folder}/_loads/load={quote(series, safe='')}"
-    note = files.read_note(spark, receipt)
-    token, _, noted_batch = (note or "").partition(" ")
-    if note is not None and noted_batch == batch:
+    if (token := _noted_token(spark, folder, load)) is not None:
         log.info("Load %s was written before, so only its remaining files are moved to %s.", load, folder)
         return _move_files(spark, f"{folder}/_staging-{token}", folder)
     token = uuid.uuid4().hex
     staging = f"{folder}/_staging-{token}"
     write_to(staging)
-    files.write_note(spark, receipt, f"{token} {batch}")
+    files.write_note(spark, _receipt(folder, load), f"{token} {_batch(load)}")
     moved = _move_files(spark, staging, folder)
     file_system, emptied = files.resolve(spark, staging)
     file_system.delete(emptied, True)
@@ -62,12 +58,30 @@ def land(spark: SparkSession, write_to: Callable[[str], None], folder: str, load
 
 def append_load(rows: DataFrame, path: str, load: Load) -> None:
     """Add rows once to a Parquet table, which has a folder for each named load and each series."""
-    series, _ = _series_and_batch(load)
-    land(rows.sparkSession, rows.withColumn("load", F.lit(series)).write.partitionBy("load").parquet, path, load)
+    spark = rows.sparkSession
+    if isinstance(load, MicroBatch) and _noted_token(spark, path, load) is not None:
+        # A stream commits its state only when a batch is read to its end, and so must a repeated one be.
+        rows.write.format("noop").mode("overwrite").save()
+    land(spark, rows.withColumn("load", F.lit(_series(load))).write.partitionBy("load").parquet, path, load)
 
 
-def _series_and_batch(load: Load) -> tuple[str, str]:
-    return (load.series, str(load.number)) if isinstance(load, MicroBatch) else (load, "")
+def _series(load: Load) -> str:
+    return load.series if isinstance(load, MicroBatch) else load
+
+
+def _batch(load: Load) -> str:
+    return str(load.number) if isinstance(load, MicroBatch) else ""
+
+
+def _receipt(folder: str, load: Load) -> str:
+    return f"{folder}/_loads/load={quote(_series(load), safe='')}"
+
+
+def _noted_token(spark: SparkSession, folder: str, load: Load) -> str | None:
+    """The token of the staging folder to which an earlier attempt wrote the whole load, if one did."""
+    note = files.read_note(spark, _receipt(folder, load))
+    token, _, batch = (note or "").partition(" ")
+    return token if note is not None and batch == _batch(load) else None
 
 
 def _move_files(spark: SparkSession, source: str, target: str) -> list[str]:
