@@ -103,7 +103,7 @@ class CountShard:
 
     def __init__(self, tree: ContextTree, packed: bytes):
         self._tree = tree
-        tokens, self._nodes, self._counts = unpack([packed], 3)
+        tokens, self._nodes, self._counts = unpack(packed, 3)
         is_new = changes(tokens)
         self._vocabulary = pd.Index(tokens[is_new])
         self._token_numbers = is_new.cumsum() - 1
@@ -177,6 +177,6 @@ def pack(rows: np.ndarray) -> bytes:
     return zstandard.compress(rows.astype("<i8", copy=False).tobytes(), 1)
 
 
-def unpack(packs: list[bytes], n_rows: int) -> np.ndarray:
-    """The rows of several packs, joined end to end."""
-    return np.hstack([np.frombuffer(zstandard.decompress(packed), "<i8").reshape(n_rows, -1) for packed in packs])
+def unpack(packed: bytes, n_rows: int) -> np.ndarray:
+    """The rows that were packed."""
+    return np.frombuffer(zstandard.decompress(packed), "<i8").reshape(n_rows, -1)

@@ -12,14 +12,16 @@ by predicted token, and the tokens to be scored travel to them.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.context_tree import END, ROOT, ROOT_KEY, ContextTree, CountShard, Tokens, pack, unpack
+from roadflow.llm.context_tree import ROOT, ROOT_KEY, ContextTree, CountShard, Tokens, pack, unpack
 from roadflow.llm.corpus import KEY, key_columns, text_bytes, unwrap, wrap
 from roadflow.llm.runtime import changes, map_batches, map_groups, runs, slices_by_size, stored
 from roadflow.scaling.limits import Limit
@@ -32,7 +34,11 @@ STRENGTHS = 4.0 ** np.arange(-1, 14)
 
 _SALT_BITS = 24
 _PACKED_BYTES_AT_ONCE = 2**20
-_SUMS = "id long, digest long, texts int, n_tokens int, n_known int, base_score double, score double"
+# A lane is a shard and a salt. The list of a batch's documents needs no shard, and travels in a negative lane.
+_PARCEL = "lane long, batch long, pack binary"
+# In place of a batch's number, this marks the parcel with a lane's counts, and sorts it first.
+_COUNTS = -1
+_SCORES = "id long, digest long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -83,52 +89,20 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     """Add ``n_tokens``, ``n_known`` and the text's log10 probability: ``score``, and ``base_score`` by the root alone.
 
     Null and empty texts have one token, the end. Texts are scored whole, and repeated rows agree.
+
+    Each batch of documents sends one request to each shard and gets one reply. In both a document is only its
+    number in the batch. Partitions are sorted first, so that a retried task forms the same batches.
     """
-    spark = docs.sparkSession
+    spark, tasks = docs.sparkSession, task_count(docs.sparkSession)
     tree, salts = spark.sparkContext.broadcast(model.tree), _salts_of_hot_shards(model)
-    n_shards, root_total = model.n_shards, model.root_total
-
-    def send_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hot_shards, salt_counts = pd.Index(list(salts), "int64"), np.array([*salts.values(), 1])
-        for batch in batches:
-            tokens = Tokens.of(batch["bytes"])
-            states = tree.value.states[tree.value.longest_contexts(tokens)]
-            ids, digests = (np.repeat(batch[name].to_numpy(), tokens.lengths) for name in KEY)
-            shards = tokens.hashes % n_shards
-            lanes = shards << _SALT_BITS | (ids ^ digests) % salt_counts[hot_shards.get_indexer(shards)]
-            order = np.argsort(lanes, kind="stable")
-            parts = [order[start:end] for start, end in runs(lanes[order])]
-            packs = [pack(np.array([row[part] for row in (ids, digests, tokens.hashes, states)])) for part in parts]
-            yield _parcels([lanes[part[0]] for part in parts], False, packs)
-
-    def send_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, packed in zip(batch["shard"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                for salt in range(salts.get(shard, 1)):
-                    yield _parcels([shard << _SALT_BITS | salt], True, [packed])
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_lane = counts = None
-        for batch in batches:
-            lanes = batch["lane"].to_numpy()
-            for start, end in runs(lanes):
-                packs = batch["pack"][start:end]
-                if lanes[start] != current_lane:
-                    current_lane, has_counts = lanes[start], batch["is_counts"][start].as_py()
-                    counts = CountShard(tree.value, packs[0].as_py() if has_counts else pack(np.empty(0)))
-                    packs = packs[1:] if has_counts else packs
-                for part in slices_by_size(packs, _PACKED_BYTES_AT_ONCE):
-                    yield _sums_per_document(counts, unpack(packs[part].to_pylist(), 4), root_total)
-
-    parcel = "lane long, is_counts boolean, pack binary"
-    parcels = map_batches(docs.select(*key_columns(), text_bytes().alias("bytes")), send_tokens, parcel)
-    parcels = parcels.union(map_batches(model.shards, send_counts, parcel))
-    lanes = parcels.repartition(task_count(spark), "lane").sortWithinPartitions("lane", F.desc("is_counts"))
-    # Repeated rows share a key, so each sum is divided by the number of texts that went into it.
-    kinds = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
-    means = [(F.sum(name) / F.sum("texts")).cast(kind).alias(name) for name, kind in kinds.items()]
-    scores = map_batches(lanes, score, _SUMS).groupBy(*KEY).agg(*means)
-    return unwrap(wrap(docs, *key_columns()).join(scores, KEY, "left"), **{name: F.col(name) for name in kinds})
+    texts = docs.select(*key_columns(), text_bytes().alias("bytes")).sortWithinPartitions(*KEY)
+    requests = map_batches(texts, partial(_requests, tree, model.n_shards, salts), _PARCEL)
+    counts = map_batches(model.shards, partial(_counts_for_lanes, salts), _PARCEL)
+    lanes = requests.union(counts).repartition(tasks, "lane").sortWithinPartitions("lane", "batch")
+    replies = map_batches(lanes, partial(_replies, tree, model.root_total), _PARCEL)
+    scores = map_groups(replies, ["batch"], _sum_replies, _SCORES, tasks).dropDuplicates(KEY)
+    results = {name: F.col(name) for name in scores.drop(*KEY).columns}
+    return unwrap(wrap(docs, *key_columns()).join(scores, KEY, "left"), **results)
 
 
 def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> ContextTree:
@@ -225,20 +199,66 @@ def _salts_of_hot_shards(model: SuffixTreeModel) -> dict[int, int]:
     return {shard: round(n_tokens / even_share) for shard, n_tokens in hottest if n_tokens >= 1.5 * even_share}
 
 
-def _parcels(lanes: list[int], is_counts: bool, packs: list[bytes]) -> pa.RecordBatch:
-    return pa.record_batch({"lane": lanes, "is_counts": [is_counts] * len(lanes), "pack": packs})
+def _requests(tree: Broadcast, n_shards: int, salts: dict[int, int], batches: Iterable) -> Iterator[pa.RecordBatch]:
+    """Per batch, the list of its documents and, for each shard, the document, token and state of its tokens there."""
+    partition = TaskContext.get().partitionId()
+    for count, batch in enumerate(batches):
+        tokens, number = Tokens.of(batch["bytes"]), partition << 32 | count
+        yield _parcels([~number], number, [pack(np.array([*(batch[name] for name in KEY), tokens.lengths]))])
+        states = tree.value.states[tree.value.longest_contexts(tokens)]
+        shards = (tokens.hashes % n_shards).astype(np.min_scalar_type(n_shards))
+        order = np.argsort(shards, kind="stable")
+        rows = np.array([np.repeat(np.arange(batch.num_rows), tokens.lengths), tokens.hashes, states]).take(order, 1)
+        packs = {int(shards[order[start]]): pack(rows[:, start:end]) for start, end in runs(shards[order])}
+        lanes = [shard << _SALT_BITS | (partition + count) % salts.get(shard, 1) for shard in packs]
+        yield _parcels(lanes, number, list(packs.values()))
+
+
+def _counts_for_lanes(salts: dict[int, int], batches: Iterable) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for shard, packed in zip(batch["shard"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+            for salt in range(salts.get(shard, 1)):
+                yield _parcels([shard << _SALT_BITS | salt], _COUNTS, [packed])
+
+
+def _replies(tree: Broadcast, root_total: int, batches: Iterable) -> Iterator[pa.RecordBatch]:
+    """Answer the requests of each lane from the counts that precede them, and pass the lists of documents on."""
+    current_lane = counts = None
+    for batch in batches:
+        is_list = batch["lane"].to_numpy() < 0
+        yield batch.filter(is_list)
+        parcels = batch.filter(~is_list)
+        for start, end in runs(parcels["lane"].to_numpy()):
+            requests = parcels[start:end]
+            if (lane := requests["lane"][0].as_py()) != current_lane:
+                current_lane, has_counts = lane, requests["batch"][0].as_py() == _COUNTS
+                counts = CountShard(tree.value, requests["pack"][0].as_py() if has_counts else pack(np.empty(0)))
+                requests = requests[1:] if has_counts else requests
+            for part in slices_by_size(requests["pack"], _PACKED_BYTES_AT_ONCE):
+                answers = _answers(counts, requests["pack"][part].to_pylist(), root_total)
+                yield requests[part].drop_columns("pack").append_column("pack", pa.array(answers))
+
+
+def _answers(shard: CountShard, requests: list[bytes], root_total: int) -> list[bytes]:
+    """For each request, its documents' numbers of known tokens and their sums of log10 probabilities."""
+    unpacked = [unpack(request, 3) for request in requests]
+    documents, tokens, states = np.hstack(unpacked)
+    origins = np.repeat(np.arange(len(requests)), [rows.shape[1] for rows in unpacked])
+    counts, probabilities = shard.predict(tokens, states, root_total)
+    firsts = np.flatnonzero(changes(origins) | changes(documents))
+    logarithms = np.add.reduceat(np.log10([(counts + 1) / root_total, probabilities]), firsts, axis=1)
+    sums = np.vstack([documents[firsts], np.add.reduceat(counts > 0, firsts), logarithms.view(np.int64)])
+    return [pack(sums[:, start:end]) for start, end in runs(origins[firsts])]
 
 
-def _sums_per_document(shard: CountShard, rows: np.ndarray, root_total: int) -> pa.RecordBatch:
-    ids, digests, tokens, states = rows
-    counts, probabilities = shard.predict(tokens, states, root_total)
-    firsts = np.flatnonzero(changes(ids) | changes(digests))
-    terms = {
-        "texts": (tokens == END).astype(np.int32),
-        "n_tokens": np.ones(len(tokens), np.int32),
-        "n_known": (counts > 0).astype(np.int32),
-        "base_score": np.log10((counts + 1) / root_total),
-        "score": np.log10(probabilities),
-    }
-    sums = {name: np.add.reduceat(values, firsts, dtype=values.dtype) for name, values in terms.items()}
-    return pa.record_batch({"id": ids[firsts], "digest": digests[firsts], **sums})
+def _sum_replies(parcels: pa.Table) -> pa.Table:
+    listed, *replies = parcels.sort_by("lane")["pack"].to_pylist()
+    ids, digests, n_tokens = unpack(listed, 3)
+    documents, n_known, *logarithms = np.hstack([unpack(reply, 4) for reply in replies])
+    base_score, score = (np.bincount(documents, values.view(np.float64)) for values in logarithms)
+    counts = {"n_tokens": n_tokens, "n_known": np.bincount(documents, n_known).astype(np.int64)}
+    return pa.table({"id": ids, "digest": digests, **counts, "base_score": base_score, "score": score})
+
+
+def _parcels(lanes: list[int], batch: int, packs: list[bytes]) -> pa.RecordBatch:
+    return pa.record_batch({"lane": lanes, "batch": [batch] * len(lanes), "pack": packs})
