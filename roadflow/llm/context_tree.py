@@ -65,7 +65,9 @@ class ContextTree:
 
     @classmethod
     def of(cls, keys: np.ndarray, parent_keys: np.ndarray, depths: np.ndarray) -> "ContextTree":
-        """A tree of the root and the given contexts, none of them retained yet."""
+        """A tree of the root and those of the contexts that have all their suffixes. None is retained yet."""
+        while not (has_parent := np.isin(parent_keys, np.append(ROOT_KEY, keys))).all():
+            keys, parent_keys, depths = keys[has_parent], parent_keys[has_parent], depths[has_parent]
         keys = np.append(ROOT_KEY, keys)
         parents = np.append(ROOT, pd.Index(keys).get_indexer(parent_keys))
         return cls(keys, parents, np.append(0, depths), np.zeros(len(keys), np.int64), np.full(len(keys), np.inf))

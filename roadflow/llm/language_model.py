@@ -32,6 +32,7 @@ COUNTS_PER_SHARD = Limit("spark.roadflow.countsPerShard", 750_000)
 # The weights, in tokens, that a node may give its parent's prediction. Each node takes the one that predicts best.
 STRENGTHS = 4.0 ** np.arange(-1, 14)
 
+_ROUNDING_MARGIN = 1 - 1e-6
 _SALT_BITS = 24
 _PACKED_BYTES_AT_ONCE = 2**20
 # A lane is a shard and a salt. The list of a batch's documents needs no shard, and travels in a negative lane.
@@ -132,9 +133,7 @@ def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> C
     reports = map_batches(texts, surpluses, "depth long, key long, parent long, surplus double")
     summed = materialize(reports.groupBy("depth", "key", "parent").agg(F.sum("surplus").alias("surplus")))
     n_tokens = summed.agg(F.max("surplus")).first()[0] or 0.0
-    # The bar leaves room for rounding, and more for shorter contexts, so that no node comes without its parent.
-    bar = half * n_tokens * (1 - 1e-6 / F.greatest("depth", F.lit(1)))
-    nodes = summed.where((F.col("depth") > 0) & (F.col("surplus") >= bar)).toArrow()
+    nodes = summed.where((F.col("depth") > 0) & (F.col("surplus") >= half * n_tokens * _ROUNDING_MARGIN)).toArrow()
     nodes = nodes.sort_by([("depth", "ascending"), ("key", "ascending")])
     return ContextTree.of(*(nodes[name].to_numpy() for name in ("key", "parent", "depth")))
 
