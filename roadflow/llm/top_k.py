@@ -9,12 +9,11 @@ few numbers per query and task, and no list of scores is ever sorted.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from roadflow.llm.runtime import map_batches
@@ -23,6 +22,7 @@ from roadflow.sources.files import read_table
 
 RESULT = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "bigint"}
 
+_COMPONENTS_PER_BLOCK = 2**21
 _BIN_BITS = 8
 _BINS = 2**_BIN_BITS
 _SCORES_AT_ONCE = 2**19
@@ -47,7 +47,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, block_size: int
     Ties go to the smaller ``vec_id``, and a query with fewer candidates gets them all. Rows with the query's own id
     are no candidates for it. Otherwise repeated rows count separately, as queries and as candidates. A shorter
     vector is padded with zeros. An empty input gives an empty result, and a score beyond 62 bits is an error.
-    ``block_size`` queries are broadcast at a time.
+    Other columns are ignored. At most ``block_size`` queries, and about 16 MiB, are broadcast at a time.
     """
     if k < 1 or block_size < 1:
         raise ValueError("k and block_size must be positive.")
@@ -56,8 +56,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, block_size: int
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     longest = math.sqrt(candidates.agg(F.max(squared_norm)).first()[0] or 0.0)
     folder = new_workspace(spark, "top-k")
-    pending = queries.select("vec_id", "vector").toLocalIterator()
-    for number, rows in enumerate(iter(lambda: list(islice(pending, block_size)), [])):
+    for number, rows in enumerate(_blocks(queries.select("vec_id", "vector").toLocalIterator(), block_size)):
         ids, vectors = zip(*rows, strict=True)
         matrix = _matrix(pa.array(vectors, pa.list_(pa.int64())))
         bound = math.ceil(np.linalg.norm(matrix.astype(float), axis=1).max() * longest * (1 + 1e-9))
@@ -96,6 +95,18 @@ class _QueryBlock:
         return left @ right
 
 
+def _blocks(queries: Iterable[Row], block_size: int) -> Iterator[list[Row]]:
+    block, width = [], 0
+    for query in queries:
+        if block and (len(block) == block_size or len(block) * max(width, len(query.vector)) >= _COMPONENTS_PER_BLOCK):
+            yield block
+            block, width = [], 0
+        block.append(query)
+        width = max(width, len(query.vector))
+    if block:
+        yield block
+
+
 def _kth_scores(candidates: DataFrame, block: Broadcast, k: int) -> np.ndarray:
     """Per query, its k-th highest score; or a lower bound of all its scores if it has fewer."""
     n_queries, bound = len(block.value.ids), min(block.value.bound, _MAX_SCORE)
