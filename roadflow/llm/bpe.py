@@ -27,9 +27,9 @@ TOKEN_ID = np.dtype("<u4")
 PART_SIZE = 2**14
 
 # Unicode's white space; letters (Latin, kana, Han, Hangul) and punctuation whose class no Unicode version changes.
-_SPACE = r"\t-\r \x85\xa0  -     　"
-_LETTER = r"A-Za-zぁ-ゖァ-ヺ一-龥가-힣"
-_PUNCTUATION = r"!-/:-@\[-`{-~、。，"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LETTER = r"A-Za-z\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3"
+_PUNCTUATION = r"!-/:-@\[-`{-~\u3001\u3002\uff0c"
 # A pre-token ends, whatever surrounds the two characters, before white space and after a run of letters or digits.
 _SAFE_BOUNDARY = re.compile(
     rf"(?<=[^{_SPACE}])[{_SPACE}]|(?<=[{_LETTER}])[0-9{_PUNCTUATION}]|(?<=[0-9])[{_LETTER}{_PUNCTUATION}]"
@@ -99,7 +99,8 @@ def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, without a shuffle.
 
     Null and empty texts have no tokens. A long text is cut only where a pre-token ends, so its ids are those of the
-    whole. Each row is encoded on its own, so repeated rows agree and no other column matters.
+    whole. Each row is encoded on its own, so repeated rows agree. An empty table stays empty, and other columns are
+    kept unless a result has their name.
     """
     ranks = share_ranks(docs.sparkSession, rank_path)
 

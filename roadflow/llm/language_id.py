@@ -74,9 +74,10 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, switch_penal
     """Add ``lang_spans``, ``lang_pred`` and ``score``, from the text alone and without a shuffle.
 
     A span has a ``lang`` and runs from the code point ``start`` up to ``end``. ``lang_pred`` is the language of most
-    letters, with ties going to the first by code point. ``score`` is the share of the letters in its spans, each
-    span weighted by its probability. Null texts, texts without letters and all texts under profiles of no language
-    get no spans, ``UNDETERMINED`` and zero. Texts are read whole, and repeated rows agree. The penalty is in nats.
+    letters, with ties going to the first by code point. ``score`` is the share of the letters in its spans, each span
+    weighted by its probability. Null texts, texts without letters and all texts under profiles of no language get no
+    spans, ``UNDETERMINED`` and zero. Texts are read whole, and repeated rows agree. The penalty is in nats. An empty
+    table stays empty, and other columns are kept unless a result has their name.
     """
     model = docs.sparkSession.sparkContext.broadcast(profiles)
     bytes_at_once = _PATH_BYTES_AT_ONCE // max(len(profiles.languages), 4)

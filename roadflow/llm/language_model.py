@@ -89,7 +89,8 @@ def fit_suffix_tree(
 def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     """Add ``n_tokens``, ``n_known`` and the text's log10 probability: ``score``, and ``base_score`` by the root alone.
 
-    Null and empty texts have one token, the end. Texts are scored whole, and repeated rows agree.
+    Null and empty texts have one token, the end. Texts are scored whole, and repeated rows agree. An empty table
+    stays empty, and other columns are kept unless a result has their name.
 
     Each batch of documents sends one request to each shard and gets one reply. In both a document is only its
     number in the batch. Partitions are sorted first, so that a retried task forms the same batches.

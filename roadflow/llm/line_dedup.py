@@ -22,7 +22,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, max_lines: int = 16
     ``text`` is rewritten, and ``n_lines`` and ``n_removed_lines`` count lines that hold a word. A text that loses
     nothing is unchanged byte for byte, and one that loses everything becomes empty. Null and empty texts, and others
     of fewer than two lines, have no chunks and stay as they are. Null ids come last, and equal ids are ordered by a
-    hash of the text. Rows equal in id and text are one document, so they get the same result.
+    hash of the text. Rows equal in id and text are one document, so they get the same result. Texts of any length are
+    chunked whole. An empty table stays empty, and other columns are kept unless a result has their name.
 
     Chunks are grouped by hash and then by their bytes, so a collision removes nothing. Each task first reduces its
     own copies of a chunk to one, so no chunk is too common.

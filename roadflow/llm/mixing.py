@@ -65,9 +65,10 @@ def source_targets(sources: DataFrame, budget: float = 1.0, max_rate: float = 3.
 def plan_copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     """Add each document's ``size``, its source's ``source_size``, ``target`` and ``rate``, and its ``copies``.
 
-    A document gets the whole part of the rate, and one more copy with the probability of its fraction. The draw is
-    a hash of the seed, the id and the text, so reruns, retried tasks and repeated rows agree. Null ids and texts
-    draw like any other. A source that ``targets`` lacks gets no copies.
+    A document gets the whole part of the rate, and one more copy with the probability of its fraction. The draw is a
+    hash of the seed, the id and the text, so reruns, retried tasks and repeated rows agree. Null ids and texts draw
+    like any other. A source that ``targets`` lacks gets no copies. Null and empty texts have the size zero, and long
+    ones count whole. An empty table stays empty, and other columns are kept unless a result has their name.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS) / float(2**_DRAW_BITS)
     rows = wrap(docs, F.col("source"), _size().alias("size"), draw.alias("draw"))

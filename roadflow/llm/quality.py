@@ -83,7 +83,8 @@ def assess_quality(
     Lines are those that hold a word. ``n_repeat_words`` counts the words in windows of ``REPEAT_WINDOW`` words that
     the text has twice or more, and ``n_doubled_words`` those that equal the word before. Stop words count in lower,
     title and upper case. A null text is empty: all its counts are zero. Each row is judged whole and on its own, so
-    repeated rows agree and no other column matters. The cost is n log n in a text's words.
+    repeated rows agree. The cost is n log n in a text's words. An empty table stays empty, and other columns are kept
+    unless a result has their name.
     """
     counts = F.col("counts")
     measured = with_columns_once(wrap(docs, text_or_empty().alias("text")), {"counts": _counts(stop_words)})

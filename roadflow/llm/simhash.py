@@ -41,7 +41,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the smallest id that
     a row can reach; it is null if no such row has an id. Null, empty and blank texts have the fingerprint zero and
     link like any other. Texts are hashed whole. Equal fingerprints, repeated rows among them, are reduced to one
-    before the search, so a group of copies may be of any size.
+    before the search, so a group of copies may be of any size. An empty table gives an empty result, and other columns
+    are ignored.
     """
     return _groups(docs, shingle_words, max_distance).select(
         F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
@@ -54,7 +55,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Exactly one row, unchanged, of each of the ``near_duplicate_groups``: that of the smallest id, null last.
 
-    Rows of the same id are told apart by a hash of their text, and then of their other columns.
+    Rows of the same id are told apart by a hash of their text, and then of their other columns. Those are all kept,
+    whatever their names.
     """
     is_first = (F.col("id") == F.col("first_id")) & (F.col("digest") == F.col("first_digest"))
     grouped = _groups(docs, shingle_words, max_distance).where(F.col("group_size") > 1)

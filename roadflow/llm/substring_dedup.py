@@ -47,7 +47,9 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200) -> DataFra
     Adds ``n_bytes``, ``removed_spans`` (the maximal runs removed, each from ``start`` up to ``end``) and
     ``kept_bytes``, which is binary because a run can end inside a character. All occurrences go, in the same text or
     another, overlapping or not. Matches never cross documents. Null texts are empty, and texts shorter than
-    ``min_bytes`` lose nothing. Repeated rows are copies of each other, whatever their ids.
+    ``min_bytes`` lose nothing. Repeated rows are copies of each other, whatever their ids. Texts of any length are
+    searched whole, and null ids take part. An empty table stays empty, and other columns are kept unless a result has
+    their name.
     """
     if not 1 <= min_bytes <= 2**20:
         raise ValueError("min_bytes must be from 1 to 2 ** 20.")

@@ -24,7 +24,8 @@ _ARROW_EDITED = pa.struct({"text": pa.string(), "tree": _ARROW_TREE, "reencoded"
 def count_tokens(docs: DataFrame, rank_path: str, segment_chars: int = SEGMENT_CHARS) -> DataFrame:
     """Add ``n_tokens`` and the ``token_tree`` that ``apply_edits`` needs, without a shuffle.
 
-    Null and empty texts have no tokens. Texts of any length are counted whole, and each row on its own.
+    Null and empty texts have no tokens. Texts of any length are counted whole, and each row on its own. So repeated
+    rows agree. An empty table stays empty, and other columns are kept unless a result has their name.
     """
     ranks = share_ranks(docs.sparkSession, rank_path)
 

@@ -12,7 +12,7 @@ CLASHING_NAMES = [
     *("row", "id", "digest", "key", "start", "end", "bytes", "counts", "chunk", "first", "remains", "unique"),
     *("draw", "weight", "found", "edited", "component", "count", "_salt", "_node", "a.b c"),
 ]
-ODD_TEXTS = [None, "", " ", "\n\n", " \t\x0b\x0c\r\n", "x", "one two", "ÉTÉ Été été İ ß", "😀 漢字。かな", "a\0b"]
+ODD_TEXTS = [None, "", " ", "\n\n", " \t\x0b\x0c\r\n", "x", "one two", "ÉTÉ Été\u00a0été İ ß", "😀 漢字。かな", "a\0b"]
 
 
 def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:

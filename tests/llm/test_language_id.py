@@ -34,10 +34,10 @@ def identify(spark, profiles, texts: list) -> list:
 
 
 def test_words_end_at_other_characters_and_at_a_change_of_script():
-    texts = ["", "Ab, café 2x", "́ ?", "okдаか漢"]
+    texts = ["", "Ab, cafe\u0301 2x", "\u0301 ?", "okдаか漢"]
     words = Words.of(texts)
     found = [texts[text][start:end] for text, start, end in zip(words.texts, words.starts, words.ends, strict=True)]
-    assert found == ["Ab", "café", "x", "ok", "да", "か", "漢"]
+    assert found == ["Ab", "cafe\u0301", "x", "ok", "да", "か", "漢"]
 
 
 def test_a_word_has_the_same_grams_wherever_it_stands():

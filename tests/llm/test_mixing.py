@@ -16,7 +16,7 @@ def targets_of(spark, sources: list[tuple], **options) -> dict:
 
 
 def test_weights_follow_code_points_with_null_last(spark):
-    ordered = ["", "B", "a", "a10", "a2", "é", "￿", "😀", None]
+    ordered = ["", "B", "a", "a10", "a2", "é", "\uffff", "😀", None]
     sources = spark.createDataFrame([(name,) for name in reversed(ordered)], "source string")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:

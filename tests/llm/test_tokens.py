@@ -13,7 +13,7 @@ from roadflow.llm import bpe, queries, token_counts
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, plan_of, prose, with_clashing_columns
 
 # Fragments that meet every branch of the split pattern.
-FRAGMENTS = [*" \n\t\r  \x1c\x85'.,!-09aZé漢か。😀", "  ", "'s", "'ll", "re", "é", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\u00a0\u2003\x1c\x85'.,!-09aZé漢か。😀", "  ", "'s", "'ll", "re", "e\u0301", "<|endoftext|>"]
 EDIT_LOG = "doc_id long, sequence int, start int, length int, replacement string"
 
 
