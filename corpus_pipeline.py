@@ -2,6 +2,9 @@
 
 Each stage takes the session, what the stage before it kept, and the input folder. All but the last return the
 columns of ``documents``. ``run`` stores each stage's result as Parquet in the shared folder before the next reads it.
+
+Every stage reads texts of any length whole, takes nulls in any column, and leaves an empty table empty. Further
+columns pass through whatever their names, except that the last stage's results replace their namesakes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
