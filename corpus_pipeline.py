@@ -7,6 +7,9 @@ Every stage reads texts of any length whole, takes nulls in any column, and leav
 columns pass through whatever their names, except that the last stage's results replace their namesakes.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from roadflow.llm import bpe, line_dedup, mixing, quality, simhash
 from roadflow.llm.corpus import unwrap, wrap
 from roadflow.llm.queries import cyclic_targets, default_rank_path, read_documents
 from roadflow.llm.runtime import stored
+from roadflow.session import open_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """The entry point for ``python`` and ``spark-submit``."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the tokenized mix")
+    args = parser.parse_args(argv)
+    run(spark or open_session("corpus pipeline"), args.data_dir).write.parquet(args.output, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
