@@ -56,8 +56,9 @@ def test_an_empty_corpus(spark):
     assert after_each_stage(spark, documents(spark, [])) == [[]] * 5
 
 
-def test_a_run_over_the_sample(spark, data_root):
+def test_a_run_over_the_sample(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.001")
-    tokenized = corpus_pipeline.run(spark, folder)
+    corpus_pipeline.main([folder, f"{tmp_path}/tokens"], spark)
+    tokenized = spark.read.parquet(f"{tmp_path}/tokens")
     n_documents, all_decode = tokenized.agg(F.count_distinct("doc_id"), F.every("round_trips")).first()
     assert all_decode and 0.3 < n_documents / read_documents(spark, folder).count() < 0.9
