@@ -12,7 +12,7 @@ the tree in a task. The sample only balances the shards; it has no effect on whi
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import combinations, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,9 @@ FINGERPRINTS_PER_SHARD = Limit("spark.roadflow.fingerprintsPerShard", 2**22)
 # The routing tree is fitted on this many fingerprints per shard, but on no more than the bound or the share.
 SAMPLE_PER_SHARD, MAX_SAMPLE, MAX_SAMPLE_SHARE = 256, 2**22, 0.25
 
-_SMALLEST_USEFUL_SHARD = 4096
+_SMALLEST_USEFUL_SHARD, _LARGEST_DENSE_SHARD = 2**12, 2**17
+# An odd 64-bit multiplier with well-mixed bits: 2 ** 64 over the golden ratio.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LEAF_SIZE = 384
 _VANTAGE_TRIALS, _TRIAL_POINTS = 8, 1024
 _DISTANCES_AT_ONCE = 2**20
@@ -71,7 +73,7 @@ def route_to_shards(fingerprints: DataFrame, radius: int) -> DataFrame:
     share = min(SAMPLE_PER_SHARD / shard_size, MAX_SAMPLE / max(total, 1), MAX_SAMPLE_SHARE)
     sampled = fingerprints.where(F.shiftrightunsigned(F.xxhash64("fingerprint"), 32) < share * 2**32)
     sample = np.sort(sampled.select("fingerprint").toArrow()[0].to_numpy())
-    tree = spark.sparkContext.broadcast(_fit(sample, radius, shard_size * share, count()))
+    tree = spark.sparkContext.broadcast(_fit(sample, share, radius, shard_size, count()))
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,6 +96,18 @@ class _Split:
         return distances <= self.threshold + self.radius, distances > self.threshold
 
 
+@dataclass(frozen=True, slots=True)
+class _BlockPairs:
+    """The split of a cluster so dense that no vantage point prunes it: into blocks, with a shard for each two."""
+
+    n_blocks: int
+
+    def sides(self, points: np.ndarray) -> Iterator[np.ndarray]:
+        """Which points belong to each shard."""
+        blocks = (points.view(np.uint64) * _MULTIPLIER >> 32) % self.n_blocks
+        return ((blocks == left) | (blocks == right) for left, right in combinations(range(self.n_blocks), 2))
+
+
 def _best_split(points: np.ndarray, radius: int) -> _Split | None:
     """Of a few vantage points and all thresholds, the split that leaves the fewest pairs; None if none saves any."""
     random = np.random.default_rng(len(points))
@@ -106,12 +120,18 @@ def _best_split(points: np.ndarray, radius: int) -> _Split | None:
     return _Split(vantages[vantage], int(threshold), radius) if pairs_left.min() < 0.97 * len(trial) ** 2 else None
 
 
-def _fit(sample: np.ndarray, radius: int, leaf_size: float, shard_numbers: Iterator[int]) -> tuple | int:
-    """A routing tree: a shard's number, or a split with its inner and outer tree."""
-    split = _best_split(sample, radius) if len(sample) > leaf_size else None
+def _fit(sample: np.ndarray, share: float, radius: int, shard_size: int, numbers: Iterator[int]) -> tuple | int:
+    """A routing tree for the points of which ``sample`` is a ``share``: a shard's number, or a split and its trees."""
+    size, dense_size = len(sample) / share, min(shard_size, _LARGEST_DENSE_SHARD)
+    if size <= dense_size:
+        return next(numbers)
+    split = _best_split(sample, radius)
     if split is None:
-        return next(shard_numbers)
-    return split, [_fit(sample[side], radius, leaf_size, shard_numbers) for side in split.sides(sample)]
+        n_blocks = math.ceil(2 * size / dense_size)
+        return _BlockPairs(n_blocks), list(islice(numbers, math.comb(n_blocks, 2)))
+    if size <= shard_size:
+        return next(numbers)
+    return split, [_fit(sample[side], share, radius, shard_size, numbers) for side in split.sides(sample)]
 
 
 def _descend(tree: tuple | int, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -1,5 +1,6 @@
 """Fingerprints, close pairs and groups against comparing everything with everything."""
 
+import math
 import random
 from collections import Counter
 from itertools import combinations
@@ -85,6 +86,15 @@ def test_the_trees_find_exactly_the_close_pairs(spark, set_limit, radius):
         assert len(shard_sizes) > 2 and max(shard_sizes) < 2000
 
 
+def test_a_cluster_that_no_vantage_point_prunes_is_still_shared_out(spark, set_limit):
+    set_limit(vantage_points.FINGERPRINTS_PER_SHARD, 1000)
+    points = [1 << left | 1 << right for left, right in combinations(range(63), 2)]
+    table = spark.createDataFrame([(point,) for point in points], "fingerprint long").checkpoint()
+    assert max(Counter(row.shard for row in vantage_points.route_to_shards(table, 2).collect()).values()) < 1200
+    # Two such fingerprints are close if they share one of their two bits.
+    assert vantage_points.close_pairs(table, 2).count() == 63 * math.comb(62, 2)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [*((n, n + 1) for n in range(60)), *((100, n) for n in range(100, 200)), (5, 4), (250, 250)]
     labelled = with_components(spark.range(260), "id", spark.createDataFrame(links, "left long, right long"))
