@@ -31,7 +31,9 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Every row stays. A copy of an earlier text becomes empty, and the next stage keeps only one such row. Null and
     empty texts pass unchanged, and repeated rows fare alike.
     """
-    cleaned = line_dedup.remove_repeated_chunks(wrap(docs, F.col("doc_id"), F.col("text")))
+    # The old text is taken out of the carried row, so that it isn't shuffled beside its own chunks.
+    rows = wrap(docs, F.col("doc_id"), F.col("text")).withColumn("row", F.col("row").withField("text", F.lit("")))
+    cleaned = line_dedup.remove_repeated_chunks(rows)
     updates = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         updates["n_chars"] = F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
