@@ -52,7 +52,7 @@ def fit_language_profiles(docs: DataFrame, min_script_share: float = 0.02) -> La
     are refused.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    if docs.select("lang").distinct().count() > MAX_LANGUAGES:
+    if docs.select("lang").dropna().distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values.")
     counts = map_batches(labelled, _count_features, "lang string, feature long, n long").groupBy("lang", "feature")
     by_language = counts.agg(F.sum("n").alias("n")).groupBy("lang")

@@ -91,6 +91,14 @@ def test_empty_tables(spark, profiles):
     assert (row.lang_pred, row.score, row.lang_spans) == ("und", 0, [])
 
 
+def test_unlabelled_texts_do_not_count_as_a_language(spark, monkeypatch):
+    monkeypatch.setattr("roadflow.llm.language_id.MAX_LANGUAGES", 2)
+    rows = [(1, "the house", "en"), (2, "das Haus", "de"), (3, "la casa", None)]
+    assert fit_language_profiles(documents(spark, rows)).languages == ["de", "en"]
+    with pytest.raises(ValueError, match="more than 2 values"):
+        fit_language_profiles(documents(spark, [*rows, (4, "la maison", "fr")]))
+
+
 def test_accuracy_on_held_out_documents(spark, sample_dir):
     labels = queries.language_labels(spark, sample_dir)
     held_out = labels.where("held_out").join(queries.read_documents(spark, sample_dir), "doc_id")
