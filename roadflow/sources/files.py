@@ -2,13 +2,18 @@
 
 import re
 import secrets
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from roadflow.schemas import Schema, ddl
 from roadflow.session import empty_frame
 
+# A remote store takes long over each call about a file, so this many are made at a time.
+PARALLEL_CALLS = 16
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -16,6 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def present_in(spark: SparkSession, folder: str, names: Collection[str]) -> list[str]:
+    """Those of the names that are in the folder, found without listing its others."""
+    file_system, as_path = resolve(spark, folder)[0], spark._jvm.org.apache.hadoop.fs.Path
+    with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+        return list(compress(names, pool.map(lambda name: file_system.exists(as_path(f"{folder}/{name}")), names)))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file rather than a folder."""
     file_system, location = resolve(spark, path)
@@ -99,7 +111,7 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 def read_folders(spark: SparkSession, path: str, schema: Schema, folders: Sequence[str]) -> DataFrame:
     """Those of the given partition folders that a Parquet table has, without listing its others."""
-    present = [f"{path}/{folder}" for folder in folders if exists(spark, f"{path}/{folder}")]
+    present = [f"{path}/{folder}" for folder in present_in(spark, path, folders)]
     if not present:
         return empty_frame(spark, schema)
     return spark.read.schema(ddl(schema)).option("basePath", path).parquet(*present).select(*schema)

@@ -22,7 +22,6 @@ log = logging.getLogger(__name__)
 
 # Tells the files of loads from those that other programs put in the same folders.
 LANDED_PREFIX = "part-roadflow-"
-_PARALLEL_MOVES = 16
 
 
 @dataclass(frozen=True)
@@ -104,7 +103,7 @@ def _move_files(spark: SparkSession, source: str, target: str) -> list[str]:
             moved.append(landed)
         return [f"{subfolder}/{name}" for name, is_folder in entries.items() if is_folder and "=" in name]
 
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+    with ThreadPoolExecutor(files.PARALLEL_CALLS) as pool:
         subfolders = [""]
         while subfolders:
             subfolders = list(chain.from_iterable(pool.map(move_from, subfolders)))

@@ -2,7 +2,8 @@
 
 Parquet has no ``MERGE``, and a job can't overwrite the files it is reading. So a merge first writes its new
 rows to ``staged/`` and notes the load as ``pending``, then copies them over ``current/`` and lists the load in
-``loads/``. A stop before the note has changed nothing, and after it the next merge finishes the copy.
+``loads/``. A stop before the note has changed nothing, and after it the next merge finishes the copy. Spark repeats
+only a stream's latest batch, so a stream keeps one note in ``series/`` instead of an entry for each.
 ``current/`` is an ordinary Parquet table. One job at a time may write.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from roadflow.schemas import Schema
 from roadflow.session import cached, empty_frame, stack
 from roadflow.sources import files
-from roadflow.sources.loads import Load
+from roadflow.sources.loads import Load, MicroBatch
 
 log = logging.getLogger(__name__)
 
@@ -51,17 +52,18 @@ class MergeTable:
             return pending["load"]
         # The first load isn't staged, and a stop may have cut the note short.
         loads = [unquote(name.removeprefix("load=")) for name in files.names_in(self.spark, f"{self.path}/loads")]
-        return max(loads, key=lambda load: (len(load), load), default=None)
+        loads += [self._latest_of(unquote(name)) for name in files.names_in(self.spark, f"{self.path}/series")]
+        return max(filter(None, loads), key=lambda load: (len(load), load), default=None)
 
     def recover(self) -> None:
         """Finish the copy of the last merge, if a stop cut it short."""
-        if (pending := self._pending()) and not self._is_applied(pending["load"]):
+        if (pending := self._pending()) and not self._is_applied(pending["load"], pending.get("series")):
             self._publish_staged(**pending)
 
     def needs(self, load: Load) -> bool:
         """Recover, then tell whether the load has yet to be applied."""
         self.recover()
-        return not self._is_applied(str(load))
+        return not self._is_applied(str(load), _series_of(load))
 
     def merge(self, load: Load, rewrite: Callable[[DataFrame], DataFrame], partitions: Sequence[str] = ()) -> None:
         """Replace stored rows by what ``rewrite`` makes of them, unless the load was applied before.
@@ -78,7 +80,7 @@ class MergeTable:
             self._record(str(load))
         else:
             files.replace_table(rows, f"{self.path}/staged", self._folders())
-            pending = {"load": str(load), "partitions": list(partitions)}
+            pending = {"load": str(load), "partitions": list(partitions), "series": _series_of(load)}
             files.write_note(self.spark, f"{self.path}/pending", json.dumps(pending))
             self._publish_staged(**pending)
 
@@ -98,14 +100,14 @@ class MergeTable:
         note = files.read_note(self.spark, f"{self.path}/pending")
         return json.loads(note) if note else None
 
-    def _publish_staged(self, load: str, partitions: Sequence[str]) -> None:
-        staged = self._read("staged")
-        files.replacing_folders(staged.write.partitionBy(*self._folders())).parquet(f"{self.path}/current")
-        for folder in (f"{self.partition_by}={partition}" for partition in partitions):
-            target = f"{self.path}/current/{folder}"
-            if not files.exists(self.spark, f"{self.path}/staged/{folder}") and files.exists(self.spark, target):
-                staged.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(target)
-        self._record(load)
+    def _publish_staged(self, load: str, partitions: Sequence[str], series: str | None = None) -> None:
+        staged, current = self._read("staged"), f"{self.path}/current"
+        files.replacing_folders(staged.write.partitionBy(*self._folders())).parquet(current)
+        folders = {f"{self.partition_by}={partition}" for partition in partitions}
+        without_rows = folders.difference(files.present_in(self.spark, f"{self.path}/staged", folders))
+        for folder in files.present_in(self.spark, current, without_rows):
+            staged.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(f"{current}/{folder}")
+        self._record(load, series)
 
     def _read(self, area: str) -> DataFrame:
         return files.read_table(self.spark, f"{self.path}/{area}", self.schema)
@@ -113,12 +115,22 @@ class MergeTable:
     def _folders(self) -> list[str]:
         return [self.partition_by] if self.partition_by else []
 
-    def _is_applied(self, load: str) -> bool:
-        return files.exists(self.spark, self._marker(load))
+    def _is_applied(self, load: str, series: str | None) -> bool:
+        return files.exists(self.spark, self._marker(load)) or (series is not None and self._latest_of(series) == load)
 
-    def _record(self, load: str) -> None:
-        files.write_note(self.spark, self._marker(load))
+    def _latest_of(self, series: str) -> str | None:
+        return files.read_note(self.spark, self._series_note(series))
+
+    def _record(self, load: str, series: str | None = None) -> None:
+        files.write_note(self.spark, self._marker(load) if series is None else self._series_note(series), load)
         log.info("Merged load %s into %s.", load, self.path)
 
     def _marker(self, load: str) -> str:
         return f"{self.path}/loads/load={quote(load, safe='')}"
+
+    def _series_note(self, series: str) -> str:
+        return f"{self.path}/series/{quote(series, safe='')}"
+
+
+def _series_of(load: Load) -> str | None:
+    return load.series if isinstance(load, MicroBatch) else None

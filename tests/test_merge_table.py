@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadflow.plans.serving_tables import CurrentRoadMetrics, DailyZoneFigures, SensorState
 from roadflow.schemas import ROAD_METRICS
 from roadflow.sources import files
+from roadflow.sources.loads import MicroBatch
 from roadflow.sources.merge_table import MergeTable
 from tests.support import assert_rows, at, data_files, frame, reading
 
@@ -49,6 +50,28 @@ def test_a_stopped_merge_counts_once(spark, tmp_path, monkeypatch, partition_by,
     assert_rows(table.read(), [(MONDAY, 111), (TUESDAY, 1)])
 
 
+def test_a_stream_leaves_no_note_per_batch(spark, tmp_path):
+    table, n_files = MergeTable(spark, str(tmp_path), SCHEMA), []
+    for number in range(4):
+        for _ in range(2):
+            add(table, MicroBatch("live", number), (MONDAY, 1))
+        n_files.append(sum(not path.name.startswith((".", "part-")) for path in tmp_path.rglob("*")))
+    assert_rows(table.read(), [(MONDAY, 4)])
+    assert n_files[1] == n_files[-1]
+
+
+@pytest.mark.parametrize("note", ["pending", "series/live"])
+def test_a_batch_counts_once_if_its_note_was_cut_short(spark, tmp_path, monkeypatch, note):
+    table = MergeTable(spark, str(tmp_path), SCHEMA, "day")
+    for number in range(2):
+        add(table, MicroBatch("live", number), (MONDAY, 1))
+    add_but_stop_before(note.rpartition("/")[2], monkeypatch, table, MicroBatch("live", 2), (MONDAY, 10))
+    files.write_bytes(spark, f"{tmp_path}/{note}", b"")
+    for _ in range(2):
+        add(table, MicroBatch("live", 2), (MONDAY, 10))
+    assert_rows(table.read(), [(MONDAY, 12)])
+
+
 def test_a_stopped_first_load_leaves_no_trace(spark, tmp_path, monkeypatch):
     table = MergeTable(spark, str(tmp_path), SCHEMA, "day")
     add_but_stop_before("load=", monkeypatch, table, "a", (MONDAY, 1))
