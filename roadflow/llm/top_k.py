@@ -141,18 +141,37 @@ def _histograms(candidates: DataFrame, block: Broadcast, low: np.ndarray, shift:
 
 def _best_pairs(candidates: DataFrame, block: Broadcast, kth: np.ndarray, k: int) -> DataFrame:
     def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, scores, eligible in block.value.score(batches):
-            tied = eligible & (scores == kth[:, None])
-            # However many tie at the k-th score, only the k smallest ids of a tile can win.
-            query, candidate = np.nonzero(eligible & (scores > kth[:, None]) | tied & (tied.cumsum(axis=1) <= k))
-            columns = [query, block.value.ids[query], ids[candidate], scores[query, candidate]]
-            yield pa.record_batch(columns, ["query", "query_id", "vec_id", "score"])
+        for query, ids, scores in _contenders(block.value.score(batches), kth, k):
+            yield pa.record_batch({"query": query, "query_id": block.value.ids[query], "vec_id": ids, "score": scores})
 
     pairs = map_batches(candidates, select, "query long, query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select(*RESULT)
 
 
+def _contenders(tiles: Iterable[tuple], kth: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The query, id and score of a task's pairs that may win: fewer than 2 * k per query.
+
+    However many tie at a query's k-th score, only the k smallest ids can. Those are held back until the last tile.
+    """
+    tied_queries = tied_ids = np.empty(0, np.int64)
+    id_to_beat = np.full(len(kth), np.iinfo(np.int64).max)
+    for ids, scores, eligible in tiles:
+        query, candidate = np.nonzero(eligible & (scores >= kth[:, None] + (ids > id_to_beat[:, None])))
+        ids, scores = ids[candidate], scores[query, candidate]
+        is_tied = scores == kth[query]
+        if not is_tied.all():
+            yield query[~is_tied], ids[~is_tied], scores[~is_tied]
+        if is_tied.any():
+            tied_queries, tied_ids = np.append(tied_queries, query[is_tied]), np.append(tied_ids, ids[is_tied])
+            order = np.lexsort([tied_ids, tied_queries])
+            tied_queries, tied_ids = tied_queries[order], tied_ids[order]
+            rank = np.arange(1, len(order) + 1) - np.searchsorted(tied_queries, tied_queries)
+            id_to_beat[tied_queries[rank == k]] = tied_ids[rank == k]
+            tied_queries, tied_ids = tied_queries[rank <= k], tied_ids[rank <= k]
+    yield tied_queries, tied_ids, kth[tied_queries]
+
+
 def _from_the_top(counts: np.ndarray) -> np.ndarray:
     return counts[:, ::-1].cumsum(axis=1)[:, ::-1]
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from roadflow.llm import queries
+from roadflow.llm.runtime import map_batches
 from roadflow.llm.top_k import quantize, top_k
 from tests.llm.support import with_clashing_columns
 
@@ -45,6 +46,17 @@ def test_ties_repeated_rows_and_uneven_lengths(spark, magnitude):
     assert_equals_sorting(vectors_of(spark, [*rows, *copies, rows[7], (8, [0.5])]), 5, block_size=50)
 
 
+def test_a_task_passes_on_only_k_of_many_tied_candidates(spark, monkeypatch):
+    ids = random.Random(4).sample(range(30_000), 30_000)
+    vectors = vectors_of(spark, [(own, [2.0 if own == 29_999 else 1.0]) for own in ids])
+    passes = []
+    monkeypatch.setattr("roadflow.llm.top_k.map_batches", lambda *args: passes.append(map_batches(*args)) or passes[-1])
+    found = top_k(vectors.where("vec_id % 50 = 0"), vectors).select("query_id", "rank", "vec_id").collect()
+    winners = {query: [29_999, *(own for own in range(5) if own != query)][:5] for query in range(0, 30_000, 50)}
+    assert sorted(found) == [(query, *ranked) for query, best in winners.items() for ranked in enumerate(best, 1)]
+    assert passes[-1].count() == len(winners) * (1 + 5 * vectors.rdd.getNumPartitions())
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])], [(1, [0.0]), (2, [0.0])], [(1, [1.0]), (2, [-1.0]), (3, [0.5])]])
 def test_fewer_candidates_than_k(spark, rows):
     assert_equals_sorting(vectors_of(spark, rows), 5)
