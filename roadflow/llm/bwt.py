@@ -11,6 +11,7 @@ before all bytes, so the first rows are the strings' empty suffixes and no commo
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -67,12 +68,13 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> Merge:
     dealt = np.argsort(symbols, kind="stable")
     shares_symbol = ~changes(symbols[dealt]) & (symbols[dealt] != BORDER)
     merged = Merge(longer.take(dealt), shares_symbol.astype(np.min_scalar_type(depth)), longer)
-    known, longer_by = 1, {1: longer}
+    known, longer_by = 1, [longer]
     while known < depth:
-        stride = 1 << (min(known, depth - known).bit_length() - 1)
-        if stride not in longer_by:
-            longer_by[stride] = longer_by[stride // 2].take(longer_by[stride // 2])
-        _refine(merged, known, stride, longer_by[stride])
+        stride = min(known, depth - known)
+        if stride.bit_length() > len(longer_by):
+            longer_by.append(longer_by[-1].take(longer_by[-1]))
+        steps = (step for power, step in enumerate(longer_by) if stride >> power & 1)
+        _refine(merged, known, stride, reduce(np.take, steps))
         known += stride
     return merged
 
@@ -101,7 +103,7 @@ def _refine(merged: Merge, known: int, stride: int, longer: np.ndarray) -> None:
     reached = longer.take(merged.interleave)
     piles = blocks.take(reached)
     sources = np.flatnonzero(piles > 0)
-    sources = sources.take(_sorted(piles.take(sources))[0])
+    sources = sources.take(_dealt(piles.take(sources)))
     merged.interleave[places] = reached.take(sources)
     inner = np.flatnonzero(~opens_block.take(places))
     shared = _range_minima(merged.common_prefix[1:], sources.take(inner - 1), sources.take(inner))
@@ -119,6 +121,14 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return np.minimum(table.take(rows + starts), table.take(rows + ends - (1 << levels)))
 
 
+def _dealt(piles: np.ndarray) -> np.ndarray:
+    """The stable order of 32-bit pile numbers, half by half, because NumPy orders 16 bits in linear time."""
+    order = np.argsort(piles.astype(np.uint16), kind="stable")
+    if piles.max(initial=0) < 2**16:
+        return order
+    return order.take(np.argsort((piles >> 16).astype(np.uint16).take(order), kind="stable"))
+
+
 def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The stable order of keys that aren't negative, and the keys in that order.
 

@@ -69,6 +69,14 @@ def test_a_full_merge_is_the_transform_of_all_strings(shards):
     assert merged.tolist() == bwt.transform([string for shard in shards for string in shard]).tolist()
 
 
+def test_a_merge_with_more_blocks_than_16_bits_can_number():
+    string = np.random.default_rng(1).bytes(100_000)
+    transforms = [bwt.transform([string])] * 2
+    merged = bwt.merge(transforms, 27)
+    assert np.array_equal(np.concatenate(transforms)[merged.interleave], bwt.transform([string] * 2))
+    assert np.count_nonzero(merged.common_prefix == 27) == len(string) - 26
+
+
 def test_pieces_do_not_depend_on_the_order_of_rows(spark):
     numbers = random.Random(2)
     rows = [(doc_id, prose(numbers, 3000)) for doc_id in range(12)]
