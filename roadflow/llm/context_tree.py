@@ -14,7 +14,7 @@ import pyarrow as pa
 import zstandard
 from xxhash import xxh3_64_intdigest
 
-from roadflow.llm.runtime import changes
+from roadflow.llm.runtime import changes, runs
 
 ROOT, ROOT_KEY = 0, 1
 # The token that ends each text. It is also the context of a text's first word. No word is empty.
@@ -37,12 +37,14 @@ class Tokens:
         hashes = [np.fromiter(map(xxh3_64_intdigest, own), np.uint64, len(own)) for own in words]
         return cls(np.concatenate(hashes).view(np.int64), np.array([len(own) for own in hashes]))
 
-    def extend_contexts(self, at: np.ndarray, keys: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    def extend_contexts(
+        self, at: np.ndarray, keys: np.ndarray, depth: int | np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Which of the tokens ``at`` have a context of ``depth`` tokens, and its key, given its parent's."""
         offsets = self._offsets[at]
         exists = offsets + 1 >= depth
         oldest = np.where(offsets >= depth, self.hashes.take(at - depth, mode="clip"), END)
-        return exists, (keys * _MULTIPLIER + oldest)[exists]
+        return exists, child_keys(keys, oldest)[exists]
 
     @cached_property
     def _offsets(self) -> np.ndarray:
@@ -91,6 +93,10 @@ class ContextTree:
             states[dropped] = states[self.parents[dropped]]
         return states
 
+    def states_of(self, keys: np.ndarray) -> np.ndarray:
+        """The states of the nodes with these keys."""
+        return self.states[self._index.get_indexer(keys)]
+
     def levels(self) -> list[np.ndarray]:
         """The nodes of depth 1, those of depth 2, and so on."""
         return [np.flatnonzero(self.depths == depth) for depth in range(1, self.depths[-1] + 1)]
@@ -142,6 +148,10 @@ class CountShard:
             at, nodes = at[nodes != ROOT], nodes[nodes != ROOT]
         return counts, probabilities + passed_on * (counts + 1) / root_total
 
+    def predict_left_out(self, tokens: np.ndarray, states: np.ndarray, root_total: int) -> np.ndarray:
+        """The probabilities of training tokens in their states, each by all other occurrences."""
+        return self._left_out(self._vocabulary.get_indexer(tokens), states, root_total)
+
     def divergences(self, depth: int, strengths: np.ndarray, root_total: int) -> Iterator[np.ndarray]:
         """For each strength, this shard's part of the sum of ln(node's prediction / parent's) per node of a depth.
 
@@ -174,6 +184,18 @@ class CountShard:
         return counts
 
 
+def child_keys(keys: np.ndarray, oldest: np.ndarray) -> np.ndarray:
+    """The keys of the contexts that reach one token further back."""
+    return keys * _MULTIPLIER + oldest
+
+
+def deal(hashes: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that some of the hashes belong to, with their places in ascending order."""
+    shards = (hashes % n_shards).astype(np.min_scalar_type(n_shards))
+    order = np.argsort(shards, kind="stable")
+    return ((int(shards[order[start]]), order[start:end]) for start, end in runs(shards[order]))
+
+
 def pack(rows: np.ndarray) -> bytes:
     """Rows of integers as one compressed value, which crosses a shuffle at a fraction of the cost of its cells."""
     return zstandard.compress(rows.astype("<i8", copy=False).tobytes(), 1)

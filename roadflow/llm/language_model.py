@@ -1,16 +1,15 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-The model follows Ron, Singer and Tishby, "The power of amnesia" (1996). A context is a candidate if it precedes a
-given share of all training tokens, which bounds the number of nodes at any corpus size. A candidate is retained if
-its next-token distribution diverges from that of its suffix. Each distribution is smoothed towards the suffix's,
-down to add-one counts at the root, and a token is scored in the longest retained suffix of the text before it.
+The model follows Ron, Singer and Tishby, "The power of amnesia" (1996). A context, however rare, is retained if its
+next-token distribution diverges from that of its suffix. Each distribution is smoothed towards the suffix's, down
+to add-one counts at the root, and a token is scored in the longest retained suffix of the text before it.
 
-Only the nodes are broadcast. The counts cover the whole vocabulary and grow with the corpus, so they stay in shards
-by predicted token, and the tokens to be scored travel to them.
+Only the most frequent contexts are broadcast, and their counts stay in shards by predicted token. All other contexts
+stay with their counts in shards by context hash. The tokens to be scored travel to these shards, then to the former.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -21,18 +20,34 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.context_tree import ROOT, ROOT_KEY, ContextTree, CountShard, Tokens, pack, unpack
+from roadflow.llm.context_tree import ROOT, ROOT_KEY, ContextTree, CountShard, Tokens, deal, pack, unpack
 from roadflow.llm.corpus import KEY, key_columns, text_bytes, unwrap, wrap
-from roadflow.llm.runtime import changes, map_batches, map_groups, runs, slices_by_size, stored
+from roadflow.llm.rare_contexts import (
+    BranchShard,
+    Codebook,
+    Router,
+    count_branches,
+    pack_columns,
+    retain_branches,
+    unpack_columns,
+)
+from roadflow.llm.runtime import changes, map_batches, map_groups, runs, slices_by_size, stored, stored_meanwhile
 from roadflow.scaling.limits import Limit
 from roadflow.scaling.salting import MAX_HOT_KEYS
-from roadflow.session import materialize, task_count
+from roadflow.session import materialize, stack, task_count
 
 COUNTS_PER_SHARD = Limit("spark.roadflow.countsPerShard", 750_000)
+# A context that precedes one in this many tokens is broadcast. This decides where it is kept, not whether.
+BROADCAST_CONTEXTS = Limit("spark.roadflow.broadcastContexts", 100_000)
+# More text than this is scored in several passes, each of which releases its shuffles before the next.
+BYTES_PER_PASS = Limit("spark.roadflow.bytesPerScoringPass", 128 * 2**20)
 # The weights, in tokens, that a node may give its parent's prediction. Each node takes the one that predicts best.
 STRENGTHS = 4.0 ** np.arange(-1, 14)
 
 _ROUNDING_MARGIN = 1 - 1e-6
+# Every pass shuffles the model again, so beyond this number the passes grow instead.
+_MOST_PASSES = 5
+_CODES_PER_BROADCAST_CONTEXT = 10
 _SALT_BITS = 24
 _PACKED_BYTES_AT_ONCE = 2**20
 # A lane is a shard and a salt. The list of a batch's documents needs no shard, and travels in a negative lane.
@@ -43,8 +58,8 @@ _SCORES = "id long, digest long, n_tokens long, n_known long, base_score double,
 
 
 @dataclass(frozen=True)
-class SuffixTreeModel:
-    """A fitted model. ``shards`` has a row of packed counts for each part of the vocabulary."""
+class FrequentContexts:
+    """The broadcast part of a model. ``shards`` has a row of packed counts for each part of the vocabulary."""
 
     tree: ContextTree
     shards: DataFrame
@@ -62,28 +77,48 @@ class SuffixTreeModel:
         return self.train_tokens + self.vocabulary_size + 1
 
 
+@dataclass(frozen=True)
+class SuffixTreeModel(FrequentContexts):
+    """A fitted model. ``branches`` has a row for each shard of the retained contexts that are not in ``tree``."""
+
+    router: Router
+    branches: DataFrame
+
+    def count_contexts(self) -> int:
+        """The number of retained contexts, without the root."""
+        return int(np.isfinite(self.tree.strengths).sum()) + (self.branches.agg(F.sum("n_contexts")).first()[0] or 0)
+
+
 def fit_suffix_tree(
-    docs: DataFrame, max_depth: int = 3, min_share: float = 1e-5, min_divergence: float = 0.01, min_gain: float = 4.0
+    docs: DataFrame, max_depth: int = 3, min_share: float = 0.0, min_divergence: float = 0.01, min_gain: float = 4.0
 ) -> SuffixTreeModel:
     """Learn from every whole text. Null texts are empty, and so one ``END``; repeated rows count each time.
 
-    Contexts have up to ``max_depth`` tokens and precede at least ``min_share`` of all tokens. One is retained if its
-    leave-one-out Kullback-Leibler divergence from its suffix is ``min_divergence`` nats per occurrence and
-    ``min_gain`` nats in all. A model of no documents knows no token and gives everything the probability 1.
+    Contexts have up to ``max_depth`` tokens. One is retained if its leave-one-out Kullback-Leibler divergence from its
+    suffix is ``min_divergence`` nats per occurrence and ``min_gain`` nats in all. Two occurrences can be enough at any
+    corpus size, unless you ask that it also precede ``min_share`` of all tokens. A model of no documents knows no
+    token and gives everything the probability 1.
     """
-    if max_depth < 0 or not 0 < min_share <= 1:
-        raise ValueError("max_depth must not be negative, and min_share must be above 0 and at most 1.")
+    if max_depth < 0 or not 0 <= min_share <= 1:
+        raise ValueError("max_depth must not be negative, and min_share must be from 0 to 1.")
+    if max(min_divergence, min_gain) <= 0:
+        raise ValueError("min_divergence or min_gain must be above 0.")
     texts = docs.select(text_bytes().alias("bytes"))
-    model = _count_successors(texts, _candidate_contexts(texts, max_depth, min_share))
+    model = _count_successors(texts, _frequent_contexts(texts, max_depth, 1 / BROADCAST_CONTEXTS.of(docs)))
+    min_count = min_share * model.train_tokens
+
+    def is_retained(totals: np.ndarray, gains: np.ndarray) -> np.ndarray:
+        return (totals >= min_count) & (gains >= np.maximum(min_divergence * totals, min_gain))
+
     for depth, level in enumerate(model.tree.levels(), 1):
         gains, strengths = _best_smoothing(model, depth)
-        totals = model.tree.totals[level]
-        is_frequent = totals >= min_share * model.train_tokens
-        retained = level[is_frequent & (gains[level] >= np.maximum(min_divergence * totals, min_gain))]
+        retained = level[is_retained(model.tree.totals[level], gains[level])]
         grown = model.tree.strengths.copy()
         grown[retained] = strengths[retained]
         model = replace(model, tree=replace(model.tree, strengths=grown))
-    return model
+    n_shards = max(math.ceil(model.train_tokens / COUNTS_PER_SHARD.of(docs)), model.n_shards)
+    router = Router(model.tree, _codebook(model), max_depth, n_shards)
+    return SuffixTreeModel(**vars(model), router=router, branches=_fit_branches(texts, model, router, is_retained))
 
 
 def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -96,18 +131,25 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     number in the batch. Partitions are sorted first, so that a retried task forms the same batches.
     """
     spark, tasks = docs.sparkSession, task_count(docs.sparkSession)
-    tree, salts = spark.sparkContext.broadcast(model.tree), _salts_of_hot_shards(model)
-    texts = docs.select(*key_columns(), text_bytes().alias("bytes")).sortWithinPartitions(*KEY)
-    requests = map_batches(texts, partial(_requests, tree, model.n_shards, salts), _PARCEL)
-    counts = map_batches(model.shards, partial(_counts_for_lanes, salts), _PARCEL)
-    lanes = requests.union(counts).repartition(tasks, "lane").sortWithinPartitions("lane", "batch")
-    replies = map_batches(lanes, partial(_replies, tree, model.root_total), _PARCEL)
-    scores = map_groups(replies, ["batch"], _sum_replies, _SCORES, tasks).dropDuplicates(KEY)
+    router, salts = spark.sparkContext.broadcast(model.router), _salts_of_hot_shards(model)
+
+    def scores_of(texts: DataFrame) -> DataFrame:
+        requests = map_batches(texts.sortWithinPartitions(*KEY), partial(_branch_requests, router), _PARCEL)
+        replies = _look_up(requests, model.branches, {}, partial(_branch_answers, router))
+        requests = map_groups(replies, ["batch"], partial(_requests, router, model.n_shards, salts), _PARCEL, tasks)
+        replies = _look_up(requests, model.shards, salts, partial(_with_counts, _answers, router, model.root_total))
+        return stored(map_groups(replies, ["batch"], _sum_replies, _SCORES, tasks), "scores")
+
+    texts = docs.select(*key_columns(), text_bytes().alias("bytes"))
+    n_bytes = texts.agg(F.sum(F.length("bytes"))).first()[0] or 1
+    n_passes = min(math.ceil(n_bytes / BYTES_PER_PASS.of(docs)), _MOST_PASSES)
+    parts = (texts.where(F.pmod(F.xxhash64(*KEY), F.lit(n_passes)) == number) for number in range(n_passes))
+    scores = stack(map(scores_of, parts)).dropDuplicates(KEY)
     results = {name: F.col(name) for name in scores.drop(*KEY).columns}
     return unwrap(wrap(docs, *key_columns()).join(scores, KEY, "left"), **results)
 
 
-def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> ContextTree:
+def _frequent_contexts(texts: DataFrame, max_depth: int, min_share: float) -> ContextTree:
     """A tree with every context that has ``min_share``, and at most 2 / ``min_share`` contexts per depth.
 
     Each batch reports by how much a context exceeds half that share of its tokens. These surpluses add up to
@@ -139,7 +181,7 @@ def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> C
     return ContextTree.of(*(nodes[name].to_numpy() for name in ("key", "parent", "depth")))
 
 
-def _count_successors(texts: DataFrame, candidates: ContextTree) -> SuffixTreeModel:
+def _count_successors(texts: DataFrame, candidates: ContextTree) -> FrequentContexts:
     """The model with exact counts for all candidates, none of which is retained yet."""
     spark, n_nodes = texts.sparkSession, len(candidates.keys)
     tree = spark.sparkContext.broadcast(candidates)
@@ -170,10 +212,10 @@ def _count_successors(texts: DataFrame, candidates: ContextTree) -> SuffixTreeMo
     schema = "shard long, n_tokens long, n_distinct long, counts binary"
     shards = materialize(map_groups(dealt, ["shard"], pack_shard, schema, min(n_shards, task_count(spark))))
     vocabulary_size = shards.agg(F.sum("n_distinct")).first()[0] or 0
-    return SuffixTreeModel(replace(candidates, totals=totals), shards, n_shards, vocabulary_size)
+    return FrequentContexts(replace(candidates, totals=totals), shards, n_shards, vocabulary_size)
 
 
-def _best_smoothing(model: SuffixTreeModel, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def _best_smoothing(model: FrequentContexts, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """For the nodes of a depth, the highest total divergence from their parents and the strength that gives it."""
     tree, root_total = model.shards.sparkSession.sparkContext.broadcast(model.tree), model.root_total
     names = [f"gain_{number}" for number in range(len(STRENGTHS))]
@@ -192,38 +234,107 @@ def _best_smoothing(model: SuffixTreeModel, depth: int) -> tuple[np.ndarray, np.
     return gains.max(axis=0), STRENGTHS[gains.argmax(axis=0)]
 
 
-def _salts_of_hot_shards(model: SuffixTreeModel) -> dict[int, int]:
+def _codebook(model: FrequentContexts) -> Codebook:
+    """Codes for a bounded number of words, the shortest for the most common."""
+    least = model.train_tokens / (_CODES_PER_BROADCAST_CONTEXT * BROADCAST_CONTEXTS.of(model.shards))
+
+    def common_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in batch["counts"].to_pylist():
+                tokens, nodes, counts = unpack(packed, 3)
+                yield pa.record_batch({"token": tokens, "n": counts}).filter((nodes == ROOT) & (counts >= least))
+
+    words = map_batches(model.shards, common_words, "token long, n long").toArrow()
+    return Codebook(words.sort_by([("n", "descending"), ("token", "ascending")])["token"].to_numpy())
+
+
+def _fit_branches(texts: DataFrame, model: FrequentContexts, routes: Router, is_retained: Callable) -> DataFrame:
+    """Count and test every context outside the tree. Each shard asks for the tree's predictions as one batch."""
+    spark, tasks, n_shards = texts.sparkSession, task_count(texts.sparkSession), model.n_shards
+    router, salts = spark.sparkContext.broadcast(routes), _salts_of_hot_shards(model)
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = Tokens.of(batch["bytes"])
+            yield _parcels(router.value.send(tokens, router.value.tree.longest_contexts(tokens)), 0)
+
+    def count(parcels: pa.Table) -> pa.Table:
+        shard = parcels["lane"][0].as_py()
+        candidates, questions = count_branches(router.value, parcels["pack"].to_pylist())
+        packs = _by_token_lane(questions, n_shards, salts, shard)
+        return pa.table(_parcels({~shard: candidates, **packs} if packs else {}, shard))
+
+    def retain(parcels: pa.Table) -> pa.Table:
+        candidates, *replies = parcels.sort_by("lane")["pack"].to_pylist()
+        answers = np.hstack([unpack(reply, 2) for reply in replies])
+        packed, n_contexts = retain_branches(router.value, candidates, answers, STRENGTHS, is_retained)
+        return pa.table({"shard": parcels["batch"][:1], "n_contexts": [n_contexts], "counts": [packed]})
+
+    counted = map_groups(map_batches(texts, send, _PARCEL), ["lane"], count, _PARCEL, tasks)
+    with stored_meanwhile(counted, "candidates") as parcels:
+        answer = partial(_with_counts, _left_out_answers, router, model.root_total)
+        replies = _look_up(parcels.where("lane >= 0"), model.shards, salts, answer).union(parcels.where("lane < 0"))
+        schema = "shard long, n_contexts long, counts binary"
+        return stored(map_groups(replies, ["batch"], retain, schema, tasks).where("n_contexts > 0"), "branches")
+
+
+def _salts_of_hot_shards(model: FrequentContexts) -> dict[int, int]:
     """For the shards of very frequent tokens, the number of tasks that should share their scoring."""
     even_share = max(model.train_tokens / model.n_shards, 1)
     hottest = model.shards.select("shard", "n_tokens").orderBy(F.desc("n_tokens")).take(MAX_HOT_KEYS)
     return {shard: round(n_tokens / even_share) for shard, n_tokens in hottest if n_tokens >= 1.5 * even_share}
 
 
-def _requests(tree: Broadcast, n_shards: int, salts: dict[int, int], batches: Iterable) -> Iterator[pa.RecordBatch]:
-    """Per batch, the list of its documents and, for each shard, the document, token and state of its tokens there."""
-    partition = TaskContext.get().partitionId()
+def _branch_requests(router: Broadcast, batches: Iterable) -> Iterator[pa.RecordBatch]:
+    """Per batch, its documents with their tokens and states and, for each shard of branches, its occurrences there."""
+    partition, tree = TaskContext.get().partitionId(), router.value.tree
     for count, batch in enumerate(batches):
         tokens, number = Tokens.of(batch["bytes"]), partition << 32 | count
-        yield _parcels([~number], number, [pack(np.array([*(batch[name] for name in KEY), tokens.lengths]))])
-        states = tree.value.states[tree.value.longest_contexts(tokens)]
-        shards = (tokens.hashes % n_shards).astype(np.min_scalar_type(n_shards))
-        order = np.argsort(shards, kind="stable")
-        rows = np.array([np.repeat(np.arange(batch.num_rows), tokens.lengths), tokens.hashes, states]).take(order, 1)
-        packs = {int(shards[order[start]]): pack(rows[:, start:end]) for start, end in runs(shards[order])}
-        lanes = [shard << _SALT_BITS | (partition + count) % salts.get(shard, 1) for shard in packs]
-        yield _parcels(lanes, number, list(packs.values()))
+        nodes = tree.longest_contexts(tokens)
+        listed = np.concatenate([*(batch[name] for name in KEY), tokens.lengths]).view(np.int32)
+        own = pack_columns(listed, tree.states[nodes], *router.value.codebook.encode(tokens.hashes))
+        packs = {shard << _SALT_BITS: packed for shard, packed in router.value.send(tokens, nodes).items()}
+        yield _parcels({~number: own, **packs}, number)
+
+
+def _requests(router: Broadcast, n_shards: int, salts: dict[int, int], parcels: pa.Table) -> pa.Table:
+    """A batch's list of documents and, by shard, each token with its document, its state and its branch's answer."""
+    own, *replies = parcels.sort_by("lane")["pack"].to_pylist()
+    listed, states, *coded = unpack_columns(own)
+    listed, number = listed.view(np.int64).reshape(3, -1), parcels["batch"][0].as_py()
+    rows = np.empty((5, len(states)), np.int64)
+    rows[0] = np.repeat(np.arange(listed.shape[1]), listed[2])
+    rows[1], rows[2], rows[3:] = router.value.codebook.decode(*coded), states, np.array([[0.0], [1.0]]).view(np.int64)
+    for reply in replies:
+        matches = unpack(reply, 3)
+        rows[3:, matches[0]] = matches[1:]
+    packs = _by_token_lane(rows, n_shards, salts, sum(divmod(number, 2**32)))
+    return pa.table(_parcels({~number: pack(listed), **packs}, number))
+
+
+def _by_token_lane(rows: np.ndarray, n_shards: int, salts: dict[int, int], turn: int) -> dict[int, bytes]:
+    """Rows, of which the second holds tokens, packed for the shards of those. Senders take a shard's salts in turn."""
+    shards = deal(rows[1], n_shards)
+    return {shard << _SALT_BITS | turn % salts.get(shard, 1): pack(rows.take(own, 1)) for shard, own in shards}
+
+
+def _look_up(requests: DataFrame, shards: DataFrame, salts: dict[int, int], answer_from: Callable) -> DataFrame:
+    """A reply to each request. ``answer_from`` turns a shard's counts, or None, into a function from packs to packs."""
+    counts = map_batches(shards, partial(_counts_for_lanes, salts), _PARCEL)
+    lanes = requests.union(counts).repartition(task_count(requests.sparkSession), "lane")
+    return map_batches(lanes.sortWithinPartitions("lane", "batch"), partial(_replies, answer_from), _PARCEL)
 
 
 def _counts_for_lanes(salts: dict[int, int], batches: Iterable) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shard, packed in zip(batch["shard"].to_pylist(), batch["counts"].to_pylist(), strict=True):
             for salt in range(salts.get(shard, 1)):
-                yield _parcels([shard << _SALT_BITS | salt], _COUNTS, [packed])
+                yield _parcels({shard << _SALT_BITS | salt: packed}, _COUNTS)
 
 
-def _replies(tree: Broadcast, root_total: int, batches: Iterable) -> Iterator[pa.RecordBatch]:
+def _replies(answer_from: Callable, batches: Iterable) -> Iterator[pa.RecordBatch]:
     """Answer the requests of each lane from the counts that precede them, and pass the lists of documents on."""
-    current_lane = counts = None
+    current_lane = answer = None
     for batch in batches:
         is_list = batch["lane"].to_numpy() < 0
         yield batch.filter(is_list)
@@ -232,19 +343,48 @@ def _replies(tree: Broadcast, root_total: int, batches: Iterable) -> Iterator[pa
             requests = parcels[start:end]
             if (lane := requests["lane"][0].as_py()) != current_lane:
                 current_lane, has_counts = lane, requests["batch"][0].as_py() == _COUNTS
-                counts = CountShard(tree.value, requests["pack"][0].as_py() if has_counts else pack(np.empty(0)))
+                answer = answer_from(requests["pack"][0].as_py() if has_counts else None)
                 requests = requests[1:] if has_counts else requests
             for part in slices_by_size(requests["pack"], _PACKED_BYTES_AT_ONCE):
-                answers = _answers(counts, requests["pack"][part].to_pylist(), root_total)
+                answers = answer(requests["pack"][part].to_pylist())
                 yield requests[part].drop_columns("pack").append_column("pack", pa.array(answers))
 
 
+def _branch_answers(router: Broadcast, packed: bytes | None) -> Callable:
+    """Answers that give the position and prediction of each token that follows one of the shard's contexts."""
+    if packed is None:
+        return lambda requests: [pack(np.empty(0))] * len(requests)
+    shard = BranchShard(router.value.codebook, packed)
+
+    def answer(requests: list[bytes]) -> list[bytes]:
+        seen, ends = router.value.receive(requests)
+        given, passed_on = shard.predict(seen)
+        at = np.flatnonzero(passed_on < 1)
+        matches = np.array([seen.positions[at], given[at].view(np.int64), passed_on[at].view(np.int64)])
+        return [pack(own) for own in np.split(matches, np.searchsorted(at, ends[:-1]), axis=1)]
+
+    return answer
+
+
+def _with_counts(answers: Callable, router: Broadcast, root_total: int, packed: bytes | None) -> Callable:
+    return partial(answers, CountShard(router.value.tree, packed or pack(np.empty(0))), root_total=root_total)
+
+
+def _left_out_answers(shard: CountShard, requests: list[bytes], root_total: int) -> list[bytes]:
+    """For each request, the numbers of its cells and their leave-one-out probabilities."""
+    unpacked = [unpack(request, 3) for request in requests]
+    cells, tokens, states = np.hstack(unpacked)
+    rows = np.array([cells, shard.predict_left_out(tokens, states, root_total).view(np.int64)])
+    return [pack(own) for own in np.split(rows, np.cumsum([own.shape[1] for own in unpacked])[:-1], axis=1)]
+
+
 def _answers(shard: CountShard, requests: list[bytes], root_total: int) -> list[bytes]:
     """For each request, its documents' numbers of known tokens and their sums of log10 probabilities."""
-    unpacked = [unpack(request, 3) for request in requests]
-    documents, tokens, states = np.hstack(unpacked)
+    unpacked = [unpack(request, 5) for request in requests]
+    documents, tokens, states, given, passed_on = np.hstack(unpacked)
     origins = np.repeat(np.arange(len(requests)), [rows.shape[1] for rows in unpacked])
-    counts, probabilities = shard.predict(tokens, states, root_total)
+    counts, by_tree = shard.predict(tokens, states, root_total)
+    probabilities = given.view(np.float64) + passed_on.view(np.float64) * by_tree
     firsts = np.flatnonzero(changes(origins) | changes(documents))
     logarithms = np.add.reduceat(np.log10([(counts + 1) / root_total, probabilities]), firsts, axis=1)
     sums = np.vstack([documents[firsts], np.add.reduceat(counts > 0, firsts), logarithms.view(np.int64)])
@@ -260,5 +400,6 @@ def _sum_replies(parcels: pa.Table) -> pa.Table:
     return pa.table({"id": ids, "digest": digests, **counts, "base_score": base_score, "score": score})
 
 
-def _parcels(lanes: list[int], batch: int, packs: list[bytes]) -> pa.RecordBatch:
-    return pa.record_batch({"lane": lanes, "batch": [batch] * len(lanes), "pack": packs})
+def _parcels(packs: dict[int, bytes], batch: int) -> pa.RecordBatch:
+    lanes, values = np.fromiter(packs, np.int64), pa.array(list(packs.values()), pa.binary())
+    return pa.record_batch({"lane": lanes, "batch": np.full(len(packs), batch), "pack": values})

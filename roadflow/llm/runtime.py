@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.session import new_workspace
-from roadflow.sources.files import write_bytes
+from roadflow.sources.files import resolve, write_bytes
 
 # Spark's default batches suit short rows. A batch of documents is multiplied many times over while it is worked on.
 ARROW_BATCH_BYTES = 4 * 2**20
@@ -74,11 +74,18 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
     The shuffles that led to it are released as soon as it is written, so an operator needs disk for one step only.
     """
-    spark = rows.sparkSession
-    path = new_workspace(spark, label)
-    with _setting(spark, _CLEANUP_SETTING, "true"):
-        rows.write.option("compression", "zstd").option("parquet.block.size", 16 * 2**20).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_at(rows, new_workspace(rows.sparkSession, label))
+
+
+@contextmanager
+def stored_meanwhile(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``stored``, but the fresh folder that this makes is removed after the block."""
+    path = new_workspace(rows.sparkSession, label)
+    try:
+        yield _stored_at(rows, path)
+    finally:
+        file_system, folder = resolve(rows.sparkSession, path)
+        file_system.delete(folder, True)
 
 
 def slices_by_size(texts: pa.Array, size: int) -> Iterator[slice]:
@@ -100,6 +107,13 @@ def changes(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with _setting(spark, _CLEANUP_SETTING, "true"):
+        rows.write.option("compression", "zstd").option("parquet.block.size", 16 * 2**20).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     previous = spark.conf.get(name)

@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadflow.llm import queries
-from roadflow.llm.language_model import COUNTS_PER_SHARD, STRENGTHS, fit_suffix_tree, score_documents
+from roadflow.llm.language_model import (
+    BROADCAST_CONTEXTS,
+    BYTES_PER_PASS,
+    COUNTS_PER_SHARD,
+    STRENGTHS,
+    fit_suffix_tree,
+    score_documents,
+)
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
@@ -92,6 +99,33 @@ def test_scores_equal_those_of_a_plain_tree(spark, set_limit, min_share):
         assert (row.n_tokens, row.n_known, row.base_score, row.score) == pytest.approx(plain.scores(row.text))
 
 
+def test_a_context_seen_twice_is_retained_beside_much_other_text(spark):
+    training = ["rare pair", "rare pair", *["filler " * 10_000] * 30]
+    model = fit_suffix_tree(documents(spark, list(enumerate(training))))
+    plain = PlainTree(training, 0)
+    assert ("rare",) in plain.strengths
+    [row] = score_documents(documents(spark, [(1, "rare pair")]), model).collect()
+    assert (row.n_tokens, row.n_known, row.base_score, row.score) == pytest.approx(plain.scores(row.text))
+
+
+@pytest.mark.parametrize("broadcast_contexts", [1, 40, 600])
+def test_scores_do_not_depend_on_which_contexts_are_broadcast(spark, set_limit, broadcast_contexts):
+    set_limit(BROADCAST_CONTEXTS, broadcast_contexts)
+    set_limit(COUNTS_PER_SHARD, 150)
+    set_limit(BYTES_PER_PASS, 20_000)
+    numbers = random.Random(5)
+    training = [*(patterned_text(numbers, numbers.randrange(40)) for _ in range(120)), *ODD_TEXTS]
+    training += training[-30:]
+    model, plain = fit_suffix_tree(documents(spark, list(enumerate(training)))), PlainTree(training, 0)
+    assert sum(map(math.isfinite, model.tree.strengths)) < model.count_contexts() == len(plain.strengths)
+
+    texts = [*training, "never seen", patterned_text(numbers, 900)]
+    rows = score_documents(documents(spark, list(enumerate(texts))), model).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert (row.n_tokens, row.n_known, row.base_score, row.score) == pytest.approx(plain.scores(row.text))
+
+
 def test_every_distribution_sums_to_one():
     plain = PlainTree([patterned_text(random.Random(1), 500)], 1e-5)
     for context in plain.strengths:
