@@ -56,9 +56,10 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text is an empty one.
     """
     rank_path = default_rank_path()
-    decoded = bpe.decode_documents(bpe.encode_documents(wrap(docs, F.col("text")), rank_path), rank_path)
+    encoded = bpe.encode_documents(wrap(docs, F.col("text")), rank_path, ids_only=True)
+    decoded = bpe.decode_documents(encoded, rank_path)
     round_trips = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    tokens = {name: F.col(name) for name in ("token_ids", "n_tokens")}
+    tokens = {"token_ids": F.col("token_ids"), "n_tokens": bpe.token_count("token_ids")}
     return unwrap(decoded, **tokens, round_trips=round_trips).drop("text")
 
 

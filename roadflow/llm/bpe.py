@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.evaluation import with_columns_once
@@ -23,7 +23,7 @@ from roadflow.llm.runtime import column_function
 # The pattern that cuts a text into pre-tokens. No token spans two of them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKEN_ID = np.dtype("<u4")
-# Long texts are encoded in parts of about this many characters, and decoded in parts of this many tokens.
+# Long texts are encoded in parts of about this many characters.
 PART_SIZE = 2**14
 
 # Unicode's white space; letters (Latin, kana, Han, Hangul) and punctuation whose class no Unicode version changes.
@@ -36,6 +36,10 @@ _SAFE_BOUNDARY = re.compile(
 )
 # A pre-token of white space so long that it could overflow the stack of tiktoken's pattern matcher.
 _LONG_SPACE = re.compile(rf"(?<![{_SPACE}])([{_SPACE}]{{{PART_SIZE},}})(?![^{_SPACE}])")
+# For each byte, whether the UTF-8 of some white space ends in it.
+_MAY_END_SPACE = np.isin(
+    np.arange(256), [space.encode()[-1] for space in re.findall(f"[{_SPACE}]", "".join(map(chr, range(0x3001))))]
+)
 
 
 def split_safely(text: str, size: int) -> Iterator[str]:
@@ -54,7 +58,15 @@ class Tokenizer:
     def __init__(self, rank_file: bytes):
         pairs = (line.split() for line in rank_file.splitlines() if line)
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self._encoding = self._with_pattern(SPLIT_PATTERN)
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text. A word that the texts repeat is encoded only once."""
+        content, bounds = _content_and_bounds(texts)
+        is_cut = _word_ends(content)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = _cut_at(content, cuts).dictionary_encode()
+        return _joined(self._encode_words(words.dictionary).take(words.indices), np.searchsorted(cuts, bounds))
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text of any length."""
@@ -70,11 +82,34 @@ class Tokenizer:
             ids += (self._unsplit_encoding if index % 2 else self._encoding).encode_ordinary(stretch)
         return ids
 
-    def decode(self, packed_ids: bytes) -> bytes:
-        """The bytes that packed ids stand for. A slice of a text's ids may give invalid UTF-8."""
-        ids = np.frombuffer(packed_ids, TOKEN_ID)
-        parts = (ids[start : start + PART_SIZE].tolist() for start in range(0, len(ids), PART_SIZE))
-        return b"".join(map(self._encoding.decode_bytes, parts))
+    def decode_all(self, packed_ids: pa.Array) -> pa.Array:
+        """The bytes that each value's ids stand for. A slice of a text's ids may give invalid UTF-8."""
+        content, bounds = _content_and_bounds(packed_ids)
+        if (bounds % TOKEN_ID.itemsize).any():
+            raise ValueError(f"Each token id must have {TOKEN_ID.itemsize} bytes.")
+        return _joined(self._tokens_of(content.view(TOKEN_ID)), bounds // TOKEN_ID.itemsize)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Neighbours that no token can span are encoded in one call, and told apart by the lengths of their tokens."""
+        content, bounds = _content_and_bounds(words)
+        stretches = _cut_at(content, bounds[~_word_ends(content)[bounds]])
+        ids = np.frombuffer(b"".join(self.encode(stretch.decode()) for stretch in stretches.to_pylist()), TOKEN_ID)
+        _, token_bounds = _content_and_bounds(self._tokens_of(ids))
+        return _cut_at(ids, np.searchsorted(token_bounds, bounds) * TOKEN_ID.itemsize)
+
+    def _tokens_of(self, ids: np.ndarray) -> pa.Array:
+        if ids.max(initial=0) >= len(self._tokens) or (tokens := self._tokens.take(ids)).null_count:
+            raise KeyError("A token id has no rank.")
+        return tokens
+
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        by_rank = {rank: token for token, rank in self._ranks.items()}
+        return pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
+
+    @cached_property
+    def _encoding(self) -> tiktoken.Encoding:
+        return self._with_pattern(SPLIT_PATTERN)
 
     @cached_property
     def _unsplit_encoding(self) -> tiktoken.Encoding:
@@ -95,21 +130,31 @@ def tokenizer_of(rank_file: bytes) -> Tokenizer:
     return Tokenizer(rank_file)
 
 
-def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
+def token_count(token_ids: str) -> Column:
+    """The number of ids in a column of packed ids."""
+    return (F.octet_length(token_ids) / TOKEN_ID.itemsize).cast("long")
+
+
+def encode_documents(docs: DataFrame, rank_path: str, ids_only: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, without a shuffle.
 
-    Null and empty texts have no tokens. A long text is cut only where a pre-token ends, so its ids are those of the
-    whole. Each row is encoded on its own, so repeated rows agree. An empty table stays empty, and other columns are
+    Null and empty texts have no tokens. A text is cut only where a pre-token ends, so its ids are those of the
+    whole. They depend on no other row, so repeated rows agree. An empty table stays empty, and other columns are
     kept unless a result has their name.
+
+    ``ids_only`` leaves ``n_tokens`` out. A ``decode_documents`` that follows then shares the encoder's Python worker,
+    where each task would otherwise need two.
     """
     ranks = share_ranks(docs.sparkSession, rank_path)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(map(tokenizer_of(ranks.value).encode, texts.to_pylist()), pa.binary())
+        return tokenizer_of(ranks.value).encode_all(texts)
 
-    ids = column_function(docs.sparkSession, encode, "binary")("text")
-    encoded = with_columns_once(wrap(docs, text_or_empty().alias("text")), {"ids": ids})
-    return unwrap(encoded, token_ids=F.col("ids"), n_tokens=(F.octet_length("ids") / TOKEN_ID.itemsize).cast("long"))
+    ids = column_function(docs.sparkSession, encode, "binary")(text_or_empty())
+    if ids_only:
+        return docs.withColumn("token_ids", ids)
+    encoded = with_columns_once(wrap(docs, F.col("text")), {"ids": ids})
+    return unwrap(encoded, token_ids=F.col("ids"), n_tokens=token_count("ids"))
 
 
 def decode_documents(encoded: DataFrame, rank_path: str) -> DataFrame:
@@ -117,6 +162,34 @@ def decode_documents(encoded: DataFrame, rank_path: str) -> DataFrame:
     ranks = share_ranks(encoded.sparkSession, rank_path)
 
     def decode(token_ids: pa.Array) -> pa.Array:
-        return pa.array(map(tokenizer_of(ranks.value).decode, token_ids.fill_null(b"").to_pylist()), pa.binary())
+        decoded = tokenizer_of(ranks.value).decode_all(token_ids.fill_null(b""))
+        return pa.StructArray.from_arrays([token_ids, decoded], ["token_ids", "decoded"])
+
+    # The ids are handed back, because Spark gets only the last result of functions that share a worker.
+    both = column_function(encoded.sparkSession, decode, "token_ids binary, decoded binary")("token_ids")
+    return encoded.withColumns({name: both[name] for name in ("token_ids", "decoded")})
+
+
+def _word_ends(content: np.ndarray) -> np.ndarray:
+    """For each offset in UTF-8, whether it has a blank or line break after it and surely no white space before."""
+    blanks = np.flatnonzero((content[1:] == ord(" ")) | (content[1:] == ord("\n")))
+    is_end = np.zeros(len(content) + 1, bool)
+    is_end[1:][blanks] = ~_MAY_END_SPACE[content[blanks]]
+    return is_end
+
+
+def _content_and_bounds(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values in a row, and the offsets at which they start and the last one ends."""
+    values = values.cast(pa.large_binary())
+    _, offsets, content = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, values.offset + len(values) + 1)[values.offset :]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _cut_at(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, content))])
+
 
-    return encoded.withColumn("decoded", column_function(encoded.sparkSession, decode, "binary")("token_ids"))
+def _joined(values: pa.Array, group_bounds: np.ndarray) -> pa.Array:
+    content, bounds = _content_and_bounds(values)
+    return _cut_at(content, bounds[group_bounds]).cast(pa.binary())

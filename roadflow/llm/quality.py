@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.evaluation import with_columns_once
-from roadflow.llm.corpus import WORD, let, positions, text_or_empty, unwrap, wrap
+from roadflow.llm.corpus import WORD, let, text_or_empty, unwrap, wrap
 
 # The commonest function words of English, French, German and Spanish, a line for each.
 STOP_WORDS = """
@@ -21,6 +23,10 @@ REPEAT_WINDOW = 8
 
 _BULLET_LINE = r"^\s*[-*•‣◦]\s"
 _ELLIPSIS_LINE = r"(\.\.\.|…)\s*$"
+# Most of a text, and neither symbols, capitals nor digits. Java matches listed letters faster than a range.
+_PLAIN_RUN = f"[{ascii_lowercase} ,.]+"
+# The low bits of a window's hash that give way to its start, so that both are sorted as one number.
+_START_BITS = 31
 
 # Each ratio that a rule can name, with the counts that it divides.
 RATIOS = {
@@ -105,38 +111,63 @@ def _counts(stop_words: Sequence[str]) -> Column:
     text = F.col("text")
     spellings = sorted({form for word in stop_words for form in (word, word.capitalize(), word.upper())})
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, lines: Column, unusual: Column) -> Column:
         measures = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_digits": F.regexp_count(text, F.lit("[0-9]")),
+            "n_symbols": F.regexp_count(unusual, F.lit(SYMBOL)),
+            "n_capitals": F.regexp_count(unusual, F.lit(r"\p{Lu}")),
+            "n_digits": F.regexp_count(unusual, F.lit("[0-9]")),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
             "n_repeat_words": _repeat_words(words),
             "n_doubled_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET_LINE))),
-            "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(_ELLIPSIS_LINE))),
+            "n_ellipsis_lines": F.size(F.filter(lines, _ends_in_ellipsis)),
         }
         return F.struct(*(column.alias(name) for name, column in measures.items()))
 
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines)))
+    unusual = F.regexp_replace(text, _PLAIN_RUN, "")
+    return let(all_words, lambda words: let(all_lines, lambda lines: let(unusual, partial(counts, words, lines))))
+
+
+def _ends_in_ellipsis(line: Column) -> Column:
+    return (line.contains("...") | line.contains("…")) & line.rlike(_ELLIPSIS_LINE)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window, made of those of single words, then of pairs, and so on."""
+
+    def widened(step: int, hashes: Column) -> Column:
+        later = F.slice(hashes, step + 1, F.size(hashes))
+        return F.zip_with(hashes, later, lambda left, right: F.shiftleft(left, step).bitwiseXOR(right))
+
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while step := min(width, REPEAT_WINDOW - width):
+        hashes, width = let(hashes, partial(widened, step)), width + step
+    return F.slice(hashes, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
 
 
 def _repeat_words(words: Column) -> Column:
-    """Most texts have no two windows with the same hash. Only the others have their windows sorted and compared."""
-    starts = positions(F.size(words) - REPEAT_WINDOW + 1)
+    """Most windows share their hash with no other of the text. Only the rest have their words compared."""
+
+    def with_start(window_hash: Column, start: Column) -> Column:
+        return window_hash.bitwiseAND(-(2**_START_BITS)).bitwiseOR(start)
 
-    def has_equal_hashes(word_hashes: Column) -> Column:
-        hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(word_hashes, start + 1, REPEAT_WINDOW)))
-        return F.size(F.array_distinct(hashes)) <= F.size(words) - REPEAT_WINDOW
+    def window_of(tag: Column) -> Column:
+        start = tag.bitwiseAND(2**_START_BITS - 1).cast("int")
+        text = F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ")
+        return F.struct(F.shiftright(tag, _START_BITS).alias("hash"), text.alias("text"), start.alias("start"))
 
-    def window_at(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ").alias("text"), start.alias("start"))
+    def suspect_windows(tags: Column) -> Column:
+        def shares_its_hash(tag: Column, at: Column) -> Column:
+            before, after = (F.shiftright(tag.bitwiseXOR(F.get(tags, at + side)), _START_BITS) for side in (-1, 1))
+            return (before == 0) | (after == 0)
+
+        return F.sort_array(F.transform(F.filter(tags, shares_its_hash), window_of))
 
     def starts_of_repeats(ordered: Column) -> Column:
         def equals_a_neighbour(window: Column, at: Column) -> Column:
@@ -148,6 +179,9 @@ def _repeat_words(words: Column) -> Column:
         added = F.transform(repeats, lambda start, at: F.least(start - F.get(repeats, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    repeats = let(F.sort_array(F.transform(starts, window_at)), starts_of_repeats)
-    may_repeat = let(F.transform(words, lambda word: F.xxhash64(word)), has_equal_hashes)
-    return F.when(may_repeat, let(repeats, covered_words)).otherwise(0)
+    def repeat_words(hashes: Column) -> Column:
+        suspects = let(F.sort_array(F.transform(hashes, with_start)), suspect_windows)
+        may_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(may_repeat, let(let(suspects, starts_of_repeats), covered_words)).otherwise(0)
+
+    return let(_window_hashes(words), repeat_words)

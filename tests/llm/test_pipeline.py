@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from roadflow.llm.queries import read_documents
 from roadflow.llm.runtime import stored
-from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, plan_of, prose, with_clashing_columns
 
 
 def after_each_stage(spark, docs) -> list[list]:
@@ -52,6 +52,11 @@ def test_each_stage_takes_odd_rows(spark):
     assert counts == [2, 12, 7, 12, 12]
 
 
+def test_tokenizing_needs_one_python_worker_per_task(spark):
+    plan = plan_of(corpus_pipeline.tokenize(spark, documents(spark, [(1, "one two")]), "unused"))
+    assert [plan.count(part) for part in ("ArrowEvalPython", "encode(", "decode(")] == [1, 1, 1]
+
+
 def test_an_empty_corpus(spark):
     assert after_each_stage(spark, documents(spark, [])) == [[]] * 5
 

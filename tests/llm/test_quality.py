@@ -45,6 +45,12 @@ def test_counts_of_random_odd_and_long_texts(spark):
     assert_clashing_columns_kept(rows)
 
 
+def test_capitals_digits_and_ellipses_among_plain_text(spark):
+    text = "Été, a1.b22 ÉÀ z#\nso... \nso…\nso... on\n. . ."
+    [row] = assess_quality(documents(spark, [(1, text)])).collect()
+    assert (row.n_capitals, row.n_digits, row.n_symbols, row.n_ellipsis_lines) == (3, 3, 1, 2)
+
+
 def test_each_rule_rejects_its_kind_of_junk(spark):
     numbers = random.Random(3)
     words, lines = prose(numbers, 90).split(), [prose(numbers, 6) for _ in range(10)]

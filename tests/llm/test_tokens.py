@@ -3,8 +3,12 @@
 import hashlib
 import random
 import struct
+from pathlib import Path
 
+import pyarrow as pa
+import pytest
 import regex
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -31,6 +35,33 @@ def test_safe_parts_have_the_pre_tokens_and_tokens_of_the_whole(plain_encoding,
     assert [token for part in parts for token in encode(part)] == encode(text)
 
 
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, " a", "à"]), max_size=20).map("".join) | st.text(), max_size=6))
+@settings(max_examples=1000, deadline=None)
+def test_texts_that_share_words_have_the_tokens_of_each_alone(rank_path, plain_encoding, texts):
+    tokenizer = bpe.tokenizer_of(Path(rank_path).read_bytes())
+    ids = tokenizer.encode_all(pa.array(["left out", *texts])[1:])
+    assert ids.to_pylist() == [packed(plain_encoding.encode_ordinary(text)) for text in texts]
+    assert tokenizer.decode_all(ids).to_pylist() == [text.encode() for text in texts]
+
+
+def test_a_repeated_word_is_encoded_once(rank_path, monkeypatch):
+    seen, encode = [], tiktoken.Encoding.encode_ordinary
+    monkeypatch.setattr(tiktoken.Encoding, "encode_ordinary", lambda own, text: seen.append(text) or encode(own, text))
+    bpe.tokenizer_of(Path(rank_path).read_bytes()).encode_all(pa.array([" red fox" * 500] * 20))
+    assert seen == [" red fox"]
+
+
+def test_ids_without_a_rank_or_cut_short_are_refused():
+    # A rank file made up for the test: a is 0 and b is 2.
+    tokenizer = bpe.Tokenizer(b"YQ== 0\nYg== 2\n")
+    assert tokenizer.decode_all(pa.array([packed([2, 0])])).to_pylist() == [b"ba"]
+    for unknown in (1, 3):
+        with pytest.raises(KeyError):
+            tokenizer.decode_all(pa.array([packed([unknown])]))
+    with pytest.raises(ValueError, match="4 bytes"):
+        tokenizer.decode_all(pa.array([bytes(2), bytes(2)]))
+
+
 def test_encoding_and_decoding_odd_and_long_texts(spark, rank_path, plain_encoding):
     long_texts = [prose(random.Random(1), 40_000), "漢字かな。" * 20_000, "z" * 50_000, f"a{' ' * 40_000}b" + "\n" * 40_001]
     rows = [*enumerate([*ODD_TEXTS, *long_texts, "<|endoftext|>"]), (None, "twice"), (None, "twice")]
