@@ -11,16 +11,19 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from xxhash import xxh3_64_intdigest
 
-from roadflow.llm.runtime import changes, runs
+from roadflow.llm.packing import HASH, SMALL, Layout
+from roadflow.llm.runtime import changes
+from roadflow.llm.word_hashes import hash_words
 
 ROOT, ROOT_KEY = 0, 1
 # The token that ends each text. It is also the context of a text's first word. No word is empty.
 END = np.uint64(xxh3_64_intdigest(b"")).view(np.int64)
 # An odd multiplier, from Knuth's 64-bit linear congruential generator.
 _MULTIPLIER = 6364136223846793005
+# Each token has as many nodes and counts as its size says, the root's first.
+_COUNT_SHARD = Layout(tokens=HASH, sizes=SMALL, nodes=SMALL, counts=SMALL)
 
 
 @dataclass(frozen=True)
@@ -33,22 +36,12 @@ class Tokens:
     @classmethod
     def of(cls, texts: pa.Array) -> "Tokens":
         """The words of UTF-8 texts, with A to Z in lower case, and an ``END`` after each text."""
-        words = ([*text.lower().split(), b""] for text in texts.to_pylist())
-        hashes = [np.fromiter(map(xxh3_64_intdigest, own), np.uint64, len(own)) for own in words]
-        return cls(np.concatenate(hashes).view(np.int64), np.array([len(own) for own in hashes]))
+        hashes, n_words = hash_words(texts)
+        return cls(np.insert(hashes, n_words.cumsum(), END), n_words + 1)
 
-    def extend_contexts(
-        self, at: np.ndarray, keys: np.ndarray, depth: int | np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the tokens ``at`` have a context of ``depth`` tokens, and its key, given its parent's."""
-        offsets = self._offsets[at]
-        exists = offsets + 1 >= depth
-        oldest = np.where(offsets >= depth, self.hashes.take(at - depth, mode="clip"), END)
-        return exists, child_keys(keys, oldest)[exists]
-
-    @cached_property
-    def _offsets(self) -> np.ndarray:
-        return np.arange(len(self.hashes)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
+    def before(self, at: np.ndarray, distance: int | np.ndarray) -> np.ndarray:
+        """The tokens so many places before those ``at``. The first text wraps around to the last one's ``END``."""
+        return self.hashes.take(at - distance, mode="wrap")
 
 
 @dataclass(frozen=True)
@@ -77,11 +70,13 @@ class ContextTree:
     def longest_contexts(self, tokens: Tokens) -> np.ndarray:
         """For each token, the deepest node that is a suffix of the tokens before it."""
         nodes, at = np.full(len(tokens.hashes), ROOT), np.arange(len(tokens.hashes))
+        keys = self.keys[:1]
         for depth in range(1, self.depths[-1] + 1):
-            exists, keys = tokens.extend_contexts(at, self.keys[nodes[at]], depth)
+            keys = child_keys(keys, tokens.before(at, depth))
             found = self._index.get_indexer(keys)
-            at = at[exists][found >= 0]
-            nodes[at] = found[found >= 0]
+            goes_on = np.flatnonzero(found >= 0)
+            at, keys = at[goes_on], keys[goes_on]
+            nodes[at] = found[goes_on]
         return nodes
 
     @cached_property
@@ -109,79 +104,78 @@ class ContextTree:
 class CountShard:
     """How often each token of a part of the vocabulary follows each node."""
 
-    def __init__(self, tree: ContextTree, packed: bytes):
+    def __init__(self, tree: ContextTree, packed: bytes | None):
         self._tree = tree
-        tokens, self._nodes, self._counts = unpack(packed, 3)
-        is_new = changes(tokens)
-        self._vocabulary = pd.Index(tokens[is_new])
-        self._token_numbers = is_new.cumsum() - 1
-        self._cells = pd.Index(self._token_numbers * len(tree.keys) + self._nodes)
+        self.tokens, sizes, self._nodes, self._counts = _COUNT_SHARD.unpack([packed] if packed else [])
+        self.root_counts = self._counts[sizes.cumsum() - sizes]
+        self._vocabulary = pd.Index(self.tokens)
+        self._token_numbers = np.repeat(np.arange(len(sizes)), sizes)
 
     @staticmethod
-    def rolled_up(tree: ContextTree, tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """From counts after the longest contexts, the rows token, node and count for all their suffixes too."""
-        vocabulary, numbers = np.unique(tokens, return_inverse=True)
-        cells, weights = [], []
+    def rolled_up(tree: ContextTree, tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> tuple[bytes, int]:
+        """From counts after the longest contexts, a packed shard with their suffixes' too, and its number of tokens."""
+        numbers, vocabulary = pd.factorize(tokens, sort=True)
+        levels = []
         while len(nodes):
-            cells.append(numbers * len(tree.keys) + nodes)
-            weights.append(counts)
-            deeper = nodes != ROOT
+            levels.append((numbers, nodes, counts))
+            deeper = np.flatnonzero(nodes != ROOT)
             numbers, nodes, counts = numbers[deeper], tree.parents[nodes[deeper]], counts[deeper]
-        cells = np.concatenate(cells)
-        order = np.argsort(cells)
-        firsts = np.flatnonzero(changes(cells[order]))
-        numbers, nodes = np.divmod(cells[order[firsts]], len(tree.keys))
-        return np.array([vocabulary[numbers], nodes, np.add.reduceat(np.concatenate(weights)[order], firsts)])
-
-    def predict(self, tokens: np.ndarray, states: np.ndarray, root_total: int) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens' counts in training, and their probabilities in the given states."""
-        tree, numbers = self._tree, self._vocabulary.get_indexer(tokens)
-        counts = self._count(numbers, np.full(len(tokens), ROOT))
-        probabilities, passed_on = np.zeros(len(tokens)), np.ones(len(tokens))
-        at = np.flatnonzero(states != ROOT)
-        nodes = states[at]
-        while len(at):
-            share = passed_on[at] / (tree.totals[nodes] + tree.strengths[nodes])
-            probabilities[at] += share * self._count(numbers[at], nodes)
-            passed_on[at] = share * tree.strengths[nodes]
-            nodes = tree.states[tree.parents[nodes]]
-            at, nodes = at[nodes != ROOT], nodes[nodes != ROOT]
-        return counts, probabilities + passed_on * (counts + 1) / root_total
-
-    def predict_left_out(self, tokens: np.ndarray, states: np.ndarray, root_total: int) -> np.ndarray:
-        """The probabilities of training tokens in their states, each by all other occurrences."""
-        return self._left_out(self._vocabulary.get_indexer(tokens), states, root_total)
-
-    def divergences(self, depth: int, strengths: np.ndarray, root_total: int) -> Iterator[np.ndarray]:
-        """For each strength, this shard's part of the sum of ln(node's prediction / parent's) per node of a depth.
-
-        Each occurrence is predicted from all the others. Otherwise a rare context would seem to diverge merely
-        because it has seen few tokens.
-        """
+        numbers, nodes, counts = sum_cells(*map(np.concatenate, zip(*levels, strict=True)))
+        return _COUNT_SHARD.pack(vocabulary, np.bincount(numbers), nodes, counts), len(vocabulary)
+
+    def totals(self) -> np.ndarray:
+        """For each node, how often any of the shard's tokens follows it."""
+        return np.bincount(self._nodes, self._counts, len(self._tree.keys)).astype(np.int64)
+
+    def predict(
+        self, tokens: np.ndarray, states: np.ndarray, root_total: int, left_out: int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens' counts in training, and their probabilities in the states, ``left_out`` occurrences aside."""
+        numbers = self._vocabulary.get_indexer(tokens)
+        counts = np.append(self.root_counts, 0)[numbers]
+        return counts, self._smoothed(numbers, states, (counts + (1 - left_out)) / (root_total - left_out), left_out)
+
+    def lifts(self, depth: int, strengths: np.ndarray, root_total: int) -> np.ndarray:
+        """This shard's part of the ``summed_lifts`` of the nodes of a depth."""
         tree = self._tree
-        own = np.flatnonzero(tree.depths[self._nodes] == depth)
-        nodes, counts = self._nodes[own], self._counts[own]
-        by_parent = self._left_out(self._token_numbers[own], tree.states[tree.parents[nodes]], root_total)
-        lift, others = (counts - 1) / by_parent, tree.totals[nodes] - 1
-        for strength in strengths:
-            yield np.bincount(nodes, counts * np.log((lift + strength) / (others + strength)), len(tree.keys))
-
-    def _left_out(self, numbers: np.ndarray, states: np.ndarray, root_total: int) -> np.ndarray:
-        tree, deeper = self._tree, states != ROOT
-        counts = self._count(numbers, states)
-        probabilities = counts / (root_total - 1)
-        if deeper.any():
-            nodes = states[deeper]
-            by_parent = self._left_out(numbers[deeper], tree.states[tree.parents[nodes]], root_total)
-            strengths = tree.strengths[nodes]
-            probabilities[deeper] = (counts[deeper] - 1 + strengths * by_parent) / (tree.totals[nodes] - 1 + strengths)
-        return probabilities
-
-    def _count(self, numbers: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        found = self._cells.get_indexer(numbers * len(self._tree.keys) + nodes)
-        counts = np.zeros(len(found), np.int64)
-        counts[found >= 0] = self._counts[found[found >= 0]]
-        return counts
+        own = np.flatnonzero((self._counts > 1) & (tree.depths == depth)[self._nodes])
+        numbers, nodes = self._token_numbers[own], self._nodes[own]
+        by_root = self.root_counts[numbers] / (root_total - 1)
+        by_parent = self._smoothed(numbers, tree.states[tree.parents[nodes]], by_root, 1)
+        return summed_lifts(nodes, self._counts[own], by_parent, strengths, len(tree.keys))
+
+    def _smoothed(self, numbers: np.ndarray, states: np.ndarray, predictions: np.ndarray, left_out: int) -> np.ndarray:
+        """Turn the root's predictions, in place, into those of the states."""
+        tree, at = self._tree, np.flatnonzero(states != ROOT)
+        if len(at):
+            numbers, nodes = numbers[at], states[at]
+            by_parent = self._smoothed(numbers, tree.states[tree.parents[nodes]], predictions[at], left_out)
+            (cells, counts), strengths = self._cells, tree.strengths[nodes]
+            seen = counts[cells.get_indexer(numbers * len(tree.keys) + nodes)] - left_out
+            predictions[at] = (seen + strengths * by_parent) / (tree.totals[nodes] - left_out + strengths)
+        return predictions
+
+    @cached_property
+    def _cells(self) -> tuple[pd.Index, np.ndarray]:
+        """The pairs of token and node, and their counts followed by the zero of any other pair."""
+        return pd.Index(self._token_numbers * len(self._tree.keys) + self._nodes), np.append(self._counts, 0)
+
+
+def summed_lifts(
+    nodes: np.ndarray, counts: np.ndarray, by_parent: np.ndarray, strengths: np.ndarray, n_nodes: int
+) -> np.ndarray:
+    """Per strength and node, what its repeated successors add to the sum of ln(its prediction / its parent's).
+
+    Each occurrence is predicted from all the others. Otherwise a rare context would seem to diverge merely because
+    it has seen few tokens. A successor that was seen once therefore adds nothing.
+    """
+    lift = (counts - 1) / by_parent
+    return np.array([np.bincount(nodes, counts * np.log1p(lift / strength), n_nodes) for strength in strengths], float)
+
+
+def divergences(lifts: np.ndarray, totals: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+    """Per strength and node, the sum of ln(its prediction / its parent's), given its ``summed_lifts``."""
+    return lifts - totals * np.log1p((totals - 1) / strengths[:, None])
 
 
 def child_keys(keys: np.ndarray, oldest: np.ndarray) -> np.ndarray:
@@ -189,18 +183,29 @@ def child_keys(keys: np.ndarray, oldest: np.ndarray) -> np.ndarray:
     return keys * _MULTIPLIER + oldest
 
 
-def deal(hashes: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that some of the hashes belong to, with their places in ascending order."""
-    shards = (hashes % n_shards).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shards, kind="stable")
-    return ((int(shards[order[start]]), order[start:end]) for start, end in runs(shards[order]))
+def sum_cells(numbers: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of token number and node in ascending order, and the sums of their counts."""
+    bits = int(nodes.max()).bit_length()
+    cells, order = sort_with_order(numbers << bits | nodes)
+    firsts = np.flatnonzero(changes(cells))
+    cells = cells[firsts]
+    return cells >> bits, cells & 2**bits - 1, np.add.reduceat(counts[order], firsts)
 
 
-def pack(rows: np.ndarray) -> bytes:
-    """Rows of integers as one compressed value, which crosses a shuffle at a fraction of the cost of its cells."""
-    return zstandard.compress(rows.astype("<i8", copy=False).tobytes(), 1)
+def sort_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit integers in ascending order, and the places they came from.
 
-
-def unpack(packed: bytes, n_rows: int) -> np.ndarray:
-    """The rows that were packed."""
-    return np.frombuffer(zstandard.decompress(packed), "<i8").reshape(n_rows, -1)
+    NumPy sorts several times faster than it finds an order, so the places ride in the low bits. Where they displace
+    bits of the values, the few that this leaves out of order are put right afterwards.
+    """
+    bits = len(values).bit_length()
+    spare = min(bits, 63 - max(int(values.max(initial=0)), ~int(values.min(initial=0))).bit_length())
+    tagged = values << spare & -(2**bits)
+    tagged |= np.arange(len(values))
+    tagged.sort()
+    order = tagged & 2**bits - 1
+    ordered = tagged >> bits if spare == bits else values[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = values[order]
+    return ordered, order

@@ -9,32 +9,38 @@ stay with their counts in shards by context hash. The tokens to be scored travel
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.context_tree import ROOT, ROOT_KEY, ContextTree, CountShard, Tokens, deal, pack, unpack
-from roadflow.llm.corpus import KEY, key_columns, text_bytes, unwrap, wrap
-from roadflow.llm.rare_contexts import (
-    BranchShard,
-    Codebook,
-    Router,
-    count_branches,
-    pack_columns,
-    retain_branches,
-    unpack_columns,
+from roadflow.llm.context_tree import (
+    END,
+    ROOT,
+    ROOT_KEY,
+    ContextTree,
+    CountShard,
+    Tokens,
+    child_keys,
+    divergences,
+    sum_cells,
 )
-from roadflow.llm.runtime import changes, map_batches, map_groups, runs, slices_by_size, stored, stored_meanwhile
+from roadflow.llm.corpus import KEY, key_columns, text_bytes, unwrap, wrap
+from roadflow.llm.packing import HASH, REAL, SMALL, Layout, deal
+from roadflow.llm.rare_contexts import BranchShard, Codebook, Router, count_branches, retain_branches
+from roadflow.llm.runtime import changes, map_batches, map_groups, stored, stored_meanwhile
 from roadflow.scaling.limits import Limit
 from roadflow.scaling.salting import MAX_HOT_KEYS
-from roadflow.session import materialize, stack, task_count
+from roadflow.session import stack, task_count
 
 COUNTS_PER_SHARD = Limit("spark.roadflow.countsPerShard", 750_000)
 # A context that precedes one in this many tokens is broadcast. This decides where it is kept, not whether.
@@ -50,10 +56,19 @@ _MOST_PASSES = 5
 _CODES_PER_BROADCAST_CONTEXT = 10
 _SALT_BITS = 24
 _PACKED_BYTES_AT_ONCE = 2**20
+_TOKENS_SUMMED_AT_ONCE = 2**20
+# Without so many low bits, the address of a cell is its shard, and that of a document is its batch.
+_CELL_BITS, _DOCUMENT_BITS = 32, 12
 # A lane is a shard and a salt. The list of a batch's documents needs no shard, and travels in a negative lane.
 _PARCEL = "lane long, batch long, pack binary"
 # In place of a batch's number, this marks the parcel with a lane's counts, and sorts it first.
 _COUNTS = -1
+_SUCCESSORS = Layout(nodes=SMALL, tokens=HASH, counts=SMALL)
+_QUESTIONS = Layout(cells=SMALL, tokens=HASH, states=SMALL)
+_ANSWERS = Layout(cells=SMALL, probabilities=REAL)
+_DOCUMENTS = Layout(documents=SMALL, ids=HASH, digests=HASH, n_tokens=SMALL)
+_HALF_SCORED = Layout(documents=SMALL, tokens=HASH, states=SMALL, given=REAL, passed_on=REAL)
+_SUMS = Layout(documents=SMALL, n_known=SMALL, base_score=REAL, score=REAL)
 _SCORES = "id long, digest long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -104,7 +119,7 @@ def fit_suffix_tree(
     if max(min_divergence, min_gain) <= 0:
         raise ValueError("min_divergence or min_gain must be above 0.")
     texts = docs.select(text_bytes().alias("bytes"))
-    model = _count_successors(texts, _frequent_contexts(texts, max_depth, 1 / BROADCAST_CONTEXTS.of(docs)))
+    model = _count_successors(texts, *_frequent_contexts(texts, max_depth, 1 / BROADCAST_CONTEXTS.of(docs)))
     min_count = min_share * model.train_tokens
 
     def is_retained(totals: np.ndarray, gains: np.ndarray) -> np.ndarray:
@@ -127,17 +142,16 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     Null and empty texts have one token, the end. Texts are scored whole, and repeated rows agree. An empty table
     stays empty, and other columns are kept unless a result has their name.
 
-    Each batch of documents sends one request to each shard and gets one reply. In both a document is only its
-    number in the batch. Partitions are sorted first, so that a retried task forms the same batches.
+    A token goes to the shard of its branch and straight on to that of its counts, which sums by document. On the way
+    a document is only a number. Partitions are sorted first, so that a retried task gives the same numbers.
     """
     spark, tasks = docs.sparkSession, task_count(docs.sparkSession)
     router, salts = spark.sparkContext.broadcast(model.router), _salts_of_hot_shards(model)
 
     def scores_of(texts: DataFrame) -> DataFrame:
         requests = map_batches(texts.sortWithinPartitions(*KEY), partial(_branch_requests, router), _PARCEL)
-        replies = _look_up(requests, model.branches, {}, partial(_branch_answers, router))
-        requests = map_groups(replies, ["batch"], partial(_requests, router, model.n_shards, salts), _PARCEL, tasks)
-        replies = _look_up(requests, model.shards, salts, partial(_with_counts, _answers, router, model.root_total))
+        requests = _look_up(requests, model.branches, {}, partial(_half_scored, router, model.n_shards, salts))
+        replies = _look_up(requests, model.shards, salts, partial(_document_sums, router, model.root_total))
         return stored(map_groups(replies, ["batch"], _sum_replies, _SCORES, tasks), "scores")
 
     texts = docs.select(*key_columns(), text_bytes().alias("bytes"))
@@ -149,8 +163,8 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     return unwrap(wrap(docs, *key_columns()).join(scores, KEY, "left"), **results)
 
 
-def _frequent_contexts(texts: DataFrame, max_depth: int, min_share: float) -> ContextTree:
-    """A tree with every context that has ``min_share``, and at most 2 / ``min_share`` contexts per depth.
+def _frequent_contexts(texts: DataFrame, max_depth: int, min_share: float) -> tuple[ContextTree, int]:
+    """A tree with every context that has ``min_share``, at most 2 / ``min_share`` per depth, and the number of tokens.
 
     Each batch reports by how much a context exceeds half that share of its tokens. These surpluses add up to
     half the share of all tokens for each context that has the whole share, and for none that has less than half.
@@ -164,53 +178,77 @@ def _frequent_contexts(texts: DataFrame, max_depth: int, min_share: float) -> Co
             yield pa.record_batch({"depth": [0], "key": [ROOT_KEY], "parent": [ROOT_KEY], "surplus": [float(size)]})
             at, parents = np.arange(size), np.full(size, ROOT_KEY)
             for depth in range(1, max_depth + 1):
-                exists, keys = tokens.extend_contexts(at, parents, depth)
-                numbers, distinct = pd.factorize(keys)
-                surplus, parent = np.bincount(numbers) - half * size, np.empty_like(distinct)
-                parent[numbers] = parents[exists]
-                columns = [np.full(len(distinct), depth), distinct, parent, surplus]
-                yield pa.record_batch(columns, ["depth", "key", "parent", "surplus"]).filter(surplus > 0)
-                goes_on = surplus[numbers] > 0
-                at, parents = at[exists][goes_on], keys[goes_on]
+                oldest = tokens.before(at, depth)
+                keys = child_keys(parents, oldest)
+                distinct, counts = np.unique(keys, return_counts=True)
+                frequent = np.flatnonzero(counts > half * size)
+                numbers, parent = pd.Index(distinct[frequent]).get_indexer(keys), np.empty(len(frequent) + 1, np.int64)
+                parent[numbers] = parents
+                surplus = counts[frequent] - half * size
+                columns = [np.full(len(frequent), depth), distinct[frequent], parent[:-1], surplus]
+                yield pa.record_batch(columns, ["depth", "key", "parent", "surplus"])
+                goes_on = np.flatnonzero((numbers >= 0) & (oldest != END))
+                at, parents = at[goes_on], keys[goes_on]
 
     reports = map_batches(texts, surpluses, "depth long, key long, parent long, surplus double")
-    summed = materialize(reports.groupBy("depth", "key", "parent").agg(F.sum("surplus").alias("surplus")))
-    n_tokens = summed.agg(F.max("surplus")).first()[0] or 0.0
-    nodes = summed.where((F.col("depth") > 0) & (F.col("surplus") >= half * n_tokens * _ROUNDING_MARGIN)).toArrow()
+    sums = reports.groupBy("depth", "key", "parent").agg(F.sum("surplus").alias("surplus"))
+    with stored_meanwhile(sums, "surpluses") as summed:
+        n_tokens = summed.agg(F.max("surplus")).first()[0] or 0.0
+        nodes = summed.where((F.col("depth") > 0) & (F.col("surplus") >= half * n_tokens * _ROUNDING_MARGIN)).toArrow()
     nodes = nodes.sort_by([("depth", "ascending"), ("key", "ascending")])
-    return ContextTree.of(*(nodes[name].to_numpy() for name in ("key", "parent", "depth")))
+    return ContextTree.of(*(nodes[name].to_numpy() for name in ("key", "parent", "depth"))), int(n_tokens)
 
 
-def _count_successors(texts: DataFrame, candidates: ContextTree) -> FrequentContexts:
-    """The model with exact counts for all candidates, none of which is retained yet."""
-    spark, n_nodes = texts.sparkSession, len(candidates.keys)
-    tree = spark.sparkContext.broadcast(candidates)
+def _count_successors(texts: DataFrame, candidates: ContextTree, n_tokens: int) -> FrequentContexts:
+    """The model with exact counts for all candidates, none of which is retained yet.
+
+    Counts are first added up in lanes by token and context together, so a frequent token doesn't fill one task.
+    """
+    spark, tasks, per_shard = texts.sparkSession, task_count(texts.sparkSession), COUNTS_PER_SHARD.of(texts)
+    tree, n_cores = spark.sparkContext.broadcast(candidates), spark.sparkContext.defaultParallelism
+    n_lanes, bits = max(math.ceil(n_tokens / per_shard), n_cores), len(candidates.keys).bit_length()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = Tokens.of(batch["bytes"])
             numbers, vocabulary = pd.factorize(tokens.hashes)
-            cells, counts = np.unique(numbers * n_nodes + tree.value.longest_contexts(tokens), return_counts=True)
-            yield pa.record_batch({"token": vocabulary[cells // n_nodes], "node": cells % n_nodes, "n": counts})
-
-    def pack_shard(cells: pa.Table) -> pa.Table:
-        rows = CountShard.rolled_up(tree.value, *(cells[name].to_numpy() for name in ("token", "node", "n")))
-        at_root = rows[2, rows[1] == ROOT]
-        sizes = {"n_tokens": [at_root.sum()], "n_distinct": [len(at_root)]}
-        return pa.table({"shard": cells["shard"][:1], **sizes, "counts": [pack(rows)]})
-
-    cells = map_batches(texts, count, "token long, node long, n long").groupBy("token", "node")
-    cells = stored(cells.agg(F.sum("n").alias("n")), "successors")
-    nodes, sums, sizes = (c.to_numpy() for c in cells.groupBy("node").agg(F.sum("n"), F.count("*")).toArrow().columns)
-    totals = np.zeros(n_nodes, np.int64)
+            cells, counts = np.unique(numbers << bits | tree.value.longest_contexts(tokens), return_counts=True)
+            nodes, successors = cells & 2**bits - 1, vocabulary[cells >> bits]
+            lanes, order, bounds = deal(child_keys(nodes, successors), n_lanes)
+            yield _parcels(lanes, 0, _SUCCESSORS.pack_parts([nodes[order], successors[order], counts[order]], bounds))
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        nodes, tokens, counts = _SUCCESSORS.unpack(parcels["pack"].to_pylist())
+        numbers, vocabulary = pd.factorize(tokens)
+        numbers, nodes, counts = sum_cells(numbers, nodes, counts)
+        return pa.table({"n_cells": [len(nodes)], "counts": [_SUCCESSORS.pack(nodes, vocabulary[numbers], counts)]})
+
+    def by_token(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for packed in _packed_counts(batches):
+            yield _by_token_lane(_SUCCESSORS, _SUCCESSORS.unpack([packed]), n_shards, {}, 0)
+
+    def pack_shard(parcels: pa.Table) -> pa.Table:
+        nodes, tokens, counts = _SUCCESSORS.unpack(parcels["pack"].to_pylist())
+        packed, n_distinct = CountShard.rolled_up(tree.value, tokens, nodes, counts)
+        shard = parcels["lane"][0].as_py() >> _SALT_BITS
+        return pa.table({"shard": [shard], "n_tokens": [counts.sum()], "n_distinct": [n_distinct], "counts": [packed]})
+
+    def partial_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for packed in _packed_counts(batches):
+            own = CountShard(tree.value, packed).totals()
+            yield pa.record_batch({"node": np.flatnonzero(own), "n": own[own > 0]})
+
+    added = map_groups(map_batches(texts, count, _PARCEL), ["lane"], add_up, "n_cells long, counts binary", tasks)
+    with stored_meanwhile(added, "successors") as cells:
+        n_shards = max(math.ceil((cells.agg(F.sum("n_cells")).first()[0] or 0) / per_shard), n_cores)
+        dealt = map_batches(cells, partial(by_token, n_shards), _PARCEL)
+        schema = "shard long, n_tokens long, n_distinct long, counts binary"
+        shards = stored(map_groups(dealt, ["lane"], pack_shard, schema, min(n_shards, tasks)), "shards")
+
+    summed = map_batches(shards, partial_totals, "node long, n long").groupBy("node").sum("n")
+    nodes, sums = (column.to_numpy() for column in summed.toArrow().columns)
+    totals = np.zeros(len(candidates.keys), np.int64)
     totals[nodes] = sums
-    for level in reversed(candidates.levels()):
-        np.add.at(totals, candidates.parents[level], totals[level])
-
-    n_shards = max(math.ceil(sizes.sum() / COUNTS_PER_SHARD.of(texts)), spark.sparkContext.defaultParallelism)
-    dealt = cells.withColumn("shard", F.pmod("token", F.lit(n_shards)))
-    schema = "shard long, n_tokens long, n_distinct long, counts binary"
-    shards = materialize(map_groups(dealt, ["shard"], pack_shard, schema, min(n_shards, task_count(spark))))
     vocabulary_size = shards.agg(F.sum("n_distinct")).first()[0] or 0
     return FrequentContexts(replace(candidates, totals=totals), shards, n_shards, vocabulary_size)
 
@@ -218,31 +256,31 @@ def _count_successors(texts: DataFrame, candidates: ContextTree) -> FrequentCont
 def _best_smoothing(model: FrequentContexts, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """For the nodes of a depth, the highest total divergence from their parents and the strength that gives it."""
     tree, root_total = model.shards.sparkSession.sparkContext.broadcast(model.tree), model.root_total
-    names = [f"gain_{number}" for number in range(len(STRENGTHS))]
+    names = [f"lift_{number}" for number in range(len(STRENGTHS))]
 
-    def partial_gains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in batch["counts"].to_pylist():
-                gains = np.array(list(CountShard(tree.value, packed).divergences(depth, STRENGTHS, root_total)), float)
-                nodes = np.flatnonzero(gains.any(axis=0))
-                yield pa.record_batch([nodes, *gains[:, nodes]], ["node", *names])
+    def partial_lifts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for packed in _packed_counts(batches):
+            lifts = CountShard(tree.value, packed).lifts(depth, STRENGTHS, root_total)
+            nodes = np.flatnonzero(lifts.any(axis=0))
+            yield pa.record_batch([nodes, *lifts[:, nodes]], ["node", *names])
 
-    parts = map_batches(model.shards, partial_gains, ", ".join(["node long", *(f"{name} double" for name in names)]))
+    parts = map_batches(model.shards, partial_lifts, ", ".join(["node long", *(f"{name} double" for name in names)]))
     nodes, *sums = (column.to_numpy() for column in parts.groupBy("node").sum(*names).toArrow().columns)
-    gains = np.zeros((len(STRENGTHS), len(model.tree.keys)))
-    gains[:, nodes] = sums
+    lifts = np.zeros((len(STRENGTHS), len(model.tree.keys)))
+    lifts[:, nodes] = sums
+    gains = divergences(lifts, model.tree.totals, STRENGTHS)
     return gains.max(axis=0), STRENGTHS[gains.argmax(axis=0)]
 
 
 def _codebook(model: FrequentContexts) -> Codebook:
     """Codes for a bounded number of words, the shortest for the most common."""
     least = model.train_tokens / (_CODES_PER_BROADCAST_CONTEXT * BROADCAST_CONTEXTS.of(model.shards))
+    tree = model.shards.sparkSession.sparkContext.broadcast(model.tree)
 
     def common_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in batch["counts"].to_pylist():
-                tokens, nodes, counts = unpack(packed, 3)
-                yield pa.record_batch({"token": tokens, "n": counts}).filter((nodes == ROOT) & (counts >= least))
+        for packed in _packed_counts(batches):
+            shard = CountShard(tree.value, packed)
+            yield pa.record_batch({"token": shard.tokens, "n": shard.root_counts}).filter(shard.root_counts >= least)
 
     words = map_batches(model.shards, common_words, "token long, n long").toArrow()
     return Codebook(words.sort_by([("n", "descending"), ("token", "ascending")])["token"].to_numpy())
@@ -255,24 +293,24 @@ def _fit_branches(texts: DataFrame, model: FrequentContexts, routes: Router, is_
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = Tokens.of(batch["bytes"])
-            yield _parcels(router.value.send(tokens, router.value.tree.longest_contexts(tokens)), 0)
+            shards, packs = router.value.send(Tokens.of(batch["bytes"]))
+            yield _parcels(shards, 0, packs)
 
     def count(parcels: pa.Table) -> pa.Table:
         shard = parcels["lane"][0].as_py()
-        candidates, questions = count_branches(router.value, parcels["pack"].to_pylist())
-        packs = _by_token_lane(questions, n_shards, salts, shard)
-        return pa.table(_parcels({~shard: candidates, **packs} if packs else {}, shard))
+        candidates, (cells, *questions) = count_branches(router.value, parcels["pack"].to_pylist())
+        requests = _by_token_lane(_QUESTIONS, [shard << _CELL_BITS | cells, *questions], n_shards, salts, shard)
+        return pa.Table.from_batches([_parcels(~shard, shard, [candidates] if len(cells) else []), requests])
 
     def retain(parcels: pa.Table) -> pa.Table:
         candidates, *replies = parcels.sort_by("lane")["pack"].to_pylist()
-        answers = np.hstack([unpack(reply, 2) for reply in replies])
-        packed, n_contexts = retain_branches(router.value, candidates, answers, STRENGTHS, is_retained)
+        cells, left_out = _ANSWERS.unpack(replies)
+        packed, n_contexts = retain_branches(candidates, [cells & 2**_CELL_BITS - 1, left_out], STRENGTHS, is_retained)
         return pa.table({"shard": parcels["batch"][:1], "n_contexts": [n_contexts], "counts": [packed]})
 
     counted = map_groups(map_batches(texts, send, _PARCEL), ["lane"], count, _PARCEL, tasks)
     with stored_meanwhile(counted, "candidates") as parcels:
-        answer = partial(_with_counts, _left_out_answers, router, model.root_total)
+        answer = partial(_left_out_answers, router, model.root_total)
         replies = _look_up(parcels.where("lane >= 0"), model.shards, salts, answer).union(parcels.where("lane < 0"))
         schema = "shard long, n_contexts long, counts binary"
         return stored(map_groups(replies, ["batch"], retain, schema, tasks).where("n_contexts > 0"), "branches")
@@ -286,120 +324,124 @@ def _salts_of_hot_shards(model: FrequentContexts) -> dict[int, int]:
 
 
 def _branch_requests(router: Broadcast, batches: Iterable) -> Iterator[pa.RecordBatch]:
-    """Per batch, its documents with their tokens and states and, for each shard of branches, its occurrences there."""
-    partition, tree = TaskContext.get().partitionId(), router.value.tree
-    for count, batch in enumerate(batches):
-        tokens, number = Tokens.of(batch["bytes"]), partition << 32 | count
-        nodes = tree.longest_contexts(tokens)
-        listed = np.concatenate([*(batch[name] for name in KEY), tokens.lengths]).view(np.int32)
-        own = pack_columns(listed, tree.states[nodes], *router.value.codebook.encode(tokens.hashes))
-        packs = {shard << _SALT_BITS: packed for shard, packed in router.value.send(tokens, nodes).items()}
-        yield _parcels({~number: own, **packs}, number)
-
-
-def _requests(router: Broadcast, n_shards: int, salts: dict[int, int], parcels: pa.Table) -> pa.Table:
-    """A batch's list of documents and, by shard, each token with its document, its state and its branch's answer."""
-    own, *replies = parcels.sort_by("lane")["pack"].to_pylist()
-    listed, states, *coded = unpack_columns(own)
-    listed, number = listed.view(np.int64).reshape(3, -1), parcels["batch"][0].as_py()
-    rows = np.empty((5, len(states)), np.int64)
-    rows[0] = np.repeat(np.arange(listed.shape[1]), listed[2])
-    rows[1], rows[2], rows[3:] = router.value.codebook.decode(*coded), states, np.array([[0.0], [1.0]]).view(np.int64)
-    for reply in replies:
-        matches = unpack(reply, 3)
-        rows[3:, matches[0]] = matches[1:]
-    packs = _by_token_lane(rows, n_shards, salts, sum(divmod(number, 2**32)))
-    return pa.table(_parcels({~number: pack(listed), **packs}, number))
-
-
-def _by_token_lane(rows: np.ndarray, n_shards: int, salts: dict[int, int], turn: int) -> dict[int, bytes]:
-    """Rows, of which the second holds tokens, packed for the shards of those. Senders take a shard's salts in turn."""
-    shards = deal(rows[1], n_shards)
-    return {shard << _SALT_BITS | turn % salts.get(shard, 1): pack(rows.take(own, 1)) for shard, own in shards}
-
-
-def _look_up(requests: DataFrame, shards: DataFrame, salts: dict[int, int], answer_from: Callable) -> DataFrame:
-    """A reply to each request. ``answer_from`` turns a shard's counts, or None, into a function from packs to packs."""
+    """Per batch, the list of its documents and, for each shard of branches, its occurrences there."""
+    partition, n_before = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        tokens, documents = Tokens.of(batch["bytes"]), (partition << 32) + n_before + np.arange(len(batch))
+        listed = [documents, *(batch[name].to_numpy() for name in KEY), tokens.lengths]
+        yield _by_address(_DOCUMENTS, listed, _DOCUMENT_BITS, ~partition)
+        shards, packs = router.value.send(tokens, documents)
+        yield _parcels(shards << _SALT_BITS, documents[0], packs)
+        n_before += len(batch)
+
+
+def _by_token_lane(
+    layout: Layout, columns: Sequence[np.ndarray], n_shards: int, salts: dict[int, int], sender: int
+) -> pa.RecordBatch:
+    """Columns, of which the second holds tokens, packed for their shards. Senders take a shard's salts in turn."""
+    shards, order, bounds = deal(columns[1], n_shards)
+    lanes = [shard << _SALT_BITS | sender % salts.get(shard, 1) for shard in shards.tolist()]
+    return _parcels(lanes, sender, layout.pack_parts([column[order] for column in columns], bounds))
+
+
+def _by_address(layout: Layout, columns: Sequence[np.ndarray], bits: int, lane: int) -> pa.RecordBatch:
+    """Columns, of which the first holds addresses in the order of their batches, packed for those batches."""
+    batches = columns[0] >> bits
+    starts = np.flatnonzero(changes(batches))
+    return _parcels(lane, batches[starts], layout.pack_parts(columns, np.append(starts, len(batches))))
+
+
+def _look_up(requests: DataFrame, shards: DataFrame, salts: dict[int, int], answer: Callable) -> DataFrame:
+    """The parcels that ``answer`` makes of each lane, given its counts or None, and its requests a few at a time."""
     counts = map_batches(shards, partial(_counts_for_lanes, salts), _PARCEL)
     lanes = requests.union(counts).repartition(task_count(requests.sparkSession), "lane")
-    return map_batches(lanes.sortWithinPartitions("lane", "batch"), partial(_replies, answer_from), _PARCEL)
+    return map_batches(lanes.sortWithinPartitions("lane", "batch"), partial(_replies, answer), _PARCEL)
 
 
 def _counts_for_lanes(salts: dict[int, int], batches: Iterable) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shard, packed in zip(batch["shard"].to_pylist(), batch["counts"].to_pylist(), strict=True):
             for salt in range(salts.get(shard, 1)):
-                yield _parcels({shard << _SALT_BITS | salt: packed}, _COUNTS)
+                yield _parcels(shard << _SALT_BITS | salt, _COUNTS, [packed])
 
 
-def _replies(answer_from: Callable, batches: Iterable) -> Iterator[pa.RecordBatch]:
+def _replies(answer: Callable, batches: Iterable) -> Iterator[pa.RecordBatch]:
     """Answer the requests of each lane from the counts that precede them, and pass the lists of documents on."""
-    current_lane = answer = None
-    for batch in batches:
-        is_list = batch["lane"].to_numpy() < 0
-        yield batch.filter(is_list)
-        parcels = batch.filter(~is_list)
-        for start, end in runs(parcels["lane"].to_numpy()):
-            requests = parcels[start:end]
-            if (lane := requests["lane"][0].as_py()) != current_lane:
-                current_lane, has_counts = lane, requests["batch"][0].as_py() == _COUNTS
-                answer = answer_from(requests["pack"][0].as_py() if has_counts else None)
-                requests = requests[1:] if has_counts else requests
-            for part in slices_by_size(requests["pack"], _PACKED_BYTES_AT_ONCE):
-                answers = answer(requests["pack"][part].to_pylist())
-                yield requests[part].drop_columns("pack").append_column("pack", pa.array(answers))
-
-
-def _branch_answers(router: Broadcast, packed: bytes | None) -> Callable:
-    """Answers that give the position and prediction of each token that follows one of the shard's contexts."""
-    if packed is None:
-        return lambda requests: [pack(np.empty(0))] * len(requests)
-    shard = BranchShard(router.value.codebook, packed)
-
-    def answer(requests: list[bytes]) -> list[bytes]:
-        seen, ends = router.value.receive(requests)
-        given, passed_on = shard.predict(seen)
-        at = np.flatnonzero(passed_on < 1)
-        matches = np.array([seen.positions[at], given[at].view(np.int64), passed_on[at].view(np.int64)])
-        return [pack(own) for own in np.split(matches, np.searchsorted(at, ends[:-1]), axis=1)]
-
-    return answer
-
-
-def _with_counts(answers: Callable, router: Broadcast, root_total: int, packed: bytes | None) -> Callable:
-    return partial(answers, CountShard(router.value.tree, packed or pack(np.empty(0))), root_total=root_total)
-
-
-def _left_out_answers(shard: CountShard, requests: list[bytes], root_total: int) -> list[bytes]:
-    """For each request, the numbers of its cells and their leave-one-out probabilities."""
-    unpacked = [unpack(request, 3) for request in requests]
-    cells, tokens, states = np.hstack(unpacked)
-    rows = np.array([cells, shard.predict_left_out(tokens, states, root_total).view(np.int64)])
-    return [pack(own) for own in np.split(rows, np.cumsum([own.shape[1] for own in unpacked])[:-1], axis=1)]
-
-
-def _answers(shard: CountShard, requests: list[bytes], root_total: int) -> list[bytes]:
-    """For each request, its documents' numbers of known tokens and their sums of log10 probabilities."""
-    unpacked = [unpack(request, 5) for request in requests]
-    documents, tokens, states, given, passed_on = np.hstack(unpacked)
-    origins = np.repeat(np.arange(len(requests)), [rows.shape[1] for rows in unpacked])
-    counts, by_tree = shard.predict(tokens, states, root_total)
-    probabilities = given.view(np.float64) + passed_on.view(np.float64) * by_tree
-    firsts = np.flatnonzero(changes(origins) | changes(documents))
-    logarithms = np.add.reduceat(np.log10([(counts + 1) / root_total, probabilities]), firsts, axis=1)
-    sums = np.vstack([documents[firsts], np.add.reduceat(counts > 0, firsts), logarithms.view(np.int64)])
-    return [pack(sums[:, start:end]) for start, end in runs(origins[firsts])]
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    for lane, parcels in groupby(rows, itemgetter(0)):
+        if lane < 0:
+            yield _parcels(*zip(*parcels, strict=True))
+            continue
+        (_, number, first), others = next(parcels), map(itemgetter(2), parcels)
+        counts, requests = (first, others) if number == _COUNTS else (None, chain([first], others))
+        yield from answer(lane, counts, _portions(requests, len, _PACKED_BYTES_AT_ONCE))
+
+
+def _half_scored(
+    router: Broadcast, n_shards: int, salts: dict[int, int], lane: int, counts: bytes | None, requests: Iterable
+) -> Iterator[pa.RecordBatch]:
+    """Pass each token on to the shard of its counts, with its state and what its branch predicts."""
+    shard = BranchShard(router.value.codebook, counts)
+    for seen in map(router.value.receive, requests):
+        states = router.value.tree.states_of(seen.broadcast_keys())
+        columns = [seen.documents, seen.words[0], states, *shard.predict(seen)]
+        yield _by_token_lane(_HALF_SCORED, columns, n_shards, salts, lane >> _SALT_BITS)
+
+
+def _left_out_answers(
+    router: Broadcast, root_total: int, lane: int, counts: bytes | None, requests: Iterable
+) -> Iterator[pa.RecordBatch]:
+    """The leave-one-out probabilities of the cells that were asked for."""
+    shard = CountShard(router.value.tree, counts)
+    for cells, tokens, states in map(_QUESTIONS.unpack, requests):
+        _, left_out = shard.predict(tokens, states, root_total, left_out=1)
+        yield _by_address(_ANSWERS, [cells, left_out], _CELL_BITS, lane)
+
+
+def _document_sums(
+    router: Broadcast, root_total: int, lane: int, counts: bytes | None, requests: Iterable
+) -> Iterator[pa.RecordBatch]:
+    """The documents' numbers of known tokens in this lane, and their sums of log10 probabilities."""
+    shard = CountShard(router.value.tree, counts)
+
+    def terms(packs: list[bytes]) -> tuple[np.ndarray, ...]:
+        documents, tokens, states, given, passed_on = _HALF_SCORED.unpack(packs)
+        seen, by_tree = shard.predict(tokens, states, root_total)
+        return documents, seen > 0, np.log10((seen + 1) / root_total), np.log10(given + passed_on * by_tree)
+
+    for portion in _portions(map(terms, requests), lambda columns: len(columns[0]), _TOKENS_SUMMED_AT_ONCE):
+        columns = map(np.concatenate, zip(*portion, strict=True))
+        numbers, documents = pd.factorize(next(columns), sort=True)
+        n_known, *scores = (np.bincount(numbers, column) for column in columns)
+        yield _by_address(_SUMS, [documents, n_known.astype(np.int64), *scores], _DOCUMENT_BITS, lane)
 
 
 def _sum_replies(parcels: pa.Table) -> pa.Table:
-    listed, *replies = parcels.sort_by("lane")["pack"].to_pylist()
-    ids, digests, n_tokens = unpack(listed, 3)
-    documents, n_known, *logarithms = np.hstack([unpack(reply, 4) for reply in replies])
-    base_score, score = (np.bincount(documents, values.view(np.float64)) for values in logarithms)
-    counts = {"n_tokens": n_tokens, "n_known": np.bincount(documents, n_known).astype(np.int64)}
+    packs, n_lists = parcels.sort_by("lane")["pack"].to_pylist(), (parcels["lane"].to_numpy() < 0).sum()
+    listed, ids, digests, n_tokens = _DOCUMENTS.unpack(packs[:n_lists])
+    documents, *sums = _SUMS.unpack(packs[n_lists:])
+    places = pd.Index(listed).get_indexer(documents)
+    n_known, base_score, score = (np.bincount(places, values) for values in sums)
+    counts = {"n_tokens": n_tokens, "n_known": n_known.astype(np.int64)}
     return pa.table({"id": ids, "digest": digests, **counts, "base_score": base_score, "score": score})
 
 
-def _parcels(packs: dict[int, bytes], batch: int) -> pa.RecordBatch:
-    lanes, values = np.fromiter(packs, np.int64), pa.array(list(packs.values()), pa.binary())
-    return pa.record_batch({"lane": lanes, "batch": np.full(len(packs), batch), "pack": values})
+def _packed_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
+    return (packed for batch in batches for packed in batch["counts"].to_pylist())
+
+
+def _portions(items: Iterable, size_of: Callable, size: int) -> Iterator[list]:
+    """Consecutive lists of the items, each smaller than ``size`` but for its last."""
+    portion, total = [], 0
+    for item in items:
+        portion.append(item)
+        if (total := total + size_of(item)) >= size:
+            yield portion
+            portion, total = [], 0
+    if portion:
+        yield portion
+
+
+def _parcels(lanes: ArrayLike, batches: ArrayLike, packs: Sequence[bytes]) -> pa.RecordBatch:
+    lanes, batches = (np.full(len(packs), numbers, np.int64) for numbers in (lanes, batches))
+    return pa.record_batch({"lane": lanes, "batch": batches, "pack": pa.array(packs, pa.binary())})

@@ -10,11 +10,28 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
-import zstandard
 
-from roadflow.llm.context_tree import END, ROOT_KEY, ContextTree, Tokens, child_keys, deal
+from roadflow.llm.context_tree import (
+    END,
+    ROOT_KEY,
+    ContextTree,
+    Tokens,
+    child_keys,
+    divergences,
+    sort_with_order,
+    summed_lifts,
+)
+from roadflow.llm.packing import HASH, REAL, SMALL, Layout, deal
 from roadflow.llm.runtime import changes
 
+_WORDS = {"codes": SMALL, "uncoded": HASH}
+# Each context has as many counts and successors as its size says. A successor is a place among the pack's words.
+_CELLS = {"sizes": SMALL, "counts": SMALL, "successors": SMALL, **_WORDS}
+_OCCURRENCES = Layout(documents=SMALL, depths=SMALL, **_WORDS)
+_CANDIDATES = Layout(keys=HASH, depths=SMALL, parents=SMALL, **_CELLS)
+# Every scoring pass shuffles this again. The keys ascend within a depth, so their high bytes compress when set apart.
+_BRANCH_SHARD = Layout(keys=SMALL, strengths=REAL, choices=SMALL, **_CELLS)
+
 
 @dataclass(frozen=True)
 class Codebook:
@@ -23,14 +40,14 @@ class Codebook:
     words: np.ndarray
 
     def encode(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words' codes, and the halves of the hashes of those that have none."""
+        """The words' codes, and the hashes of those that have none."""
         codes = self._index.get_indexer(hashes).astype(np.int32) + 1
-        return codes, hashes[codes == 0].view(np.int32)
+        return codes, hashes[codes == 0]
 
     def decode(self, codes: np.ndarray, uncoded: np.ndarray) -> np.ndarray:
         """The hashes that were encoded."""
         hashes = self._by_code.take(codes)
-        hashes[codes == 0] = uncoded.view(np.int64)
+        hashes[np.flatnonzero(codes == 0)] = uncoded
         return hashes
 
     @cached_property
@@ -44,20 +61,28 @@ class Codebook:
 
 @dataclass(frozen=True)
 class Occurrences:
-    """Tokens that follow a rare context. Row d of ``words`` holds the words d places before them."""
+    """Tokens in their contexts. Row d of ``words`` holds the words d places before them."""
 
-    positions: np.ndarray
+    documents: np.ndarray
     broadcast_depths: np.ndarray
     words: np.ndarray
 
     def contexts(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Per depth, which tokens have a rare context of that depth, its key and its parent's."""
-        keys, exists = np.full(len(self.positions), ROOT_KEY), np.ones(len(self.positions), bool)
+        keys, exists = np.full(len(self.words[0]), ROOT_KEY), np.ones(len(self.words[0]), bool)
         for depth, oldest in enumerate(self.words[1:], 1):
             parent_keys, keys = keys, child_keys(keys, oldest)
             yield exists & (self.broadcast_depths < depth), keys, parent_keys
             exists &= oldest != END
 
+    def broadcast_keys(self) -> np.ndarray:
+        """The key of each token's longest context in the broadcast tree."""
+        keys = np.full(len(self.words[0]), ROOT_KEY)
+        for depth, oldest in enumerate(self.words[1:], 1):
+            at = np.flatnonzero(self.broadcast_depths >= depth)
+            keys[at] = child_keys(keys[at], oldest[at])
+        return keys
+
 
 @dataclass(frozen=True)
 class Router:
@@ -68,27 +93,41 @@ class Router:
     max_depth: int
     n_shards: int
 
-    def send(self, tokens: Tokens, nodes: np.ndarray) -> dict[int, bytes]:
-        """Per shard its packed occurrences, given each token's longest context in the tree."""
-        depths, (codes, _) = self.tree.depths[nodes], self.codebook.encode(tokens.hashes)
-        at = np.flatnonzero(depths < self.max_depth)
-        exists, branches = tokens.extend_contexts(at, self.tree.keys[nodes[at]], depths[at] + 1)
-        at, packs = at[exists], {}
-        for shard, own in deal(branches, self.n_shards):
-            positions = at[own]
-            # The first text wraps around to the last one's END.
-            windows = (positions - np.arange(self.max_depth + 1)[:, None]).ravel()
-            coded = codes.take(windows, mode="wrap")
-            uncoded = tokens.hashes.take(windows[coded == 0], mode="wrap").view(np.int32)
-            packs[shard] = pack_columns(np.diff(positions, prepend=0), depths[positions], coded, uncoded)
-        return packs
-
-    def receive(self, packs: list[bytes]) -> tuple[Occurrences, np.ndarray]:
-        """The occurrences of several packs in a row, and where each pack ends."""
-        steps, depths, codes, uncoded = zip(*map(unpack_columns, packs), strict=True)
-        words = [hashes.reshape(self.max_depth + 1, -1) for hashes in map(self.codebook.decode, codes, uncoded)]
-        positions = np.concatenate([own.cumsum() for own in steps])
-        return Occurrences(positions, np.concatenate(depths), np.hstack(words)), np.cumsum([len(own) for own in steps])
+    def send(self, tokens: Tokens, documents: np.ndarray | None = None) -> tuple[np.ndarray, list[bytes]]:
+        """The shards of the tokens' branches, and the packed occurrences for each.
+
+        Given the numbers of the texts as ``documents``, each token carries its own, and the tokens that have no
+        branch are spread over the shards instead of being left out.
+        """
+        nodes, at = self.tree.longest_contexts(tokens), np.arange(len(tokens.hashes))
+        depths = self.tree.depths.astype(np.min_scalar_type(self.max_depth + 1))[nodes]
+        has_branch = (depths < self.max_depth) & ((depths == 0) | (tokens.before(at, depths) != END))
+        branches = child_keys(self.tree.keys[nodes], tokens.before(at, depths + 1))
+        if documents is None:
+            at = np.flatnonzero(has_branch)
+            shards, order, bounds = deal(branches[at], self.n_shards)
+            at, carried, carried_bounds = at[order], at[:0], np.zeros_like(bounds)
+        else:
+            spread = np.flatnonzero(~has_branch)
+            branches[spread] = child_keys(spread, branches[spread])
+            shards, at, bounds = deal(branches, self.n_shards)
+            carried, carried_bounds = np.repeat(documents, tokens.lengths)[at], bounds
+
+        width = self.max_depth + 1
+        words = np.append(np.full(self.max_depth, END), tokens.hashes)
+        codes, _ = self.codebook.encode(words)
+        windows = np.ndarray(len(tokens.hashes), f"V{width * codes.itemsize}", codes, strides=codes.itemsize)
+        codes = windows[at].view(codes.dtype)
+        gaps = np.flatnonzero(codes == 0)
+        rows = gaps // width
+        columns = carried, depths[at], codes, words[at[rows] + gaps - rows * width]
+        all_bounds = np.array([carried_bounds, bounds, bounds * width, np.searchsorted(rows, bounds)])
+        return shards, _OCCURRENCES.pack_parts(columns, all_bounds)
+
+    def receive(self, packs: list[bytes]) -> Occurrences:
+        """The occurrences of several packs in a row."""
+        documents, depths, *coded = _OCCURRENCES.unpack(packs)
+        return Occurrences(documents, depths, self.codebook.decode(*coded).reshape(-1, self.max_depth + 1).T[::-1])
 
 
 def count_branches(router: Router, packs: list[bytes]) -> tuple[bytes, np.ndarray]:
@@ -96,104 +135,104 @@ def count_branches(router: Router, packs: list[bytes]) -> tuple[bytes, np.ndarra
 
     A cell is a context and a token that follows it. Left out, a cell seen once is unknown to its context, so a
     context without a repeated cell gains nothing, nor does any longer one. All others are candidates. Repeated cells
-    are numbered by depth, and each points to its parent's, or has -1 if the parent is in the tree.
+    are numbered by depth, and each has one more than the number of its parent's, or 0 if the parent is in the tree.
     """
-    seen, _ = router.receive(packs)
-    tokens = seen.words[0]
-    numbers, vocabulary = pd.factorize(tokens)
-    may_gain, last_cells = np.ones(len(tokens), bool), np.full(len(tokens), -1)
+    seen = router.receive(packs)
+    numbers, vocabulary = pd.factorize(seen.words[0])
+    bits = len(vocabulary).bit_length()
+    may_gain, last_cells = np.ones(len(numbers), bool), np.zeros(len(numbers), np.int32)
     levels, questions, n_repeated = [], [], 0
     for depth, (is_rare, keys, parent_keys) in enumerate(seen.contexts(), 1):
         at = np.flatnonzero(is_rare & may_gain)
-        nodes, distinct = pd.factorize(keys[at])
-        cells = nodes * len(vocabulary) + numbers[at]
-        order = np.argsort(cells)
-        firsts = np.flatnonzero(changes(cells[order]))
-        at, nodes, counts = at[order], nodes[order[firsts]], np.diff(firsts, append=len(at))
-        examples, is_repeated = at[firsts], counts > 1
-        is_candidate = np.bincount(nodes[is_repeated], minlength=len(distinct)) > 0
-        kept, parents = is_candidate[nodes], last_cells[examples[is_repeated]]
-        sizes = np.bincount(nodes)[is_candidate]
-        contexts = distinct[is_candidate], np.full(len(sizes), depth), sizes
-        levels.append((*contexts, counts[kept], parents, tokens[examples[kept]]))
-
-        topmost = np.flatnonzero(parents < 0)
-        asking = examples[is_repeated][topmost]
-        questions.append([n_repeated + topmost, tokens[asking], router.tree.states_of(parent_keys[asking])])
-        may_gain[at] = np.repeat(kept, counts)
-        last_cells[at] = np.repeat(n_repeated + is_repeated.cumsum() - 1, counts)
-        n_repeated += len(parents)
-    keys, *columns, successors = map(np.concatenate, zip(*levels, strict=True))
-    return pack_columns(keys.view(np.int32), *columns, *router.codebook.encode(successors)), np.hstack(questions)
+        ordered, order = sort_with_order(keys[at])
+        is_new = changes(ordered)
+        not_alone = np.flatnonzero(~(is_new & np.roll(is_new, -1)))
+        at = at[order[not_alone]]
+        cells, order = sort_with_order(is_new[not_alone].cumsum() - 1 << bits | numbers[at])
+        firsts = np.flatnonzero(changes(cells))
+        at, cells, counts = at[order], cells[firsts], np.diff(firsts, append=len(at))
+        nodes, repeated = cells >> bits, np.flatnonzero(counts > 1)
+        sizes, examples = np.bincount(nodes), at[firsts[repeated]]
+        is_candidate = np.bincount(nodes[repeated], minlength=len(sizes)) > 0
+        kept, parents = is_candidate[nodes], last_cells[examples]
+        candidates = keys[examples[changes(nodes[repeated])]]
+        contexts = candidates, np.full(len(candidates), depth), parents, sizes[is_candidate]
+        levels.append((*contexts, counts[kept], cells[kept] & 2**bits - 1))
+
+        topmost = np.flatnonzero(parents == 0)
+        asking = examples[topmost]
+        questions.append([n_repeated + topmost, seen.words[0][asking], router.tree.states_of(parent_keys[asking])])
+        if depth < router.max_depth:
+            may_gain &= ~is_rare
+            may_gain[at] = np.repeat(kept, counts)
+            last_cells[at] = np.repeat(n_repeated + (counts > 1).cumsum(dtype=np.int32), counts)
+            n_repeated += len(repeated)
+    columns = map(np.concatenate, zip(*levels, strict=True))
+    return _CANDIDATES.pack(*columns, *router.codebook.encode(vocabulary)), np.hstack(questions)
 
 
 def retain_branches(
-    router: Router, candidates: bytes, answers: np.ndarray, strengths: np.ndarray, is_retained: Callable
+    candidates: bytes, answers: list[np.ndarray], strengths: np.ndarray, is_retained: Callable
 ) -> tuple[bytes, int]:
     """The packed candidates whose totals and gains pass ``is_retained``, and their number.
 
-    ``answers`` has the numbers of the cells that asked the tree, and the bits of its leave-one-out predictions.
+    ``answers`` has the numbers of the cells that asked the tree, and its leave-one-out predictions.
     """
-    keys, depths, sizes, all_counts, parents, *successors = unpack_columns(candidates)
-    all_nodes = np.repeat(np.arange(len(sizes)), sizes)
+    keys, depths, parents, sizes, all_counts, successors, codes, uncoded = _CANDIDATES.unpack([candidates])
+    all_nodes, repeated = np.repeat(np.arange(len(sizes)), sizes), np.flatnonzero(all_counts > 1)
     totals, chosen = np.bincount(all_nodes, all_counts), np.full(len(sizes), np.inf)
-    nodes, counts = all_nodes[all_counts > 1], all_counts[all_counts > 1]
+    nodes, counts = all_nodes[repeated], all_counts[repeated]
     left_out = np.empty(len(nodes))
-    left_out[answers[0]] = answers[1].view(np.float64)
+    left_out[answers[0]] = answers[1]
     for depth in np.unique(depths):
         level, own = np.flatnonzero(depths == depth), np.flatnonzero(depths[nodes] == depth)
-        inner = own[parents[own] >= 0]
-        left_out[inner] = left_out[parents[inner]]
-        places, weights, level_totals = nodes[own] - level[0], counts[own], totals[level]
-        lift = (weights - 1) / left_out[own]
-        gains = np.array([np.bincount(places, weights * np.log1p(lift / strength)) for strength in strengths])
-        gains -= level_totals * np.log1p((level_totals - 1) / strengths[:, None])
-        chosen[level] = np.where(is_retained(level_totals, gains.max(axis=0)), strengths[gains.argmax(axis=0)], np.inf)
+        inner = own[parents[own] > 0]
+        left_out[inner] = left_out[parents[inner] - 1]
+        lifts = summed_lifts(nodes[own] - level[0], counts[own], left_out[own], strengths, len(level))
+        gains = divergences(lifts, totals[level], strengths)
+        chosen[level] = np.where(is_retained(totals[level], gains.max(axis=0)), strengths[gains.argmax(axis=0)], np.inf)
         own = own[np.isfinite(chosen[nodes[own]])]
         strength = chosen[nodes[own]]
         left_out[own] = (counts[own] - 1 + strength * left_out[own]) / (totals[nodes[own]] - 1 + strength)
 
     retained = np.isfinite(chosen)
     kept = retained[all_nodes]
-    contexts = keys.view(np.int64)[retained].view(np.int32), chosen[retained].view(np.int32), sizes[retained]
-    tokens = router.codebook.encode(router.codebook.decode(*successors)[kept])
-    return pack_columns(*contexts, all_counts[kept], *tokens), int(retained.sum())
+    is_used = np.bincount(successors[kept], minlength=len(codes)) > 0
+    contexts = keys[retained].view(np.uint64), *np.unique(chosen[retained], return_inverse=True), sizes[retained]
+    cells = all_counts[kept], is_used.cumsum()[successors[kept]] - 1
+    return _BRANCH_SHARD.pack(*contexts, *cells, codes[is_used], uncoded[is_used[codes == 0]]), int(retained.sum())
 
 
 class BranchShard:
     """The retained contexts of some branches, and how often each token follows them."""
 
-    def __init__(self, codebook: Codebook, packed: bytes):
-        keys, strengths, sizes, self._counts, *successors = unpack_columns(packed)
-        nodes = np.repeat(np.arange(len(sizes)), sizes)
-        numbers, vocabulary = pd.factorize(codebook.decode(*successors))
-        self._keys, self._vocabulary = pd.Index(keys.view(np.int64).copy()), pd.Index(vocabulary)
-        self._totals, self._strengths = np.bincount(nodes, self._counts), strengths.view(np.float64)
-        self._cells = pd.Index(numbers * len(sizes) + nodes)
+    def __init__(self, codebook: Codebook, packed: bytes | None):
+        columns = _BRANCH_SHARD.unpack([packed] if packed else [])
+        keys, strengths, choices, sizes, counts, successors, *coded = columns
+        self._strengths, self._totals = strengths[choices], np.add.reduceat(counts, sizes.cumsum() - sizes)
+        self._keys, self._vocabulary = pd.Index(keys), pd.Index(codebook.decode(*coded))
+        # The cells ascend. The last stands for those that were never seen.
+        self._cells = np.append(self._cells_of(np.repeat(np.arange(len(sizes)), sizes), successors), 2**63 - 1)
+        self._counts = np.append(counts, 0)
 
     def predict(self, seen: Occurrences) -> tuple[np.ndarray, np.ndarray]:
         """The part of each token's probability that these contexts give, and the weight they leave to the tree's."""
-        given, passed_on = np.zeros(len(seen.positions)), np.ones(len(seen.positions))
+        tokens = seen.words[0]
+        given, passed_on = np.zeros(len(tokens)), np.ones(len(tokens))
         for is_rare, keys, _ in seen.contexts():
-            found = self._keys.get_indexer(keys[is_rare])
-            at, nodes = np.flatnonzero(is_rare)[found >= 0], found[found >= 0]
-            cells = self._cells.get_indexer(self._vocabulary.get_indexer(seen.words[0, at]) * len(self._keys) + nodes)
+            at = np.flatnonzero(is_rare)
+            nodes = self._keys.get_indexer(keys[at])
+            found = np.flatnonzero(nodes >= 0)
+            numbers = self._vocabulary.get_indexer(tokens[at[found]])
+            cells, order = sort_with_order(self._cells_of(nodes[found], numbers))
+            found, places = found[order], np.searchsorted(self._cells, cells)
+            at, nodes = at[found], nodes[found]
             strengths = self._strengths[nodes]
             whole = self._totals[nodes] + strengths
-            given[at] = (np.where(cells >= 0, self._counts[cells], 0) + strengths * given[at]) / whole
+            given[at] = (self._counts[places] * (self._cells[places] == cells) + strengths * given[at]) / whole
             passed_on[at] *= strengths / whole
         return given, passed_on
 
-
-def pack_columns(*columns: np.ndarray) -> bytes:
-    """Arrays of 32-bit integers as one compressed value. Bytes of equal rank lie together, which suits small ones."""
-    values = np.concatenate([[len(columns), *map(len, columns)], *columns], dtype="<i4")
-    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
-
-
-def unpack_columns(packed: bytes) -> list[np.ndarray]:
-    """The arrays that were packed."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    values = np.stack(list(planes), axis=1).view("<i4").ravel()
-    n_columns = values[0]
-    return np.split(values[n_columns + 1 :], np.cumsum(values[1:n_columns]))
+    def _cells_of(self, nodes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """One number for a context and a token. An unknown token, numbered -1, gives one that no cell has."""
+        return nodes * (len(self._vocabulary) + 1) + numbers

@@ -3,11 +3,12 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from roadflow.llm import queries
+from roadflow.llm import language_model, queries
 from roadflow.llm.language_model import (
     BROADCAST_CONTEXTS,
     BYTES_PER_PASS,
@@ -21,6 +22,7 @@ from tests.llm.support import (
     assert_clashing_columns_kept,
     documents,
     lower_ascii,
+    plan_of,
     with_clashing_columns,
     words_of,
 )
@@ -126,6 +128,27 @@ def test_scores_do_not_depend_on_which_contexts_are_broadcast(spark, set_limit,
         assert (row.n_tokens, row.n_known, row.base_score, row.score) == pytest.approx(plain.scores(row.text))
 
 
+def test_fitting_leaves_only_the_model_on_disk(spark):
+    docs, shared = documents(spark, [(1, "red fox"), (2, "red fox")]), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("roadflow-*"))
+    fit_suffix_tree(docs)
+    labels = {folder.name.split("-")[1] for folder in set(shared.glob("roadflow-*")) - before}
+    assert labels - {"code"} == {"shards", "branches"}
+
+
+def test_thousands_of_texts_in_a_partition_are_scored_in_three_shuffles(spark, monkeypatch):
+    numbers = random.Random(6)
+    texts = [patterned_text(numbers, numbers.randrange(4)) for _ in range(11_000)]
+    model, plain = fit_suffix_tree(documents(spark, list(enumerate(texts[:500])))), PlainTree(texts[:500], 0)
+    plans, store = [], language_model.stored
+    monkeypatch.setattr(language_model, "stored", lambda rows, label: plans.append(plan_of(rows)) or store(rows, label))
+    rows = score_documents(documents(spark, list(enumerate(texts)), partitions=1), model).collect()
+    assert [plan.count("Exchange") for plan in plans] == [3]
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert (row.n_tokens, row.n_known, row.base_score, row.score) == pytest.approx(plain.scores(row.text))
+
+
 def test_every_distribution_sums_to_one():
     plain = PlainTree([patterned_text(random.Random(1), 500)], 1e-5)
     for context in plain.strengths:
